@@ -1,0 +1,62 @@
+"""The link table laid out for lookups by patent, by inventor and by company."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from grantbook.operators.ranking import largest_first, top_rows_per_group
+from grantbook.schemas import text_schema
+from grantbook.sources.files import Location
+from grantbook.sources.parquet import store_parquet
+
+LOOKUP_COLUMNS = {"patent": "patent_id", "inventor": "inventor_id", "company": "company_id"}
+
+_SCHEMA = text_schema(*LOOKUP_COLUMNS.values(), "id", "lookup_by", "bucket", bucket=IntegerType())
+
+
+def _bucket(value: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
+
+
+class LinkStore:
+    """Every link is stored once per kind of id, in a folder chosen by the hash of that id.
+
+    A lookup opens one folder, and since the files are sorted by id, only a few row groups in it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._layout = Location(spark, f"{path}/_layout.json")
+
+    def store(self, relationships: DataFrame, buckets: int = 8) -> None:
+        """Replace the stored links. Aim for ``buckets`` that hold a few gigabytes each."""
+        ids = [part for kind, name in LOOKUP_COLUMNS.items() for part in (F.lit(kind), F.col(name))]
+        copies = (
+            relationships.select("*", F.explode(F.create_map(*ids)).alias("lookup_by", "id"))
+            .where("id IS NOT NULL OR lookup_by = 'patent'")
+            .withColumn("bucket", _bucket(F.col("id"), buckets))
+        )
+        store_parquet(copies, self.path, partition_by=["lookup_by", "bucket"], sort_by=["id"])
+        self._layout.write_text(json.dumps({"buckets": buckets}))
+
+    def lookup(self, by: str, value: str) -> DataFrame:
+        """All links of one ``patent``, ``inventor`` or ``company``."""
+        if by not in LOOKUP_COLUMNS:
+            raise ValueError(f"Links are looked up by {', '.join(LOOKUP_COLUMNS)}, not by {by}")
+        bucket = _bucket(F.lit(value), json.loads(self._layout.read_text())["buckets"])
+        wanted = (F.col("lookup_by") == by) & (F.col("bucket") == bucket) & (F.col("id") == value)
+        return self._copies().where(wanted).select("lookup_by", *LOOKUP_COLUMNS.values())
+
+    def busiest_ids(self) -> dict[str, str]:
+        """Per kind of id, the one with the most links, ties to the smaller."""
+        counts = self._copies().where("id IS NOT NULL").groupBy("lookup_by", "id").count()
+        busiest = top_rows_per_group(counts, ["lookup_by"], 1, largest_first("count", "id"))
+        return {row.lookup_by: row.id for row in busiest.take(len(LOOKUP_COLUMNS))}
+
+    def _copies(self) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(self.path)

@@ -1,0 +1,163 @@
+"""Reading a large delimited file in parallel although its quoted fields may hold line breaks.
+
+A task that starts in the middle of such a file cannot tell whether it is inside a quoted field,
+which is why Spark's CSV reader gives the whole file to one task. Here the file is read as plain
+lines, which splits freely. The few lines that open or close a field are then put in order to
+find the records that span lines, and only those are shuffled to be joined up again.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from grantbook.functions.quoting import INSIDE_QUOTES, field_pattern, split_fields
+from grantbook.operators.sequences import Sequences
+from grantbook.sources.files import InputError
+from grantbook.sources.scratch import materialize
+
+
+def read_records(
+    spark: SparkSession, path: str, header: Sequence[str], separator: str
+) -> DataFrame:
+    """The ``fields`` of each data record, null where empty, and its ``place`` in file order."""
+    lines = _numbered_lines(spark, path, separator)
+    records = lines.select("place", "value")
+    if not lines.where("opens").isEmpty():
+        records = _join_up(records, _spans(lines, path), separator)
+    return (
+        records.where(_not_blank())
+        .join(_header_places(lines, path, header, separator), "place", "left_anti")
+        .select(
+            F.transform(_fields(separator), lambda text: F.when(text != "", text)).alias("fields"),
+            "place",
+        )
+    )
+
+
+def _not_blank() -> Column:
+    return ~F.col("value").isin("", "\r")
+
+
+def _fields(separator: str) -> Column:
+    value = F.col("value")
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return split_fields(record, separator)
+
+
+def _numbered_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """All lines with consecutive ``place`` numbers, and what each can do to a quoted field.
+
+    A line ``opens`` one if, read as the start of a record, it ends inside quotes. It ``closes``
+    one if, read from inside quotes, it completes the record.
+    """
+    field, gap = field_pattern(separator), re.escape(separator)
+    value = F.col("value")
+    opens = value.contains('"') & value.rlike(rf'\A(?:{field}{gap})*+"{INSIDE_QUOTES}\z')
+    closes = value.contains('"') & value.rlike(rf'\A{INSIDE_QUOTES}"(?:{gap}{field})*+\r?\z')
+    # Written out once, because a second scan might split the file elsewhere and give other ids.
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("id"),
+            opens.alias("opens"),
+            closes.alias("closes"),
+            value,
+        ),
+        "lines",
+    )
+    lines_before = F.sum("lines").over(Window.orderBy("file", "block")) - F.col("lines")
+    shifts = (
+        lines.groupBy("file", "block")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+        .select("file", "block", (lines_before - F.col("first_id")).alias("shift"))
+    )
+    shifted = lines.join(materialize(shifts, "blocks"), ["file", "block"])
+    return shifted.withColumn("place", F.col("id") + F.col("shift"))
+
+
+def _header_places(lines: DataFrame, path: str, header: Sequence[str], separator: str) -> DataFrame:
+    headers = materialize(
+        lines.where((F.col("block") == 0) & _not_blank())
+        .groupBy("file")
+        .agg(F.min("place").alias("place"), F.min_by("value", "place").alias("value")),
+        "headers",
+    )
+    different = headers.where(_fields(separator) != F.lit(list(header))).first()
+    if different:
+        raise InputError(f"Input {path} has files with different headers, such as {different.file}")
+    return headers.select("place")
+
+
+def _accumulate(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Turn the effect of each step into that of all steps up to it.
+
+    An effect is whether the reader ends up inside quotes ``from_outside`` and ``from_inside``. A
+    step either keeps the state, flips it or sets it, so the running effect follows from the last
+    step that set it and the number of flips since.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(order)
+    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
+    return steps.withColumn(
+        "flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1
+    ).withColumns(
+        {
+            "from_outside": F.coalesce(last_set, F.lit(False)) != flipped,
+            "from_inside": F.coalesce(last_set, F.lit(True)) != flipped,
+        }
+    )
+
+
+def _spans(lines: DataFrame, path: str) -> DataFrame:
+    """The places of the ``first`` and ``last`` line of every record that has several."""
+    marks = lines.where("opens OR closes").selectExpr(
+        "file", "block", "place", "opens AS from_outside", "NOT closes AS from_inside"
+    )
+    within_block = _accumulate(marks, ["file", "block"], "place")
+    blocks = within_block.groupBy("file", "block").agg(
+        *[F.max_by(name, "place").alias(name) for name in ("from_outside", "from_inside")]
+    )
+    entered_inside = F.lag("from_outside", 1, False).over(Window.partitionBy("file").orderBy("block"))
+    entries = _accumulate(blocks, ["file"], "block").select(
+        "file", "block", entered_inside.alias("entered_inside")
+    )
+    states = within_block.join(entries, ["file", "block"]).selectExpr(
+        "file", "place", "IF(entered_inside, from_inside, from_outside) AS inside"
+    )
+    spans = materialize(
+        Sequences.of(states, ["file"], ["place"])
+        .with_previous("was_inside", "inside")
+        .where(F.col("inside") != F.coalesce("was_inside", F.lit(False)))
+        .with_next("last", "place")
+        .rows.where("inside")
+        .select(F.col("place").alias("first"), "last"),
+        "spans",
+    )
+    if not spans.where("last IS NULL").isEmpty():
+        raise InputError(f"Input {path} ends inside a quoted field")
+    return spans
+
+
+def _join_up(lines: DataFrame, spans: DataFrame, separator: str) -> DataFrame:
+    """Replace the lines of each span by one row with the whole record."""
+    parts = materialize(
+        spans.select("first", F.explode(F.sequence("first", "last")).alias("place")), "parts"
+    )
+    field = field_pattern(separator)
+    # A stray quote would otherwise swallow every record up to the next closing quote.
+    checked = F.when(
+        F.col("value").rlike(rf"\A{field}(?:{re.escape(separator)}{field})*+\r?\z"), F.col("value")
+    ).otherwise(F.raise_error(F.format_string("Broken quoting in the record: %.200s", "value")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    joined_up = (
+        lines.join(parts, "place")
+        .groupBy("first")
+        .agg(F.array_join(in_order, "\n").alias("value"))
+        .select(F.col("first").alias("place"), checked.alias("value"))
+    )
+    return lines.join(parts, "place", "left_anti").unionByName(joined_up)
