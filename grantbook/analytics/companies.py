@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import skew_join
+from grantbook.operators.joins import shuffle_join, skew_join
 from grantbook.operators.pairs import pairs_within
 from grantbook.operators.ranking import largest_first, rank_levels, top_rows_per_group
 from grantbook.sources.scratch import materialize
@@ -14,8 +14,7 @@ from grantbook.tables import PatentTables
 
 def _yearly_counts(tables: PatentTables) -> DataFrame:
     return (
-        tables.with_year("companies")
-        .where("assignee_id IS NOT NULL")
+        tables.with_year(tables.unscoped("companies").where("assignee_id IS NOT NULL"))
         .groupBy("year", "assignee_id")
         .agg(F.min("name").alias("name"), F.countDistinct("patent_id").alias("patent_count"))
     )
@@ -68,8 +67,7 @@ def ownership_concentration(tables: PatentTables) -> DataFrame:
 def company_portfolios(tables: PatentTables) -> DataFrame:
     """Per company: its patents, co-owned patents, inventors, inventor countries and active years."""
     links = materialize(
-        tables.with_year("companies")
-        .where("assignee_id IS NOT NULL")
+        tables.with_year(tables.unscoped("companies").where("assignee_id IS NOT NULL"))
         .groupBy("patent_id", "assignee_id", "year")
         .agg(F.min("name").alias("name")),
         "links",
@@ -88,7 +86,7 @@ def company_portfolios(tables: PatentTables) -> DataFrame:
     )
     people = (
         tables.with_country(tables.unscoped("inventors"), "left")
-        .join(links.select("patent_id", "assignee_id"), "patent_id")
+        .transform(shuffle_join, links.select("patent_id", "assignee_id"), "patent_id")
         .groupBy("assignee_id")
         .agg(
             F.countDistinct("inventor_id").alias("inventor_count"),
@@ -142,7 +140,7 @@ def top_inventors_per_company(tables: PatentTables, n: int) -> DataFrame:
     owners = tables.company_links.withColumnRenamed("assignee_id", "company_id")
     totals = owners.groupBy("company_id").agg(F.count("*").alias("portfolio"))
     counts = (
-        skew_join(tables.unscoped("inventors").where("inventor_id IS NOT NULL"), owners, "patent_id")
+        shuffle_join(tables.unscoped("inventors").where("inventor_id IS NOT NULL"), owners, "patent_id")
         .groupBy("company_id", "inventor_id")
         .agg(F.countDistinct("patent_id").alias("patent_count"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import skew_join
+from grantbook.operators.joins import having_key, shuffle_join, skew_join
 from grantbook.operators.pairs import pairs_within
 from grantbook.sources.scratch import materialize
 from grantbook.tables import PatentTables
@@ -13,7 +13,7 @@ from grantbook.tables import PatentTables
 
 def dated_countries(tables: PatentTables) -> DataFrame:
     """The inventor rows, possibly repeated, with each ``country`` and their patent's ``year``."""
-    return tables.with_country(tables.with_year("inventors"))
+    return tables.with_year(tables.with_country(tables.unscoped("inventors")))
 
 
 def _country_sets(tables: PatentTables) -> DataFrame:
@@ -103,7 +103,7 @@ def fill_missing_countries(tables: PatentTables) -> DataFrame:
     """
     links = (
         tables.with_country(tables.unscoped("inventors").where("inventor_id IS NOT NULL"), "left")
-        .transform(skew_join, tables.grants, "patent_id")
+        .transform(shuffle_join, tables.grants, "patent_id")
         .groupBy("patent_id", "inventor_id", "grant_date")
         .agg(F.min("country").alias("country"))
         .transform(materialize, "links")
@@ -118,7 +118,7 @@ def fill_missing_countries(tables: PatentTables) -> DataFrame:
         gap = F.abs(F.datediff("grant_date", found["grant_date"]))
         candidates.append(F.when(gap.isNotNull(), F.struct(gap.alias("gap_days"), found.alias("at"))))
     nearest = (
-        skew_join(links, unlocated.select("inventor_id").distinct(), "inventor_id", "left_semi")
+        having_key(links, unlocated, "inventor_id")
         .where("grant_date IS NOT NULL")
         .groupBy("inventor_id", "grant_date")
         .agg(F.min("country").alias("country"))

@@ -16,7 +16,7 @@ def grant_lags(tables: PatentTables) -> DataFrame:
     """
     days = F.datediff("grant_date", "filing_date")
     return (
-        tables.grants.join(tables["applications"], "patent_id", "left")
+        tables.grants.join(tables["applications"].hint("merge"), "patent_id", "left")
         .withColumn("filing_date", calendar_date("filing_date"))
         .withColumn("lag_days", F.when(days >= 0, days))
     )
@@ -24,15 +24,14 @@ def grant_lags(tables: PatentTables) -> DataFrame:
 
 def with_party_counts(tables: PatentTables, patents: DataFrame) -> DataFrame:
     """Add each patent's distinct ``inventor_count``, ``company_count`` and ``country_count``."""
-    mentions = tables.unscoped("inventors")
     parties = {
-        "inventor_count": (mentions, "inventor_id"),
-        "company_count": (tables.unscoped("companies"), "assignee_id"),
-        "country_count": (tables.with_country(mentions), "country"),
+        "inventor_count": tables.inventor_links,
+        "company_count": tables.company_links,
+        "country_count": tables.country_links,
     }
-    for name, (rows, party) in parties.items():
-        counts = rows.groupBy("patent_id").agg(F.countDistinct(party).alias(name))
-        patents = patents.join(counts, "patent_id", "left")
+    for name, links in parties.items():
+        counts = links.groupBy("patent_id").agg(F.count("*").alias(name))
+        patents = patents.join(counts.hint("merge"), "patent_id", "left")
     return patents.fillna(0, list(parties))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import skew_join
+from grantbook.operators.joins import shuffle_join
 from grantbook.operators.pairs import partner_counts
 from grantbook.operators.sequences import Sequences
 from grantbook.sources.scratch import materialize
@@ -33,7 +33,7 @@ def inventor_careers(tables: PatentTables) -> DataFrame:
     )
     owners = tables.unscoped("companies").select("patent_id", "assignee_id").distinct()
     employers = (
-        links.join(owners, "patent_id")
+        shuffle_join(links, owners, "patent_id")
         .groupBy("inventor_id")
         .agg(F.countDistinct("assignee_id").alias("company_count"))
     )
@@ -58,7 +58,7 @@ def inventor_company_moves(tables: PatentTables) -> DataFrame:
     )
     patents = tables.grants.where("grant_date IS NOT NULL").join(sole_owners, "patent_id")
     steps = (
-        skew_join(tables.unscoped("inventors").where("inventor_id IS NOT NULL"), patents, "patent_id")
+        shuffle_join(tables.unscoped("inventors").where("inventor_id IS NOT NULL"), patents, "patent_id")
         .select("inventor_id", "grant_date", "patent_id", "to_company")
         .distinct()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantbook.analytics.countries import dated_countries
 from grantbook.analytics.facts import grant_lags
-from grantbook.operators.joins import skew_join
+from grantbook.operators.joins import shuffle_join
 from grantbook.tables import PatentTables
 
 # 2**14 registers: at most 16 KiB per HyperLogLog sketch, with a standard error below 1%.
@@ -51,7 +51,7 @@ def company_lag_quantiles(tables: PatentTables) -> DataFrame:
     quantiles = F.percentile_approx("lag_days", [p / 100 for p in percents], QUANTILE_ACCURACY)
     lags = grant_lags(tables).where("lag_days IS NOT NULL")
     return (
-        skew_join(tables.unscoped("companies").where("assignee_id IS NOT NULL"), lags, "patent_id")
+        shuffle_join(tables.unscoped("companies").where("assignee_id IS NOT NULL"), lags, "patent_id")
         .select("patent_id", "assignee_id", "lag_days")
         .distinct()
         .groupBy("assignee_id")
@@ -67,14 +67,18 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 
     It takes one pass and shuffles only sketches. Null values are left out, also from the total.
     """
-    most = math.ceil(2 / min_share)
+    accumulate = F.expr(f"approx_top_k_accumulate(`{column}`, {TRACKED_ITEMS}) AS sketch")
+    combine = F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch")
+    estimates = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))"
+    # The constant group gives no row for an empty input, where there is no sketch to combine.
     return (
         rows.where(F.isnotnull(column))
-        .select(F.col(column).alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(value, {TRACKED_ITEMS}) AS part"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(part, {TRACKED_ITEMS}) AS whole", "sum(n) AS total_rows")
-        .selectExpr(f"inline(approx_top_k_estimate(whole, {most}))", "total_rows")
+        .agg(accumulate, F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(combine, F.sum("rows").alias("total_rows"))
+        .selectExpr(estimates, "total_rows")
         .where(F.col("count") >= min_share * F.col("total_rows"))
         .toDF(column, "row_estimate", "total_rows")
     )

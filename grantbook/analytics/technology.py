@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import skew_join
+from grantbook.operators.counting import distinct_counts
+from grantbook.operators.joins import shuffle_join
 from grantbook.operators.ranking import largest_first, top_rows_per_group
 from grantbook.operators.similarity import most_similar
 from grantbook.sources.scratch import materialize
 from grantbook.tables import PatentTables
 
 
-def _class_links(tables: PatentTables, level: str) -> DataFrame:
-    """Distinct pairs of ``patent_id`` and a non-null class, possibly outside the cohort."""
-    return tables.unscoped("classifications").select("patent_id", level).dropna().distinct()
+def _with_class(tables: PatentTables, links: DataFrame, level: str) -> DataFrame:
+    """One row, possibly repeated, per link and non-null class of its patent."""
+    classes = tables.unscoped("classifications").where(F.isnotnull(level))
+    return shuffle_join(classes.select("patent_id", level), links, "patent_id")
 
 
 def company_class_counts(tables: PatentTables, level: str) -> DataFrame:
@@ -22,14 +24,10 @@ def company_class_counts(tables: PatentTables, level: str) -> DataFrame:
 
     ``classified_count`` is the company's distinct patents that have any class of that level.
     """
-    counts = materialize(
-        tables.company_links.join(_class_links(tables, level), "patent_id")
-        .groupingSets([["assignee_id", level], ["assignee_id"]], "assignee_id", level)
-        .agg(F.countDistinct("patent_id").alias("patents")),
-        "class-counts",
-    )
-    totals = counts.where(F.isnull(level)).selectExpr("assignee_id", "patents AS classified_count")
-    return counts.where(F.isnotnull(level)).join(totals, "assignee_id")
+    classified = _with_class(tables, tables.company_links, level)
+    counts = materialize(distinct_counts(classified, ["assignee_id"], level, "patent_id"), "classes")
+    totals = counts.groupBy("assignee_id").agg(F.sum("share").alias("classified_count"))
+    return counts.selectExpr("assignee_id", level, "count AS patents").join(totals, "assignee_id")
 
 
 def technology_leaders(tables: PatentTables, n: int) -> DataFrame:
@@ -39,10 +37,14 @@ def technology_leaders(tables: PatentTables, n: int) -> DataFrame:
         .groupBy("cpc_subclass")
         .agg(F.countDistinct("patent_id").alias("all_patents"))
     )
-    counts = (
+    owners = (
         tables.with_repeats("companies")
         .where("assignee_id IS NOT NULL")
-        .join(_class_links(tables, "cpc_subclass"), "patent_id")
+        .groupBy("patent_id", "assignee_id")
+        .agg(F.min("name").alias("name"))
+    )
+    counts = (
+        _with_class(tables, owners, "cpc_subclass")
         .groupBy("cpc_subclass", "assignee_id")
         .agg(F.min("name").alias("name"), F.countDistinct("patent_id").alias("patent_count"))
     )
@@ -57,9 +59,9 @@ def technology_leaders(tables: PatentTables, n: int) -> DataFrame:
 def country_specialisation(tables: PatentTables) -> DataFrame:
     """Revealed technological advantage: a subclass's share in a country over its share worldwide."""
     counts = materialize(
-        tables.country_links.join(_class_links(tables, "cpc_subclass"), "patent_id")
+        _with_class(tables, tables.country_links, "cpc_subclass")
         .groupBy("country", "cpc_subclass")
-        .agg(F.count("*").alias("patent_count")),
+        .agg(F.countDistinct("patent_id").alias("patent_count")),
         "country-classes",
     )
     total = F.sum("patent_count")

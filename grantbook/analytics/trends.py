@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from grantbook.analytics.facts import grant_lags, with_party_counts
 from grantbook.functions.dates import months_between_inclusive
-from grantbook.operators.joins import skew_join, union_all
-from grantbook.sources.scratch import materialize
+from grantbook.operators.counting import distinct_cube
+from grantbook.operators.joins import lacking_key, shuffle_join, union_all
 from grantbook.tables import PatentTables
 
 
@@ -111,7 +111,7 @@ def team_size_by_year(tables: PatentTables) -> DataFrame:
     """Per year and team size: the patents, and how many cross borders or have no company."""
     whole_year = F.sum("patent_count").over(Window.partitionBy("year"))
     return (
-        with_party_counts(tables, tables.grants)
+        with_party_counts(tables, tables.patent_years)
         .groupBy("year", F.col("inventor_count").alias("team_size"))
         .agg(
             F.count("*").alias("patent_count"),
@@ -137,31 +137,17 @@ def grant_cube(tables: PatentTables) -> DataFrame:
     """
     dimensions = ["year", "patent_type", "country"]
     mentions = tables.with_country(tables.unscoped("inventors"), "left")
-    mentions = mentions.select("patent_id", "inventor_id", "country")
-    grants = tables.grants.drop("grant_date")
-    unstaffed = grants.join(mentions.select("patent_id").distinct(), "patent_id", "left_anti")
-    cells = materialize(union_all([skew_join(mentions, grants, "patent_id"), unstaffed]), "cells")
-
-    inventors = (
-        cells.select(*dimensions, "inventor_id")
-        .distinct()
-        .cube(*dimensions)
-        .agg(F.grouping_id().alias("rolled_up"), F.countDistinct("inventor_id").alias("inventors"))
+    cells = union_all(
+        [
+            shuffle_join(mentions, tables.grants, "patent_id"),
+            lacking_key(tables.grants, tables.unscoped("inventors"), "patent_id"),
+        ]
     )
-
-    def patents(*country: str) -> DataFrame:
-        # A patent has one year and one type, so its distinct counts add up along those two.
-        finest = cells.groupBy("year", "patent_type", *country).agg(
-            F.countDistinct("patent_id").alias("patents")
-        )
-        subsets = [["year", "patent_type"], ["year"], ["patent_type"], []]
-        left_out = 4 * F.grouping("year") + 2 * F.grouping("patent_type") + (0 if country else 1)
-        return finest.groupingSets(
-            [[*subset, *country] for subset in subsets], "year", "patent_type", *country
-        ).agg(left_out.alias("rolled_up"), F.sum("patents").alias("patents"))
-
-    return (
-        union_all([inventors, patents("country"), patents()])
-        .groupBy(F.col("rolled_up").cast("int").alias("rolled_up"), *dimensions)
-        .agg(F.max("patents").alias("patent_count"), F.max("inventors").alias("inventor_count"))
+    counted = {"patent_count": "patent_id", "inventor_count": "inventor_id"}
+    cubes = union_all(
+        distinct_cube(cells, dimensions, column).withColumnRenamed("count", name)
+        for name, column in counted.items()
+    )
+    return cubes.groupBy("rolled_up", *dimensions).agg(
+        *[F.zeroifnull(F.max(name)).alias(name) for name in counted]
     )

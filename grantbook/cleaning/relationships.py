@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import skew_join, union_all
+from grantbook.operators.joins import shuffle_join, union_all
 
 
 def link_sides(inventor_side: DataFrame, company_side: DataFrame) -> DataFrame:
@@ -14,11 +14,12 @@ def link_sides(inventor_side: DataFrame, company_side: DataFrame) -> DataFrame:
     It is written as a left join plus the unmatched right rows, because Spark can split a hot key
     in those but not in a full outer join.
     """
-    staffed = inventor_side.select("patent_id").distinct()
+    # Counting keeps all columns in use, so that both branches share one scan and one shuffle.
+    staffed = inventor_side.groupBy("patent_id").count().where("count > 0")
     return union_all(
         [
-            skew_join(inventor_side, company_side, "patent_id", "left"),
-            skew_join(company_side, staffed, "patent_id", "left_anti"),
+            shuffle_join(inventor_side, company_side, "patent_id", "left"),
+            shuffle_join(company_side, staffed, "patent_id", "left_anti"),
         ]
     )
 

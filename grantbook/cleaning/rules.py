@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from grantbook.functions.dates import leading_year
 from grantbook.functions.missing import MISSING_SPELLINGS, null_if_missing, null_missing_fields
 from grantbook.functions.text import full_name
-from grantbook.operators.joins import skew_join
+from grantbook.operators.joins import shuffle_join
 from grantbook.schemas import CLEAN_SCHEMAS
 
 
@@ -102,7 +102,7 @@ def cohort_of(patents: DataFrame) -> DataFrame:
 
 def in_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """The rows whose ``patent_id`` is in the cohort."""
-    return skew_join(rows, cohort, "patent_id", "left_semi")
+    return shuffle_join(rows, cohort, "patent_id", "left_semi")
 
 
 def _year_problem(year: Column) -> Column:

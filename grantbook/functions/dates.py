@@ -11,7 +11,10 @@ def leading_year(text: Column | str) -> Column:
 
     The rest of the text is not looked at, so ``2016-13-45`` is in 2016.
     """
-    return F.regexp_extract(text, "^[0-9]{4}", 0).try_cast("int")
+    # Four characters that read as 1000 or more are digits, which spares most rows the pattern.
+    number = F.substring(text, 1, 4).try_cast("int")
+    checked = F.regexp_extract(text, "^[0-9]{4}", 0).try_cast("int")
+    return F.when(number >= 1000, number).otherwise(checked)
 
 
 def calendar_date(text: Column | str) -> Column:

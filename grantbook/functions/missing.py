@@ -31,24 +31,31 @@ MISSING_SPELLINGS = (
 )
 
 
-def is_missing_spelling(column: str, spellings: Sequence[str] = MISSING_SPELLINGS) -> Column:
-    """Whether the whole field equals one of ``spellings``; case and white space matter."""
-    if not spellings:
-        return F.lit(False)
-    # One SQL fragment is a single call to the JVM, where ``isin`` makes several per spelling.
+def _is_missing_sql(column: str, spellings: Sequence[str]) -> str:
+    # SQL text reaches the JVM in one call, where ``isin`` makes several per spelling.
     escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in spellings)
     listed = ", ".join(f"'{text}'" for text in escaped)
-    return F.expr(f"`{column}` IN ({listed})")
+    return f"`{column}` IN ({listed})" if spellings else "FALSE"
+
+
+def _null_if_missing_sql(column: str, spellings: Sequence[str]) -> str:
+    return f"IF({_is_missing_sql(column, spellings)}, NULL, `{column}`)"
+
+
+def is_missing_spelling(column: str, spellings: Sequence[str] = MISSING_SPELLINGS) -> Column:
+    """Whether the whole field equals one of ``spellings``; case and white space matter."""
+    return F.expr(_is_missing_sql(column, spellings))
 
 
 def null_if_missing(column: str, spellings: Sequence[str] = MISSING_SPELLINGS) -> Column:
     """The column's value, or null where it is a missing spelling."""
-    return F.when(~is_missing_spelling(column, spellings), F.col(column))
+    return F.expr(_null_if_missing_sql(column, spellings))
 
 
 def null_missing_fields(rows: DataFrame, spellings: Sequence[str] = MISSING_SPELLINGS) -> DataFrame:
     """Turn missing spellings into nulls in every text column."""
-    return rows.withColumns({name: null_if_missing(name, spellings) for name in text_columns(rows)})
+    nulled = {name: _null_if_missing_sql(name, spellings) for name in text_columns(rows)}
+    return rows.selectExpr([f"{nulled.get(name, f'`{name}`')} AS `{name}`" for name in rows.columns])
 
 
 def text_columns(rows: DataFrame) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,54 +16,47 @@ from grantbook.operators.joins import union_all
 from grantbook.sources.scratch import materialize
 from grantbook.tables import PatentTables
 
-# Types, classes and companies are hashed into this many features, which bounds the model's size.
+# All traits are hashed into this many features, which bounds the model's size.
 TRAIT_FEATURES = 1 << 16
 
 # The ridge penalty, as a number of patents: a trait seen this often gets about half its effect.
 PRIOR_PATENTS = 10
 
-# A missing or unreadable number of claims is taken to be this typical one.
-TYPICAL_CLAIMS = 15
-
 # No prediction exceeds a century, whatever the inputs.
 MAX_DAYS = 36_525
 
 
-def _trait(kind: str, value: Column | str) -> Column:
-    """A categorical value as a number below ``TRAIT_FEATURES``; null for a null value."""
-    return F.when(F.isnotnull(value), F.pmod(F.xxhash64(F.lit(kind), value), F.lit(TRAIT_FEATURES)))
+def _traits(rows: DataFrame, **values: Column | str) -> DataFrame:
+    """One row per ``patent_id`` and non-null value, hashed with its name into a ``trait``."""
+    hashed = [
+        F.when(F.isnotnull(value), F.xxhash64(F.lit(name), value)) for name, value in values.items()
+    ]
+    each = rows.select("patent_id", F.explode(F.array(*hashed)).alias("trait")).dropna()
+    return each.withColumn("trait", F.pmod("trait", F.lit(TRAIT_FEATURES)))
 
 
 def lag_examples(tables: PatentTables) -> DataFrame:
-    """Each patent with a measured ``lag_days``, its ``year``, ``traits`` and ``log_claims``."""
-    is_main = F.col("cpc_sequence") == "0"
-    class_traits = F.array(
-        _trait("section", "cpc_section"),
-        _trait("main section", F.when(is_main, F.col("cpc_section"))),
-        _trait("main subclass", F.when(is_main, F.col("cpc_subclass"))),
-    )
+    """Each patent with a measured ``lag_days``, its ``year`` and its set of ``traits``."""
+    claims = F.col("num_claims").try_cast("double")
+    claims_band = F.when(claims.between(1, 10_000), F.floor(2 * F.log2(claims)))
     traits = union_all(
         [
-            tables.unscoped("classifications").select("patent_id", F.explode(class_traits).alias("trait")),
-            tables.unscoped("companies").select("patent_id", _trait("owner", "assignee_id").alias("trait")),
+            _traits(tables.grants, type=F.coalesce(ascii_lower("patent_type"), F.lit(""))),
+            _traits(tables.unscoped("companies"), owner="assignee_id"),
+            _traits(
+                tables.unscoped("classifications"),
+                section="cpc_section",
+                main_section=F.expr("IF(cpc_sequence = '0', cpc_section, NULL)"),
+                main_subclass=F.expr("IF(cpc_sequence = '0', cpc_subclass, NULL)"),
+            ),
+            _traits(tables.unscoped("claims"), claims=claims_band),
         ]
     )
-    number = F.col("num_claims").try_cast("double")
-    claims = (
-        tables.unscoped("claims")
-        .where(number.between(1, 10_000))
-        .groupBy("patent_id")
-        .agg(F.log(F.min(number) / TYPICAL_CLAIMS).alias("log_claims"))
-    )
-    patent_type = _trait("type", F.coalesce(ascii_lower("patent_type"), F.lit("")))
     return (
         grant_lags(tables)
         .where("lag_days IS NOT NULL")
-        .join(traits.groupBy("patent_id").agg(F.collect_set("trait").alias("traits")), "patent_id", "left")
-        .join(claims, "patent_id", "left")
-        .withColumn("traits", F.array_append(F.coalesce("traits", F.array()), patent_type))
-        .fillna(0.0, "log_claims")
-        .select("patent_id", "year", "lag_days", "traits", "log_claims")
+        .join(traits.groupBy("patent_id").agg(F.collect_set("trait").alias("traits")), "patent_id")
+        .select("patent_id", "year", "lag_days", "traits")
     )
 
 
@@ -73,8 +66,7 @@ def fit_lag_model(examples: DataFrame, count: int) -> PipelineModel:
     Effects on the wait multiply, and on a log scale garbled dates decades apart do little harm.
     """
     stages = [
-        HashingTF(inputCol="traits", outputCol="flags", numFeatures=TRAIT_FEATURES, binary=True),
-        VectorAssembler(inputCols=["flags", "log_claims"], outputCol="features"),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_FEATURES, binary=True),
         LinearRegression(
             regParam=PRIOR_PATENTS / count, standardization=False, solver="l-bfgs", maxIter=25
         ),

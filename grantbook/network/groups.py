@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.network.graph import InventorGraph
@@ -10,6 +10,9 @@ from grantbook.operators.components import connected_components
 from grantbook.operators.joins import skew_join
 from grantbook.sources.scratch import materialize
 
+# A community joins another with which it does a quarter as much work as it does on its own.
+OUTSIDE_WEIGHT = 4
+
 
 def components(graph: InventorGraph) -> DataFrame:
     """Each inventor's connected component, named by its smallest id, and the component's size."""
@@ -19,35 +22,47 @@ def components(graph: InventorGraph) -> DataFrame:
     return graph.name_groups(connected_components(edges), "component")
 
 
-def communities(graph: InventorGraph, max_passes: int) -> DataFrame:
+def communities(graph: InventorGraph, merges: int = 2) -> DataFrame:
     """Each inventor's community, named by its smallest id, and the community's size.
 
-    This is label propagation (Raghavan, Albert and Kumara 2007) between inventors and patents. In
-    turn, each patent takes the commonest label of its inventors and each inventor that of their
-    patents, until nothing changes. Small teams weigh more, so that one crowded patent does not
-    merge the groups of all who happen to be on it. The result is the same on every run.
+    This is label propagation (Raghavan, Albert and Kumara 2007) between inventors and patents: a
+    patent belongs to the commonest community among its inventors, and an inventor moves to that of
+    most of their patents. On its own that leaves a team in several cliques, so between two moves
+    whole communities follow their patents in the same way. Small teams weigh more, so that one
+    crowded patent does not unite all who happen to be on it. Every run gives the same result.
     """
-    # Ties go to the label of the more prolific inventor, who is more likely to be a group's core.
-    labels = graph.inventors.select(
-        "node", F.struct((-F.col("patent_count")).alias("rank"), "node").alias("community")
+    labels = _move_inventors(graph, graph.inventors.selectExpr("node", "node AS community"))
+    for _ in range(merges):
+        labels = _merge_communities(graph, labels)
+    return graph.name_groups(_move_inventors(graph, labels), "community")
+
+
+def _move_inventors(graph: InventorGraph, labels: DataFrame) -> DataFrame:
+    moved = _vote(_ballots(graph, labels), "node", "choice", F.col("weight"))
+    return materialize(moved.toDF("node", "community"), "communities")
+
+
+def _merge_communities(graph: InventorGraph, labels: DataFrame) -> DataFrame:
+    weight = F.expr(f"IF(choice = community, weight, weight * {OUTSIDE_WEIGHT})")
+    choices = materialize(_vote(_ballots(graph, labels), "community", "choice", weight), "choices")
+    # The chosen community may be moving too: follow it, or meet if the two chose each other.
+    targets = choices.join(choices.toDF("choice", "onward"), "choice").selectExpr(
+        "community", "IF(onward = community, least(community, choice), onward) AS target"
     )
-    last_digest = None
-    for _ in range(max_passes):
-        teams = _vote(graph.memberships.join(labels, "node"), "team", F.lit(1))
-        # Whole-numbered weights add up to the same in any order.
-        weight = F.ceil(1_000_000 / F.col("size"))
-        labels = _vote(skew_join(graph.memberships, teams, "team"), "node", weight)
-        digest = Observation()
-        labels = labels.observe(digest, F.bit_xor(F.xxhash64("node", "community")).alias("value"))
-        labels = materialize(labels, "communities")
-        if digest.get == last_digest:
-            break
-        last_digest = digest.get
-    return graph.name_groups(labels, "community")
-
-
-def _vote(ballots: DataFrame, key: str, weight: Column) -> DataFrame:
-    """Per ``key``, the ``community`` with the largest total weight, ties to the smaller."""
-    winner = F.min(F.struct(-F.col("votes"), "community"))["community"]
-    tally = ballots.groupBy(key, "community").agg(F.sum(weight).alias("votes"))
-    return tally.groupBy(key).agg(winner.alias("community"))
+    merged = labels.join(targets, "community").selectExpr("node", "target AS community")
+    return materialize(merged, "communities")
+
+
+def _ballots(graph: InventorGraph, labels: DataFrame) -> DataFrame:
+    """Each membership with the member's ``community``, the team's as ``choice``, and a ``weight``."""
+    members = graph.memberships.join(labels, "node")
+    teams = _vote(members, "team", "community", F.lit(1)).toDF("team", "choice")
+    # Whole-numbered weights add up to the same in any order.
+    return skew_join(members, teams, "team").withColumn("weight", F.ceil(1e6 / F.col("size")))
+
+
+def _vote(ballots: DataFrame, voter: str, option: str, weight: Column) -> DataFrame:
+    """Per ``voter``, the ``option`` with the largest total weight, ties to the smaller."""
+    winner = F.min(F.struct(-F.col("votes"), option))[option]
+    tally = ballots.groupBy(voter, option).agg(F.sum(weight).alias("votes"))
+    return tally.groupBy(voter).agg(winner.alias(option))

@@ -25,9 +25,9 @@ def coinventor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.components(_graph(spark, data_dir))
 
 
-def inventor_communities(spark: SparkSession, data_dir: str, max_passes: int = 6) -> DataFrame:
+def inventor_communities(spark: SparkSession, data_dir: str, merges: int = 2) -> DataFrame:
     """Research teams, found as densely linked communities of co-inventors."""
-    return groups.communities(_graph(spark, data_dir), max_passes)
+    return groups.communities(_graph(spark, data_dir), merges)
 
 
 def inventor_pagerank(

@@ -8,27 +8,66 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def distinct_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, counted: str, smallest_of: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and ``value``: the ``count`` of distinct ``counted``, and its ``share`` of them.
+
+    Something counted under several values is in the share of just one, so a group's shares add up
+    to its distinct total. Columns in ``smallest_of`` come along with their smallest value.
+    """
+    labels = [F.min(name).alias(name) for name in smallest_of]
+    place = F.row_number().over(Window.partitionBy(counted, *keys).orderBy(value))
+    return (
+        rows.groupBy(counted, *keys, value)
+        .agg(place.alias("place"), *labels)
+        .groupBy(*keys, value)
+        .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 1).alias("share"), *labels)
+    )
+
+
 def most_common(
     rows: DataFrame, keys: Sequence[str], value: str, counted: str, smallest_of: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, the non-null ``value`` seen with most distinct ``counted``, ties to the smaller.
+    """Per group, the ``value`` seen with most distinct ``counted``, ties to the smaller.
 
     Also gives ``top_count`` for that value, the group's ``value_count`` of different values, and
     its ``total_count`` of distinct ``counted``, which may be less than the sum over its values.
-    Columns in ``smallest_of`` come along with their smallest value in the group.
     """
-    labels = [F.min(name).alias(name) for name in smallest_of]
-    counts = rows.groupingSets([[*keys, value], list(keys)], *keys, value).agg(
-        F.countDistinct(counted).alias("count"), *labels
+    return (
+        distinct_counts(rows, keys, value, counted, smallest_of)
+        .groupBy(*keys)
+        .agg(
+            F.min(F.struct(-F.col("count"), value))[value].alias(value),
+            F.max("count").alias("top_count"),
+            F.count("*").alias("value_count"),
+            F.sum("share").alias("total_count"),
+            *[F.min(name).alias(name) for name in smallest_of],
+        )
     )
-    per_value = F.col(value).isNotNull()
-    best = F.min(F.when(per_value, F.struct(-F.col("count"), value)))
-    return counts.groupBy(*keys).agg(
-        best[value].alias(value),
-        F.max(F.when(per_value, F.col("count"))).alias("top_count"),
-        F.count(value).alias("value_count"),
-        F.max("count").alias("total_count"),
-        *labels,
+
+
+def distinct_cube(rows: DataFrame, dimensions: Sequence[str], counted: str) -> DataFrame:
+    """The ``count`` of distinct non-null ``counted`` for every subset of a few small dimensions.
+
+    ``rolled_up`` has a bit for each dimension left out, as SQL's ``grouping_id`` has. SQL's cube
+    would shuffle every row once per subset. Here each counted thing is shuffled once with its set
+    of cells, which is no larger than the result, and its coarser cells are derived in place.
+    """
+
+    def coarsened(rolled_up: int) -> Column:
+        kept = [not rolled_up >> bit & 1 for bit in reversed(range(len(dimensions)))]
+        fields = [f"IF({keep}, cell.{name}, NULL) AS {name}" for keep, name in zip(kept, dimensions)]
+        coarser = f"struct({rolled_up} AS rolled_up, {', '.join(fields)})"
+        return F.expr(f"array_distinct(transform(cells, cell -> {coarser}))")
+
+    return (
+        rows.where(F.isnotnull(counted))
+        .groupBy(counted)
+        .agg(F.collect_set(F.struct(*dimensions)).alias("cells"))
+        .select(F.inline(F.concat(*map(coarsened, range(2 ** len(dimensions))))))
+        .groupBy("rolled_up", *dimensions)
+        .count()
     )
 
 

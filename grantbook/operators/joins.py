@@ -12,15 +12,37 @@ from pyspark.sql import functions as F
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which adaptive execution can split a hot key of ``rows`` over many tasks.
+    """An inner, left, semi or anti equi-join in which a hot key of ``rows`` can be split up.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. Where ``other`` was
-    just grouped by the key, Spark would reuse that partitioning and leave the hot key to one task.
-    Restating the key as an equal expression hides the partitioning. That costs one more shuffle
-    of ``other``, the smaller side, and nothing when Spark finds it small enough to broadcast.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Where
+    ``other`` was just grouped by the key, Spark would reuse that partitioning and leave the hot key
+    to one task. Joining on an equal expression instead of the key hides the partitioning. That
+    costs one more shuffle of ``other``, the smaller side, and nothing if Spark broadcasts it.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(other.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
+    keys = [on] if isinstance(on, str) else on
+    equal = " AND ".join(f"`{key}` = greatest(`_other_{key}`, `_other_{key}`)" for key in keys)
+    renamed = {key: f"_other_{key}" for key in keys}
+    return rows.join(other.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+
+
+def shuffle_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`skew_join` of two sides that both grow with the data, so neither is broadcast.
+
+    The result is partitioned by the key, and grouping or joining on it next needs no shuffle.
+    """
+    return skew_join(rows, other.hint("merge"), on, how)
+
+
+def having_key(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose key occurs in ``other``. Either side may have a hot key."""
+    return skew_join(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def lacking_key(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose key is null or does not occur in ``other``."""
+    return skew_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ class CountedRows:
 
     def count(self) -> int:
         """The rows that passed. Blocks until the action has ended."""
-        # Spark drops a branch, and its observation, once a join partner turns out to be empty.
-        observed = self._observation.get
-        return observed["rows"] if observed else self._source.count()
+        try:
+            return self._observation.get["rows"]
+        except (KeyError, Py4JJavaError):
+            # Spark drops a branch, and its observation, once a join partner turns out to be empty.
+            return self._source.count()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.text import ascii_lower, words
 from grantbook.operators.counting import most_common
-from grantbook.operators.joins import skew_join, union_all
+from grantbook.operators.joins import having_key, skew_join, union_all
 from grantbook.operators.pairs import pairs_within, shared_features
 from grantbook.sources.scratch import materialize
 from grantbook.tables import PatentTables
@@ -117,8 +117,7 @@ def _inventor_features(tables: PatentTables) -> DataFrame:
     )
     names = mentions.select("owner", "name").dropna().distinct()
     names = skew_join(names, names.groupBy("name").count().where("count > 1"), "name", "left_semi")
-    patents = skew_join(mentions, names.select("owner").distinct(), "owner", "left_semi")
-    patents = patents.select("owner", "patent_id").distinct()
+    patents = having_key(mentions, names, "owner").select("owner", "patent_id").distinct()
     owners = tables.unscoped("companies").select("patent_id", "assignee_id").dropna().distinct()
     return union_all(
         [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.cleaning.rules import Rule, in_cohort, rule_for
+from grantbook.cleaning.rules import Rule, in_cohort
 from grantbook.functions.missing import is_missing_spelling, text_columns
 from grantbook.operators.counting import surplus_rows
 from grantbook.operators.joins import skew_join, union_all
@@ -16,7 +16,7 @@ AUDITED_TABLES = ("patents", "abstracts", "inventors", "locations", "companies",
 
 
 def _rules(tables: CleanedTables) -> list[Rule]:
-    return [rule_for(name, tables.options) for name in AUDITED_TABLES]
+    return [tables.rule(name) for name in AUDITED_TABLES]
 
 
 def row_counts(tables: CleanedTables) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.cleaning.rules import in_cohort
+from grantbook.operators.joins import having_key
 from grantbook.revisions.company_counts import CompanyYearCounts, ownership_links
 from grantbook.revisions.feed import revision_history
 from grantbook.revisions.store import RevisedPatents, patent_differences
@@ -51,7 +51,8 @@ def revision_diff(spark: SparkSession, data_dir: str, store_dir: str | None = No
     patents.merge(_feed(spark, data_dir))
     revised = materialize(patents.revised_since(loaded), "revised")
     return patent_differences(
-        in_cohort(patents.read(loaded), revised), in_cohort(patents.read(), revised)
+        having_key(patents.read(loaded), revised, "patent_id"),
+        having_key(patents.read(), revised, "patent_id"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -89,13 +90,21 @@ class Location:
             self._settings,
         )
 
-    def create_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A new folder with a random name below ``parent``, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/grantbook-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
 
 def require_complete(spark: SparkSession, path: str) -> None:
     """Refuse a folder of part files whose writer never finished."""

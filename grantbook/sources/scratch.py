@@ -6,17 +6,20 @@ loss of any executor, and is removed when the application ends.
 
 from __future__ import annotations
 
-import functools
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.operators.observe import CountedRows
-from grantbook.sources.files import Location
+from grantbook.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_working_spaces: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on the temporary folder."""
@@ -29,16 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-@functools.cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/grantbook-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+def _working_space(spark: SparkSession) -> str:
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    if owner not in _working_spaces:
+        _working_spaces[owner] = TemporaryFolder(spark, shared_folder(spark)).path
+    return _working_spaces[owner]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the application's working space."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_working_space(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -47,12 +50,25 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     Use it to cut lineage or before reading a result several times. Unlike a cache, the copy
     survives lost executors, and Spark knows its true size when it plans the next join.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_reread(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows as they are written."""
     written = CountedRows(rows)
     return materialize(written.rows, label), written.count()
+
+
+@contextlib.contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for the length of a ``with`` block, for jobs that never end."""
+    folder = TemporaryFolder(rows.sparkSession, _working_space(rows.sparkSession))
+    try:
+        yield _write_and_reread(rows, f"{folder.path}/rows")
+    finally:
+        folder.remove()
+
+
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantbook.operators.joins import skew_join, union_all
+from grantbook.operators.joins import lacking_key, skew_join, union_all
 from grantbook.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Location
 
+# What a commit holds: the whole table, some keys, or all keys changed since the last snapshot.
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+ALL_CHANGES = "merged"
 
 
 class Commit(NamedTuple):
@@ -47,8 +49,9 @@ class Commit(NamedTuple):
 class VersionedTable:
     """A table with one writer at a time and any number of readers.
 
-    After ``max_change_sets`` upserts the next one writes a snapshot instead, which bounds the work
-    of a read. Earlier folders stay in place for :meth:`read` of past versions.
+    To bound the work of a read, every ``max_change_sets`` upserts are merged into one set, or into
+    a new snapshot once they have outgrown the old one. Earlier folders stay in place for
+    :meth:`read` of past versions, until you remove those that :meth:`superseded` lists.
     """
 
     def __init__(
@@ -72,31 +75,52 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version`` (default: the latest). A table without commits is empty."""
-        commits = self._commits_in_effect(version)
-        snapshot = self._scan([commit for commit in commits if commit.kind == SNAPSHOT])
-        change_sets = [commit for commit in commits if commit.kind == CHANGES]
+        snapshots, change_sets = self._commits_in_effect(version)
+        snapshot = self._scan(snapshots)
         return self._overlay(snapshot, self._latest(change_sets)) if change_sets else snapshot
 
     def replace(self, rows: DataFrame, source_version: int = 0) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, SNAPSHOT, source_version)
+        self._commit(rows.to(self.schema), SNAPSHOT, source_version)
 
     def upsert(self, rows: DataFrame, source_version: int = 0) -> None:
         """Replace all stored rows of each key in ``rows``, which must not be null, by those given."""
-        pending = sum(commit.kind == CHANGES for commit in self._commits_in_effect())
-        if pending < self.max_change_sets:
+        snapshots, change_sets = self._commits_in_effect()
+        rows = rows.to(self.schema)
+        if len(change_sets) < self.max_change_sets:
             self._commit(rows, CHANGES, source_version)
+        elif self._size(change_sets) < self._size(snapshots):
+            self._commit(self._overlay(self._latest(change_sets), rows), ALL_CHANGES, source_version)
         else:
-            self.replace(self._overlay(self.read(), rows.select(self.schema.names)), source_version)
-
-    def _commits_in_effect(self, version: int | None = None) -> list[Commit]:
-        commits = [c for c in self.history() if version is None or c.version <= version]
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+            self._commit(self._overlay(self.read(), rows), SNAPSHOT, source_version)
+
+    def superseded(self) -> list[str]:
+        """The folders that only reads of past versions still need."""
+        snapshots, change_sets = self._commits_in_effect()
+        return self._folders([old for old in self.history() if old not in snapshots + change_sets])
+
+    def _commits_in_effect(self, version: int | None = None) -> tuple[list[Commit], list[Commit]]:
+        """The snapshot, if there is one, and the change sets that lie on top of it."""
+        snapshots, change_sets = [], []
+        for commit in self.history():
+            if version is not None and commit.version > version:
+                break
+            if commit.kind == SNAPSHOT:
+                snapshots, change_sets = [commit], []
+            elif commit.kind == ALL_CHANGES:
+                change_sets = [commit]
+            else:
+                change_sets.append(commit)
+        return snapshots, change_sets
+
+    def _folders(self, commits: Sequence[Commit]) -> list[str]:
+        return [f"{self.path}/{commit.folder}" for commit in commits]
+
+    def _size(self, commits: Sequence[Commit]) -> int:
+        return sum(Location(self.spark, folder).total_size() for folder in self._folders(commits))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*self._folders(commits))
 
     def _latest(self, change_sets: Sequence[Commit]) -> DataFrame:
         """Each key's rows from the last change set that has the key."""
@@ -110,12 +134,11 @@ class VersionedTable:
         return skew_join(rows, newest, [*self.key, "_version"], "left_semi").drop("_version")
 
     def _overlay(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        untouched = skew_join(stored, changed.select(self.key).distinct(), self.key, "left_anti")
-        return untouched.unionByName(changed).select(self.schema.names)
+        return lacking_key(stored, changed, *self.key).unionByName(changed)
 
     def _commit(self, rows: DataFrame, kind: str, source_version: int) -> None:
         # Folders of unfinished commits keep their numbers, so nothing is ever written over.
         folders = Location(self.spark, f"{self.path}/v[0-9]*").matches()
         taken = [Commit.from_folder(folder.split("/")[-1]).version for folder in folders]
         commit = Commit(max(taken, default=0) + 1, kind, source_version)
-        rows.to(self.schema).write.options(**MARK_SUCCESS).parquet(f"{self.path}/{commit.folder}")
+        rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{commit.folder}")

@@ -7,95 +7,79 @@ On a large feed, run them with the RocksDB state store, as :mod:`grantbook.sessi
 from __future__ import annotations
 
 from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions, in_cohort, rule_for
 from grantbook.functions.dates import calendar_date
 from grantbook.operators.ranking import largest_first, top_rows
 from grantbook.sources.versioned import VersionedTable
 from grantbook.streaming.job import StreamJob
-from grantbook.tables import PatentTables
 
 
 class _PublishedCounts(StreamJob):
     """A job whose small result is replaced as a whole, atomically, after each batch."""
 
-    schema: str
+    schema: ClassVar[str]
 
     @cached_property
-    def _table(self) -> VersionedTable:
+    def _result(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/result", self.schema)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._result.read()
 
 
 class WeeklyGrants(_PublishedCounts):
-    """Patent rows per grant year and week, from a feed of raw patents.
+    """Patent rows per grant year and week.
 
-    ``week_start`` is the Monday of the grant, or null if the date is not a real day.
+    ``week_start`` is the Monday on or before the grant, or null if the date is not a real day.
     """
 
+    feeds = ("raw_patents",)
     schema = "year INT, week_start DATE, patents_granted BIGINT"
 
     def writer(self, raw_patents: DataFrame) -> DataStreamWriter:
-        week_start = F.trunc(calendar_date("patent_date"), "week").alias("week_start")
-        patents = rule_for("patents", self.options).screen(raw_patents)
-        counts = patents.groupBy("year", week_start).agg(F.count("*").alias("patents_granted"))
-        return counts.writeStream.outputMode("complete").foreachBatch(self._table.replace)
+        counts = (
+            self._screen("patents", raw_patents)
+            .groupBy("year", F.trunc(calendar_date("patent_date"), "week").alias("week_start"))
+            .agg(F.count("*").alias("patents_granted"))
+        )
+        return counts.writeStream.outputMode("complete").foreachBatch(self._result.replace)
 
 
 class CountryCounts(_PublishedCounts):
-    """Each country's distinct patents, from a feed of raw inventor mentions."""
+    """Each country's number of distinct cohort patents."""
 
+    feeds = ("raw_inventors",)
     schema = "country STRING, patent_count BIGINT"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        tables: PatentTables,
-        options: CleaningOptions = DEFAULT_OPTIONS,
-    ):
-        super().__init__(spark, path, options)
-        self._cohort = self.fixed("cohort", tables.cohort)
-        self._locations = self.fixed("locations", tables["locations"])
-
     def writer(self, raw_inventors: DataFrame) -> DataStreamWriter:
-        mentions = in_cohort(rule_for("inventors", self.options).screen(raw_inventors), self._cohort)
         counts = (
-            mentions.join(self._locations, "location_id")
+            self._screen("inventors", raw_inventors)
+            .join(self._cohort(), "patent_id", "left_semi")
+            .join(self._locations(), "location_id")
             .select("country", "patent_id")
             .dropDuplicates()
             .groupBy("country")
             .agg(F.count("*").alias("patent_count"))
         )
-        return counts.writeStream.outputMode("complete").foreachBatch(self._table.replace)
+        return counts.writeStream.outputMode("complete").foreachBatch(self._result.replace)
 
 
 class CompanyLeaderboard(_PublishedCounts):
-    """The ``n`` companies with the most distinct patents, from a feed of raw ownership rows."""
+    """The companies with the most distinct cohort patents, ``length`` of them."""
 
+    feeds = ("raw_assignees",)
     schema = "position BIGINT, assignee_id STRING, name STRING, patent_count BIGINT"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        tables: PatentTables,
-        options: CleaningOptions = DEFAULT_OPTIONS,
-        n: int = 20,
-    ):
-        super().__init__(spark, path, options)
-        self.n = n
-        self._cohort = self.fixed("cohort", tables.cohort)
+    length = 20
 
     def writer(self, raw_assignees: DataFrame) -> DataStreamWriter:
         changed = (
-            in_cohort(rule_for("companies", self.options).screen(raw_assignees), self._cohort)
+            self._screen("companies", raw_assignees)
+            .join(self._cohort(), "patent_id", "left_semi")
             .select("assignee_id", "patent_id", "name")
             .dropDuplicates(["assignee_id", "patent_id"])
             .groupBy("assignee_id")
@@ -110,5 +94,5 @@ class CompanyLeaderboard(_PublishedCounts):
             .groupBy("assignee_id")
             .agg(F.min("name").alias("name"), F.max("patent_count").alias("patent_count"))
         )
-        leaders = top_rows(contenders, self.n, largest_first("patent_count", "assignee_id"))
-        self._table.replace(leaders, batch_id)
+        leaders = top_rows(contenders, self.length, largest_first("patent_count", "assignee_id"))
+        self._result.replace(leaders, batch_id)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions
-from grantbook.schemas import RAW_SCHEMAS
+from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions, rule_for
+from grantbook.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from grantbook.sources.versioned import VersionedTable
+from grantbook.tables import PatentTables
 
 
 def read_feed(
@@ -26,12 +29,25 @@ class StreamJob(ABC):
     A new instance on the same path goes on where the last one stopped. Spark replays a batch that
     was not finished, and every job's write is safe to repeat, so no row is lost or doubled. No job
     uses a watermark, because patent rows arrive years late and must still count.
+
+    What a job needs of ``tables``, such as the cohort, it copies when it first runs. All batches
+    therefore see the same rows, and a restart does not need ``tables`` again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, options: CleaningOptions = DEFAULT_OPTIONS):
+    feeds: ClassVar[tuple[str, ...]]
+    """The raw tables that the job reads as streams, in the order in which it takes them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tables: PatentTables | None = None,
+        options: CleaningOptions = DEFAULT_OPTIONS,
+    ):
         self.spark = spark
         self.path = path
         self.options = options
+        self._tables = tables
 
     @abstractmethod
     def writer(self, *feeds: DataFrame) -> DataStreamWriter:
@@ -41,15 +57,8 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def fixed(self, name: str, rows: DataFrame) -> DataFrame:
-        """A copy of ``rows`` taken when the job first ran, so that all batches see the same ones."""
-        copy = VersionedTable(self.spark, f"{self.path}/{name}", rows.schema)
-        if not copy.history():
-            copy.replace(rows)
-        return copy.read()
-
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"1 minute"``, or else until the feeds are drained."""
+        """Run a batch at an interval such as ``"1 minute"``, or else until the feeds run dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*feeds).option("checkpointLocation", f"{self.path}/checkpoint")
         return writer.trigger(**trigger).start()
@@ -57,3 +66,24 @@ class StreamJob(ABC):
     def catch_up(self, *feeds: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""
         self.start(*feeds).awaitTermination()
+
+    def _screen(self, table: str, feed: DataFrame) -> DataFrame:
+        return rule_for(table, self.options).screen(feed)
+
+    def _initial_tables(self) -> PatentTables:
+        if self._tables is None:
+            raise ValueError(f"{type(self).__name__} needs the patent tables when it first runs")
+        return self._tables
+
+    def _cohort(self) -> DataFrame:
+        return self._fixed("cohort", "patent_id STRING", lambda tables: tables.cohort)
+
+    def _locations(self) -> DataFrame:
+        schema = CLEAN_SCHEMAS["locations"].toDDL()
+        return self._fixed("locations", schema, lambda tables: tables["locations"])
+
+    def _fixed(self, name: str, schema: str, pick: Callable[[PatentTables], DataFrame]) -> DataFrame:
+        copy = VersionedTable(self.spark, f"{self.path}/{name}", schema)
+        if not copy.history():
+            copy.replace(pick(self._initial_tables()))
+        return copy.read()

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from grantbook.cleaning.relationships import link_sides
-from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions, in_cohort, rule_for
-from grantbook.operators.joins import union_all
+from grantbook.operators.joins import having_key, union_all
 from grantbook.revisions.store import RevisedPatents
 from grantbook.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from grantbook.sources import shards
-from grantbook.sources.scratch import materialize
+from grantbook.sources.scratch import temporary_copy
 from grantbook.sources.versioned import VersionedTable
 from grantbook.streaming.job import StreamJob
-from grantbook.tables import PatentTables
 
 
 class PatentFileIngest(StreamJob):
@@ -24,9 +24,11 @@ class PatentFileIngest(StreamJob):
     Both go through one Parquet sink, in separate partitions, so one commit covers the two.
     """
 
+    feeds = ("patent_files",)
+
     def writer(self, patent_files: DataFrame) -> DataStreamWriter:
         records = shards.scan_files(patent_files, self.options.missing_spellings)
-        clean = rule_for("patents", self.options).screen(records).withColumn("status", F.lit("ok"))
+        clean = self._screen("patents", records).withColumn("status", F.lit("ok"))
         outcomes = union_all([clean, shards.refused_files(patent_files)])
         sink = outcomes.writeStream.format("parquet").partitionBy("status")
         return sink.option("path", f"{self.path}/result")
@@ -49,25 +51,18 @@ class PatentFileIngest(StreamJob):
 
 
 class RevisionApplier(StreamJob):
-    """Merges each batch of a revision feed into the stored patents.
+    """Stores the clean patents once, and then merges each batch of revisions into them."""
 
-    The patents of ``tables`` are stored when the job first runs. Unusable revisions are set aside
-    and can be read from ``patents.unusable()``.
-    """
+    feeds = ("patent_revisions",)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        tables: PatentTables,
-        options: CleaningOptions = DEFAULT_OPTIONS,
-    ):
-        super().__init__(spark, path, options)
-        self.patents = RevisedPatents(spark, f"{path}/result", options)
-        if not self.patents.version:
-            self.patents.load(tables["patents"])
+    @cached_property
+    def patents(self) -> RevisedPatents:
+        """The stored table, which also has the revisions that were set aside as unusable."""
+        return RevisedPatents(self.spark, f"{self.path}/result", self.options)
 
     def writer(self, patent_revisions: DataFrame) -> DataStreamWriter:
+        if not self.patents.version:
+            self.patents.load(self._initial_tables()["patents"])
         return patent_revisions.writeStream.foreachBatch(lambda batch, _: self.patents.merge(batch))
 
     def read(self) -> DataFrame:
@@ -75,45 +70,40 @@ class RevisionApplier(StreamJob):
 
 
 class RelationshipLinker(StreamJob):
-    """Maintains the link table from feeds of raw inventor mentions and raw ownership rows.
+    """Maintains the link table between inventors and companies from a feed of each.
 
     Either side of a patent may come first, and the other any time later. Each batch relinks the
     patents that it touches, which also retires the nulls that stood in for an absent side. Two
     stored flags tell such a stand-in from an id that is really missing.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        tables: PatentTables,
-        options: CleaningOptions = DEFAULT_OPTIONS,
-    ):
-        super().__init__(spark, path, options)
+    feeds = ("raw_inventors", "raw_assignees")
+
+    @cached_property
+    def _links(self) -> VersionedTable:
         schema = f"{CLEAN_SCHEMAS['relationships'].toDDL()}, staffed BOOLEAN, owned BOOLEAN"
-        self._links = VersionedTable(spark, f"{path}/result", schema, ["patent_id"])
-        self._cohort = self.fixed("cohort", tables.cohort)
+        return VersionedTable(self.spark, f"{self.path}/result", schema, ["patent_id"])
 
     def writer(self, raw_inventors: DataFrame, raw_assignees: DataFrame) -> DataStreamWriter:
-        inventors = rule_for("inventors", self.options).screen(raw_inventors)
-        companies = rule_for("companies", self.options).screen(raw_assignees)
+        inventors = self._screen("inventors", raw_inventors)
+        companies = self._screen("companies", raw_assignees)
         arrivals = union_all(
             [
                 inventors.selectExpr("patent_id", "inventor_id", "TRUE AS staffed"),
                 companies.selectExpr("patent_id", "assignee_id AS company_id", "TRUE AS owned"),
             ]
         )
-        return arrivals.writeStream.foreachBatch(self._relink)
+        in_scope = arrivals.join(self._cohort(), "patent_id")
+        return in_scope.writeStream.foreachBatch(self._relink)
 
     def read(self) -> DataFrame:
         return self._links.read().select(CLEAN_SCHEMAS["relationships"].names)
 
     def _relink(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = in_cohort(batch, self._cohort)
-        stored = in_cohort(self._links.read(), arrived.select("patent_id").distinct())
-        known = materialize(stored.unionByName(arrived), "touched")
-        links = link_sides(
-            known.where("staffed").select("patent_id", "inventor_id", "staffed").distinct(),
-            known.where("owned").select("patent_id", "company_id", "owned").distinct(),
-        )
-        self._links.upsert(links, batch_id)
+        stored = having_key(self._links.read(), batch, "patent_id")
+        with temporary_copy(stored.unionByName(batch)) as known:
+            links = link_sides(
+                known.where("staffed").select("patent_id", "inventor_id", "staffed").distinct(),
+                known.where("owned").select("patent_id", "company_id", "owned").distinct(),
+            )
+            self._links.upsert(links, batch_id)

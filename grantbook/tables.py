@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from grantbook.cleaning.rules import (
     rule_for,
 )
 from grantbook.functions.dates import calendar_date, leading_year
-from grantbook.operators.joins import skew_join
+from grantbook.operators.joins import shuffle_join
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.warehouse import Warehouse
 
@@ -29,17 +29,21 @@ class PatentTables(ABC):
     def __getitem__(self, name: str) -> DataFrame:
         """A clean table with its declared columns."""
 
-    def with_repeats(self, name: str) -> DataFrame:
-        """A table's rows, possibly repeated: cheaper for a caller that counts distinct values."""
-        return self[name]
-
     def unscoped(self, name: str) -> DataFrame:
-        """Like :meth:`with_repeats`, possibly with rows of patents outside the cohort too.
+        """A table's rows, possibly repeated and possibly with rows of patents outside the cohort.
 
-        This saves a join for a caller that goes on to join with the cohort's patents anyway.
+        This saves work for a caller that joins with the cohort's patents and deduplicates anyway.
         """
         return self[name]
 
+    def scoped(self, rows: DataFrame) -> DataFrame:
+        """Restrict rows that come from :meth:`unscoped` to the cohort."""
+        return rows
+
+    def with_repeats(self, name: str) -> DataFrame:
+        """A table's rows, possibly repeated: cheaper for a caller that counts distinct values."""
+        return self[name]
+
     @cached_property
     def identified_patents(self) -> DataFrame:
         """The patent rows that have an id. An id may still have several rows."""
@@ -71,12 +75,12 @@ class PatentTables(ABC):
     @cached_property
     def inventor_links(self) -> DataFrame:
         """The distinct pairs of ``patent_id`` and non-null ``inventor_id``."""
-        return self["inventors"].select("patent_id", "inventor_id").dropna().distinct()
+        return self._links("inventors", "inventor_id")
 
     @cached_property
     def company_links(self) -> DataFrame:
         """The distinct pairs of ``patent_id`` and non-null ``assignee_id``."""
-        return self["companies"].select("patent_id", "assignee_id").dropna().distinct()
+        return self._links("companies", "assignee_id")
 
     @cached_property
     def country_links(self) -> DataFrame:
@@ -86,21 +90,25 @@ class PatentTables(ABC):
     @cached_property
     def located_mentions(self) -> DataFrame:
         """The inventor rows, possibly repeated, with each ``country`` of their location."""
-        return self.with_country(self.with_repeats("inventors"))
+        return self.scoped(self.with_country(self.unscoped("inventors")))
 
     def with_country(self, mentions: DataFrame, how: str = "inner") -> DataFrame:
         """One row per inventor mention and country of its location; ``left`` keeps the unlocated."""
         return mentions.join(self["locations"], "location_id", how)
 
-    def with_year(self, name: str) -> DataFrame:
-        """The rows of a table, possibly repeated, with the ``year`` of their patent."""
-        return skew_join(self.unscoped(name), self.patent_years, "patent_id")
+    def with_year(self, rows: DataFrame) -> DataFrame:
+        """The rows of cohort patents, with the ``year`` of their patent."""
+        return shuffle_join(rows, self.patent_years, "patent_id")
 
     def dated_links(self, name: str, column: str) -> DataFrame:
         """The distinct ``patent_id``, ``year`` and non-null ``column`` of a table."""
-        dated = self.with_year(name).where(F.isnotnull(column))
+        dated = self.with_year(self.unscoped(name).where(F.isnotnull(column)))
         return dated.select("patent_id", "year", column).distinct()
 
+    def _links(self, name: str, column: str) -> DataFrame:
+        rows = self.with_repeats(name).where(F.isnotnull(column))
+        return rows.select("patent_id", column).distinct()
+
 
 class CleanedTables(PatentTables):
     """Clean tables computed on the fly from a folder of raw tables."""
@@ -108,23 +116,28 @@ class CleanedTables(PatentTables):
     def __init__(self, raw: RawFolder, options: CleaningOptions = DEFAULT_OPTIONS):
         self.raw = raw
         self.options = options
-        self._screened: dict[str, DataFrame] = {}
+        self.rule = cache(lambda name: rule_for(name, options))
+        self._screened = cache(self._screen)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "relationships":
             return build_relationships(self["inventors"], self["companies"])
-        return rule_for(name, self.options).deduplicate(self.with_repeats(name))
+        return self.rule(name).deduplicate(self.with_repeats(name))
 
     def unscoped(self, name: str) -> DataFrame:
-        if name not in self._screened:
-            rule = rule_for(name, self.options)
-            self._screened[name] = rule.screen(self.raw.read(rule.source, rule.needs))
-        return self._screened[name]
+        return self._screened(name)
+
+    def scoped(self, rows: DataFrame) -> DataFrame:
+        return shuffle_join(rows, self.cohort, "patent_id")
 
     def with_repeats(self, name: str) -> DataFrame:
         """Exactly the raw rows that pass a table's conditions, before repeats are removed."""
-        rows = self.unscoped(name)
-        return in_cohort(rows, self.cohort) if rule_for(name, self.options).cohort_only else rows
+        rows = self._screened(name)
+        return in_cohort(rows, self.cohort) if self.rule(name).cohort_only else rows
+
+    def _screen(self, name: str) -> DataFrame:
+        rule = self.rule(name)
+        return rule.screen(self.raw.read(rule.source, rule.needs))
 
 
 class StoredTables(PatentTables):
