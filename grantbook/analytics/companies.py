@@ -14,7 +14,7 @@ from grantbook.tables import PatentTables
 
 def _yearly_counts(tables: PatentTables) -> DataFrame:
     return (
-        tables.with_year(tables.unscoped("companies").where("assignee_id IS NOT NULL"))
+        tables.with_year(tables.identified("companies"))
         .groupBy("year", "assignee_id")
         .agg(F.min("name").alias("name"), F.countDistinct("patent_id").alias("patent_count"))
     )
@@ -24,18 +24,16 @@ def company_ranking_by_year(tables: PatentTables, n: int) -> DataFrame:
     """Each year's ``n`` leading companies, with their count and rank among all the year before."""
     counts = materialize(_yearly_counts(tables), "company-years")
     levels = rank_levels(counts, "patent_count", ["year"])
-    year_after = (F.col("year") + 1).alias("year")
-    previous_count = F.col("patent_count").alias("previous_count")
+    shifted = ["year + 1 AS year", "patent_count AS previous_count"]
+    previous_counts = counts.selectExpr(*shifted, "assignee_id")
+    previous_ranks = levels.selectExpr(*shifted, "rank AS previous_rank")
+    # Every larger count of a year is among its first n, so ranking just these is exact.
     rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc("patent_count")))
     return (
         top_rows_per_group(counts, ["year"], n, largest_first("patent_count", "assignee_id"))
         .withColumn("rank", rank.cast("long"))
-        .join(counts.select(year_after, "assignee_id", previous_count), ["year", "assignee_id"], "left")
-        .join(
-            levels.select(year_after, previous_count, F.col("rank").alias("previous_rank")),
-            ["year", "previous_count"],
-            "left",
-        )
+        .join(previous_counts, ["year", "assignee_id"], "left")
+        .join(previous_ranks, ["year", "previous_count"], "left")
         .fillna(0, "previous_count")
         .select(*counts.columns, "rank", "previous_count", "previous_rank")
     )
@@ -65,9 +63,9 @@ def ownership_concentration(tables: PatentTables) -> DataFrame:
 
 
 def company_portfolios(tables: PatentTables) -> DataFrame:
-    """Per company: its patents, co-owned patents, inventors, inventor countries and active years."""
+    """Per company: its patents, co-owned patents, inventors, countries and active years."""
     links = materialize(
-        tables.with_year(tables.unscoped("companies").where("assignee_id IS NOT NULL"))
+        tables.with_year(tables.identified("companies"))
         .groupBy("patent_id", "assignee_id", "year")
         .agg(F.min("name").alias("name")),
         "links",
@@ -111,11 +109,12 @@ def company_portfolios(tables: PatentTables) -> DataFrame:
 
 def company_co_ownership(tables: PatentTables) -> DataFrame:
     """Per pair of co-owners: their shared patents, as a number and as a share of each portfolio."""
-    links = materialize(tables.dated_links("companies", "assignee_id"), "links")
+    links = materialize(tables.dated_links("companies"), "links")
     totals = links.groupBy("assignee_id").count()
     return (
         pairs_within(links, ["patent_id", "year"], "assignee_id")
-        .groupBy(F.col("a.assignee_id").alias("assignee_a"), F.col("b.assignee_id").alias("assignee_b"))
+        .selectExpr("a.assignee_id AS assignee_a", "b.assignee_id AS assignee_b", "year")
+        .groupBy("assignee_a", "assignee_b")
         .agg(
             F.count("*").alias("shared_patents"),
             F.min("year").alias("first_year"),
@@ -140,7 +139,7 @@ def top_inventors_per_company(tables: PatentTables, n: int) -> DataFrame:
     owners = tables.company_links.withColumnRenamed("assignee_id", "company_id")
     totals = owners.groupBy("company_id").agg(F.count("*").alias("portfolio"))
     counts = (
-        shuffle_join(tables.unscoped("inventors").where("inventor_id IS NOT NULL"), owners, "patent_id")
+        shuffle_join(tables.identified("inventors"), owners, "patent_id")
         .groupBy("company_id", "inventor_id")
         .agg(F.countDistinct("patent_id").alias("patent_count"))
     )

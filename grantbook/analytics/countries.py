@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import having_key, shuffle_join, skew_join
@@ -79,7 +81,8 @@ def inventor_country_flows(tables: PatentTables) -> DataFrame:
     """
     career = Window.partitionBy("inventor_id").orderBy("year")
     route = ["from_country", "to_country"]
-    both_ways = Window.partitionBy("year", F.least(*route), F.greatest(*route))
+    same_two_countries = Window.partitionBy("year", F.least(*route), F.greatest(*route))
+    going_back = F.sum("inventor_count").over(same_two_countries) - F.col("inventor_count")
     return (
         dated_countries(tables)
         .where("inventor_id IS NOT NULL")
@@ -91,7 +94,7 @@ def inventor_country_flows(tables: PatentTables) -> DataFrame:
         .where("from_country != to_country")
         .groupBy("year", *route)
         .agg(F.count("*").alias("inventor_count"))
-        .withColumn("net_count", 2 * F.col("inventor_count") - F.sum("inventor_count").over(both_ways))
+        .withColumn("net_count", F.col("inventor_count") - going_back)
     )
 
 
@@ -102,28 +105,30 @@ def fill_missing_countries(tables: PatentTables) -> DataFrame:
     inventor and grant day, so even the busiest inventor has no more rows than there are days.
     """
     links = (
-        tables.with_country(tables.unscoped("inventors").where("inventor_id IS NOT NULL"), "left")
+        tables.with_country(tables.identified("inventors"), "left")
         .transform(shuffle_join, tables.grants, "patent_id")
         .groupBy("patent_id", "inventor_id", "grant_date")
         .agg(F.min("country").alias("country"))
         .transform(materialize, "links")
     )
     unlocated = links.where("country IS NULL").drop("country")
-
-    located = F.when(F.isnotnull("country"), F.struct("grant_date", "country"))
-    candidates = []
-    for direction in (F.asc, F.desc):
-        up_to_here = Window.partitionBy("inventor_id").orderBy(direction("grant_date"))
-        found = F.last(located, ignorenulls=True).over(up_to_here)
-        gap = F.abs(F.datediff("grant_date", found["grant_date"]))
-        candidates.append(F.when(gap.isNotNull(), F.struct(gap.alias("gap_days"), found.alias("at"))))
+    either_way = F.least(_last_located_day(F.asc), _last_located_day(F.desc))
     nearest = (
         having_key(links, unlocated, "inventor_id")
         .where("grant_date IS NOT NULL")
         .groupBy("inventor_id", "grant_date")
         .agg(F.min("country").alias("country"))
-        .select("inventor_id", "grant_date", F.least(*candidates).alias("nearest"))
+        .select("inventor_id", "grant_date", either_way.alias("nearest"))
     )
     return skew_join(unlocated, nearest, ["inventor_id", "grant_date"], "left").select(
         "patent_id", "inventor_id", "nearest.at.country", "nearest.gap_days"
     )
+
+
+def _last_located_day(direction: Callable[[str], Column]) -> Column:
+    """The inventor's last located day up to this one, going in ``direction``, and the gap to it."""
+    up_to_here = Window.partitionBy("inventor_id").orderBy(direction("grant_date"))
+    located = F.when(F.isnotnull("country"), F.struct("grant_date", "country"))
+    found = F.last(located, ignorenulls=True).over(up_to_here)
+    gap = F.abs(F.datediff("grant_date", found["grant_date"]))
+    return F.when(gap.isNotNull(), F.struct(gap.alias("gap_days"), found.alias("at")))

@@ -36,5 +36,5 @@ def with_party_counts(tables: PatentTables, patents: DataFrame) -> DataFrame:
 
 
 def patent_facts(tables: PatentTables) -> DataFrame:
-    """Each patent's type, year, typed dates, wait and numbers of inventors, owners and countries."""
+    """Each patent's type, year, dates, wait and numbers of inventors, owners and countries."""
     return with_party_counts(tables, grant_lags(tables))

@@ -14,7 +14,7 @@ from grantbook.tables import PatentTables
 
 def inventor_careers(tables: PatentTables) -> DataFrame:
     """Per inventor: patents, active years, longest run of years, companies and co-inventors."""
-    links = materialize(tables.dated_links("inventors", "inventor_id"), "links")
+    links = materialize(tables.dated_links("inventors"), "links")
     by_year = Window.partitionBy("inventor_id").orderBy("year")
     # Consecutive years keep the same distance to their row number, which identifies a streak.
     activity = (
@@ -31,7 +31,7 @@ def inventor_careers(tables: PatentTables) -> DataFrame:
             F.max("length").alias("longest_streak"),
         )
     )
-    owners = tables.unscoped("companies").select("patent_id", "assignee_id").distinct()
+    owners = tables.identified("companies").select("patent_id", "assignee_id").distinct()
     employers = (
         shuffle_join(links, owners, "patent_id")
         .groupBy("inventor_id")
@@ -45,20 +45,34 @@ def inventor_careers(tables: PatentTables) -> DataFrame:
     )
 
 
+def inventor_retention(tables: PatentTables) -> DataFrame:
+    """Of the inventors first seen in a year, how many have a patent so many years later."""
+    debut_year = F.min("year").over(Window.partitionBy("inventor_id"))
+    newcomers = F.max("inventor_count").over(Window.partitionBy("debut_year"))
+    return (
+        tables.with_year(tables.identified("inventors"))
+        .groupBy("inventor_id", "year")
+        .agg(debut_year.alias("debut_year"))
+        .groupBy("debut_year", (F.col("year") - F.col("debut_year")).alias("years_later"))
+        .agg(F.count("*").alias("inventor_count"))
+        .withColumn("retained_pct", 100 * F.col("inventor_count") / newcomers)
+    )
+
+
 def inventor_company_moves(tables: PatentTables) -> DataFrame:
-    """Per ordered pair of companies, how often an inventor's next patent went from one to the other.
+    """Per pair of companies, how often an inventor's next patent went from one to the other.
 
     Only patents with a real grant day and exactly one company count; others break no sequence.
     """
     sole_owners = (
-        tables.unscoped("companies")
+        tables.identified("companies")
         .groupBy("patent_id")
         .agg(F.min("assignee_id").alias("to_company"), F.max("assignee_id").alias("last_owner"))
         .where("to_company = last_owner")
     )
     patents = tables.grants.where("grant_date IS NOT NULL").join(sole_owners, "patent_id")
     steps = (
-        shuffle_join(tables.unscoped("inventors").where("inventor_id IS NOT NULL"), patents, "patent_id")
+        shuffle_join(tables.identified("inventors"), patents, "patent_id")
         .select("inventor_id", "grant_date", "patent_id", "to_company")
         .distinct()
     )

@@ -16,18 +16,18 @@ from grantbook.analytics import (
 )
 from grantbook.sources.parquet import store_parquet
 from grantbook.sources.raw import RawFolder
-from grantbook.sources.scratch import scratch_path
+from grantbook.sources.scratch import output_path
 from grantbook.tables import CleanedTables, open_tables
 
 
 def patent_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One analysis row per patent, stored as a table in ``out_dir``."""
     rows = facts.patent_facts(open_tables(spark, data_dir))
-    return store_parquet(rows, out_dir or scratch_path(spark, "facts"))
+    return store_parquet(rows, output_path(spark, out_dir, "patent_facts"))
 
 
 def monthly_grant_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free monthly series of grants per patent type, with trailing-year and running totals."""
+    """A gap-free monthly series of grants per type, with trailing-year and running totals."""
     return trends.monthly_grant_trend(open_tables(spark, data_dir))
 
 
@@ -101,6 +101,11 @@ def inventor_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventors.inventor_careers(open_tables(spark, data_dir))
 
 
+def inventor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's new inventors are still patenting in the years after."""
+    return inventors.inventor_retention(open_tables(spark, data_dir))
+
+
 def inventor_company_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow of inventors between companies, as seen in the owners of successive patents."""
     return inventors.inventor_company_moves(open_tables(spark, data_dir))
@@ -111,6 +116,11 @@ def technology_leaders(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     return technology.technology_leaders(open_tables(spark, data_dir), n)
 
 
+def technology_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each technology subclass's patents over the years, with its share and growth."""
+    return technology.technology_trends(open_tables(spark, data_dir))
+
+
 def country_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technologies in which each country patents more than the world as a whole does."""
     return technology.country_specialisation(open_tables(spark, data_dir))
@@ -138,11 +148,11 @@ def patent_text_search(
 
 
 def approx_country_year_counts(
-    spark: SparkSession, data_dir: str, sketch_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimated distinct patents and inventors for every rollup, from sketches in ``sketch_dir``."""
+    """Estimated distinct patents and inventors for every rollup, from sketches in ``out_dir``."""
     summaries = sketches.country_year_sketches(open_tables(spark, data_dir))
-    stored = store_parquet(summaries, sketch_dir or scratch_path(spark, "sketches"))
+    stored = store_parquet(summaries, output_path(spark, out_dir, "country_year_sketches"))
     return sketches.estimate_rollups(stored)
 
 

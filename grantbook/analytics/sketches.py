@@ -51,7 +51,7 @@ def company_lag_quantiles(tables: PatentTables) -> DataFrame:
     quantiles = F.percentile_approx("lag_days", [p / 100 for p in percents], QUANTILE_ACCURACY)
     lags = grant_lags(tables).where("lag_days IS NOT NULL")
     return (
-        shuffle_join(tables.unscoped("companies").where("assignee_id IS NOT NULL"), lags, "patent_id")
+        shuffle_join(tables.identified("companies"), lags, "patent_id")
         .select("patent_id", "assignee_id", "lag_days")
         .distinct()
         .groupBy("assignee_id")

@@ -24,22 +24,21 @@ def company_class_counts(tables: PatentTables, level: str) -> DataFrame:
 
     ``classified_count`` is the company's distinct patents that have any class of that level.
     """
-    classified = _with_class(tables, tables.company_links, level)
-    counts = materialize(distinct_counts(classified, ["assignee_id"], level, "patent_id"), "classes")
+    links = _with_class(tables, tables.company_links, level)
+    counts = materialize(distinct_counts(links, ["assignee_id"], level, "patent_id"), "classes")
     totals = counts.groupBy("assignee_id").agg(F.sum("share").alias("classified_count"))
     return counts.selectExpr("assignee_id", level, "count AS patents").join(totals, "assignee_id")
 
 
 def technology_leaders(tables: PatentTables, n: int) -> DataFrame:
-    """Each subclass's ``n`` leading companies, with their share of all its patents, owned or not."""
+    """Each subclass's ``n`` leading companies, with their share of all its patents."""
     totals = (
         tables["classifications"]
         .groupBy("cpc_subclass")
         .agg(F.countDistinct("patent_id").alias("all_patents"))
     )
     owners = (
-        tables.with_repeats("companies")
-        .where("assignee_id IS NOT NULL")
+        tables.scoped(tables.identified("companies"))
         .groupBy("patent_id", "assignee_id")
         .agg(F.min("name").alias("name"))
     )
@@ -48,16 +47,32 @@ def technology_leaders(tables: PatentTables, n: int) -> DataFrame:
         .groupBy("cpc_subclass", "assignee_id")
         .agg(F.min("name").alias("name"), F.countDistinct("patent_id").alias("patent_count"))
     )
+    order = largest_first("patent_count", "assignee_id")
     return (
-        top_rows_per_group(counts, ["cpc_subclass"], n, largest_first("patent_count", "assignee_id"))
+        top_rows_per_group(counts, ["cpc_subclass"], n, order)
         .join(totals, "cpc_subclass")
         .withColumn("share_pct", 100 * F.col("patent_count") / F.col("all_patents"))
         .select("cpc_subclass", "position", "assignee_id", "name", "patent_count", "share_pct")
     )
 
 
+def technology_trends(tables: PatentTables) -> DataFrame:
+    """Per subclass and year: its patents, their share of the year's classified ones, and growth."""
+    classes = tables.with_year(tables.unscoped("classifications").where("cpc_subclass IS NOT NULL"))
+    year_before = Window.partitionBy("cpc_subclass").orderBy("year").rangeBetween(-1, -1)
+    count, before = F.col("count"), F.sum("count").over(year_before)
+    classified = F.sum("share").over(Window.partitionBy("year"))
+    return distinct_counts(classes, ["year"], "cpc_subclass", "patent_id").select(
+        "cpc_subclass",
+        "year",
+        count.alias("patent_count"),
+        (100 * count / classified).alias("share_pct"),
+        (100 * (count - before) / before).alias("growth_pct"),
+    )
+
+
 def country_specialisation(tables: PatentTables) -> DataFrame:
-    """Revealed technological advantage: a subclass's share in a country over its share worldwide."""
+    """Revealed technological advantage: a subclass's share in a country over that worldwide."""
     counts = materialize(
         _with_class(tables, tables.country_links, "cpc_subclass")
         .groupBy("country", "cpc_subclass")

@@ -8,7 +8,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("cleaning", "reporting", "plans", "quality", "revisions", "analytics", "network", "models")
+PACKAGES = (
+    "cleaning",
+    "reporting",
+    "plans",
+    "quality",
+    "revisions",
+    "analytics",
+    "network",
+    "models",
+)
 
 
 def batch_queries() -> dict[str, Callable[..., DataFrame]]:

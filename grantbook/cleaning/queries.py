@@ -14,11 +14,11 @@ from grantbook.cleaning.rules import rule_for
 from grantbook.operators.joins import union_all
 from grantbook.sources import shards
 from grantbook.sources.raw import RawFolder
-from grantbook.sources.scratch import scratch_path
+from grantbook.sources.scratch import output_path, scratch_path
 from grantbook.tables import open_tables
 
 
-def _clean_to_csv(spark: SparkSession, data_dir: str, table: str, clean_dir: str | None) -> DataFrame:
+def _to_csv(spark: SparkSession, data_dir: str, table: str, clean_dir: str | None) -> DataFrame:
     folder = CleanFolder(spark, clean_dir or scratch_path(spark, "clean"))
     folder.write(table, open_tables(spark, data_dir)[table])
     return folder.read(table)
@@ -26,54 +26,52 @@ def _clean_to_csv(spark: SparkSession, data_dir: str, table: str, clean_dir: str
 
 def clean_patents(spark: SparkSession, data_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Patent rows granted from 2015 on, with their year. Their ids form the cohort."""
-    return _clean_to_csv(spark, data_dir, "patents", clean_dir)
+    return _to_csv(spark, data_dir, "patents", clean_dir)
 
 
 def clean_abstracts(spark: SparkSession, data_dir: str, clean_dir: str | None = None) -> DataFrame:
     """The abstracts of cohort patents."""
-    return _clean_to_csv(spark, data_dir, "abstracts", clean_dir)
+    return _to_csv(spark, data_dir, "abstracts", clean_dir)
 
 
 def clean_inventors(spark: SparkSession, data_dir: str, clean_dir: str | None = None) -> DataFrame:
     """The distinct mentions of inventors on cohort patents, with full names."""
-    return _clean_to_csv(spark, data_dir, "inventors", clean_dir)
+    return _to_csv(spark, data_dir, "inventors", clean_dir)
 
 
 def clean_locations(spark: SparkSession, data_dir: str, clean_dir: str | None = None) -> DataFrame:
     """The distinct pairs of location and country."""
-    return _clean_to_csv(spark, data_dir, "locations", clean_dir)
+    return _to_csv(spark, data_dir, "locations", clean_dir)
 
 
 def clean_companies(spark: SparkSession, data_dir: str, clean_dir: str | None = None) -> DataFrame:
     """The distinct mentions of organisations as owners of cohort patents."""
-    return _clean_to_csv(spark, data_dir, "companies", clean_dir)
+    return _to_csv(spark, data_dir, "companies", clean_dir)
 
 
 def clean_applications(
     spark: SparkSession, data_dir: str, clean_dir: str | None = None
 ) -> DataFrame:
     """Each cohort patent's first plausible filing date in file order."""
-    return _clean_to_csv(spark, data_dir, "applications", clean_dir)
+    return _to_csv(spark, data_dir, "applications", clean_dir)
 
 
 def build_relationships(
     spark: SparkSession, data_dir: str, clean_dir: str | None = None
 ) -> DataFrame:
     """The link table that pairs each patent's inventors with its companies."""
-    return _clean_to_csv(spark, data_dir, "relationships", clean_dir)
+    return _to_csv(spark, data_dir, "relationships", clean_dir)
 
 
-def scan_tsv_files(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
-) -> DataFrame:
-    """The records of all delivered patent shards. Refused shards go to ``quarantine_dir``."""
+def scan_tsv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The records of all delivered patent shards. Refused shards go to ``out_dir``."""
     files = RawFolder(spark, data_dir).read("patent_files")
-    shards.quarantine_refused_files(files, quarantine_dir or scratch_path(spark, "refused"))
+    shards.quarantine_refused_files(files, output_path(spark, out_dir, "refused_files"))
     return shards.scan_files(files)
 
 
 def union_patent_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the main patent file (null ``file_id``) and of all delivered shards."""
     raw, rule = RawFolder(spark, data_dir), rule_for("patents")
-    rows = union_all([raw.read(rule.source, rule.needs), shards.scan_files(raw.read("patent_files"))])
-    return rule.screen(rows).select("file_id", *rule.columns)
+    parts = [raw.read(rule.source, rule.needs), shards.scan_files(raw.read("patent_files"))]
+    return rule.screen(union_all(parts)).select("file_id", *rule.columns)

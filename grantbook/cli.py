@@ -181,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--feed", nargs="+", required=True, help="the folders to watch")
     stream.add_argument("--out", required=True, help="folder for the result and the checkpoint")
     stream.add_argument("--data", help=f"{_FOLDERS['data']}, for a first run that needs the cohort")
-    stream.add_argument("--every", help='an interval such as "1 minute"; default: catch up and stop')
+    stream.add_argument("--every", help='interval such as "1 minute"; default: catch up and stop')
     return parser
 
 

@@ -54,8 +54,10 @@ def null_if_missing(column: str, spellings: Sequence[str] = MISSING_SPELLINGS) -
 
 def null_missing_fields(rows: DataFrame, spellings: Sequence[str] = MISSING_SPELLINGS) -> DataFrame:
     """Turn missing spellings into nulls in every text column."""
-    nulled = {name: _null_if_missing_sql(name, spellings) for name in text_columns(rows)}
-    return rows.selectExpr([f"{nulled.get(name, f'`{name}`')} AS `{name}`" for name in rows.columns])
+    columns = {name: f"`{name}`" for name in rows.columns}
+    for name in text_columns(rows):
+        columns[name] = f"{_null_if_missing_sql(name, spellings)} AS `{name}`"
+    return rows.selectExpr(*columns.values())
 
 
 def text_columns(rows: DataFrame) -> list[str]:

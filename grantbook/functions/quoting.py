@@ -23,12 +23,10 @@ def field_pattern(separator: str) -> str:
 def split_fields(record: Column, separator: str) -> Column:
     """The fields of one well-formed record, with their quoting removed."""
     ending = re.escape(separator)
-    quoted_or_not = F.regexp_extract_all(
-        F.concat(record, F.lit(separator)), F.lit(rf'\G("{INSIDE_QUOTES}"|[^{ending}]*+){ending}'), 1
-    )
-    return F.when(record.contains('"'), F.transform(quoted_or_not, _unquote)).otherwise(
-        F.split(record, ending)
-    )
+    field = F.lit(rf'\G("{INSIDE_QUOTES}"|[^{ending}]*+){ending}')
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(separator)), field, 1)
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ending))
 
 
 def _unquote(field: Column) -> Column:

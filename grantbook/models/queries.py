@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.models import forecast, grant_lag, sections, segments, topics
 from grantbook.sources.parquet import store_parquet
-from grantbook.sources.scratch import scratch_path
+from grantbook.sources.scratch import output_path
 from grantbook.tables import open_tables
 
 
@@ -36,13 +36,13 @@ def forecast_country_grants(
 
 
 def company_segments(
-    spark: SparkSession, data_dir: str, n: int = 8, summary_dir: str | None = None
+    spark: SparkSession, data_dir: str, n: int = 8, out_dir: str | None = None
 ) -> DataFrame:
-    """Each company's segment by its mix of sections. ``summary_dir`` gets sizes and mean profiles."""
+    """Each company's segment by its mix of sections. ``out_dir`` gets sizes and mean profiles."""
     profiles, section_codes = segments.section_profiles(open_tables(spark, data_dir))
     segmented = segments.assign_segments(profiles, n)
     summary = segments.describe_segments(segmented, section_codes)
-    store_parquet(summary, summary_dir or scratch_path(spark, "segments"))
+    store_parquet(summary, output_path(spark, out_dir, "segment_profiles"))
     return segmented.drop("profile")
 
 

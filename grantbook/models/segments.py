@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.analytics.technology import company_class_counts
-from grantbook.sources.scratch import materialize
+from grantbook.session import run_side_by_side
+from grantbook.sources.scratch import materialize, materialize_counted
 from grantbook.tables import PatentTables
 
 # The classification has nine sections. Far more than that means a wrong or garbled column.
 MAX_SECTIONS = 10_000
 
+# k-means can settle in a poor local optimum, so the best of several starts is kept.
+RESTARTS = 3
+
 
 def section_profiles(tables: PatentTables) -> tuple[DataFrame, list[str]]:
     """Each company's ``classified_count`` and ``profile``, and the sections that it is made of.
@@ -25,22 +29,31 @@ def section_profiles(tables: PatentTables) -> tuple[DataFrame, list[str]]:
     if len(found) > MAX_SECTIONS:
         raise ValueError(f"cpc_section has more than {MAX_SECTIONS} different values")
     sections = sorted(row.cpc_section for row in found)
-    shares = [
-        F.sum(F.when(F.col("cpc_section") == section, F.col("patents")).otherwise(0)) / F.sum("patents")
-        for section in sections
-    ]
-    profile = F.array(*shares).cast("array<double>").alias("profile")
-    return materialize(counts.groupBy("assignee_id", "classified_count").agg(profile)), sections
 
+    def share(section: str) -> Column:
+        in_section = F.when(F.col("cpc_section") == section, F.col("patents")).otherwise(0)
+        return F.sum(in_section) / F.sum("patents")
+
+    profile = F.array(*map(share, sections)).cast("array<double>").alias("profile")
+    profiles = counts.groupBy("assignee_id", "classified_count").agg(profile)
+    return materialize(profiles, "profiles"), sections
 
-def assign_segments(profiles: DataFrame, segments: int, seed: int = 1) -> DataFrame:
+
+def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add each company's ``segment`` from 0, by k-means with every company weighing the same."""
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     # Most companies are small and share a few profiles, so each is fitted once with a weight.
-    distinct = profiles.groupBy("profile").count().withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment").fit(distinct)
-    return model.transform(profiles.withColumn("features", array_to_vector("profile"))).drop("features")
+    distinct, count = materialize_counted(profiles.groupBy("profile").count(), "profiles")
+    if not count:
+        return profiles.withColumn("segment", F.lit(0))
+    features = array_to_vector("profile")
+
+    def fit(seed: int) -> KMeansModel:
+        clustering = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment")
+        return clustering.fit(distinct.withColumn("features", features))
+
+    models = run_side_by_side(profiles.sparkSession, fit, range(RESTARTS))
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles.withColumn("features", features)).drop("features")
 
 
 def describe_segments(segmented: DataFrame, sections: list[str]) -> DataFrame:

@@ -6,7 +6,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame, Window
@@ -45,7 +44,8 @@ class Topics:
 def telling_words(abstracts: DataFrame, total: int) -> dict[str, float]:
     """The vocabulary of ``total`` abstracts, with each word's inverse document frequency."""
     chosen = (
-        abstracts.select("patent_id", F.size("words").alias("length"), F.explode("words").alias("word"))
+        abstracts.withColumn("length", F.size("words"))
+        .selectExpr("patent_id", "length", "explode(words) AS word")
         .groupBy("patent_id", "length", "word")
         .count()
         .groupBy("word")
@@ -76,16 +76,15 @@ def find_topics(tables: PatentTables, topics: int, described_by: int, seed: int
     if not vocabulary:
         return Topics(_without_topic(abstracts), [])
 
-    tf_idf = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
-            ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features"),
-        ]
-    )
-    vectors = materialize(tf_idf.transform(abstracts).drop("words", "counts"), "vectors")
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-    model = KMeans(k=topics, distanceMeasure="cosine", seed=seed).fit(vectors.where(has_words))
-    themed = model.transform(vectors.where(has_words)).selectExpr("patent_id", "year", "prediction AS topic")
+    count = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+    weigh = ElementwiseProduct(scalingVec=[*weights.values()], inputCol="counts", outputCol="tfidf")
+    vectors = weigh.transform(count.transform(abstracts)).select("patent_id", "year", "tfidf")
+    vectors = materialize(vectors, "vectors")
+    has_words = F.size(F.unwrap_udt("tfidf")["values"]) > 0
+    model = KMeans(
+        k=topics, distanceMeasure="cosine", seed=seed, featuresCol="tfidf", predictionCol="topic"
+    ).fit(vectors.where(has_words))
+    themed = model.transform(vectors.where(has_words)).drop("tfidf")
     top_words = [
         [vocabulary[index] for index in np.argsort(-centre)[:described_by] if centre[index] > 0]
         for centre in model.clusterCenters()

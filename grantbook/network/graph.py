@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import skew_join
-from grantbook.session import run_side_by_side
 from grantbook.sources.scratch import materialize
 
 
@@ -33,23 +32,19 @@ class InventorGraph:
         """Build the graph from distinct pairs of ``patent_id`` and non-null ``inventor_id``."""
         links = materialize(links, "links")
         number = F.monotonically_increasing_id()
-        plans = {
-            "inventors": links.groupBy("inventor_id")
+        # The numbers are written out before use, since a recomputation could assign others.
+        inventors = materialize(
+            links.groupBy("inventor_id")
             .agg(F.count("*").alias("patent_count"))
             .repartitionByRange("inventor_id")
             .sortWithinPartitions("inventor_id")
             .withColumn("node", number),
-            "teams": links.groupBy("patent_id")
-            .agg(F.count("*").alias("size"))
-            .where("size > 1")
-            .withColumn("team", number),
-        }
-        # The numbers are written out before use, since a recomputation could assign others.
-        named = run_side_by_side(links.sparkSession, lambda name: materialize(plans[name], name), plans)
-        memberships = links.join(named["teams"], "patent_id").join(named["inventors"], "inventor_id")
-        return cls(
-            named["inventors"], materialize(memberships.select("team", "size", "node"), "members")
+            "inventors",
         )
+        sizes = links.groupBy("patent_id").agg(F.count("*").alias("size"))
+        teams = materialize(sizes.where("size > 1").withColumn("team", number), "teams")
+        memberships = links.join(teams, "patent_id").join(inventors, "inventor_id")
+        return cls(inventors, materialize(memberships.select("team", "size", "node"), "members"))
 
     def name_groups(self, labels: DataFrame, name: str) -> DataFrame:
         """Every ``inventor_id`` with ``<name>_id``, its group's smallest id, and ``<name>_size``.

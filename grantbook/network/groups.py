@@ -54,7 +54,7 @@ def _merge_communities(graph: InventorGraph, labels: DataFrame) -> DataFrame:
 
 
 def _ballots(graph: InventorGraph, labels: DataFrame) -> DataFrame:
-    """Each membership with the member's ``community``, the team's as ``choice``, and a ``weight``."""
+    """Each membership with the member's ``community``, the team's ``choice`` and a ``weight``."""
     members = graph.memberships.join(labels, "node")
     teams = _vote(members, "team", "community", F.lit(1)).toDF("team", "choice")
     # Whole-numbered weights add up to the same in any order.

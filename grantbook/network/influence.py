@@ -22,7 +22,7 @@ def _own_team() -> Column:
 
 
 def pagerank(graph: InventorGraph, iterations: int, damping: float) -> DataFrame:
-    """Each inventor's ``coinventor_count`` and PageRank ``score``, ties weighing their shared patents.
+    """Each inventor's ``coinventor_count`` and PageRank ``score``, weighted by shared patents.
 
     An inventor gives the same amount to every teammate on every patent. So a team's gifts are
     added up once, and each member takes that total less their own gift. Inventors without ties
@@ -98,7 +98,9 @@ def distance_to_leaders(graph: InventorGraph, leaders: int) -> DataFrame:
                 .agg(F.expr("min(route + cost) AS route"))
             )
             reached = (
-                skew_join(channels, teams, "team").groupBy("node").agg(F.min("route").alias("route"))
+                skew_join(channels, teams, "team")
+                .groupBy("node")
+                .agg(F.min("route").alias("route"))
             )
         # Going backwards, the same number of steps ends within the last two shells.
         new = reached.join(union_all(shells[-2:]), "node", "left_anti")

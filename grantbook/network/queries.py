@@ -16,7 +16,7 @@ def _graph(spark: SparkSession, data_dir: str) -> InventorGraph:
 
 def coinventor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of inventors who share a patent, with the strength of their tie."""
-    links = open_tables(spark, data_dir).dated_links("inventors", "inventor_id")
+    links = open_tables(spark, data_dir).dated_links("inventors")
     return ties.coinventor_ties(links).drop("largest_team")
 
 
@@ -46,6 +46,6 @@ def recommend_collaborators(
     spark: SparkSession, data_dir: str, n: int = 5, last_known_year: int = 2022
 ) -> DataFrame:
     """New partners whom each inventor is likely to work with, judging by patents up to a year."""
-    links = open_tables(spark, data_dir).dated_links("inventors", "inventor_id")
+    links = open_tables(spark, data_dir).dated_links("inventors")
     past = ties.coinventor_ties(links.where(F.col("year") <= last_known_year))
     return ties.suggest_partners(past, n)

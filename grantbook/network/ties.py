@@ -20,7 +20,7 @@ def coinventor_ties(dated_links: DataFrame) -> DataFrame:
     """
     return (
         pairs_within(materialize(dated_links, "links"), ["patent_id", "year"], "inventor_id")
-        .groupBy(F.col("a.inventor_id").alias("inventor_a"), F.col("b.inventor_id").alias("inventor_b"))
+        .groupBy(F.expr("a.inventor_id AS inventor_a"), F.expr("b.inventor_id AS inventor_b"))
         .agg(
             F.count("*").alias("shared_patents"),
             F.sum(1 / (F.col("group_size") - 1)).alias("strength"),
@@ -44,15 +44,16 @@ def suggest_partners(ties: DataFrame, n: int) -> DataFrame:
         F.count_if("insider").alias("insiders"), F.count("*").alias("partners")
     )
     list_length = F.expr("IF(list, insiders, partners - insiders)")
+    depth = F.least(list_length, F.col("known") + n)
     requests = (
         skew_join(contacts, lists, "host")
         .transform(skew_join, lists.selectExpr("host AS guest", "partners AS known"), "guest")
         .withColumn("list", F.explode(F.lit([False, True])))
         .where((list_length > 0) & ~(F.col("list") & F.col("insider")))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(list_length, F.col("known") + n))))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
         .selectExpr("host", "list", "place", "guest AS inventor_id", "strength AS first_tie")
     )
-    offers = contacts.selectExpr("host", "insider AS list", "place", "guest AS candidate_id", "strength")
+    offers = contacts.withColumnsRenamed({"insider": "list", "guest": "candidate_id"})
     pair = ["inventor_id", "candidate_id"]
     scores = (
         requests.join(offers, ["host", "list", "place"])
@@ -66,7 +67,10 @@ def suggest_partners(ties: DataFrame, n: int) -> DataFrame:
 
 
 def _ranked_contacts(ties: DataFrame) -> DataFrame:
-    """Each tie from both ends, with the guest's ``place`` among the host's insiders or outsiders."""
+    """Each tie from both ends, with the guest's ``place`` in one of the host's two lists.
+
+    An ``insider`` is a member of the host's largest team; all other partners form the second list.
+    """
     both_ends = F.expr(
         "inline(array(named_struct('host', inventor_a, 'guest', inventor_b),"
         " named_struct('host', inventor_b, 'guest', inventor_a)))"

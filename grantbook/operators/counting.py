@@ -56,8 +56,8 @@ def distinct_cube(rows: DataFrame, dimensions: Sequence[str], counted: str) -> D
     """
 
     def coarsened(rolled_up: int) -> Column:
-        kept = [not rolled_up >> bit & 1 for bit in reversed(range(len(dimensions)))]
-        fields = [f"IF({keep}, cell.{name}, NULL) AS {name}" for keep, name in zip(kept, dimensions)]
+        bits = dict(zip(dimensions, f"{rolled_up:0{len(dimensions)}b}", strict=True))
+        fields = [f"IF({bit} = 1, NULL, cell.{name}) AS {name}" for name, bit in bits.items()]
         coarser = f"struct({rolled_up} AS rolled_up, {', '.join(fields)})"
         return F.expr(f"array_distinct(transform(cells, cell -> {coarser}))")
 

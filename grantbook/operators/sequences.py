@@ -7,7 +7,7 @@ inside the slices, and a table with one row per slice carries what they need acr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -46,12 +46,12 @@ class Sequences:
 
     def numbered(self, name: str) -> Sequences:
         """Add each row's place in its group, counted from 1."""
-        earlier = Window.partitionBy("_group").orderBy(SLICE)
+        earlier = F.sum("count").over(Window.partitionBy("_group").orderBy(SLICE)) - F.col("count")
         # Only a slice's first group can have begun earlier: at most one offset per slice.
         offsets = (
             self.sliced.groupBy(SLICE, self._group.alias("_group"))
             .count()
-            .select(SLICE, "_group", (F.sum("count").over(earlier) - F.col("count")).alias("_carry"))
+            .select(SLICE, "_group", earlier.alias("_carry"))
             .where("_carry > 0")
         )
         number = F.row_number().over(self._in_slice) + F.coalesce(self._carry, F.lit(0))
@@ -65,7 +65,9 @@ class Sequences:
         """Add ``value`` as it is in the group's next row; null in the last."""
         return self._with_neighbour(name, value, F.lead, F.min_by)
 
-    def _with_neighbour(self, name: str, value: Column | str, shift, outermost) -> Sequences:
+    def _with_neighbour(
+        self, name: str, value: Column | str, shift: Callable, outermost: Callable
+    ) -> Sequences:
         # Wrapping tells a neighbour whose value is null from having no neighbour.
         wrapped = F.named_struct(F.lit("value"), value)
         edge = F.struct(self._group.alias("_group"), wrapped.alias("_carry"))

@@ -1,4 +1,4 @@
-"""The cleaning job: a folder of raw files in, a folder of clean CSV tables out."""
+"""The cleaning job: a folder of raw files in, clean tables out."""
 
 from __future__ import annotations
 
@@ -19,9 +19,12 @@ from grantbook.cleaning.rules import (
 from grantbook.operators.observe import CountedRows
 from grantbook.plans.journal import RowCounts, Steps
 from grantbook.schemas import CORE_TABLES
-from grantbook.session import run_side_by_side
+from grantbook.session import allow_splitting_hot_keys, run_side_by_side
 from grantbook.sources.raw import RawFolder
-from grantbook.sources.scratch import materialize
+from grantbook.sources.scratch import materialize, scratch_path
+from grantbook.sources.warehouse import Warehouse
+
+Target = CleanFolder | Warehouse
 
 
 def clean_raw_folder(
@@ -32,49 +35,76 @@ def clean_raw_folder(
     options: CleaningOptions = DEFAULT_OPTIONS,
     steps: Steps | None = None,
 ) -> dict[str, RowCounts]:
-    """Write the six core tables and any ``optional_tables``, replacing earlier output.
+    """Write the six core tables and any ``optional_tables`` as CSV, replacing earlier output.
 
     All inputs are opened before anything is written, so an absent file or column raises
-    ``InputError`` while the earlier output is still whole. Each raw file is parsed once.
+    ``InputError`` while the earlier output is still whole.
 
     Returns the rows ``read`` and ``kept`` per table.
     """
-    raw, folder, steps = RawFolder(spark, raw_dir), CleanFolder(spark, clean_dir), steps or Steps()
-    names = [name for name in (*CORE_TABLES, *optional_tables) if name != "relationships"]
-    rules = {name: rule_for(name, options) for name in names}
-    pending = [n for n in names if not steps.is_finished(f"clean_{n}", folder.table_path(n))]
-    inputs = run_side_by_side(spark, lambda n: raw.read(rules[n].source, rules[n].needs), pending)
+    raw, folder = RawFolder(spark, raw_dir), CleanFolder(spark, clean_dir)
+    return _clean_into(raw, folder, [*CORE_TABLES, *optional_tables], options, steps or Steps())
+
+
+def as_warehouse(
+    spark: SparkSession, data_dir: str, names: Sequence[str], table_dir: str | None = None
+) -> Warehouse:
+    """Stored tables for ``data_dir``: its own, or else its raw tables cleaned into ``table_dir``.
+
+    This goes straight from raw to stored, for users who have no need of the clean CSV files.
+    ``names`` must include the tables that the others come from, such as the patents.
+    """
+    if Warehouse(spark, data_dir).has("patents"):
+        return Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, table_dir or scratch_path(spark, "tables"))
+    _clean_into(RawFolder(spark, data_dir), warehouse, names, DEFAULT_OPTIONS, Steps())
+    return warehouse
+
+
+def _clean_into(
+    raw: RawFolder, target: Target, names: Sequence[str], options: CleaningOptions, steps: Steps
+) -> dict[str, RowCounts]:
+    """Clean in three waves, each reading what the last wrote, so no raw file is parsed twice."""
+    spark = raw.spark
+    allow_splitting_hot_keys(spark)
+    rules = {name: rule_for(name, options) for name in names if name != "relationships"}
+
+    def is_pending(name: str) -> bool:
+        return not steps.is_finished(f"clean_{name}", target.table_path(name))
+
+    def open_input(name: str) -> DataFrame:
+        return raw.read(rules[name].source, rules[name].needs)
+
+    inputs = run_side_by_side(spark, open_input, filter(is_pending, rules))
 
     def clean(name: str, cohort: DataFrame | None = None) -> RowCounts:
-        return steps.run(
-            f"clean_{name}",
-            folder.table_path(name),
-            lambda: _write_table(folder, rules[name], inputs[name], cohort),
-        )
-
-    children = [name for name in names if rules[name].cohort_only]
-    counts = run_side_by_side(spark, clean, [name for name in names if name not in children])
-    cohort = cohort_of(folder.read("patents"))
-    if set(children) & set(pending):
-        cohort = materialize(cohort, "cohort")
+        def work() -> RowCounts:
+            if name in rules:
+                return _write_table(target, rules[name], inputs[name], cohort)
+            return _write_links(target)
+
+        return steps.run(f"clean_{name}", target.table_path(name), work)
+
+    children = [name for name, rule in rules.items() if rule.cohort_only]
+    counts = run_side_by_side(spark, clean, [name for name in rules if name not in children])
+    cohort = None
+    if any(name in inputs for name in children):
+        cohort = materialize(cohort_of(target.read("patents")), "cohort")
     counts |= run_side_by_side(spark, lambda name: clean(name, cohort), children)
-    counts["relationships"] = steps.run(
-        "clean_relationships", folder.table_path("relationships"), lambda: _write_links(folder)
-    )
+    if "relationships" in names:
+        counts["relationships"] = clean("relationships")
     return counts
 
 
-def _write_table(
-    folder: CleanFolder, rule: Rule, raw: DataFrame, cohort: DataFrame | None
-) -> RowCounts:
+def _write_table(target: Target, rule: Rule, raw: DataFrame, cohort: DataFrame | None) -> RowCounts:
     read = CountedRows(raw)
     rows = rule.screen(read.rows)
     kept = CountedRows(rule.deduplicate(in_cohort(rows, cohort) if rule.cohort_only else rows))
-    folder.write(rule.table, kept.rows)
+    target.write(rule.table, kept.rows)
     return {"read": read.count(), "kept": kept.count()}
 
 
-def _write_links(folder: CleanFolder) -> RowCounts:
-    kept = CountedRows(build_relationships(folder.read("inventors"), folder.read("companies")))
-    folder.write("relationships", kept.rows)
+def _write_links(target: Target) -> RowCounts:
+    kept = CountedRows(build_relationships(target.read("inventors"), target.read("companies")))
+    target.write("relationships", kept.rows)
     return {"kept": kept.count()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from grantbook.plans.publish import CSV_REPORTS, ReportFolder
 from grantbook.schemas import CORE_TABLES
 from grantbook.sources.warehouse import Warehouse
 
+Measures = Callable[[Column, int], dict[str, Column]]
+
 
-def _per_column(table: str, rows: DataFrame, measures) -> DataFrame:
+def _per_column(table: str, rows: DataFrame, measures: Measures) -> DataFrame:
     """One row per column with the row and null counts, and ``measures(column as text, place)``."""
 
     def describe(name: str, place: int) -> Column:

@@ -32,7 +32,7 @@ class Steps:
         if self._on_step:
             self._on_step(name)
         counts = work()
-        log.info("%s: %s", name, ", ".join(f"{rows:,} rows {what}" for what, rows in counts.items()))
+        log.info("%s: %s", name, ", ".join(f"{n:,} rows {what}" for what, n in counts.items()))
         return counts
 
 

@@ -13,9 +13,7 @@ from grantbook.operators.observe import CountedRows
 from grantbook.plans.journal import RowCounts, Steps
 from grantbook.schemas import CORE_TABLES
 from grantbook.session import run_side_by_side
-from grantbook.sources.scratch import scratch_path
 from grantbook.sources.warehouse import Warehouse
-from grantbook.tables import StoredTables, open_tables
 
 
 def load_clean_tables(
@@ -38,7 +36,7 @@ def load_clean_tables(
 
     def store(name: str) -> RowCounts:
         stored = CountedRows(null_missing_fields(inputs[name], options.missing_spellings))
-        warehouse.store(name, stored.rows)
+        warehouse.write(name, stored.rows)
         return {"stored": stored.count()}
 
     def load(name: str) -> RowCounts:
@@ -47,18 +45,3 @@ def load_clean_tables(
     counts = run_side_by_side(spark, load, inputs)
     warehouse.register_views()
     return counts
-
-
-def as_warehouse(
-    spark: SparkSession, data_dir: str, names: Sequence[str], table_dir: str | None = None
-) -> Warehouse:
-    """Stored tables for ``data_dir``: its own, or else its raw tables cleaned into ``table_dir``.
-
-    This goes straight from raw to stored, for users who have no need of the clean CSV files.
-    """
-    tables = open_tables(spark, data_dir)
-    if isinstance(tables, StoredTables):
-        return tables.warehouse
-    warehouse = Warehouse(spark, table_dir or scratch_path(spark, "tables"))
-    run_side_by_side(spark, lambda name: warehouse.store(name, tables[name]), names)
-    return warehouse

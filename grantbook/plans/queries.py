@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from grantbook.operators.joins import union_all
 from grantbook.plans import figures, publish, samples
+from grantbook.plans.clean import as_warehouse
 from grantbook.plans.link_store import LinkStore
-from grantbook.plans.load import as_warehouse
 from grantbook.reporting.sql_script import run_sql, standard_queries
 from grantbook.schemas import CORE_TABLES
 from grantbook.session import run_side_by_side
-from grantbook.sources.scratch import scratch_path
+from grantbook.sources.scratch import materialize, output_path, scratch_path
 from grantbook.tables import open_tables
 
 
@@ -39,14 +39,14 @@ def relationship_lookup(
     spark: SparkSession,
     data_dir: str,
     ids: Mapping[str, str] | None = None,
-    store_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store the link table for lookups, and fetch all links of a patent, inventor and company.
 
     ``ids`` maps ``patent``, ``inventor`` or ``company`` to the id to fetch. By default it is the
     one of each kind that has the most links.
     """
-    store = LinkStore(spark, store_dir or scratch_path(spark, "links"))
+    store = LinkStore(spark, output_path(spark, out_dir, "link_lookup"))
     store.store(open_tables(spark, data_dir)["relationships"])
     found = [store.lookup(by, value) for by, value in (ids or store.busiest_ids()).items()]
     return union_all(found) if found else store.lookup("patent", "").limit(0)
@@ -55,7 +55,7 @@ def relationship_lookup(
 def sql_over_tables(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Run the seven standard SQL statements over stored tables, and summarise each result.
 
-    For the full results, or for SQL of your own, see :func:`~grantbook.reporting.sql_script.run_sql`.
+    For the full results, or for SQL of your own, see :mod:`grantbook.reporting.sql_script`.
     """
     warehouse = as_warehouse(spark, data_dir, CORE_TABLES, table_dir)
     measures = {"yearly_grants": "patents_granted", "patent_details": "year"}
@@ -78,11 +78,11 @@ def export_clean_samples(
 ) -> DataFrame:
     """Write a CSV sample of four clean tables, and check each file against its table."""
     tables = open_tables(spark, data_dir)
-    out_dir = out_dir or scratch_path(spark, "samples")
 
     def export(name: str) -> DataFrame:
-        rows = tables[name]
-        sample = samples.export_sample(rows, f"{out_dir}/clean_{name}.csv", size)
+        rows = materialize(tables[name], name)
+        path = output_path(spark, out_dir, f"{name}_sample.csv")
+        sample = samples.export_sample(rows, path, size)
         return samples.check_sample(sample, rows).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(run_side_by_side(spark, export, samples.SAMPLED_TABLES).values())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantbook.operators.joins import skew_join
 from grantbook.sources.delimited import read_csv
 from grantbook.sources.single_file import write_csv_file
 
@@ -12,24 +15,25 @@ SAMPLED_TABLES = ("patents", "inventors", "companies", "locations")
 
 
 def export_sample(rows: DataFrame, path: str, size: int, seed: int = 0) -> DataFrame:
-    """Write ``size`` rows, or all if fewer, as one CSV file and return them as read back.
+    """Write ``size`` random rows, or all if fewer, as one CSV file and return them as read back.
 
-    The rows with the smallest hashes are taken: a random draw that repeats for the same seed.
+    ``rows`` is read twice, so it should be cheap to read.
     """
-    sample = rows.orderBy(F.xxhash64(F.lit(seed), *rows.columns)).limit(size)
-    write_csv_file(sample, path)
+    # Each task thins out its own rows first, so that only about ``size`` rows meet in one place.
+    # With this margin the chance of keeping too few is below 1e-20.
+    kept = size + 10 * math.sqrt(size) + 100
+    thinned = rows.sample(fraction=min(1.0, kept / max(rows.count(), 1)), seed=seed)
+    write_csv_file(thinned.orderBy(F.xxhash64(F.rand(seed))).limit(size), path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def check_sample(sample: DataFrame, source: DataFrame) -> DataFrame:
-    """One row: both sizes, and the ``foreign_rows`` that the sample has more often than the source."""
+    """One row: both sizes, and the ``foreign_rows`` that the sample has beyond the source's."""
     whole_row = F.struct(*source.columns).alias("row")
     sampled = sample.select(whole_row).distinct().withColumn("drawn", F.lit(True))
     # Source rows that were not drawn share the null key, so they collapse before the shuffle.
-    in_source = (
-        source.select(whole_row)
-        .join(sampled, "row", "left")
-        .select(F.when(F.col("drawn"), F.col("row")).alias("row"), F.lit(False).alias("is_sample"))
+    in_source = skew_join(source.select(whole_row), sampled, "row", "left").select(
+        F.when(F.col("drawn"), F.col("row")).alias("row"), F.lit(False).alias("is_sample")
     )
     return (
         in_source.unionByName(sample.select(whole_row, F.lit(True).alias("is_sample")))

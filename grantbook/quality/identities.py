@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import ascii_lower, words
+from grantbook.operators.components import connected_components
 from grantbook.operators.counting import most_common
 from grantbook.operators.joins import having_key, skew_join, union_all
 from grantbook.operators.pairs import pairs_within, shared_features
@@ -46,6 +47,14 @@ def company_name_key(name: Column | str) -> Column:
     return F.array_join(F.filter(words(name), lambda word: ~word.isin(*LEGAL_FORMS)), "")
 
 
+def _name_keys(tables: PatentTables) -> DataFrame:
+    """Each company's ``id`` with the key ``text`` of its preferred name, unless that is empty."""
+    keys = _spellings(tables.with_repeats("companies"), "assignee_id").select(
+        F.col("entity_id").alias("id"), company_name_key("preferred_name").alias("text")
+    )
+    return materialize(keys, "name-keys").where("text != ''")
+
+
 def texts_one_edit_apart(texts: DataFrame) -> DataFrame:
     """The pairs ``text_a < text_b`` of distinct values of ``text`` at edit distance 1.
 
@@ -70,12 +79,7 @@ def texts_one_edit_apart(texts: DataFrame) -> DataFrame:
 
 def company_name_matches(tables: PatentTables) -> DataFrame:
     """Pairs of company ids whose preferred names have equal keys (0) or keys one edit apart (1)."""
-    keys = materialize(
-        _spellings(tables.with_repeats("companies"), "assignee_id").select(
-            F.col("entity_id").alias("id"), company_name_key("preferred_name").alias("text")
-        ),
-        "name-keys",
-    ).where("text != ''")
+    keys = _name_keys(tables)
     equal = pairs_within(keys, ["text"], "id").selectExpr("a.id AS a", "b.id AS b", "0 AS distance")
     close = (
         texts_one_edit_apart(keys.select("text").distinct())
@@ -88,6 +92,42 @@ def company_name_matches(tables: PatentTables) -> DataFrame:
     )
 
 
+def company_groups(tables: PatentTables) -> DataFrame:
+    """Each company id with the group of ids that chains of near-equal names connect it to.
+
+    A group is named by its smallest id. ``group_patents`` counts a patent of several ids once.
+    """
+    links = materialize(tables.company_links, "links")
+    companies = materialize(
+        links.groupBy("assignee_id")
+        .agg(F.count("*").alias("patent_count"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "companies",
+    )
+    # Ids with equal keys are linked through one of them, so a common name yields no pairs.
+    keyed = _name_keys(tables).withColumnRenamed("id", "assignee_id").join(companies, "assignee_id")
+    first_bearers = materialize(keyed.groupBy("text").agg(F.min("node").alias("b")), "bearers")
+    equal = keyed.join(first_bearers, "text").selectExpr("node AS a", "b")
+    close = (
+        texts_one_edit_apart(first_bearers.select("text"))
+        .join(first_bearers.toDF("text_a", "a"), "text_a")
+        .join(first_bearers.toDF("text_b", "b"), "text_b")
+    )
+    components = connected_components(equal.union(close.select("a", "b")))
+    members = companies.join(components, "node", "left")
+    groups = (
+        links.join(members.where("component IS NOT NULL"), "assignee_id")
+        .groupBy("component")
+        .agg(F.min("assignee_id").alias("id"), F.countDistinct("patent_id").alias("patents"))
+    )
+    return skew_join(members, groups, "component", "left").selectExpr(
+        "assignee_id",
+        "patent_count",
+        "coalesce(id, assignee_id) AS group_id",
+        "coalesce(patents, patent_count) AS group_patents",
+    )
+
+
 def split_inventor_ids(
     tables: PatentTables, max_combinations: int = MAX_NAME_COMPANY_COMBINATIONS
 ) -> DataFrame:
@@ -110,15 +150,15 @@ def split_inventor_ids(
 def _inventor_features(tables: PatentTables) -> DataFrame:
     """The shared names, the companies and the patents of inventors who have a namesake."""
     mentions = materialize(
-        tables.with_repeats("inventors")
-        .where("inventor_id IS NOT NULL")
-        .select(F.col("inventor_id").alias("owner"), ascii_lower("name").alias("name"), "patent_id"),
+        tables.scoped(tables.identified("inventors")).select(
+            F.col("inventor_id").alias("owner"), ascii_lower("name").alias("name"), "patent_id"
+        ),
         "mentions",
     )
     names = mentions.select("owner", "name").dropna().distinct()
     names = skew_join(names, names.groupBy("name").count().where("count > 1"), "name", "left_semi")
     patents = having_key(mentions, names, "owner").select("owner", "patent_id").distinct()
-    owners = tables.unscoped("companies").select("patent_id", "assignee_id").dropna().distinct()
+    owners = tables.identified("companies").select("patent_id", "assignee_id").distinct()
     return union_all(
         [
             names.selectExpr("owner", "'name' AS kind", "name AS value"),

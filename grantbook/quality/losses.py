@@ -47,9 +47,10 @@ def missing_value_counts(tables: CleanedTables) -> DataFrame:
         table_name = F.lit(source).alias("table_name")
         return raw.unpivot(table_name, text_columns(raw), "column_name", "spelling")
 
+    reads_as_missing = is_missing_spelling("spelling", tables.options.missing_spellings)
     return (
         union_all(fields(rule.source) for rule in _rules(tables))
-        .where(F.isnull("spelling") | is_missing_spelling("spelling", tables.options.missing_spellings))
+        .where(F.isnull("spelling") | reads_as_missing)
         .fillna("(null)", "spelling")
         .groupBy("table_name", "column_name", "spelling")
         .agg(F.count("*").alias("row_count"))
@@ -57,7 +58,7 @@ def missing_value_counts(tables: CleanedTables) -> DataFrame:
 
 
 def dropped_rows(tables: CleanedTables) -> DataFrame:
-    """Every raw row that cleaning drops: ``table_name``, ``reason`` and its ``raw_values`` as a map.
+    """Every raw row that cleaning drops: ``table_name``, ``reason`` and a map of ``raw_values``.
 
     The reason is the first that applies of ``not_in_cohort``, the table's own condition, and
     ``repeat`` for a row that is surplus to the one kept.

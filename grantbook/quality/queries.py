@@ -1,4 +1,7 @@
-"""Data quality checks over the raw tables in ``data_dir``."""
+"""Data quality checks over the raw tables in ``data_dir``.
+
+What a check sets aside is stored in ``out_dir``, by default in the application's working space.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from grantbook.quality import identities, integrity, losses
 from grantbook.sources import shards
 from grantbook.sources.parquet import store_parquet
 from grantbook.sources.raw import RawFolder
-from grantbook.sources.scratch import scratch_path
+from grantbook.sources.scratch import output_path
 from grantbook.tables import CleanedTables, open_tables
 
 
@@ -24,23 +27,21 @@ def null_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_dropped_rows(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store every raw row that cleaning drops, and count them per table and reason."""
     stored = store_parquet(
         losses.dropped_rows(CleanedTables(RawFolder(spark, data_dir))),
-        quarantine_dir or scratch_path(spark, "dropped"),
+        output_path(spark, out_dir, "dropped_rows"),
         partition_by=["table_name", "reason"],
     )
     return stored.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
 
 
-def validate_tsv_files(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
-) -> DataFrame:
+def validate_tsv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each delivered shard's quoting and header, and set the bad ones aside."""
     files = RawFolder(spark, data_dir).read("patent_files")
-    shards.quarantine_refused_files(files, quarantine_dir or scratch_path(spark, "refused"))
+    shards.quarantine_refused_files(files, output_path(spark, out_dir, "refused_files"))
     return shards.validate_files(files)
 
 
@@ -69,6 +70,11 @@ def company_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.company_name_matches(open_tables(spark, data_dir))
 
 
+def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose ids have near-equal names taken together, with their combined patents."""
+    return identities.company_groups(open_tables(spark, data_dir))
+
+
 def split_inventor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of inventor ids that may be one person."""
     return identities.split_inventor_ids(open_tables(spark, data_dir))

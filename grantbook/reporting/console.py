@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-_TOTALS = {"total_patents": "Patents", "total_inventors": "Inventors", "total_companies": "Companies"}
+_TOTALS = {
+    "total_patents": "Patents",
+    "total_inventors": "Inventors",
+    "total_companies": "Companies",
+}
 _LISTS = {
     "top_inventors": ("Leading inventors", "name"),
     "top_companies": ("Leading companies", "name"),
@@ -14,7 +18,7 @@ _BAR_WIDTH = 24
 
 
 def format_summary(document: Mapping) -> str:
-    """Lay out the totals and the three top lists, each item with a bar in proportion to its count."""
+    """Lay out the totals and the three top lists, with a bar for each count."""
     lines = [f"{title:<10}{document[field]:>15,}" for field, title in _TOTALS.items()]
     for field, (title, label) in _LISTS.items():
         lines += ["", title]

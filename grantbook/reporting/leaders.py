@@ -48,8 +48,8 @@ def top_inventor_per_country(tables: PatentTables, n: int) -> DataFrame:
     homes = most_common(
         tables.located_mentions, ["inventor_id"], "country", "patent_id", smallest_of=["name"]
     ).select("country", "inventor_id", "name", F.col("total_count").alias("patent_count"))
-    leaders = top_rows_per_group(homes, ["country"], 1, largest_first("patent_count", "inventor_id"))
-    return top_rows(leaders.drop("position"), n, largest_first("patent_count", "country"))
+    best = top_rows_per_group(homes, ["country"], 1, largest_first("patent_count", "inventor_id"))
+    return top_rows(best.drop("position"), n, largest_first("patent_count", "country"))
 
 
 def inventor_ranking(tables: PatentTables, n: int | None = None, buckets: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.reporting import details, leaders, summary
-from grantbook.sources.scratch import scratch_path
+from grantbook.sources.scratch import output_path
 from grantbook.sources.single_file import write_json_file
 from grantbook.tables import open_tables
 
@@ -55,8 +55,8 @@ def country_share(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return summary.country_share(open_tables(spark, data_dir), n)
 
 
-def summary_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The totals and three top-ten lists, written to ``path`` as one JSON object and read back."""
+def summary_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The totals and three top-ten lists, as read back from one JSON file in ``out_dir``."""
     tables, length = open_tables(spark, data_dir), summary.SUMMARY_LIST_LENGTH
     document = summary.summary_document(
         summary.totals(tables),
@@ -64,7 +64,7 @@ def summary_report(spark: SparkSession, data_dir: str, path: str | None = None)
         leaders.top_companies(tables, length),
         leaders.top_countries(tables, length),
     )
-    path = path or f"{scratch_path(spark, 'summary')}/summary_report.json"
+    path = output_path(spark, out_dir, "summary_report.json")
     write_json_file(document, path)
     return spark.read.json(path, summary.SUMMARY_SCHEMA, multiLine=True)
 
@@ -78,6 +78,6 @@ def patent_details(spark: SparkSession, data_dir: str, preview: int | None = Non
 def patent_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One nested record per patent, written to ``out_dir`` as JSON lines and read back."""
     documents = details.patent_documents(open_tables(spark, data_dir))
-    out_dir = out_dir or scratch_path(spark, "documents")
-    documents.write.mode("overwrite").json(out_dir, ignoreNullFields=False)
-    return spark.read.json(out_dir, documents.schema, mode="FAILFAST")
+    path = output_path(spark, out_dir, "patent_documents")
+    documents.write.mode("overwrite").json(path, ignoreNullFields=False)
+    return spark.read.json(path, documents.schema, mode="FAILFAST")

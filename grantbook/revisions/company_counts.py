@@ -12,11 +12,12 @@ from grantbook.sources.raw import RawFolder
 from grantbook.sources.scratch import materialize
 from grantbook.sources.versioned import VersionedTable
 
+_SCHEMA = "assignee_id STRING, year INT, patents BIGINT"
 _KEY = ["assignee_id", "year"]
 
 
 def ownership_links(raw: RawFolder, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Distinct pairs of patent and company, also outside the cohort, which a patent may yet enter."""
+    """Distinct pairs of patent and company, also of patents that may yet enter the cohort."""
     rule = rule_for("companies", options)
     owners = rule.screen(raw.read(rule.source, rule.needs))
     return owners.select("patent_id", "assignee_id").dropna().distinct()
@@ -34,7 +35,7 @@ class CompanyYearCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str, patents: RevisedPatents, links: DataFrame):
-        self._counts = VersionedTable(spark, path, "assignee_id STRING, year INT, patents BIGINT", _KEY)
+        self._counts = VersionedTable(spark, path, _SCHEMA, _KEY)
         self._patents = patents
         self._links = links
 

@@ -1,11 +1,12 @@
 """Applying the revisions in ``data_dir`` to the patents cleaned from it.
 
-Tables are kept in ``store_dir``, by default in the application's working space.
+Tables are kept in ``out_dir``, by default in the application's working space.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantbook.operators.joins import having_key
 from grantbook.revisions.company_counts import CompanyYearCounts, ownership_links
@@ -13,12 +14,12 @@ from grantbook.revisions.feed import revision_history
 from grantbook.revisions.store import RevisedPatents, patent_differences
 from grantbook.sources.parquet import store_parquet
 from grantbook.sources.raw import RawFolder
-from grantbook.sources.scratch import materialize, scratch_path
+from grantbook.sources.scratch import materialize, output_path, scratch_path
 from grantbook.tables import open_tables
 
 
-def _load_patents(spark: SparkSession, data_dir: str, store_dir: str | None) -> RevisedPatents:
-    patents = RevisedPatents(spark, store_dir or scratch_path(spark, "revised"))
+def _load_patents(spark: SparkSession, data_dir: str, out_dir: str | None) -> RevisedPatents:
+    patents = RevisedPatents(spark, out_dir or scratch_path(spark, "revised"))
     patents.load(open_tables(spark, data_dir)["patents"])
     return patents
 
@@ -28,25 +29,35 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_patent_revisions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The stored patents after corrections, additions and withdrawals have been merged in."""
-    patents = _load_patents(spark, data_dir, store_dir)
+    patents = _load_patents(spark, data_dir, out_dir)
     patents.merge(_feed(spark, data_dir))
     return patents.read()
 
 
+def patents_as_of(
+    spark: SparkSession, data_dir: str, moment: str = "2026-04-01", out_dir: str | None = None
+) -> DataFrame:
+    """The patents with only the revisions made up to a moment, to reproduce a past report."""
+    patents = _load_patents(spark, data_dir, output_path(spark, out_dir, "as_of"))
+    made_by_then = F.col("revised_at") <= F.to_timestamp_ntz(F.lit(moment))
+    patents.merge(_feed(spark, data_dir).where(made_by_then))
+    return patents.read()
+
+
 def patent_revision_history(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Every revised state of a patent with the period in which it held, as a stored table."""
     history = revision_history(_feed(spark, data_dir))
-    return store_parquet(history, f"{store_dir or scratch_path(spark, 'revised')}/history")
+    return store_parquet(history, output_path(spark, out_dir, "revision_history"))
 
 
-def revision_diff(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def revision_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which patents the revisions added, removed or changed."""
-    patents = _load_patents(spark, data_dir, store_dir)
+    patents = _load_patents(spark, data_dir, out_dir)
     loaded = patents.version
     patents.merge(_feed(spark, data_dir))
     revised = materialize(patents.revised_since(loaded), "revised")
@@ -57,13 +68,13 @@ def revision_diff(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 
 def refresh_company_counts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stored patent counts per company and year, before and after an update for the revisions."""
-    store_dir = store_dir or scratch_path(spark, "revised")
-    patents = _load_patents(spark, data_dir, store_dir)
+    out_dir = out_dir or scratch_path(spark, "revised")
+    patents = _load_patents(spark, data_dir, out_dir)
     links = ownership_links(RawFolder(spark, data_dir))
-    counts = CompanyYearCounts(spark, f"{store_dir}/company_counts", patents, links)
+    counts = CompanyYearCounts(spark, f"{out_dir}/company_counts", patents, links)
     counts.recount()
     before = counts.read().withColumnRenamed("patents", "patents_before")
     patents.merge(_feed(spark, data_dir))

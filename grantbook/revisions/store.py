@@ -31,10 +31,10 @@ class RevisedPatents:
 
     def __init__(self, spark: SparkSession, path: str, options: CleaningOptions = DEFAULT_OPTIONS):
         self.options = options
-        patent_columns = f"{CLEAN_SCHEMAS['patents'].toDDL()}, {_REVISION_COLUMNS}"
-        unusable_columns = f"{RAW_SCHEMAS['patent_revisions'].toDDL()}, reason STRING"
-        self._patents = VersionedTable(spark, f"{path}/patents", patent_columns, ["patent_id"])
-        self._unusable = VersionedTable(spark, f"{path}/unusable", unusable_columns, ["revision_id"])
+        revised = f"{CLEAN_SCHEMAS['patents'].toDDL()}, {_REVISION_COLUMNS}"
+        unusable = f"{RAW_SCHEMAS['patent_revisions'].toDDL()}, reason STRING"
+        self._patents = VersionedTable(spark, f"{path}/revised_patents", revised, ["patent_id"])
+        self._unusable = VersionedTable(spark, f"{path}/unusable", unusable, ["revision_id"])
 
     @property
     def version(self) -> int:
@@ -56,7 +56,7 @@ class RevisedPatents:
         run_side_by_side(self._patents.spark, lambda name: commits[name](), commits)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The patents as of ``version`` (default: now), with the ``revision_id`` behind each row."""
+        """The patents as of ``version`` (default: now), each with its ``revision_id``, if any."""
         present = self._patents.read(version).where(~F.col("removed"))
         return present.drop("revised_at", "removed")
 

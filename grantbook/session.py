@@ -9,12 +9,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+# Split a hot join key even where the next operator then needs a shuffle of its own.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the next operator then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS: "true",
     # Iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
@@ -42,13 +45,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def allow_splitting_hot_keys(spark: SparkSession) -> None:
+    """Turn on the one setting that the joins rely on, unless the session's owner has chosen."""
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
+
+
 def run_side_by_side(
-    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
-    """Call ``job(name)`` for all names at once, so that independent Spark jobs share the cluster.
+    spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]
+) -> dict[Key, Result]:
+    """Call ``job(key)`` for all keys at once, so that independent Spark jobs share the cluster.
 
     Every job runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-    return {name: future.result() for name, future in running.items()}
+        running = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
+    return {key: future.result() for key, future in running.items()}

@@ -20,7 +20,13 @@ from grantbook.sources.multiline import read_records
 # Spark reads a file whose fields may hold line breaks in one task. Larger files are split instead.
 SINGLE_TASK_BYTES = 256 * 1024 * 1024
 
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
+_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+}
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',

@@ -122,7 +122,8 @@ def _spans(lines: DataFrame, path: str) -> DataFrame:
     blocks = within_block.groupBy("file", "block").agg(
         *[F.max_by(name, "place").alias(name) for name in ("from_outside", "from_inside")]
     )
-    entered_inside = F.lag("from_outside", 1, False).over(Window.partitionBy("file").orderBy("block"))
+    in_file_order = Window.partitionBy("file").orderBy("block")
+    entered_inside = F.lag("from_outside", 1, False).over(in_file_order)
     entries = _accumulate(blocks, ["file"], "block").select(
         "file", "block", entered_inside.alias("entered_inside")
     )

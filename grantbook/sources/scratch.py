@@ -44,6 +44,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_working_space(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job's output ``name`` goes: inside ``out_dir``, or else into the working space."""
+    return f"{out_dir or scratch_path(spark, 'output')}/{name}"
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` now, write them to the working space and return a reader of that copy.
 

@@ -23,7 +23,7 @@ REQUIRED_COLUMNS = ("patent_id", "patent_type", "patent_date", "patent_title")
 
 _FIELD = field_pattern("\t")
 _RECORD = rf"({_FIELD}(?:\t{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = r"﻿?+"
+_BYTE_ORDER_MARK = r"\ufeff?+"
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def scan_files(files: DataFrame, spellings: Sequence[str] = MISSING_SPELLINGS) -
 
 
 def validate_files(files: DataFrame) -> DataFrame:
-    """Each file's status and, if accepted, its records and how many differ from the header's width."""
+    """Each file's status and, if accepted, its records and how many are too short or long."""
     ragged = F.filter("records", lambda text: F.size(split_fields(text, "\t")) != F.size("header"))
     return (
         inspect_files(files)

@@ -84,13 +84,14 @@ class VersionedTable:
         self._commit(rows.to(self.schema), SNAPSHOT, source_version)
 
     def upsert(self, rows: DataFrame, source_version: int = 0) -> None:
-        """Replace all stored rows of each key in ``rows``, which must not be null, by those given."""
+        """Replace all stored rows of each key in ``rows`` by those given. No key may be null."""
         snapshots, change_sets = self._commits_in_effect()
         rows = rows.to(self.schema)
         if len(change_sets) < self.max_change_sets:
             self._commit(rows, CHANGES, source_version)
         elif self._size(change_sets) < self._size(snapshots):
-            self._commit(self._overlay(self._latest(change_sets), rows), ALL_CHANGES, source_version)
+            merged = self._overlay(self._latest(change_sets), rows)
+            self._commit(merged, ALL_CHANGES, source_version)
         else:
             self._commit(self._overlay(self.read(), rows), SNAPSHOT, source_version)
 

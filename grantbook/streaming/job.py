@@ -82,7 +82,9 @@ class StreamJob(ABC):
         schema = CLEAN_SCHEMAS["locations"].toDDL()
         return self._fixed("locations", schema, lambda tables: tables["locations"])
 
-    def _fixed(self, name: str, schema: str, pick: Callable[[PatentTables], DataFrame]) -> DataFrame:
+    def _fixed(
+        self, name: str, schema: str, pick: Callable[[PatentTables], DataFrame]
+    ) -> DataFrame:
         copy = VersionedTable(self.spark, f"{self.path}/{name}", schema)
         if not copy.history():
             copy.replace(pick(self._initial_tables()))

@@ -18,9 +18,12 @@ from grantbook.cleaning.rules import (
 )
 from grantbook.functions.dates import calendar_date, leading_year
 from grantbook.operators.joins import shuffle_join
+from grantbook.session import allow_splitting_hot_keys
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.warehouse import Warehouse
 
+PARTY_IDS = {"inventors": "inventor_id", "companies": "assignee_id"}
+
 
 class PatentTables(ABC):
     """Lazy access to the clean tables by name, as in ``tables["inventors"]``."""
@@ -36,6 +39,10 @@ class PatentTables(ABC):
         """
         return self[name]
 
+    def identified(self, name: str) -> DataFrame:
+        """The :meth:`unscoped` rows of ``inventors`` or ``companies`` that have the party's id."""
+        return self.unscoped(name).where(F.isnotnull(PARTY_IDS[name]))
+
     def scoped(self, rows: DataFrame) -> DataFrame:
         """Restrict rows that come from :meth:`unscoped` to the cohort."""
         return rows
@@ -56,7 +63,7 @@ class PatentTables(ABC):
 
     @cached_property
     def patent_years(self) -> DataFrame:
-        """``patent_id`` and ``year``, once per patent. A patent's year is the smallest of its rows."""
+        """``patent_id`` and ``year``, once per patent: the smallest year among its rows."""
         return self.identified_patents.groupBy("patent_id").agg(F.min("year").alias("year"))
 
     @cached_property
@@ -75,12 +82,12 @@ class PatentTables(ABC):
     @cached_property
     def inventor_links(self) -> DataFrame:
         """The distinct pairs of ``patent_id`` and non-null ``inventor_id``."""
-        return self._links("inventors", "inventor_id")
+        return self._links("inventors")
 
     @cached_property
     def company_links(self) -> DataFrame:
         """The distinct pairs of ``patent_id`` and non-null ``assignee_id``."""
-        return self._links("companies", "assignee_id")
+        return self._links("companies")
 
     @cached_property
     def country_links(self) -> DataFrame:
@@ -93,27 +100,27 @@ class PatentTables(ABC):
         return self.scoped(self.with_country(self.unscoped("inventors")))
 
     def with_country(self, mentions: DataFrame, how: str = "inner") -> DataFrame:
-        """One row per inventor mention and country of its location; ``left`` keeps the unlocated."""
+        """One row per mention and country of its location; ``left`` keeps the unlocated."""
         return mentions.join(self["locations"], "location_id", how)
 
     def with_year(self, rows: DataFrame) -> DataFrame:
         """The rows of cohort patents, with the ``year`` of their patent."""
         return shuffle_join(rows, self.patent_years, "patent_id")
 
-    def dated_links(self, name: str, column: str) -> DataFrame:
-        """The distinct ``patent_id``, ``year`` and non-null ``column`` of a table."""
-        dated = self.with_year(self.unscoped(name).where(F.isnotnull(column)))
-        return dated.select("patent_id", "year", column).distinct()
+    def dated_links(self, name: str) -> DataFrame:
+        """The distinct ``patent_id``, ``year`` and party id of ``inventors`` or ``companies``."""
+        dated = self.with_year(self.identified(name))
+        return dated.select("patent_id", "year", PARTY_IDS[name]).distinct()
 
-    def _links(self, name: str, column: str) -> DataFrame:
-        rows = self.with_repeats(name).where(F.isnotnull(column))
-        return rows.select("patent_id", column).distinct()
+    def _links(self, name: str) -> DataFrame:
+        return self.scoped(self.identified(name)).select("patent_id", PARTY_IDS[name]).distinct()
 
 
 class CleanedTables(PatentTables):
     """Clean tables computed on the fly from a folder of raw tables."""
 
     def __init__(self, raw: RawFolder, options: CleaningOptions = DEFAULT_OPTIONS):
+        allow_splitting_hot_keys(raw.spark)
         self.raw = raw
         self.options = options
         self.rule = cache(lambda name: rule_for(name, options))
@@ -144,6 +151,7 @@ class StoredTables(PatentTables):
     """Clean tables read from where a load stored them."""
 
     def __init__(self, warehouse: Warehouse):
+        allow_splitting_hot_keys(warehouse.spark)
         self.warehouse = warehouse
 
     def __getitem__(self, name: str) -> DataFrame:

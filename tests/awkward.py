@@ -17,7 +17,7 @@ LOCATION_IDS = [*(f"L{number}" for number in range(12)), None, "N/A"]
 
 TYPES = ["utility", "utility", "utility", "design", "Utility", None, "n/a"]
 COUNTRIES = ["US", "US", "JP", "DE", "us", " US", "NA", None]
-FIRST_NAMES = ["Ana", "ANA", "Élise", "élise", "　Bo", "​Cy", "N/A", " NA", None]
+FIRST_NAMES = ["Ana", "ANA", "Élise", "élise", "\u3000Bo", "\u200bCy", "N/A", " NA", None]
 LAST_NAMES = ["Ruiz", "Ruiz\x1f", "Lund\xa0", 'O"Neil, Jr.', "", None]
 ORGANISATIONS = [
     *("Acme, Inc.", "ACME Corp", "Acne Co", "Acmes", "Ac𝑘e", "Ac𝑙e Ltd", "cme", "Ácme", "ácme"),
@@ -63,12 +63,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         kind = pick(["2", "3", "2.0", None])
         return pick(PATENT_IDS), "0", pick(COMPANY_IDS), None, pick(ORGANISATIONS), kind
 
+    def location() -> tuple:
+        return pick(LOCATION_IDS), "x", pick(COUNTRIES)
+
+    def application(line: int) -> tuple:
+        extremes = "1074-01-01", "0199-01-01", "1900-01-01"
+        return line, None, pick(PATENT_IDS), date(2011, 2016, *extremes)
+
     def classification() -> tuple:
         codes = pick(["A", "B", "NA", None]), pick(["A1", "A2", "B1", None]), pick(["A1/1", "B1/2"])
         return pick(PATENT_IDS), pick(["0", "1", "00", None]), *codes
 
     def revision(number: int) -> tuple:
-        moment = pick([None, *(datetime(2026, 1, day) for day in range(1, 9))])
+        moment = pick([None, *(datetime(2026, month, 1) for month in range(1, 9))])
         kind = pick(["upsert"] * 6 + ["withdraw", "withdraw", "UPSERT", None])
         return number, moment, kind, pick([*PATENT_IDS[-25:], "900"]), *patent()[1:]
 
@@ -81,7 +88,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for _ in range(chance.randrange(6)):
             fields = dict(zip(PATENT_COLUMNS, patent()))
             writer.writerow([fields.get(name) for name in columns][: pick([9, 9, 9, 3, 0])])
-        return pick(["", "﻿"]) + file.getvalue()[: pick([None, None, None, -2, -4, 0])]
+        return pick(["", "\ufeff"]) + file.getvalue()[: pick([None, None, None, -2, -4, 0])]
 
     filings = chance.sample(range(1000), 110)
     return {
@@ -90,11 +97,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_inventors": with_copies([inventor() for _ in range(230)]),
         "raw_assignees": with_copies([assignee() for _ in range(110)]),
         "raw_cpc": with_copies([classification() for _ in range(140)]),
-        "raw_locations": with_copies([(pick(LOCATION_IDS), "x", pick(COUNTRIES)) for _ in range(22)]),
-        "raw_applications": [
-            (line, None, pick(PATENT_IDS), date(2011, 2016, "1074-01-01", "0199-01-01", "1900-01-01"))
-            for line in filings
-        ],
+        "raw_locations": with_copies([location() for _ in range(22)]),
+        "raw_applications": [application(line) for line in filings],
         "patent_revisions": with_copies([revision(number) for number in range(90)]),
         "patent_files": [(number, f"shard-{number}.tsv", shard()) for number in range(40)],
     }

@@ -10,7 +10,7 @@ from grantbook.sources.files import InputError
 from grantbook.sources.single_file import write_csv_file
 from tests.support import assert_same_rows, frame, rows_of, settings
 
-PIECES = ['"', '"', '""', ",", "\t", "\n", "\n", "\r", "\r\n", "\\", " ", "a", "#", "é", "𝑘", "'"]
+PIECES = ['"', '"', '""', ",", "\t", "\n", "\n", "\r", "\r\n", "\\", " ", "a", "#", "𝑘", "'", "\0"]
 
 either_reader = pytest.mark.parametrize("limit", [SINGLE_TASK_BYTES, 0], ids=["whole", "split"])
 

@@ -53,7 +53,8 @@ def test_heavy_companies_are_all_found(spark, data_dir):
     exact = dict(expected_rows(data_dir, "owners", statement))
     total = sum(exact.values())
     found = rows_of(queries.approx_heavy_companies(spark, data_dir))
-    assert {id for id, count in exact.items() if count >= 0.005 * total} <= {row[0] for row in found}
+    heavy = {company for company, count in exact.items() if count >= 0.005 * total}
+    assert heavy <= {row[0] for row in found}
     for company, estimate, total_rows in found:
         assert total_rows == total
         assert exact[company] >= 0.004 * total

@@ -45,13 +45,13 @@ def test_full_name_strips_what_python_strips(spark):
 
 
 def test_ascii_lower_leaves_other_capitals(spark):
-    check(spark, ascii_lower, {"ABC": "abc", "ÉCOLE": "École", "Kİ": "Kİ", None: None})
+    check(spark, ascii_lower, {"ABC": "abc", "ÉCOLE": "École", "\u212aİ": "\u212aİ", None: None})
 
 
 def test_words_are_runs_of_letters_and_digits(spark):
     cases = {
         "Self-aligning ÖL_x2, 𝑘²": ["self", "aligning", "Öl", "x2", "𝑘"],
-        "éa ٣": ["e", "a", "٣"],
+        "e\u0301a ٣": ["e", "a", "٣"],
         "!?": [],
     }
     check(spark, words, cases | {None: []})

@@ -44,7 +44,10 @@ def test_lags_are_predicted_better_than_by_the_median(spark, corpus_dir):
 def test_one_training_patent_is_enough_and_later_ones_teach_nothing(spark, tmp_path):
     data_dir = write_raw(
         tmp_path,
-        raw_patents=[("old", None, "2020-01-11", None, "NaN"), ("new", "x", "2024-01-01", "a", "inf")],
+        raw_patents=[
+            ("old", None, "2020-01-11", None, "NaN"),
+            ("new", "plant", "2024-01-01", "Rose", "inf"),
+        ],
         raw_applications=[(1, None, "old", "2020-01-01"), (2, None, "new", "2023-01-01")],
         raw_cpc=[("old", "0", "A"), ("new", "0", "B")],
         raw_assignees=[("old", "0", "c1", None, "Acme")],
@@ -65,7 +68,7 @@ def test_segments_explain_most_of_the_spread_of_profiles(spark, corpus_dir, tmp_
         patents[company].add(patent)
     codes = sorted(set().union(*counts.values()))
 
-    found = rows_of(queries.company_segments(spark, corpus_dir, summary_dir=str(tmp_path)))
+    found = rows_of(queries.company_segments(spark, corpus_dir, out_dir=str(tmp_path)))
     assert_same_rows([row[:2] for row in found], [(id, len(held)) for id, held in patents.items()])
     members = defaultdict(list)
     for company, _, segment in found:
@@ -76,7 +79,7 @@ def test_segments_explain_most_of_the_spread_of_profiles(spark, corpus_dir, tmp_
 
     assert members.keys() <= set(range(8))
     assert sum(map(spread, members.values())) < 0.5 * spread(np.concatenate([*members.values()]))
-    for segment, size, profile in spark.read.parquet(str(tmp_path)).collect():
+    for segment, size, profile in spark.read.parquet(f"{tmp_path}/segment_profiles").collect():
         assert size == len(members[segment])
         assert [profile[code] for code in codes] == pytest.approx(np.mean(members[segment], axis=0))
 
@@ -92,7 +95,7 @@ def test_planted_themes_are_found_and_filler_words_ignored(spark, tmp_path):
 
     data_dir = write_raw(
         tmp_path,
-        raw_patents=[(str(number), None, "2020" if number < 60 else "2021") for number in range(121)],
+        raw_patents=[(str(n), None, "2020" if n < 60 else "2021") for n in range(121)],
         raw_abstracts=[*((str(number), abstract(number)) for number in range(120)), ("120", "the")],
     )
     shares = queries.abstract_topics(spark, data_dir, n=3).collect()

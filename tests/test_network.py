@@ -100,7 +100,8 @@ def test_suggestions_are_the_best_of_all_introductions(spark, teams):
                 scores[stranger] = max(scores[stranger], tie(person, host) * tie(host, stranger))
         best = sorted(scores, key=lambda stranger: (-scores[stranger], stranger))[:3]
         expected += [(person, place, stranger) for place, stranger in enumerate(best, 1)]
-    assert_same_rows(ties.suggest_partners(ties.coinventor_ties(links_of(spark, teams)), 3), expected)
+    past = ties.coinventor_ties(links_of(spark, teams))
+    assert_same_rows(ties.suggest_partners(past, 3), expected)
 
 
 def test_suggestions_come_true_about_as_often_as_common_neighbours_do(spark, corpus_dir):

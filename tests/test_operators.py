@@ -43,7 +43,8 @@ def test_sequences_equal_windows_and_split_a_hot_group(spark):
 def test_ranks_equal_windows(spark, n):
     chance = random.Random(2)
     ids = [None, *(f"id{number}" for number in range(136))]
-    counts = frame(spark, [(id, chance.choice([1, 1, 1, 2, 3, 9])) for id in ids], "id STRING, n LONG")
+    amounts = chance.choices([1, 1, 1, 2, 3, 9], k=len(ids))
+    counts = frame(spark, zip(ids, amounts), "id STRING, n LONG")
     loosely = Window.orderBy(F.desc("n"))
     strictly = Window.orderBy(F.desc("n"), F.asc_nulls_last("id"))
     expected = counts.select(
@@ -72,7 +73,8 @@ def test_surplus_rows_are_all_but_the_first_of_each_group(spark):
     rows = [(chance.choice(["a", "b", None]), chance.randrange(5), lane % 7) for lane in range(200)]
     firsts = {key: min(order for other, order, _ in rows if other == key) for key, _, _ in rows}
     expected = Counter(row[:2] for row in rows) - Counter(firsts.items())
-    actual = surplus_rows(frame(spark, rows, "key STRING, at INT, lane INT"), ["key"], ["at"], "lane")
+    laned = frame(spark, rows, "key STRING, at INT, lane INT")
+    actual = surplus_rows(laned, ["key"], ["at"], "lane")
     assert_same_rows(actual.drop("lane"), expected.elements())
 
 
@@ -118,7 +120,7 @@ def test_components_of_a_chain_a_star_and_pairs(spark):
 def test_most_similar_is_exact_across_blocks(spark):
     chance = random.Random(5)
     vectors = {
-        f"owner{number}": {name: chance.uniform(0.1, 9) for name in chance.sample("abcdefghijkl", 3)}
+        f"o{number}": {name: chance.uniform(0.1, 9) for name in chance.sample("abcdefghijkl", 3)}
         for number in range(25)
     } | {"loner": {"z": 1.0}}
 

@@ -8,9 +8,8 @@ import pytest
 from grantbook import open_tables
 from grantbook.cleaning.files import CleanFolder
 from grantbook.cli import main
-from grantbook.plans.clean import clean_raw_folder
+from grantbook.plans.clean import as_warehouse, clean_raw_folder
 from grantbook.plans.journal import Journal
-from grantbook.plans.load import as_warehouse
 from grantbook.plans.refresh import refresh
 from grantbook.plans.samples import check_sample, export_sample
 from grantbook.reporting.sql_script import run_sql, split_script, standard_queries
@@ -114,7 +113,7 @@ def test_only_an_unfinished_run_of_the_same_input_is_resumed(spark, tmp_path):
 def test_bad_input_fails_before_anything_is_written(spark, tmp_path):
     raw_dir = write_raw_tsv(tmp_path / "raw", **EXAMPLE)
     (tmp_path / "raw" / "g_application.tsv").write_text("patent_id\tfiled\n")
-    with pytest.raises(InputError, match="g_application.tsv lacks the required columns filing_date"):
+    with pytest.raises(InputError, match="g_application.tsv lacks .* filing_date"):
         clean_raw_folder(spark, raw_dir, str(tmp_path / "clean"))
     (tmp_path / "raw" / "g_application.tsv").unlink()
     with pytest.raises(InputError, match="g_application.tsv .*does not exist"):

@@ -43,7 +43,8 @@ def test_overlapping_merges_and_updates_equal_one_merge_and_a_recount(spark, awk
 def test_a_late_revision_does_not_bring_back_a_removed_patent(spark, example_dir, tmp_path):
     patents = loaded(spark, example_dir, tmp_path)
     early, late = datetime(2026, 1, 1), datetime(2026, 2, 1)
-    patents.merge(feed(spark, (1, late, "withdraw", "100"), (2, late, "upsert", "0101", None, "1999")))
+    removals = (1, late, "withdraw", "100"), (2, late, "upsert", "0101", None, "1999")
+    patents.merge(feed(spark, *removals))
     patents.merge(
         feed(
             spark,

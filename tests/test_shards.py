@@ -14,7 +14,8 @@ def delivered(spark, *texts):
 def test_records_follow_the_quoting_rules(spark):
     files = delivered(
         spark,
-        f'﻿\r\n{HEADER}\r\n1\t"NA"\t\t"a\t""b""\r\nc"\r\n\r\n2\t5" disk\t\\\tx\ry\tsurplus\n""\n3',
+        f'\ufeff\r\n{HEADER}\r\n1\t"NA"\t\t"a\t""b""\r\nc"\r\n\r\n'
+        '2\t5" disk\t\\\tx\ry\tsurplus\n""\n3',
         "patent_title\tpatent_id\tpatent_date\tpatent_id\tpatent_type\n t \t4\td\tsecond\tu\r",
     )
     assert_same_rows(
@@ -30,6 +31,7 @@ def test_records_follow_the_quoting_rules(spark):
 
 
 def test_each_file_gets_the_first_status_that_applies(spark, tmp_path):
+    two_columns_short = "patent_date\tPatent_id\tpatent_title\n1"
     cases = {
         f"{HEADER}\n1\t2\t3\t4\n1\n1\t2\t3\t4\t5": ("ok", None, 3, 2),
         HEADER: ("ok", None, 0, 0),
@@ -38,8 +40,8 @@ def test_each_file_gets_the_first_status_that_applies(spark, tmp_path):
         f'{HEADER}\n"a"\r': ("bad_quoting", None, None, None),
         '"other': ("bad_quoting", None, None, None),
         "": ("empty", None, None, None),
-        "﻿\n\r\n": ("empty", None, None, None),
-        "patent_date\tPatent_id\tpatent_title\n1": ("missing_column", "patent_id,patent_type", None, None),
+        "\ufeff\n\r\n": ("empty", None, None, None),
+        two_columns_short: ("missing_column", "patent_id,patent_type", None, None),
     }
     files = delivered(spark, *cases)
     expected = [(number, *outcome) for number, outcome in enumerate(cases.values())]

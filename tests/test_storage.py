@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from grantbook.plans.clean import as_warehouse
 from grantbook.plans.link_store import LinkStore
-from grantbook.plans.load import as_warehouse
 from grantbook.schemas import CLEAN_SCHEMAS
 from grantbook.sources.files import InputError
 from grantbook.sources.scratch import materialize_counted, shared_folder, temporary_copy
@@ -67,7 +67,7 @@ def test_catalog_tables_follow_a_reload(spark, example_dir, tmp_path):
     warehouse.register_in_catalog("example")
     assert_same_rows(spark.table("example.patents"), CLEAN_EXAMPLE["patents"])
     later = [("1", None, "2030", None, 2030)]
-    warehouse.store("patents", frame(spark, later, CLEAN_SCHEMAS["patents"].toDDL()))
+    warehouse.write("patents", frame(spark, later, CLEAN_SCHEMAS["patents"].toDDL()))
     warehouse.register_in_catalog("example")
     assert_same_rows(spark.table("example.patents"), later)
     assert_same_rows(spark.table("example.locations"), CLEAN_EXAMPLE["locations"])
@@ -78,7 +78,8 @@ def test_link_lookups_open_one_file(spark, tmp_path):
     schema = CLEAN_SCHEMAS["relationships"].toDDL()
     LinkStore(spark, str(tmp_path)).store(frame(spark, links, schema), buckets=5)
     store = LinkStore(spark, str(tmp_path))
-    for place, (by, value) in enumerate({"patent": "300", "inventor": "i1", "company": "c1"}.items()):
+    wanted = {"patent": "300", "inventor": "i1", "company": "c1"}
+    for place, (by, value) in enumerate(wanted.items()):
         found = store.lookup(by, value)
         assert files_scanned(found) == 1
         assert_same_rows(found, [(by, *link) for link in links if link[place] == value])
