@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantbook.analytics.countries import dated_countries
 from grantbook.analytics.facts import grant_lags
-from grantbook.operators.joins import shuffle_join
+from grantbook.operators.joins import shuffle_join, union_all
 from grantbook.tables import PatentTables
 
 # 2**14 registers: at most 16 KiB per HyperLogLog sketch, with a standard error below 1%.
@@ -39,10 +39,13 @@ def country_year_sketches(tables: PatentTables) -> DataFrame:
 
 def estimate_rollups(sketches: DataFrame) -> DataFrame:
     """Distinct patents and inventors per country and year, where null stands for all of them."""
-    return sketches.cube("country", "year").agg(
+    estimates = [
         F.hll_sketch_estimate(F.hll_union_agg("patents")).alias("patent_estimate"),
         F.hll_sketch_estimate(F.hll_union_agg("inventors")).alias("inventor_estimate"),
-    )
+    ]
+    parts = sketches.groupingSets([["country", "year"], ["country"], ["year"]], "country", "year")
+    # Unlike a cube's, this grand total has its row even if there are no sketches.
+    return union_all([parts.agg(*estimates), sketches.agg(*estimates)])
 
 
 def company_lag_quantiles(tables: PatentTables) -> DataFrame:

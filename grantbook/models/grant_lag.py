@@ -26,13 +26,15 @@ PRIOR_PATENTS = 10
 MAX_DAYS = 36_525
 
 
+def _trait(name: str, value: Column | str) -> Column:
+    """A named categorical value as a number below ``TRAIT_FEATURES``."""
+    return F.pmod(F.xxhash64(F.lit(name), value), F.lit(TRAIT_FEATURES))
+
+
 def _traits(rows: DataFrame, **values: Column | str) -> DataFrame:
-    """One row per ``patent_id`` and non-null value, hashed with its name into a ``trait``."""
-    hashed = [
-        F.when(F.isnotnull(value), F.xxhash64(F.lit(name), value)) for name, value in values.items()
-    ]
-    each = rows.select("patent_id", F.explode(F.array(*hashed)).alias("trait")).dropna()
-    return each.withColumn("trait", F.pmod("trait", F.lit(TRAIT_FEATURES)))
+    """One row per ``patent_id`` and non-null value, as a ``trait``."""
+    present = [F.when(F.isnotnull(value), _trait(name, value)) for name, value in values.items()]
+    return rows.select("patent_id", F.explode(F.array(*present)).alias("trait")).dropna()
 
 
 def lag_examples(tables: PatentTables) -> DataFrame:
@@ -41,7 +43,6 @@ def lag_examples(tables: PatentTables) -> DataFrame:
     claims_band = F.when(claims.between(1, 10_000), F.floor(2 * F.log2(claims)))
     traits = union_all(
         [
-            _traits(tables.grants, type=F.coalesce(ascii_lower("patent_type"), F.lit(""))),
             _traits(tables.unscoped("companies"), owner="assignee_id"),
             _traits(
                 tables.unscoped("classifications"),
@@ -52,10 +53,13 @@ def lag_examples(tables: PatentTables) -> DataFrame:
             _traits(tables.unscoped("claims"), claims=claims_band),
         ]
     )
+    sets = traits.groupBy("patent_id").agg(F.collect_set("trait").alias("traits"))
+    patent_type = _trait("type", ascii_lower("patent_type"))
     return (
         grant_lags(tables)
         .where("lag_days IS NOT NULL")
-        .join(traits.groupBy("patent_id").agg(F.collect_set("trait").alias("traits")), "patent_id")
+        .join(sets.hint("merge"), "patent_id", "left")
+        .withColumn("traits", F.array_append(F.coalesce("traits", F.array()), patent_type))
         .select("patent_id", "year", "lag_days", "traits")
     )
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from grantbook.operators.joins import skew_join
 from grantbook.sources.scratch import materialize, materialize_counted
 
+# Following the chosen neighbour's own choice this many times merges more nodes in each pass.
+JUMPS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another with an opaque ``component``.
@@ -48,6 +51,11 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``target`` that replaces it, a hash from within its component."""
     smaller_hash = F.least(F.xxhash64("a"), F.xxhash64("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), smaller_hash.alias("target"))
-    return ends.groupBy("node").agg(F.min("target").alias("target"))
+    targets = materialize(ends.groupBy("node").agg(F.min("target").alias("target")), "targets")
+    onward = targets.selectExpr("xxhash64(node) AS target", "target AS onward")
+    for _ in range(JUMPS):
+        targets = targets.join(onward, "target").selectExpr("node", "onward AS target")
+    return materialize(targets, "targets")

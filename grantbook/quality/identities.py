@@ -16,6 +16,9 @@ from grantbook.tables import PatentTables
 # Words for a company's legal form, which say nothing about which company it is.
 LEGAL_FORMS = ("inc", "corp", "corporation", "co", "ltd", "llc", "gmbh", "ag", "kk")
 
+# A text is filed under at most twice this many wildcard patterns, whatever its length.
+MAX_WILDCARDS = 64
+
 # Inventors with more combinations of a name and a company than this are matched by name alone.
 MAX_NAME_COMPANY_COMBINATIONS = 10_000
 
@@ -60,20 +63,22 @@ def texts_one_edit_apart(texts: DataFrame) -> DataFrame:
 
     Each text is filed under every way to put a wildcard in it, in place of a character or between
     two. Two texts share such a pattern exactly if one edit turns one into the other, so the join
-    meets true pairs only, apart from hash collisions, which the last step removes.
+    meets hardly any false pairs. A long text gets fewer, wider wildcards that still cover every
+    place, which keeps its cost linear in its length.
     """
-    text, cut, skip = F.col("text"), F.col("cut"), F.col("skip")
-    pattern = F.xxhash64(F.left(text, cut), cut, F.substr(text, cut + skip + 1))
+    text, cut, kept = F.col("text"), F.col("cut"), F.col("kept")
+    widening = F.floor(kept / MAX_WILDCARDS).cast("int")
+    pattern = F.xxhash64(kept, cut, F.left(text, cut), F.right(text, kept - cut - widening))
     patterns = (
-        texts.select("text", F.explode(F.lit([0, 1])).alias("skip"))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) - skip)))
+        texts.select("text", F.explode(F.array(F.length(text), F.length(text) - 1)).alias("kept"))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), kept, widening + 1)))
         .select(pattern.alias("pattern"), "text")
     )
     return (
         pairs_within(materialize(patterns, "patterns"), ["pattern"], "text")
         .select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"))
         .distinct()
-        .where(F.levenshtein("text_a", "text_b") == 1)
+        .where(F.levenshtein("text_a", "text_b", threshold=1) == 1)
     )
 
 

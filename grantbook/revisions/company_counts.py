@@ -17,10 +17,10 @@ _KEY = ["assignee_id", "year"]
 
 
 def ownership_links(raw: RawFolder, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Distinct pairs of patent and company, also of patents that may yet enter the cohort."""
+    """Pairs of patent and company, possibly repeated, also of patents not yet in the cohort."""
     rule = rule_for("companies", options)
     owners = rule.screen(raw.read(rule.source, rule.needs))
-    return owners.select("patent_id", "assignee_id").dropna().distinct()
+    return owners.select("patent_id", "assignee_id").dropna()
 
 
 def _years(patents: DataFrame, sign: int) -> DataFrame:
@@ -40,12 +40,12 @@ class CompanyYearCounts:
         self._links = links
 
     def recount(self) -> None:
-        """Count from scratch. This is needed at first, after a reload and after links change."""
+        """Count from scratch, as is needed after the patents are reloaded or the links change."""
         version = self._patents.version
         self._counts.replace(self._tally(_years(self._patents.read(version), 1)), version)
 
     def update(self) -> None:
-        """Rewrite just the counts that the revisions since the last commit have changed."""
+        """Rewrite just the counts that revisions have changed; the first time, count them all."""
         history = self._counts.history()
         if not history:
             self.recount()
@@ -69,5 +69,6 @@ class CompanyYearCounts:
         return self._counts.read().where("patents > 0")
 
     def _tally(self, signed_years: DataFrame) -> DataFrame:
-        owned = skew_join(self._links, signed_years, "patent_id")
+        # Joining first means that an update shuffles only the links of the revised patents.
+        owned = skew_join(self._links, signed_years, "patent_id").distinct()
         return owned.groupBy(_KEY).agg(F.sum("sign").alias("patents"))

@@ -1,6 +1,7 @@
 """Applying the revisions in ``data_dir`` to the patents cleaned from it.
 
-Tables are kept in ``out_dir``, by default in the application's working space.
+Tables are kept in ``out_dir``, by default in the application's working space. The patents are
+stored there on the first call; later calls with the same folder only merge what is new.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from grantbook.revisions.feed import revision_history
 from grantbook.revisions.store import RevisedPatents, patent_differences
 from grantbook.sources.parquet import store_parquet
 from grantbook.sources.raw import RawFolder
-from grantbook.sources.scratch import materialize, output_path, scratch_path
+from grantbook.sources.scratch import materialize, output_path
 from grantbook.tables import open_tables
 
 
-def _load_patents(spark: SparkSession, data_dir: str, out_dir: str | None) -> RevisedPatents:
-    patents = RevisedPatents(spark, out_dir or scratch_path(spark, "revised"))
-    patents.load(open_tables(spark, data_dir)["patents"])
+def _stored_patents(spark: SparkSession, data_dir: str, out_dir: str | None) -> RevisedPatents:
+    patents = RevisedPatents(spark, output_path(spark, out_dir, "revised"))
+    if not patents.version:
+        patents.load(open_tables(spark, data_dir)["patents"])
     return patents
 
 
@@ -32,16 +34,14 @@ def merge_patent_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The stored patents after corrections, additions and withdrawals have been merged in."""
-    patents = _load_patents(spark, data_dir, out_dir)
+    patents = _stored_patents(spark, data_dir, out_dir)
     patents.merge(_feed(spark, data_dir))
     return patents.read()
 
 
-def patents_as_of(
-    spark: SparkSession, data_dir: str, moment: str = "2026-04-01", out_dir: str | None = None
-) -> DataFrame:
+def patents_as_of(spark: SparkSession, data_dir: str, moment: str = "2026-04-01") -> DataFrame:
     """The patents with only the revisions made up to a moment, to reproduce a past report."""
-    patents = _load_patents(spark, data_dir, output_path(spark, out_dir, "as_of"))
+    patents = _stored_patents(spark, data_dir, out_dir=None)
     made_by_then = F.col("revised_at") <= F.to_timestamp_ntz(F.lit(moment))
     patents.merge(_feed(spark, data_dir).where(made_by_then))
     return patents.read()
@@ -56,13 +56,13 @@ def patent_revision_history(
 
 
 def revision_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Which patents the revisions added, removed or changed."""
-    patents = _load_patents(spark, data_dir, out_dir)
-    loaded = patents.version
+    """Merge the revisions, and list the patents that this added, removed or changed."""
+    patents = _stored_patents(spark, data_dir, out_dir)
+    before = patents.version
     patents.merge(_feed(spark, data_dir))
-    revised = materialize(patents.revised_since(loaded), "revised")
+    revised = materialize(patents.revised_since(before), "revised")
     return patent_differences(
-        having_key(patents.read(loaded), revised, "patent_id"),
+        having_key(patents.read(before), revised, "patent_id"),
         having_key(patents.read(), revised, "patent_id"),
     )
 
@@ -71,11 +71,10 @@ def refresh_company_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stored patent counts per company and year, before and after an update for the revisions."""
-    out_dir = out_dir or scratch_path(spark, "revised")
-    patents = _load_patents(spark, data_dir, out_dir)
+    patents = _stored_patents(spark, data_dir, out_dir)
     links = ownership_links(RawFolder(spark, data_dir))
-    counts = CompanyYearCounts(spark, f"{out_dir}/company_counts", patents, links)
-    counts.recount()
+    counts = CompanyYearCounts(spark, output_path(spark, out_dir, "company_counts"), patents, links)
+    counts.update()
     before = counts.read().withColumnRenamed("patents", "patents_before")
     patents.merge(_feed(spark, data_dir))
     counts.update()

@@ -33,7 +33,7 @@ class RevisedPatents:
         self.options = options
         revised = f"{CLEAN_SCHEMAS['patents'].toDDL()}, {_REVISION_COLUMNS}"
         unusable = f"{RAW_SCHEMAS['patent_revisions'].toDDL()}, reason STRING"
-        self._patents = VersionedTable(spark, f"{path}/revised_patents", revised, ["patent_id"])
+        self._patents = VersionedTable(spark, f"{path}/rows", revised, ["patent_id"])
         self._unusable = VersionedTable(spark, f"{path}/unusable", unusable, ["revision_id"])
 
     @property

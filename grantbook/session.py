@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import contextlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -15,6 +16,14 @@ Result = TypeVar("Result")
 # Split a hot join key even where the next operator then needs a shuffle of its own.
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# The streams that count distinct pairs keep more state than fits on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     SPLIT_HOT_KEYS: "true",
@@ -22,11 +31,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams that count distinct pairs keep more state than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -51,6 +55,19 @@ def allow_splitting_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_HOT_KEYS, "true")
 
 
+@contextlib.contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the session leaves open, for the length of a ``with`` block."""
+    open_ones = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_ones:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_ones:
+            spark.conf.unset(name)
+
+
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]
 ) -> dict[Key, Result]:

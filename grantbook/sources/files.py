@@ -34,6 +34,10 @@ class Location:
         self._path = self._hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(self._settings)
 
+    def address(self) -> str:
+        """The absolute path with its file system, the same however the location was written."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._system.exists(self._path)

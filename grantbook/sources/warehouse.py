@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.schemas import CLEAN_SCHEMAS
@@ -55,6 +57,7 @@ class Warehouse:
             table = f"{database}.{name}"
             if not self.spark.catalog.tableExists(table):
                 self._declare(name, table)
+            self._require_same_folder(name, table)
             if name in PARTITION_COLUMNS:
                 self.spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
             self.spark.catalog.refreshTable(table)
@@ -66,3 +69,10 @@ class Warehouse:
             f"{f'PARTITIONED BY ({partitions})' if partitions else ''} LOCATION :path",
             {"table": table, "path": self.table_path(name)},
         )
+
+    def _require_same_folder(self, name: str, table: str) -> None:
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
+        declared = json.loads(details.first()[0]).get("location")
+        stored = Location(self.spark, self.table_path(name)).address()
+        if not declared or Location(self.spark, declared).address() != stored:
+            raise ValueError(f"The catalog already has {table}, and it is not stored in {stored}")

@@ -1,7 +1,7 @@
 """Running counts: weekly grants, patents per country and the leading companies.
 
 The distinct counts remember every pair that they have seen, so their state grows with the data.
-On a large feed, run them with the RocksDB state store, as :mod:`grantbook.session` does.
+It is keyed by the pair, which spreads a dominant country or company over all state partitions.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions, rule_for
 from grantbook.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
+from grantbook.session import STATE_ON_DISK, unless_set
 from grantbook.sources.versioned import VersionedTable
 from grantbook.tables import PatentTables
 
@@ -61,7 +62,8 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"1 minute"``, or else until the feeds run dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*feeds).option("checkpointLocation", f"{self.path}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with unless_set(self.spark, STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *feeds: DataFrame) -> None:
         """Process everything that has arrived so far, then stop."""

@@ -21,5 +21,6 @@ def test_awkward_input(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_input(spark, empty_dir, name):
-    expected = expected_rows(empty_dir, name) if has_duckdb_sql(name) else []
+    without_sql = [(None, None, 0, 0)] if name == "approx_country_year_counts" else []
+    expected = expected_rows(empty_dir, name) if has_duckdb_sql(name) else without_sql
     assert_same_rows(QUERIES[name](spark, empty_dir), expected)

@@ -1,6 +1,9 @@
 """Matching names against brute force."""
 
 import itertools
+import random
+
+import pytest
 
 from grantbook import open_tables
 from grantbook.quality.identities import split_inventor_ids, texts_one_edit_apart
@@ -21,6 +24,16 @@ def test_all_short_texts_one_edit_apart_are_found(spark):
     assert_same_rows(texts_one_edit_apart(frame(spark, zip(texts), "text STRING")), expected)
 
 
+@pytest.mark.parametrize("length", [64, 200])
+def test_an_edit_anywhere_in_a_long_text_is_found(spark, length):
+    base = "".join(random.Random(length).choices("abcé𝑘", k=length))
+    edits = [("x", 0), ("x", 1), ("", 1), ("xy", 2)]
+    edited = {base[:at] + new + base[at + n :] for at in range(length + 1) for new, n in edits}
+    expected = [sorted([base, text]) for text in edited if one_edit_apart(base, text)]
+    found = texts_one_edit_apart(frame(spark, zip(edited | {base}), "text STRING"))
+    assert_same_rows([pair for pair in found.collect() if base in pair.asDict().values()], expected)
+
+
 def test_ids_with_many_names_and_companies_lose_no_match(spark, awkward_dir):
     found = split_inventor_ids(open_tables(spark, awkward_dir), max_combinations=8)
     assert_same_rows(found, expected_rows(awkward_dir, "split_inventor_ids"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantbook import open_tables
+from grantbook.revisions import queries
 from grantbook.revisions.company_counts import CompanyYearCounts, ownership_links
 from grantbook.revisions.store import RevisedPatents
 from grantbook.sources.raw import RawFolder
@@ -40,6 +41,11 @@ def test_overlapping_merges_and_updates_equal_one_merge_and_a_recount(spark, awk
     assert_same_rows(counts.read(), [(*key, after) for *key, _, after in recount if after])
 
 
+def test_a_second_delivery_of_the_same_feed_changes_nothing(spark, awkward_dir, tmp_path):
+    assert not queries.revision_diff(spark, awkward_dir, str(tmp_path)).isEmpty()
+    assert queries.revision_diff(spark, awkward_dir, str(tmp_path)).isEmpty()
+
+
 def test_a_late_revision_does_not_bring_back_a_removed_patent(spark, example_dir, tmp_path):
     patents = loaded(spark, example_dir, tmp_path)
     early, late = datetime(2026, 1, 1), datetime(2026, 2, 1)

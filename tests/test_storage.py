@@ -71,6 +71,8 @@ def test_catalog_tables_follow_a_reload(spark, example_dir, tmp_path):
     warehouse.register_in_catalog("example")
     assert_same_rows(spark.table("example.patents"), later)
     assert_same_rows(spark.table("example.locations"), CLEAN_EXAMPLE["locations"])
+    with pytest.raises(ValueError, match="already has example.patents"):
+        as_warehouse(spark, example_dir, ["patents"]).register_in_catalog("example")
 
 
 def test_link_lookups_open_one_file(spark, tmp_path):

@@ -4,10 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from grantbook import open_tables
+from grantbook.cli import main
 from grantbook.streaming.counts import CompanyLeaderboard, CountryCounts, WeeklyGrants
 from grantbook.streaming.job import read_feed
 from grantbook.streaming.tables import PatentFileIngest, RelationshipLinker, RevisionApplier
 from tests.awkward import awkward_tables
+from tests.example import EXAMPLE
 from tests.support import assert_same_rows, expected_rows, raw_table, rows_of, settings
 
 
@@ -95,3 +97,14 @@ def test_a_stand_in_null_gives_way_but_a_missing_id_stays(spark, example_dir, tm
     assert_same_rows(job.read(), [("100", "i1", None), ("300", "i2", None)])
     job = deliveries.run(raw_assignees=[(id, "0", "c1", None, "Acme") for id in ("100", "300")])
     assert_same_rows(job.read(), [("100", "i1", "c1"), ("300", "i2", "c1"), ("300", "i2", None)])
+
+
+def test_command_line(spark, example_dir, tmp_path):
+    inbox, out = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    pq.write_table(raw_table("raw_inventors", EXAMPLE["raw_inventors"]), inbox / "1.parquet")
+    arguments = ["stream", "country-counts", "--feed", str(inbox), "--out", out]
+    with pytest.raises(ValueError, match="needs the patent tables"):
+        main(arguments)
+    main([*arguments, "--data", example_dir])
+    assert_same_rows(CountryCounts(spark, out).read(), [("JP", 2), ("US", 2)])
