@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions, rule_for
-from grantbook.operators.joins import having_key, skew_join
+from grantbook.operators.joins import skew_join
 from grantbook.revisions.store import RevisedPatents
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.scratch import materialize
@@ -54,8 +54,8 @@ class CompanyYearCounts:
         if counted == current:
             return
         revised = materialize(self._patents.revised_since(counted, current), "revised")
-        leaving = _years(having_key(self._patents.read(counted), revised, "patent_id"), -1)
-        entering = _years(having_key(self._patents.read(current), revised, "patent_id"), 1)
+        leaving = _years(self._patents.read(counted, only=revised), -1)
+        entering = _years(self._patents.read(current, only=revised), 1)
         changes = self._tally(leaving.unionByName(entering)).withColumnRenamed("patents", "change")
         updated = (
             changes.where("change != 0")

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import having_key
 from grantbook.revisions.company_counts import CompanyYearCounts, ownership_links
 from grantbook.revisions.feed import revision_history
 from grantbook.revisions.store import RevisedPatents, patent_differences
@@ -61,10 +60,7 @@ def revision_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None
     before = patents.version
     patents.merge(_feed(spark, data_dir))
     revised = materialize(patents.revised_since(before), "revised")
-    return patent_differences(
-        having_key(patents.read(before), revised, "patent_id"),
-        having_key(patents.read(), revised, "patent_id"),
-    )
+    return patent_differences(patents.read(before, only=revised), patents.read(only=revised))
 
 
 def refresh_company_counts(

@@ -55,10 +55,13 @@ class RevisedPatents:
         }
         run_side_by_side(self._patents.spark, lambda name: commits[name](), commits)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The patents as of ``version`` (default: now), each with its ``revision_id``, if any."""
-        present = self._patents.read(version).where(~F.col("removed"))
-        return present.drop("revised_at", "removed")
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The patents as of ``version`` (default: now), each with its ``revision_id``, if any.
+
+        ``only`` restricts them to the values of ``patent_id`` in another frame.
+        """
+        rows = self._patents.read(version) if only is None else self._patents.lookup(only, version)
+        return rows.where(~F.col("removed")).drop("revised_at", "removed")
 
     def revised_since(self, version: int, until: int | None = None) -> DataFrame:
         """The ``patent_id`` of each patent that a merge after ``version`` changed or removed."""

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from grantbook.schemas import text_schema
 from grantbook.sources.files import MARK_SUCCESS, InputError, Location
-from grantbook.sources.multiline import read_records
+from grantbook.sources.multiline import has_line_breaks_in_fields, read_records
 
 # Spark reads a file whose fields may hold line breaks in one task. Larger files are split instead.
 SINGLE_TASK_BYTES = 256 * 1024 * 1024
@@ -24,7 +24,7 @@ _READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
+    "enforceSchema": False,
     "lineSep": "\n",
 }
 _WRITE_OPTIONS = {
@@ -64,7 +64,9 @@ def read_columns(
     plain = len({name.lower() for name in header}) == len(header) and all(header)
     plain = plain and not header_line.endswith("\r")
     if plain and max(file.size for file in files) <= single_task_bytes:
-        rows = _read_whole_files(spark, path, header, separator)
+        rows = _read_with_spark(spark, path, header, separator, whole_files=True)
+    elif plain and not has_line_breaks_in_fields(spark, path, separator):
+        rows = _read_with_spark(spark, path, header, separator, whole_files=False)
     else:
         rows = read_records(spark, path, header, separator)
     picked = [F.get("fields", header.index(name)).alias(name) for name in columns]
@@ -77,14 +79,14 @@ def _first_line(spark: SparkSession, path: str) -> str:
     return first.value if first else ""
 
 
-def _read_whole_files(
-    spark: SparkSession, path: str, header: Sequence[str], separator: str
+def _read_with_spark(
+    spark: SparkSession, path: str, header: Sequence[str], separator: str, whole_files: bool
 ) -> DataFrame:
-    reader = spark.read.options(**_READ_OPTIONS, sep=separator, enforceSchema=False)
-    rows = reader.schema(text_schema(*header)).csv(path)
-    return rows.select(
+    reader = spark.read.options(**_READ_OPTIONS, sep=separator, multiLine=whole_files)
+    place = ["_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    return reader.csv(path, text_schema(*header)).select(
         F.array([F.col(f"`{name}`") for name in header]).alias("fields"),
-        F.struct("_metadata.file_name", F.monotonically_increasing_id()).alias("place"),
+        F.struct(*place).alias("place"),
     )
 
 
@@ -95,5 +97,5 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote. A header or value against the schema is an error."""
-    reader = spark.read.options(**_READ_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=True, mode="FAILFAST")
     return reader.schema(schema).csv(path)

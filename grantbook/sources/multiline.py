@@ -20,6 +20,11 @@ from grantbook.sources.files import InputError
 from grantbook.sources.scratch import materialize
 
 
+def has_line_breaks_in_fields(spark: SparkSession, path: str, separator: str) -> bool:
+    """Whether any record spans several lines. The search is parallel and stops at the first."""
+    return not spark.read.text(path, lineSep="\n").where(_opens(separator)).isEmpty()
+
+
 def read_records(
     spark: SparkSession, path: str, header: Sequence[str], separator: str
 ) -> DataFrame:
@@ -48,25 +53,29 @@ def _fields(separator: str) -> Column:
     return split_fields(record, separator)
 
 
-def _numbered_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """All lines with consecutive ``place`` numbers, and what each can do to a quoted field.
+def _opens(separator: str) -> Column:
+    """Whether a line, read as the start of a record, ends inside quotes."""
+    pattern = rf'\A(?:{field_pattern(separator)}{re.escape(separator)})*+"{INSIDE_QUOTES}\z'
+    return F.col("value").contains('"') & F.col("value").rlike(pattern)
 
-    A line ``opens`` one if, read as the start of a record, it ends inside quotes. It ``closes``
-    one if, read from inside quotes, it completes the record.
-    """
-    field, gap = field_pattern(separator), re.escape(separator)
-    value = F.col("value")
-    opens = value.contains('"') & value.rlike(rf'\A(?:{field}{gap})*+"{INSIDE_QUOTES}\z')
-    closes = value.contains('"') & value.rlike(rf'\A{INSIDE_QUOTES}"(?:{gap}{field})*+\r?\z')
+
+def _closes(separator: str) -> Column:
+    """Whether a line, read from inside quotes, completes its record."""
+    pattern = rf'\A{INSIDE_QUOTES}"(?:{re.escape(separator)}{field_pattern(separator)})*+\r?\z'
+    return F.col("value").contains('"') & F.col("value").rlike(pattern)
+
+
+def _numbered_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """All lines with consecutive ``place`` numbers, and whether each ``opens`` or ``closes``."""
     # Written out once, because a second scan might split the file elsewhere and give other ids.
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_name").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("id"),
-            opens.alias("opens"),
-            closes.alias("closes"),
-            value,
+            _opens(separator).alias("opens"),
+            _closes(separator).alias("closes"),
+            "value",
         ),
         "lines",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantbook.operators.joins import lacking_key, skew_join, union_all
+from grantbook.operators.joins import having_key, lacking_key, skew_join, union_all
 from grantbook.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Location
 
 # What a commit holds: the whole table, some keys, or all keys changed since the last snapshot.
@@ -79,6 +79,11 @@ class VersionedTable:
         snapshot = self._scan(snapshots)
         return self._overlay(snapshot, self._latest(change_sets)) if change_sets else snapshot
 
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """Like :meth:`read` for just the keys in ``keys``, which spares resolving all others."""
+        snapshots, change_sets = self._commits_in_effect(version)
+        return self._latest(snapshots + change_sets, keys)
+
     def replace(self, rows: DataFrame, source_version: int = 0) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows.to(self.schema), SNAPSHOT, source_version)
@@ -123,13 +128,19 @@ class VersionedTable:
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*self._folders(commits))
 
-    def _latest(self, change_sets: Sequence[Commit]) -> DataFrame:
-        """Each key's rows from the last change set that has the key."""
-        if len(change_sets) == 1:
-            return self._scan(change_sets)
-        rows = union_all(
-            self._scan([commit]).withColumn("_version", F.lit(commit.version))
-            for commit in change_sets
+    def _latest(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of each key, or each of ``keys``, from the last commit that has the key."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else having_key(rows, keys, *self.key)
+
+        if len(commits) <= 1:
+            return wanted(self._scan(commits))
+        rows = wanted(
+            union_all(
+                self._scan([commit]).withColumn("_version", F.lit(commit.version))
+                for commit in commits
+            )
         )
         newest = rows.groupBy(self.key).agg(F.max("_version").alias("_version"))
         return skew_join(rows, newest, [*self.key, "_version"], "left_semi").drop("_version")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from grantbook.cleaning.relationships import link_sides
-from grantbook.operators.joins import having_key, union_all
+from grantbook.operators.joins import union_all
 from grantbook.revisions.store import RevisedPatents
 from grantbook.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from grantbook.sources import shards
@@ -100,8 +100,7 @@ class RelationshipLinker(StreamJob):
         return self._links.read().select(CLEAN_SCHEMAS["relationships"].names)
 
     def _relink(self, batch: DataFrame, batch_id: int) -> None:
-        stored = having_key(self._links.read(), batch, "patent_id")
-        with temporary_copy(stored.unionByName(batch)) as known:
+        with temporary_copy(self._links.lookup(batch).unionByName(batch)) as known:
             links = link_sides(
                 known.where("staffed").select("patent_id", "inventor_id", "staffed").distinct(),
                 known.where("owned").select("patent_id", "company_id", "owned").distinct(),

@@ -4,6 +4,7 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantbook.sources.delimited import SINGLE_TASK_BYTES, read_columns, read_csv, write_csv
 from grantbook.sources.files import InputError
@@ -12,7 +13,11 @@ from tests.support import assert_same_rows, frame, rows_of, settings
 
 PIECES = ['"', '"', '""', ",", "\t", "\n", "\n", "\r", "\r\n", "\\", " ", "a", "#", "𝑘", "'", "\0"]
 
-either_reader = pytest.mark.parametrize("limit", [SINGLE_TASK_BYTES, 0], ids=["whole", "split"])
+every_reader = pytest.mark.parametrize(
+    ("limit", "ending"),
+    [(SINGLE_TASK_BYTES, "\n"), (0, "\n"), (0, "\r\n")],
+    ids=["whole files", "split files", "line by line"],
+)
 
 
 def hostile_rows(count):
@@ -65,25 +70,36 @@ def test_records_and_their_order_survive_any_split(spark, tmp_path, limit, quoti
         assert in_file_order(spark, tmp_path / "in.tsv", limit) == rows
 
 
-@either_reader
-def test_columns_are_found_by_name_in_ragged_records(spark, tmp_path, limit):
-    (tmp_path / "in.tsv").write_text('c\textra\ta\n1\t2\t3\n\n4\n5\t6\t5" disk\tsurplus')
+def test_a_large_file_without_line_breaks_in_fields_is_split_without_a_copy(spark, tmp_path):
+    rows = [row for row in hostile_rows(900) if "\n" not in "".join(filter(None, row))]
+    write_tsv(tmp_path / "in.tsv", rows, "utf-8-sig", quoting=csv.QUOTE_ALL, lineterminator="\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert in_file_order(spark, tmp_path / "in.tsv", limit=0) == rows
+        read = read_columns(spark, f"{tmp_path}/in.tsv", ["a"], single_task_bytes=0)
+        assert read.select(F.spark_partition_id()).distinct().count() > 4
+        assert read.inputFiles() == [(tmp_path / "in.tsv").as_uri()]
+
+
+@every_reader
+def test_columns_are_found_by_name_in_ragged_records(spark, tmp_path, limit, ending):
+    text = 'c\textra\ta\n1\t2\t3\n\n4\n5\t6\t5" disk\tsurplus'
+    (tmp_path / "in.tsv").write_text(text, newline=ending)
     rows = in_file_order(spark, tmp_path / "in.tsv", limit, ["a", "c"])
     assert rows == [("3", "1"), (None, "4"), ('5" disk', "5")]
 
 
-@either_reader
-def test_a_folder_is_read_by_file_name(spark, tmp_path, limit):
+@every_reader
+def test_a_folder_is_read_by_file_name(spark, tmp_path, limit, ending):
     shards = {"1.tsv": [("x", "1", None)], "2.tsv": [], "3.tsv": [("y", "2", "z")] * 50}
     for name, rows in shards.items():
-        write_tsv(tmp_path / name, rows, lineterminator="\n")
+        write_tsv(tmp_path / name, rows, lineterminator=ending)
     assert in_file_order(spark, tmp_path, limit) == shards["1.tsv"] + shards["3.tsv"]
 
 
-@either_reader
-def test_shards_with_different_headers_are_refused(spark, tmp_path, limit):
-    (tmp_path / "1.tsv").write_text("a\tb\tc\n1\t2\t3\n")
-    (tmp_path / "2.tsv").write_text("b\ta\tc\n2\t1\t3\n")
+@every_reader
+def test_shards_with_different_headers_are_refused(spark, tmp_path, limit, ending):
+    (tmp_path / "1.tsv").write_text("a\tb\tc\n1\t2\t3\n", newline=ending)
+    (tmp_path / "2.tsv").write_text("b\ta\tc\n2\t1\t3\n", newline=ending)
     with pytest.raises(Exception, match="(?i)header"):
         in_file_order(spark, tmp_path, limit)
 

@@ -40,6 +40,8 @@ def test_upserts_replace_all_rows_of_their_keys_through_compactions(spark, tmp_p
     assert len(table.superseded()) == 5
     for version, state in enumerate(states, 1):
         assert_same_rows(table.read(version), state)
+        some = [row for row in state if row[0] in ("1", "3", "x")]
+        assert_same_rows(table.lookup(frame(spark, zip("13xx"), "key STRING"), version), some)
 
 
 def test_an_unfinished_commit_stays_invisible(spark, tmp_path):
