@@ -82,28 +82,19 @@ def company_portfolios(tables: PatentTables) -> DataFrame:
             F.max("year").alias("last_year"),
         )
     )
-    people = (
-        tables.with_country(tables.unscoped("inventors"), "left")
-        .transform(shuffle_join, links.select("patent_id", "assignee_id"), "patent_id")
-        .groupBy("assignee_id")
-        .agg(
-            F.countDistinct("inventor_id").alias("inventor_count"),
-            F.countDistinct("country").alias("country_count"),
-        )
-    )
-    return (
-        holdings.join(people, "assignee_id", "left")
-        .fillna(0, ["inventor_count", "country_count"])
-        .select(
-            "assignee_id",
-            "name",
-            "patent_count",
-            "co_owned_count",
-            "inventor_count",
-            "country_count",
-            "first_year",
-            "last_year",
+    reach = {
+        "inventor_count": (tables.inventor_links, "inventor_id"),
+        "country_count": (tables.country_links, "country"),
+    }
+    for name, (others, column) in reach.items():
+        counts = (
+            shuffle_join(others, links, "patent_id")
+            .groupBy("assignee_id")
+            .agg(F.countDistinct(column).alias(name))
         )
+        holdings = holdings.join(counts, "assignee_id", "left")
+    return holdings.fillna(0, list(reach)).select(
+        "assignee_id", "name", "patent_count", "co_owned_count", *reach, "first_year", "last_year"
     )
 
 
@@ -139,9 +130,9 @@ def top_inventors_per_company(tables: PatentTables, n: int) -> DataFrame:
     owners = tables.company_links.withColumnRenamed("assignee_id", "company_id")
     totals = owners.groupBy("company_id").agg(F.count("*").alias("portfolio"))
     counts = (
-        shuffle_join(tables.identified("inventors"), owners, "patent_id")
+        shuffle_join(tables.inventor_links, owners, "patent_id")
         .groupBy("company_id", "inventor_id")
-        .agg(F.countDistinct("patent_id").alias("patent_count"))
+        .agg(F.count("*").alias("patent_count"))
     )
     return (
         top_rows_per_group(counts, ["company_id"], n, largest_first("patent_count", "inventor_id"))

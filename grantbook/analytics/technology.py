@@ -13,10 +13,15 @@ from grantbook.sources.scratch import materialize
 from grantbook.tables import PatentTables
 
 
-def _with_class(tables: PatentTables, links: DataFrame, level: str) -> DataFrame:
-    """One row, possibly repeated, per link and non-null class of its patent."""
+def _class_links(tables: PatentTables, level: str) -> DataFrame:
+    """The distinct pairs of a cohort ``patent_id`` and a non-null class of ``level``."""
     classes = tables.unscoped("classifications").where(F.isnotnull(level))
-    return shuffle_join(classes.select("patent_id", level), links, "patent_id")
+    return tables.scoped(classes).select("patent_id", level).distinct()
+
+
+def _with_class(tables: PatentTables, links: DataFrame, level: str) -> DataFrame:
+    """One row per link and class of its patent."""
+    return shuffle_join(_class_links(tables, level), links, "patent_id")
 
 
 def company_class_counts(tables: PatentTables, level: str) -> DataFrame:
@@ -32,11 +37,8 @@ def company_class_counts(tables: PatentTables, level: str) -> DataFrame:
 
 def technology_leaders(tables: PatentTables, n: int) -> DataFrame:
     """Each subclass's ``n`` leading companies, with their share of all its patents."""
-    totals = (
-        tables["classifications"]
-        .groupBy("cpc_subclass")
-        .agg(F.countDistinct("patent_id").alias("all_patents"))
-    )
+    classes = _class_links(tables, "cpc_subclass")
+    totals = classes.groupBy("cpc_subclass").agg(F.count("*").alias("all_patents"))
     owners = (
         tables.scoped(tables.identified("companies"))
         .groupBy("patent_id", "assignee_id")
@@ -45,7 +47,7 @@ def technology_leaders(tables: PatentTables, n: int) -> DataFrame:
     counts = (
         _with_class(tables, owners, "cpc_subclass")
         .groupBy("cpc_subclass", "assignee_id")
-        .agg(F.min("name").alias("name"), F.countDistinct("patent_id").alias("patent_count"))
+        .agg(F.min("name").alias("name"), F.count("*").alias("patent_count"))
     )
     order = largest_first("patent_count", "assignee_id")
     return (
@@ -76,7 +78,7 @@ def country_specialisation(tables: PatentTables) -> DataFrame:
     counts = materialize(
         _with_class(tables, tables.country_links, "cpc_subclass")
         .groupBy("country", "cpc_subclass")
-        .agg(F.countDistinct("patent_id").alias("patent_count")),
+        .agg(F.count("*").alias("patent_count")),
         "country-classes",
     )
     total = F.sum("patent_count")
