@@ -8,7 +8,8 @@ counts AS (SELECT year, term, count(DISTINCT patent_id) AS patent_count FROM ter
 compared AS (
     SELECT this.*, coalesce(last.patent_count, 0) AS previous_count,
         (this.patent_count + 1) / (previous_count + 1) AS growth
-    FROM counts AS this LEFT JOIN counts AS last ON this.term = last.term AND this.year = last.year + 1
+    FROM counts AS this LEFT JOIN counts AS last
+        ON this.term = last.term AND this.year = last.year + 1
     WHERE this.patent_count >= 5 AND this.year - 1 IN (SELECT year FROM patent_years)
 )
 SELECT year, row_number() OVER (PARTITION BY year ORDER BY growth DESC, term) AS position,

@@ -6,7 +6,8 @@ WITH documents AS (
     FROM patent_texts
 ),
 sized AS (
-    SELECT patent_id, words, count(*) OVER () AS n, len(words) / avg(len(words)) OVER () AS length_ratio
+    SELECT patent_id, words, count(*) OVER () AS n, len(words) / avg(len(words))
+        OVER () AS length_ratio
     FROM documents
 ),
 hits AS (
@@ -17,7 +18,8 @@ hits AS (
 ),
 scores AS (
     SELECT patent_id,
-        sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length_ratio))) AS score
+        sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f
+            / (f + 1.2 * (0.25 + 0.75 * length_ratio))) AS score
     FROM hits
     GROUP BY patent_id
 )

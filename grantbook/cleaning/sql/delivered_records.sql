@@ -1,4 +1,5 @@
--- Every line of the well-quoted delivered files. Record 0 is the header; blank lines have no number.
+-- Every line of the well-quoted delivered files.
+-- Record 0 is the header; blank lines have no number.
 -- A token is a field with what ends it. The tokens cover the text only if its quoting is sound.
 WITH texts AS (
     SELECT file_id, regexp_replace(file_text, '^\x{FEFF}', '') || chr(13) || chr(10) AS text
@@ -23,11 +24,13 @@ fields AS (
 ),
 lines AS (
     SELECT file_id, line, list(field) = [''] AS is_blank,
-        list(if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field) ORDER BY place) AS fields
+        list(if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
+            ORDER BY place) AS fields
     FROM fields
     GROUP BY file_id, line
 )
 SELECT file_id, is_blank, fields,
-    CASE WHEN NOT is_blank THEN row_number() OVER (PARTITION BY file_id, is_blank ORDER BY line) - 1 END
+    CASE WHEN NOT is_blank THEN row_number()
+        OVER (PARTITION BY file_id, is_blank ORDER BY line) - 1 END
         AS record_no
 FROM lines

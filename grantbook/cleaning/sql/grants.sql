@@ -1,5 +1,6 @@
 SELECT patent_id, patent_type, year,
-    CASE WHEN regexp_full_match(patent_date, '\d{4}-\d\d-\d\d') THEN TRY_CAST(patent_date AS DATE) END
+    CASE WHEN regexp_full_match(patent_date, '\d{4}-\d\d-\d\d')
+        THEN TRY_CAST(patent_date AS DATE) END
         AS grant_date
 FROM clean_patents
 WHERE patent_id IS NOT NULL

@@ -9,5 +9,6 @@ lines AS (
     FROM span LEFT JOIN country_yearly_trends USING (country, year)
     GROUP BY country
 )
-SELECT country, year, round(rise, 6) + 0.0 AS slope, round(greatest(intercept + rise * year, 0), 6) AS forecast
+SELECT country, year, round(rise, 6) + 0.0 AS slope,
+    round(greatest(intercept + rise * year, 0), 6) AS forecast
 FROM (SELECT *, unnest([2026, 2027, 2028]) AS year FROM lines)

@@ -73,7 +73,7 @@ def _clean_into(
         return not steps.is_finished(f"clean_{name}", target.table_path(name))
 
     def open_input(name: str) -> DataFrame:
-        return raw.read(rules[name].source, rules[name].needs)
+        return raw.read(rules[name].source, rules[name].needs, verify=True)
 
     inputs = run_side_by_side(spark, open_input, filter(is_pending, rules))
 

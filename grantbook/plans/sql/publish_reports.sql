@@ -2,7 +2,8 @@ SELECT 'top_inventors' AS report, position, name, NULL::VARCHAR AS country, NULL
     patent_count AS patents
 FROM top_inventors WHERE position <= 10
 UNION ALL
-SELECT 'top_companies', position, name, NULL, NULL, patent_count FROM top_companies WHERE position <= 10
+SELECT 'top_companies', position, name, NULL, NULL, patent_count FROM top_companies
+WHERE position <= 10
 UNION ALL
 SELECT 'country_trends', position, NULL, country, NULL, patent_count FROM top_countries
 UNION ALL

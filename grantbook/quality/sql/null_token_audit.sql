@@ -10,7 +10,8 @@ WITH fields AS (
     UNION ALL SELECT 'raw_assignees', *
     FROM raw_assignees UNPIVOT INCLUDE NULLS (field FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'raw_applications', column_name, field
-    FROM raw_applications UNPIVOT INCLUDE NULLS (field FOR column_name IN (COLUMNS(* EXCLUDE line_no)))
+    FROM raw_applications
+        UNPIVOT INCLUDE NULLS (field FOR column_name IN (COLUMNS(* EXCLUDE line_no)))
 )
 SELECT table_name, column_name, coalesce(field, '(null)') AS spelling, count(*) AS row_count
 FROM fields

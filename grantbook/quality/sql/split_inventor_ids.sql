@@ -1,7 +1,9 @@
 WITH people AS (
-    SELECT inventor_id, list(DISTINCT patent_id) AS patents, list_distinct(list(assignee_id)) AS owners,
+    SELECT inventor_id, list(DISTINCT patent_id) AS patents,
+        list_distinct(list(assignee_id)) AS owners,
         list_distinct(list(translate(
-            clean_inventors.name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))) AS names
+            clean_inventors.name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                'abcdefghijklmnopqrstuvwxyz'))) AS names
     FROM clean_inventors LEFT JOIN clean_companies USING (patent_id)
     GROUP BY inventor_id
 ),

@@ -13,5 +13,6 @@ owners AS (
     FROM (SELECT DISTINCT patent_id, assignee_id, name FROM clean_companies)
     GROUP BY patent_id
 )
-SELECT patent_texts.*, coalesce(people.items, []) AS inventors, coalesce(owners.items, []) AS companies
+SELECT patent_texts.*, coalesce(people.items, []) AS inventors,
+    coalesce(owners.items, []) AS companies
 FROM patent_texts LEFT JOIN people USING (patent_id) LEFT JOIN owners USING (patent_id)

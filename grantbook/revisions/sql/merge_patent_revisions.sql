@@ -1,6 +1,7 @@
 WITH winners AS (
     SELECT * FROM usable_revisions
-    QUALIFY row_number() OVER (PARTITION BY patent_id ORDER BY revised_at DESC, revision_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY patent_id ORDER BY revised_at DESC, revision_id DESC) = 1
 )
 SELECT *, NULL::BIGINT AS revision_id FROM clean_patents ANTI JOIN winners USING (patent_id)
 UNION ALL

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantbook.schemas import text_schema
-from grantbook.sources.files import MARK_SUCCESS, InputError, Location
+from grantbook.sources.files import MARK_SUCCESS, InputError, Location, require_columns
 from grantbook.sources.multiline import has_line_breaks_in_fields, read_records
 
 # Spark reads a file whose fields may hold line breaks in one task. Larger files are split instead.
@@ -56,9 +56,7 @@ def read_columns(
         raise InputError(f"Input {path} does not exist or holds no files")
     header_line = _first_line(spark, path)
     header = next(csv.reader([header_line], delimiter=separator))
-    absent = [name for name in columns if name not in header]
-    if absent:
-        raise InputError(f"Input {path} lacks the required columns {', '.join(absent)}")
+    require_columns(path, header, columns)
 
     # Spark's own reader needs unique column names and would rewrite CRLF inside quoted fields.
     plain = len({name.lower() for name in header}) == len(header) and all(header)

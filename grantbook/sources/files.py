@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -115,3 +116,10 @@ def require_complete(spark: SparkSession, path: str) -> None:
     marker = Location(spark, f"{path}/{SUCCESS_MARKER}")
     if Location(spark, path).is_folder() and not marker.exists():
         raise InputError(f"Input {path} is half written: it has no {SUCCESS_MARKER} marker")
+
+
+def require_columns(path: str, present: Sequence[str], needed: Sequence[str]) -> None:
+    """Refuse an input that lacks any of the ``needed`` columns."""
+    absent = [name for name in needed if name not in present]
+    if absent:
+        raise InputError(f"Input {path} lacks the required columns {', '.join(absent)}")

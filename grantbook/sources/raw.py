@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.schemas import RAW_SCHEMAS
 from grantbook.sources.delimited import read_columns
-from grantbook.sources.files import InputError, Location
+from grantbook.sources.files import InputError, Location, require_columns
 
 # The names under which the patent office's bulk downloads are published.
 TSV_FILE_NAMES = {
@@ -34,18 +34,29 @@ class RawFolder:
 
     def locate(self, table: str) -> str | None:
         """Where the table lies, if it is there at all."""
-        names = filter(None, [f"{table}.parquet", TSV_FILE_NAMES.get(table)])
-        paths = (f"{self.path}/{name}" for name in names)
+        paths = (f"{self.path}/{name}" for name in _file_names(table))
         return next((path for path in paths if Location(self.spark, path).exists()), None)
 
-    def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """The given columns of a table (default: all declared ones), with values as delivered."""
+    def read(
+        self, table: str, columns: Sequence[str] | None = None, verify: bool = False
+    ) -> DataFrame:
+        """The given columns of a table (default: all declared ones), with values as delivered.
+
+        A download's header is always checked. A Parquet copy is trusted to have the declared
+        schema, which saves a Spark job, unless ``verify`` is set.
+        """
         columns = list(columns or RAW_SCHEMAS[table].names)
         path = self.locate(table)
         if path is None:
-            expected = " or ".join(filter(None, [TSV_FILE_NAMES.get(table), f"{table}.parquet"]))
+            expected = " or ".join(reversed(_file_names(table)))
             raise InputError(f"Input {expected} does not exist in {self.path}")
         if path.endswith(".parquet"):
+            if verify:
+                require_columns(path, self.spark.read.parquet(path).columns, columns)
             return self.spark.read.schema(RAW_SCHEMAS[table]).parquet(path).select(columns)
         in_header = [name for name in columns if name != ORDER_COLUMN]
         return read_columns(self.spark, path, in_header, order_column=ORDER_COLUMN).select(columns)
+
+
+def _file_names(table: str) -> list[str]:
+    return [name for name in (f"{table}.parquet", TSV_FILE_NAMES.get(table)) if name]

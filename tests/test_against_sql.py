@@ -1,5 +1,7 @@
 """Every batch query against its plain SQL statement, on awkward and on empty input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from grantbook.catalogue import batch_queries
@@ -9,18 +11,45 @@ from tests.support import assert_same_rows, duckdb_over, expected_rows
 QUERIES = batch_queries()
 
 
+def run_selected(request, spark, data_dir):
+    """Futures of the columns and rows of each query whose test is going to use this fixture.
+
+    A query on small input keeps about one core busy, so several run at a time.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_duckdb_sql(name)])
-def test_awkward_input(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
+def test_awkward_input(awkward_results, awkward_dir, name):
+    columns, rows = awkward_results[name].result()
     with duckdb_over(awkward_dir) as connection:
         expected = connection.execute(duckdb_sql(name)).fetchall()
-        assert result.columns == [column[0] for column in connection.description]
+        assert columns == [column[0] for column in connection.description]
     assert expected
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_input(spark, empty_dir, name):
+def test_empty_input(empty_results, empty_dir, name):
     without_sql = [(None, None, 0, 0)] if name == "approx_country_year_counts" else []
     expected = expected_rows(empty_dir, name) if has_duckdb_sql(name) else without_sql
-    assert_same_rows(QUERIES[name](spark, empty_dir), expected)
+    _, rows = empty_results[name].result()
+    assert_same_rows(rows, expected)

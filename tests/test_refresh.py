@@ -3,6 +3,8 @@
 import json
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from grantbook import open_tables
@@ -118,6 +120,9 @@ def test_bad_input_fails_before_anything_is_written(spark, tmp_path):
     (tmp_path / "raw" / "g_application.tsv").unlink()
     with pytest.raises(InputError, match="g_application.tsv .*does not exist"):
         clean_raw_folder(spark, raw_dir, str(tmp_path / "clean"))
+    pq.write_table(pa.table({"patent_id": ["100"]}), tmp_path / "raw" / "raw_applications.parquet")
+    with pytest.raises(InputError, match="parquet lacks .* line_no, filing_date"):
+        clean_raw_folder(spark, raw_dir, str(tmp_path / "clean"))
     assert not (tmp_path / "clean").exists()
 
 

@@ -1,5 +1,7 @@
 """Each stream ends with the batch result, however its rows arrive and wherever it is stopped."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -99,6 +101,22 @@ def test_a_stand_in_null_gives_way_but_a_missing_id_stays(spark, example_dir, tm
     assert_same_rows(job.read(), [("100", "i1", "c1"), ("300", "i2", "c1"), ("300", "i2", None)])
 
 
+def test_a_running_job_publishes_after_each_batch(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", WeeklyGrants(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    running = job.start(read_feed(spark, str(inbox), "raw_patents"), every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            pq.write_table(raw_table("raw_patents", [("1", None, "2021-01-01")]), tmp_path / "new")
+            (tmp_path / "new").rename(inbox / f"{count}.parquet")
+            running.processAllAvailable()
+            # The first wait can end on a look at the folder that began just before the file came.
+            running.processAllAvailable()
+            assert rows_of(job.read()) == [(2021, date(2020, 12, 28), count)]
+    finally:
+        running.stop()
+
+
 def test_command_line(spark, example_dir, tmp_path):
     inbox, out = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
