@@ -27,7 +27,7 @@ def top_rows_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group by ``order``, with their ``position`` from 1.
 
-    Spark applies the limit in each task before the shuffle, so a large group never gathers.
+    Spark applies a limit of up to 1,000 in each task before the shuffle, so no large group gathers.
     """
     numbered = rows.withColumn(
         "position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

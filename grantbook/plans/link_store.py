@@ -33,7 +33,7 @@ class LinkStore:
         self.path = path
         self._layout = Location(spark, f"{path}/_layout.json")
 
-    def store(self, relationships: DataFrame, buckets: int = 8) -> None:
+    def store(self, relationships: DataFrame, buckets: int) -> None:
         """Replace the stored links. Aim for ``buckets`` that hold a few gigabytes each."""
         ids = [part for kind, name in LOOKUP_COLUMNS.items() for part in (F.lit(kind), F.col(name))]
         copies = (

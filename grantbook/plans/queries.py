@@ -39,15 +39,16 @@ def relationship_lookup(
     spark: SparkSession,
     data_dir: str,
     ids: Mapping[str, str] | None = None,
+    buckets: int = 8,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Store the link table for lookups, and fetch all links of a patent, inventor and company.
 
     ``ids`` maps ``patent``, ``inventor`` or ``company`` to the id to fetch. By default it is the
-    one of each kind that has the most links.
+    one of each kind that has the most links. A lookup opens one of ``buckets`` folders.
     """
     store = LinkStore(spark, output_path(spark, out_dir, "link_lookup"))
-    store.store(open_tables(spark, data_dir)["relationships"])
+    store.store(open_tables(spark, data_dir)["relationships"], buckets)
     found = [store.lookup(by, value) for by, value in (ids or store.busiest_ids()).items()]
     return union_all(found) if found else store.lookup("patent", "").limit(0)
 
