@@ -76,9 +76,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Make ``text`` the content of a small file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make ``content`` the content of a small file."""
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -14,10 +14,15 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.operators.observe import CountedRows
+from grantbook.session import unless_set
 from grantbook.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads a job's shuffle files once its rows are written, so they need not wait for the
+# garbage collector.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _working_spaces: dict[tuple[str, str], str] = {}
 
 
@@ -64,16 +69,44 @@ def materialize_counted(rows: DataFrame, label: str = "rows") -> tuple[DataFrame
     return materialize(written.rows, label), written.count()
 
 
+class TemporaryTables:
+    """Written copies that last for one ``with`` block, for steps whose results soon go stale."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = TemporaryFolder(spark, _working_space(spark))
+
+    def __enter__(self) -> TemporaryTables:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()
+
+    def path(self, label: str) -> str:
+        """An unused path that goes when the block ends."""
+        return f"{self._folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+    def write(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        """Like :func:`materialize`."""
+        return _write_and_reread(rows, self.path(label))
+
+    def write_counted(self, rows: DataFrame, label: str = "rows") -> tuple[DataFrame, int]:
+        """Like :func:`materialize_counted`."""
+        written = CountedRows(rows)
+        return self.write(written.rows, label), written.count()
+
+    def remove(self) -> None:
+        """Remove all the copies now."""
+        self._folder.remove()
+
+
 @contextlib.contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize` for the length of a ``with`` block, for jobs that never end."""
-    folder = TemporaryFolder(rows.sparkSession, _working_space(rows.sparkSession))
-    try:
-        yield _write_and_reread(rows, f"{folder.path}/rows")
-    finally:
-        folder.remove()
+    with TemporaryTables(rows.sparkSession) as tables:
+        yield tables.write(rows)
 
 
 def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with unless_set(rows.sparkSession, FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
