@@ -105,7 +105,7 @@ class Codec:
             longest[last + 1 - len(tokens[token])] = token
 
         dead_end = bytearray(len(data) + 1)
-        chosen: list[int] = []
+        chosen = [_NO_TOKEN]
         position, token = 0, longest[0]
         while position < len(data):
             if token == _NO_TOKEN:
@@ -113,16 +113,19 @@ class Codec:
                 token = chosen.pop()
                 position -= len(tokens[token])
             end = position + len(tokens[token])
-            if not dead_end[end] and (not chosen or self._compatible(chosen[-1], token)):
+            if not dead_end[end] and self._compatible(chosen[-1], token):
                 chosen.append(token)
                 position, token = end, longest[end]
             else:
                 token = self._next_shorter[token]
-        return chosen
+        return chosen[1:]
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends in these two."""
-        pair = [self._tokens[left], self._tokens[right]]
+        """Whether merging the bytes of two tokens, lowest rank first, ends in these two.
+
+        A piece's first token has none on its left, and must come out of its own bytes.
+        """
+        pair = [self._tokens[token] for token in (left, right) if token != _NO_TOKEN]
         parts = list("".join(pair))
         while ranks := [self._ranks.get(a + b, math.inf) for a, b in itertools.pairwise(parts)]:
             if (lowest := min(ranks)) == math.inf:
