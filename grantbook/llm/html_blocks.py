@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -33,6 +34,9 @@ _ENDED_BY = {
     "tr": ("p", "td", "th", "tr"),
 }
 
+# Python refuses to parse thousands of digits, and eight are already beyond any code point.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -72,7 +76,7 @@ class Page:
     The text inside an inline element for which ``is_skipped`` holds is left out of its block.
     """
 
-    def __init__(self, markup: str, is_skipped):
+    def __init__(self, markup: str, is_skipped: Callable[[Element], bool]):
         self.blocks: list[Block] = []
         self.elements = [Element("")]
         self._current = self.elements[0].container = self.elements[0]
@@ -96,7 +100,7 @@ class Page:
 
     def _text(self, escaped: str) -> None:
         if self._skipping is None:
-            text = html.unescape(escaped)
+            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", escaped))
             self._pieces.append(text)
             self._linked += len(" ".join(text.split())) if self._current.is_link else 0
             self._after_break &= text.isspace()
