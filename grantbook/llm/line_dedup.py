@@ -12,6 +12,7 @@ from __future__ import annotations
 import contextlib
 import itertools
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -38,13 +39,17 @@ MIN_CHARACTERS = 40
 MIN_DOCUMENTS = 5
 BATCHES = 4
 FANOUT = 3
+LINES_PER_BUCKET = 1 << 23
+
+# The most that Spark allows a table by default.
+MAX_BUCKETS = 100_000
 
 _ENTRY = "line binary, documents long, keeper long"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MANIFEST = "runs.json"
 
 # Let Spark rely on the order within a bucket. It checks that each bucket is a single file.
-_TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 def hashed_lines(documents: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFrame:
@@ -91,61 +96,72 @@ class LineIndex:
         self.runs = [Run(*run) for run in stored.get("runs", [])]
 
     def add(self, lines: DataFrame, batch: str) -> None:
-        """Add the :func:`hashed_lines` of new documents. Adding a ``batch`` again does nothing."""
+        """Add the :func:`hashed_lines` of new documents. Adding a ``batch`` again does nothing.
+
+        The ``keeper`` of a line is the largest id that holds it in the first batch that has it.
+        """
         if batch in self._added:
             return
-        with unless_set(self._spark, _TRUST_SORTED_BUCKETS):
-            self.runs = self._compacted([*self.runs, self._write(self.run_of(lines), 0, 1)])
+        holders = lines.select("line", *KEY).distinct().groupBy("line")
+        counted = holders.agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
+        with TemporaryTables(self._spark) as scratch, unless_set(self._spark, SORTED_BUCKETS):
+            self._write(counted, staged := scratch.path("batch"))
+            keepers = self.unseen(self._read(staged)).drop("documents")
+            entries = self._read(staged).drop("keeper").join(keepers.hint("merge"), "line", "left")
+            self.runs = self._compacted([*self.runs, self._new_run(entries, level=0, batches=1)])
         self._added.append(batch)
         state = {"buckets": self._buckets, "added": self._added, "runs": self.runs}
         self._manifest.write_text(json.dumps(state))
 
-    def run_of(self, lines: DataFrame) -> DataFrame:
-        """A batch's entries. The ``keeper`` is its largest id with the line, if the line is new."""
-        counted = (
-            lines.select("line", *KEY)
-            .distinct()
-            .groupBy("line")
-            .agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
-            .repartition(self._buckets, "line")
-        )
-        new = counted
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``line`` is in no run."""
         for run in self.runs:
-            new = new.join(self._read(run).hint("merge"), "line", "left_anti")
-        return counted.drop("keeper").join(new.drop("documents").hint("merge"), "line", "left")
-
-    def entries(self) -> DataFrame:
-        """Each ``line`` with the number of ``documents`` that hold it and the id of its ``keeper``."""
-        return self._merged(self.runs) if self.runs else self._spark.createDataFrame([], _ENTRY)
+            rows = rows.join(self._read(self._folder(run)).hint("merge"), "line", "left_anti")
+        return rows
 
     def surplus(self, lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-        """Those of the indexed ``lines`` that enough documents hold and another one keeps."""
-        common = self.entries().where(F.col("documents") >= min_documents)
-        return skew_join(lines, common, "line").where("id != keeper").select(lines.columns)
+        """Those ``lines`` that enough indexed documents hold and that another document keeps."""
+        known = lines.select("line").distinct().repartition(self._buckets, "line")
+        known = known.selectExpr("line", "0L AS holders", "CAST(NULL AS long) AS kept_by")
+        for run in self.runs:
+            known = known.join(self._read(self._folder(run)).hint("merge"), "line", "left")
+            known = known.selectExpr(
+                "line",
+                "holders + coalesce(documents, 0) AS holders",
+                "coalesce(kept_by, keeper) AS kept_by",
+            )
+        common = known.where(F.col("holders") >= min_documents)
+        return skew_join(lines, common, "line").where("id != kept_by").select(lines.columns)
 
     def _compacted(self, runs: list[Run]) -> list[Run]:
         for level in itertools.count():
             if sum(run.batches for run in runs if run.level == level) < self._fanout ** (level + 1):
                 return runs
             merging = [run for run in runs if run.level in (level, level + 1)]
-            batches = sum(run.batches for run in merging)
-            merged = self._write(self._merged(merging), level + 1, batches)
-            runs = [*(run for run in runs if run not in merging), merged]
-
-    def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = union_all(map(self._read, runs)).groupBy("line")
-        return entries.agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
+            # One plain scan: Spark 4.1 wrongly takes a union of bucketed scans to be bucketed.
+            entries = self._spark.read.schema(_ENTRY).parquet(*map(self._folder, merging))
+            merged = entries.groupBy("line").agg(
+                F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
+            )
+            compact = self._new_run(merged, level + 1, sum(run.batches for run in merging))
+            runs = [*(run for run in runs if run not in merging), compact]
 
-    def _write(self, entries: DataFrame, level: int, batches: int) -> Run:
+    def _new_run(self, entries: DataFrame, level: int, batches: int) -> Run:
         run = Run(f"run-{uuid.uuid4().hex}", level, batches)
+        self._write(entries, self._folder(run))
+        return run
+
+    def _folder(self, run: Run) -> str:
+        return f"{self._path}/{run.name}"
+
+    def _write(self, entries: DataFrame, folder: str) -> None:
         writer = entries.repartition(self._buckets, "line").write.format("parquet")
         with self._passing_table() as table:
             writer = writer.bucketBy(self._buckets, "line").sortBy("line")
-            writer.saveAsTable(table, path=self._address(run))
-        return run
+            writer.saveAsTable(table, path=Location(self._spark, folder).address())
 
-    def _read(self, run: Run) -> DataFrame:
-        location = self._address(run).replace("\\", "\\\\").replace("'", "\\'")
+    def _read(self, folder: str) -> DataFrame:
+        location = re.sub(r"['\\]", r"\\\g<0>", Location(self._spark, folder).address())
         with self._passing_table() as table:
             self._spark.sql(
                 f"CREATE TABLE {table} ({_ENTRY}) USING parquet CLUSTERED BY (line) "
@@ -153,9 +169,6 @@ class LineIndex:
             )
             return self._spark.table(table)
 
-    def _address(self, run: Run) -> str:
-        return Location(self._spark, f"{self._path}/{run.name}").address()
-
     @contextlib.contextmanager
     def _passing_table(self) -> Iterator[str]:
         """A name for an external table, the only way to tell Spark of buckets. The files stay."""
@@ -217,9 +230,11 @@ def _dropped_lines(
     documents: DataFrame, min_characters: int, min_documents: int, batches: int
 ) -> DataFrame:
     """The key of each document that loses lines, and their numbers."""
-    with TemporaryTables(documents.sparkSession) as scratch:
-        lines = scratch.write(hashed_lines(documents, min_characters))
-        index = LineIndex(documents.sparkSession, scratch.path("index"))
+    spark = documents.sparkSession
+    with TemporaryTables(spark) as scratch, unless_set(spark, SORTED_BUCKETS):
+        lines, count = scratch.write_counted(hashed_lines(documents, min_characters))
+        buckets = max(_shuffle_partitions(spark), count // LINES_PER_BUCKET)
+        index = LineIndex(spark, scratch.path("index"), min(buckets, MAX_BUCKETS))
         for number, in_batch in enumerate(_falling_ranges(lines, batches)):
             index.add(lines.where(in_batch), str(number))
         numbers = F.sort_array(F.collect_set("number")).alias("dropped_lines")
