@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from grantbook.llm.documents import WHITE_SPACE, WORD, text_or_empty, words_of
 from grantbook.llm.expressions import let, with_fields
+from grantbook.sources.scratch import temporary_copy
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -29,8 +30,9 @@ _SMALL_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _CAPITALS = r"\p{Lu}\p{Lt}"
 _DIGITS = r"\p{N}"
 _PUNCTUATION = r""".,;:?¿¡'"…。、，；：？\p{Pd}\p{Pi}\p{Pf}()"""
+_ALL_LETTERS = r"\A[\p{L}\p{M}]+\z"
 
-_REFERENCES = "array<struct<language: string, characters: array<double>, words: map<string, double>>>"
+_REFERENCES = "array<struct<characters: array<double>, words: map<string, double>>>"
 _POSITION_BITS = (1 << 31) - 1
 
 
@@ -56,7 +58,7 @@ class QualityRules:
     max_character_distance: float = 0.2
     min_characters_to_compare: int = 50
     character_slack: float = 12.0
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.22
     min_words_to_compare: int = 20
     word_slack: float = 5.0
 
@@ -66,49 +68,52 @@ def fit_references(
 ) -> list[LanguageReference]:
     """A reference for each ``lang`` that has at least the given share of the non-empty texts.
 
-    All documents count. Characters get the median share and words the pooled share, so a minority
-    of junk shifts neither much. A null language is one of its own only if there is no other.
+    All documents count, and the share bounds the size of the result. Characters get their median
+    share, and a common word must consist of letters, so a minority of junk shifts neither much. A
+    null language gets a reference only if there is no other.
     """
     language = F.col("lang") if "lang" in documents.columns else F.lit(None)
     texts = documents.select(language.cast("string").alias("language"), "text").where("text != ''")
+    characters = _typical_characters(texts, min_language_share)
+    languages = sorted(name for name in characters if name is not None) or list(characters)
+    words = _commonest_words(texts, languages, common_words)
+    return [LanguageReference(name, characters[name], words[name]) for name in languages]
+
+
+def _typical_characters(texts: DataFrame, min_share: float) -> dict[str | None, list[float]]:
     counted = texts.select(
         "language",
         F.length("text").alias("size"),
-        F.posexplode(let(_unusual_characters(F.col("text")), _class_counts)).alias("kind", "n"),
+        F.explode(F.array(let(_unusual_characters(F.col("text")), _class_counts))).alias("counts"),
     )
     # Rounding leaves the exact median 1,001 values to keep count of.
-    medians = counted.groupBy("language", "kind").agg(
-        F.median(F.round(F.col("n") / F.col("size"), 3)).alias("share"), F.count("*").alias("texts")
-    )
-    frequent = medians.where(F.col("texts") >= min_language_share * texts.count())
-    characters = defaultdict(list)
-    for row in sorted(frequent.collect(), key=lambda row: row.kind):
-        characters[row.language].append(row.share)
-    languages = sorted(filter(lambda name: name is not None, characters)) or list(characters)
-
-    of_language = Window.partitionBy("language")
-    by_frequency = of_language.orderBy(F.desc("count"), F.asc_nulls_first("word"))
-    # The rollup's row without a word holds the language's total, and so ranks first.
+    shares = (F.col("counts")[kind] / F.col("size") for kind in range(len(CHARACTER_CLASSES)))
+    medians = F.array(*(F.median(F.round(share, 3)) for share in shares)).alias("medians")
+    with temporary_copy(counted.groupBy("language").agg(medians, F.count("*").alias("n"))) as found:
+        frequent = found.where(F.col("n") >= min_share * found.agg(F.sum("n")).scalar()).collect()
+    return {row.language: [each / (sum(row.medians) or 1) for each in row.medians] for row in frequent}
+
+
+def _commonest_words(
+    texts: DataFrame, languages: Sequence[str | None], count: int
+) -> dict[str | None, dict[str, float]]:
+    by_frequency = Window.partitionBy("language").orderBy(F.desc("n"), F.asc_nulls_first("word"))
+    # The row without a word holds the language's total, and so ranks first.
     ranked = (
-        texts.where(F.col("language").isin(languages) | F.lit(None in languages))
+        texts.where(F.isnull("language") if None in languages else F.col("language").isin(languages))
         .select("language", F.explode(words_of(F.col("text"))).alias("word"))
         .groupBy("language", "word")
         .count()
         .groupingSets([["language", "word"], ["language"]], "language", "word")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("n"))
+        .where(F.isnull("word") | F.col("word").rlike(_ALL_LETTERS))
         .withColumn("rank", F.row_number().over(by_frequency))
     )
     counts = defaultdict(dict)
-    for row in ranked.where(F.col("rank") <= common_words + 1).collect():
-        counts[row.language][row.word] = row["count"]
-    return [
-        LanguageReference(
-            name,
-            [share / (sum(characters[name]) or 1) for share in characters[name]],
-            {word: n / counts[name][None] for word, n in counts[name].items() if word is not None},
-        )
-        for name in languages
-    ]
+    for row in ranked.where(F.col("rank") <= count + 1).collect():
+        counts[row.language][row.word] = row.n
+    totals = {name: counts[name].pop(None, 0) for name in languages}
+    return {name: {word: n / totals[name] for word, n in counts[name].items()} for name in languages}
 
 
 def apply_quality_rules(
@@ -217,7 +222,7 @@ def _count_repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT_WINDOW, count).otherwise(0)
 
 
-def _occurring_twice(items: Column, key) -> Column:
+def _occurring_twice(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. Items must sort by their key first."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
@@ -270,9 +275,11 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _nearest(references: Sequence[LanguageReference], distance_to) -> Column:
+def _nearest(
+    references: Sequence[LanguageReference], distance_to: Callable[[Column], Column]
+) -> Column:
     constant = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), _REFERENCES)
-    return F.array_min(F.transform(constant, lambda reference: distance_to(reference)))
+    return F.array_min(F.transform(constant, distance_to))
 
 
 def _character_distance(
