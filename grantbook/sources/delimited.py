@@ -6,19 +6,14 @@ and line breaks are ordinary and a quote is doubled. Backslashes and outer space
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantbook.schemas import text_schema
 from grantbook.sources.files import MARK_SUCCESS, InputError, Location, require_columns
-from grantbook.sources.multiline import has_line_breaks_in_fields, read_records
-
-# Spark reads a file whose fields may hold line breaks in one task. Larger files are split instead.
-SINGLE_TASK_BYTES = 256 * 1024 * 1024
+from grantbook.sources.records import read_header, read_records
 
 _READ_OPTIONS = {
     "header": True,
@@ -44,48 +39,21 @@ def read_columns(
     columns: Sequence[str],
     separator: str = "\t",
     order_column: str | None = None,
-    single_task_bytes: int = SINGLE_TASK_BYTES,
 ) -> DataFrame:
     """Read the named columns as text from a file, or from a folder of files with equal headers.
 
     Other columns are ignored and empty fields are null. ``order_column`` adds a column of that
-    name whose values sort the rows by file name and place in the file.
+    name whose values sort the rows by file name and place in the file. An absent file or column
+    and broken quoting raise ``InputError`` here, before any row is used.
     """
-    files = Location(spark, path).data_files()
-    if not files:
+    if not Location(spark, path).data_files():
         raise InputError(f"Input {path} does not exist or holds no files")
-    header_line = _first_line(spark, path)
-    header = next(csv.reader([header_line], delimiter=separator))
+    header = read_header(spark, path, separator)
     require_columns(path, header, columns)
-
-    # Spark's own reader needs unique column names and would rewrite CRLF inside quoted fields.
-    plain = len({name.lower() for name in header}) == len(header) and all(header)
-    plain = plain and not header_line.endswith("\r")
-    if plain and max(file.size for file in files) <= single_task_bytes:
-        rows = _read_with_spark(spark, path, header, separator, whole_files=True)
-    elif plain and not has_line_breaks_in_fields(spark, path, separator):
-        rows = _read_with_spark(spark, path, header, separator, whole_files=False)
-    else:
-        rows = read_records(spark, path, header, separator)
-    picked = [F.get("fields", header.index(name)).alias(name) for name in columns]
-    return rows.select(picked + ([F.col("place").alias(order_column)] if order_column else []))
-
-
-def _first_line(spark: SparkSession, path: str) -> str:
-    lines = spark.read.text(path, lineSep="\n")
-    first = lines.where(~F.col("value").isin("", "\r")).first()
-    return first.value if first else ""
-
-
-def _read_with_spark(
-    spark: SparkSession, path: str, header: Sequence[str], separator: str, whole_files: bool
-) -> DataFrame:
-    reader = spark.read.options(**_READ_OPTIONS, sep=separator, multiLine=whole_files)
-    place = ["_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()]
-    return reader.csv(path, text_schema(*header)).select(
-        F.array([F.col(f"`{name}`") for name in header]).alias("fields"),
-        F.struct(*place).alias("place"),
-    )
+    picked = [F.nullif(F.get("fields", header.index(name)), F.lit("")) for name in columns]
+    order = {order_column: F.col("place")} if order_column else {}
+    records = read_records(spark, path, header, separator)
+    return records.select(*picked, *order.values()).toDF(*columns, *order)
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:

@@ -6,18 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from grantbook.sources.delimited import SINGLE_TASK_BYTES, read_columns, read_csv, write_csv
+from grantbook.sources.delimited import read_columns, read_csv, write_csv
 from grantbook.sources.files import InputError
 from grantbook.sources.single_file import write_csv_file
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 PIECES = ['"', '"', '""', ",", "\t", "\n", "\n", "\r", "\r\n", "\\", " ", "a", "#", "𝑘", "'", "\0"]
 
-every_reader = pytest.mark.parametrize(
-    ("limit", "ending"),
-    [(SINGLE_TASK_BYTES, "\n"), (0, "\n"), (0, "\r\n")],
-    ids=["whole files", "split files", "line by line"],
-)
+every_ending = pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
 
 
 def hostile_rows(count):
@@ -34,8 +30,8 @@ def write_tsv(path, rows, encoding="utf-8", **dialect):
         csv.writer(file, delimiter="\t", **dialect).writerows([("a", "b", "c"), *rows])
 
 
-def in_file_order(spark, path, limit, columns=("a", "b", "c")):
-    rows = read_columns(spark, str(path), columns, order_column="order", single_task_bytes=limit)
+def in_file_order(spark, path, columns=("a", "b", "c")):
+    rows = read_columns(spark, str(path), columns, order_column="order")
     return rows_of(rows.orderBy("order").drop("order"))
 
 
@@ -55,53 +51,48 @@ def test_written_files_are_standard_and_read_back_unchanged(spark, tmp_path, sep
 
 
 @pytest.mark.parametrize(
-    ("limit", "quoting", "ending"),
-    [
-        (SINGLE_TASK_BYTES, csv.QUOTE_ALL, "\n"),
-        (SINGLE_TASK_BYTES, csv.QUOTE_MINIMAL, "\n"),
-        (SINGLE_TASK_BYTES, csv.QUOTE_ALL, "\r\n"),
-        (0, csv.QUOTE_MINIMAL, "\n"),
-    ],
+    ("quoting", "ending"),
+    [(csv.QUOTE_ALL, "\n"), (csv.QUOTE_MINIMAL, "\n"), (csv.QUOTE_ALL, "\r\n")],
 )
-def test_records_and_their_order_survive_any_split(spark, tmp_path, limit, quoting, ending):
+def test_records_and_their_order_survive_any_split(spark, tmp_path, quoting, ending):
     rows = [*hostile_rows(400), ("many\n" * 500, "spans whole splits", None), *hostile_rows(50)]
     write_tsv(tmp_path / "in.tsv", rows, "utf-8-sig", quoting=quoting, lineterminator=ending)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert in_file_order(spark, tmp_path / "in.tsv", limit) == rows
+        assert in_file_order(spark, tmp_path / "in.tsv") == rows
 
 
-def test_a_large_file_without_line_breaks_in_fields_is_split_without_a_copy(spark, tmp_path):
+def test_a_file_without_line_breaks_in_fields_is_split_without_a_copy(spark, tmp_path):
     rows = [row for row in hostile_rows(900) if "\n" not in "".join(filter(None, row))]
     write_tsv(tmp_path / "in.tsv", rows, "utf-8-sig", quoting=csv.QUOTE_ALL, lineterminator="\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert in_file_order(spark, tmp_path / "in.tsv", limit=0) == rows
-        read = read_columns(spark, f"{tmp_path}/in.tsv", ["a"], single_task_bytes=0)
+        assert in_file_order(spark, tmp_path / "in.tsv") == rows
+        read = read_columns(spark, f"{tmp_path}/in.tsv", ["a"])
         assert read.select(F.spark_partition_id()).distinct().count() > 4
         assert read.inputFiles() == [(tmp_path / "in.tsv").as_uri()]
 
 
-@every_reader
-def test_columns_are_found_by_name_in_ragged_records(spark, tmp_path, limit, ending):
+@every_ending
+def test_columns_are_found_by_name_in_ragged_records(spark, tmp_path, ending):
     text = 'c\textra\ta\n1\t2\t3\n\n4\n5\t6\t5" disk\tsurplus'
     (tmp_path / "in.tsv").write_text(text, newline=ending)
-    rows = in_file_order(spark, tmp_path / "in.tsv", limit, ["a", "c"])
+    rows = in_file_order(spark, tmp_path / "in.tsv", ["a", "c"])
     assert rows == [("3", "1"), (None, "4"), ('5" disk', "5")]
 
 
-@every_reader
-def test_a_folder_is_read_by_file_name(spark, tmp_path, limit, ending):
+@every_ending
+def test_a_folder_is_read_by_file_name(spark, tmp_path, ending):
     shards = {"1.tsv": [("x", "1", None)], "2.tsv": [], "3.tsv": [("y", "2", "z")] * 50}
     for name, rows in shards.items():
         write_tsv(tmp_path / name, rows, lineterminator=ending)
-    assert in_file_order(spark, tmp_path, limit) == shards["1.tsv"] + shards["3.tsv"]
+    assert in_file_order(spark, tmp_path) == shards["1.tsv"] + shards["3.tsv"]
 
 
-@every_reader
-def test_shards_with_different_headers_are_refused(spark, tmp_path, limit, ending):
+@every_ending
+def test_shards_with_different_headers_are_refused(spark, tmp_path, ending):
     (tmp_path / "1.tsv").write_text("a\tb\tc\n1\t2\t3\n", newline=ending)
     (tmp_path / "2.tsv").write_text("b\ta\tc\n2\t1\t3\n", newline=ending)
-    with pytest.raises(Exception, match="(?i)header"):
-        in_file_order(spark, tmp_path, limit)
+    with pytest.raises(InputError, match="different headers"):
+        in_file_order(spark, tmp_path)
 
 
 def test_absent_files_and_columns_are_named(spark, tmp_path):
@@ -117,12 +108,31 @@ def test_absent_files_and_columns_are_named(spark, tmp_path):
     [
         ('1\t"cut off\n2\t3\t4\n', "ends inside a quoted field"),
         ('1\t"stray\n2\t"x"\t3\n4\t"two\nlines"\t5\n', "Broken quoting"),
+        ('1\t"closed" too early\t3\n', "Broken quoting"),
+        ('1\t"open\t3\n' + "4\t5\t6\n" * 999, "ends inside a quoted field"),
     ],
+    ids=["cut off", "stray", "closed early", "open in the first of many"],
 )
 def test_a_stray_quote_does_not_swallow_records_silently(spark, tmp_path, records, complaint):
     (tmp_path / "in.tsv").write_text("a\tb\tc\n" + records)
-    with pytest.raises(Exception, match=complaint):
-        in_file_order(spark, tmp_path / "in.tsv", limit=0)
+    with pytest.raises(InputError, match=complaint):
+        read_columns(spark, f"{tmp_path}/in.tsv", ["a"])
+
+
+@pytest.mark.parametrize("block_bytes", ["16", "128m"])
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('a\tb\tc\n1\t"x\ny"\tUS\r\n2\tz\tUS\r\n', [("1", "x\ny", "US"), ("2", "z", "US")]),
+        ("a\tb\tc\n\t\t\n \t\t\n1\t2\t3\n", [(None,) * 3, (" ", None, None), ("1", "2", "3")]),
+        ("\r\n" * 9 + '"a"\tb\tc\na\tb\tc\n""\n', [("a", "b", "c"), (None,) * 3]),
+    ],
+    ids=["mixed line ends", "blank fields", "a record like the header"],
+)
+def test_the_size_of_blocks_changes_no_row(spark, tmp_path, block_bytes, text, expected):
+    (tmp_path / "in.tsv").write_text(text, newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert in_file_order(spark, tmp_path / "in.tsv") == expected
 
 
 def test_a_single_file_is_ordered_and_replaces_a_longer_one(spark, tmp_path):
