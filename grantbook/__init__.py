@@ -1,6 +1,6 @@
 """Grantbook: clean, store, report on and analyse bulk patent grant data with Spark."""
 
-from grantbook.cleaning.rules import CleaningOptions
+from grantbook.options import CleaningOptions
 from grantbook.session import build_session
 from grantbook.tables import PatentTables, open_tables
 

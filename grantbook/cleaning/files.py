@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from grantbook.schemas import CLEAN_SCHEMAS
+from grantbook.schemas import CLEAN_SCHEMAS, OPTIONAL_TABLES
 from grantbook.sources.delimited import read_columns, read_csv, write_csv
-from grantbook.sources.files import Location, require_complete
+from grantbook.sources.files import InputError, Location, require_complete
+from grantbook.sources.stamps import Stamp, StampedFolder
 
 
-class CleanFolder:
+class CleanFolder(StampedFolder):
     """Holds each table as ``clean_<table>.csv``: a folder of part files, or one plain file."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
     def table_path(self, name: str) -> str:
-        """Where one table lies."""
         return f"{self.path}/clean_{name}.csv"
 
-    def write(self, name: str, rows: DataFrame) -> None:
+    def write(self, name: str, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Replace the table's files."""
         write_csv(rows.select(CLEAN_SCHEMAS[name].names), self.table_path(name))
+        if name == "patents" or name in OPTIONAL_TABLES:
+            self.put_stamp(name, stamp)
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared columns and types. Absent or half written is an error."""
+        """The table with its declared types. Absent, half written or left over is an error."""
         path, schema = self.table_path(name), CLEAN_SCHEMAS[name]
         require_complete(self.spark, path)
+        if name in OPTIONAL_TABLES and self.stamp_of(name).run and not self.is_current(name):
+            raise InputError(f"Input {path} is left over from an earlier cleaning of other patents")
         if Location(self.spark, path).is_folder():
             return read_csv(self.spark, path, schema)
         # A single file comes from another tool: it may be huge or have other line endings.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantbook.cleaning.files import CleanFolder
 from grantbook.cleaning.rules import rule_for
 from grantbook.operators.joins import union_all
+from grantbook.options import session_options
 from grantbook.sources import shards
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.scratch import output_path, scratch_path
@@ -67,11 +68,12 @@ def scan_tsv_files(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The records of all delivered patent shards. Refused shards go to ``out_dir``."""
     files = RawFolder(spark, data_dir).read("patent_files")
     shards.quarantine_refused_files(files, output_path(spark, out_dir, "refused_files"))
-    return shards.scan_files(files)
+    return shards.scan_files(files, session_options(spark).missing_spellings)
 
 
 def union_patent_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the main patent file (null ``file_id``) and of all delivered shards."""
-    raw, rule = RawFolder(spark, data_dir), rule_for("patents")
-    parts = [raw.read(rule.source, rule.needs), shards.scan_files(raw.read("patent_files"))]
+    raw, rule = RawFolder(spark, data_dir), rule_for("patents", session_options(spark))
+    delivered = shards.scan_files(raw.read("patent_files"), rule.missing_spellings)
+    parts = [raw.read(rule.source, rule.needs), delivered]
     return rule.screen(union_all(parts)).select("file_id", *rule.columns)

@@ -16,27 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.dates import leading_year
-from grantbook.functions.missing import MISSING_SPELLINGS, null_if_missing, null_missing_fields
+from grantbook.functions.missing import null_if_missing, null_missing_fields
 from grantbook.functions.text import full_name
-from grantbook.operators.joins import shuffle_join
+from grantbook.operators.joins import skew_join
+from grantbook.options import CleaningOptions
 from grantbook.schemas import CLEAN_SCHEMAS
 
 
-@dataclass(frozen=True)
-class CleaningOptions:
-    """The adjustable parts of cleaning. Neither year has an upper limit.
-
-    Pass ``missing_spellings=("",)`` to keep texts such as Namibia's country code ``NA``.
-    """
-
-    min_grant_year: int = 2015
-    min_filing_year: int = 1900
-    missing_spellings: Sequence[str] = MISSING_SPELLINGS
-
-
-DEFAULT_OPTIONS = CleaningOptions()
-
-
 @dataclass(frozen=True)
 class Rule:
     """How one clean table comes from one raw table.
@@ -102,7 +88,7 @@ def cohort_of(patents: DataFrame) -> DataFrame:
 
 def in_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """The rows whose ``patent_id`` is in the cohort."""
-    return shuffle_join(rows, cohort, "patent_id", "left_semi")
+    return skew_join(rows, cohort, "patent_id", "left_semi")
 
 
 def _year_problem(year: Column) -> Column:
@@ -211,6 +197,6 @@ _RULES: dict[str, Callable[[CleaningOptions], Rule]] = {
 }
 
 
-def rule_for(table: str, options: CleaningOptions = DEFAULT_OPTIONS) -> Rule:
+def rule_for(table: str, options: CleaningOptions) -> Rule:
     """The rule of a clean table. The link table has none: it comes from two clean tables."""
     return _RULES[table](options)

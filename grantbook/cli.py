@@ -7,12 +7,13 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.catalogue import batch_queries
-from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions
+from grantbook.options import OPTIONS_SETTING, CleaningOptions
 from grantbook.plans.clean import clean_raw_folder
 from grantbook.plans.load import load_clean_tables
 from grantbook.plans.publish import ReportFolder, publish_reports
@@ -20,13 +21,14 @@ from grantbook.plans.refresh import refresh
 from grantbook.reporting.console import format_summary
 from grantbook.reporting.sql_script import run_sql, standard_queries
 from grantbook.schemas import OPTIONAL_TABLES
-from grantbook.session import build_session
+from grantbook.session import build_session, unless_set
+from grantbook.sources.link_store import LOOKUP_COLUMNS
 from grantbook.sources.parquet import store_parquet
 from grantbook.sources.warehouse import Warehouse
 from grantbook.streaming.counts import CompanyLeaderboard, CountryCounts, WeeklyGrants
 from grantbook.streaming.job import read_feed
 from grantbook.streaming.tables import PatentFileIngest, RelationshipLinker, RevisionApplier
-from grantbook.tables import open_tables
+from grantbook.tables import PatentTables, open_tables
 
 STREAM_JOBS = {
     "ingest": PatentFileIngest,
@@ -46,8 +48,20 @@ _FOLDERS = {
 }
 
 
+def _given_options(args: argparse.Namespace) -> dict[str, object]:
+    values = {option.name: getattr(args, option.name) for option in fields(CleaningOptions)}
+    return {name: value for name, value in values.items() if value is not None}
+
+
 def _options(args: argparse.Namespace) -> CleaningOptions:
-    return CleaningOptions(args.min_grant_year, args.min_filing_year, tuple(args.missing))
+    return CleaningOptions(**_given_options(args))
+
+
+def _tables(spark: SparkSession, args: argparse.Namespace) -> PatentTables:
+    tables = open_tables(spark, args.data, _options(args))
+    if replace(tables.options, **_given_options(args)) != tables.options:
+        raise SystemExit(f"The tables in {args.data} were cleaned with {tables.options}")
+    return tables
 
 
 def _clean(args: argparse.Namespace) -> None:
@@ -85,8 +99,15 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run one of the queries that the list command shows."""
-    query = batch_queries()[args.name]
-    _deliver(args.name, query(build_session(args.master), args.data, **dict(args.set)), args)
+    spark, query = build_session(args.master), batch_queries()[args.name]
+    with unless_set(spark, {OPTIONS_SETTING: _tables(spark, args).options.to_json()}):
+        _deliver(args.name, query(spark, args.data, **dict(args.set)), args)
+
+
+def _lookup(args: argparse.Namespace) -> None:
+    """Fetch all links of one patent, inventor or company from the stored tables."""
+    links = Warehouse(build_session(args.master), args.tables).link_lookup()
+    _deliver("links", links.lookup(args.by, args.id), args)
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -101,7 +122,10 @@ def _stream(args: argparse.Namespace) -> None:
     if len(args.feed) != len(kind.feeds):
         raise SystemExit(f"{args.job} needs one --feed folder for each of {', '.join(kind.feeds)}")
     spark = build_session(args.master)
-    job = kind(spark, args.out, open_tables(spark, args.data) if args.data else None)
+    if args.data:
+        job = kind(spark, args.out, _tables(spark, args))
+    else:
+        job = kind(spark, args.out, options=_options(args) if _given_options(args) else None)
     feeds = [read_feed(spark, folder, table) for folder, table in zip(args.feed, kind.feeds)]
     job.start(*feeds, every=args.every).awaitTermination()
 
@@ -126,13 +150,14 @@ def _add_cleaning_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--also", nargs="+", choices=OPTIONAL_TABLES, default=[], help="optional tables to include"
     )
-    command.add_argument("--min-grant-year", type=int, default=DEFAULT_OPTIONS.min_grant_year)
-    command.add_argument("--min-filing-year", type=int, default=DEFAULT_OPTIONS.min_filing_year)
+    _add_option_arguments(command)
+
+
+def _add_option_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--min-grant-year", type=int, help="first year of the cohort")
+    command.add_argument("--min-filing-year", type=int, help="first plausible year of a filing")
     command.add_argument(
-        "--missing",
-        nargs="+",
-        default=DEFAULT_OPTIONS.missing_spellings,
-        help="the texts that stand for a missing value",
+        "--missing", dest="missing_spellings", nargs="+", help="texts that stand for a missing value"
     )
 
 
@@ -172,8 +197,14 @@ def build_parser() -> argparse.ArgumentParser:
     query = add("query", _query, "data")
     query.add_argument("name", choices=batch_queries(), metavar="name")
     query.add_argument("--set", type=_parameter, nargs="+", default=[], metavar="PARAMETER=VALUE")
+    _add_option_arguments(query)
     _add_result_arguments(query)
 
+    lookup = add("lookup", _lookup, "tables")
+    lookup.add_argument("by", choices=LOOKUP_COLUMNS)
+    lookup.add_argument("id")
+    _add_result_arguments(lookup)
+
     add("list", _list)
 
     stream = add("stream", _stream)
@@ -182,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--out", required=True, help="folder for the result and the checkpoint")
     stream.add_argument("--data", help=f"{_FOLDERS['data']}, for a first run that needs the cohort")
     stream.add_argument("--every", help='interval such as "1 minute"; default: catch up and stop')
+    _add_option_arguments(stream)
     return parser
 
 

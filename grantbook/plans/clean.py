@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.cleaning.files import CleanFolder
 from grantbook.cleaning.relationships import build_relationships
-from grantbook.cleaning.rules import (
-    DEFAULT_OPTIONS,
-    CleaningOptions,
-    Rule,
-    cohort_of,
-    in_cohort,
-    rule_for,
-)
+from grantbook.cleaning.rules import Rule, cohort_of, in_cohort, rule_for
 from grantbook.operators.observe import CountedRows
+from grantbook.options import DEFAULT_OPTIONS, CleaningOptions, session_options
 from grantbook.plans.journal import RowCounts, Steps
 from grantbook.schemas import CORE_TABLES
 from grantbook.session import allow_splitting_hot_keys, run_side_by_side
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.scratch import materialize, scratch_path
+from grantbook.sources.stamps import Stamp
 from grantbook.sources.warehouse import Warehouse
 
 Target = CleanFolder | Warehouse
@@ -37,8 +32,8 @@ def clean_raw_folder(
 ) -> dict[str, RowCounts]:
     """Write the six core tables and any ``optional_tables`` as CSV, replacing earlier output.
 
-    All inputs are opened before anything is written, so an absent file or column raises
-    ``InputError`` while the earlier output is still whole.
+    All inputs are opened before anything is written, so an absent file or column, or broken
+    quoting, raises ``InputError`` while the earlier output is still whole.
 
     Returns the rows ``read`` and ``kept`` per table.
     """
@@ -57,7 +52,7 @@ def as_warehouse(
     if Warehouse(spark, data_dir).has("patents"):
         return Warehouse(spark, data_dir)
     warehouse = Warehouse(spark, table_dir or scratch_path(spark, "tables"))
-    _clean_into(RawFolder(spark, data_dir), warehouse, names, DEFAULT_OPTIONS, Steps())
+    _clean_into(RawFolder(spark, data_dir), warehouse, names, session_options(spark), Steps())
     return warehouse
 
 
@@ -68,6 +63,7 @@ def _clean_into(
     spark = raw.spark
     allow_splitting_hot_keys(spark)
     rules = {name: rule_for(name, options) for name in names if name != "relationships"}
+    stamp = Stamp(steps.run_id, options)
 
     def is_pending(name: str) -> bool:
         return not steps.is_finished(f"clean_{name}", target.table_path(name))
@@ -80,7 +76,7 @@ def _clean_into(
     def clean(name: str, cohort: DataFrame | None = None) -> RowCounts:
         def work() -> RowCounts:
             if name in rules:
-                return _write_table(target, rules[name], inputs[name], cohort)
+                return _write_table(target, rules[name], inputs[name], cohort, stamp)
             return _write_links(target)
 
         return steps.run(f"clean_{name}", target.table_path(name), work)
@@ -96,11 +92,13 @@ def _clean_into(
     return counts
 
 
-def _write_table(target: Target, rule: Rule, raw: DataFrame, cohort: DataFrame | None) -> RowCounts:
+def _write_table(
+    target: Target, rule: Rule, raw: DataFrame, cohort: DataFrame | None, stamp: Stamp
+) -> RowCounts:
     read = CountedRows(raw)
     rows = rule.screen(read.rows)
     kept = CountedRows(rule.deduplicate(in_cohort(rows, cohort) if rule.cohort_only else rows))
-    target.write(rule.table, kept.rows)
+    target.write(rule.table, kept.rows, stamp)
     return {"read": read.count(), "kept": kept.count()}
 
 

@@ -21,6 +21,7 @@ class Steps:
     """Runs the steps of a job and logs their row counts. ``on_step`` is told before each starts."""
 
     def __init__(self, on_step: StepListener | None = None):
+        self.run_id = uuid.uuid4().hex
         self._on_step = on_step
 
     def is_finished(self, name: str, output: str) -> bool:
@@ -32,7 +33,8 @@ class Steps:
         if self._on_step:
             self._on_step(name)
         counts = work()
-        log.info("%s: %s", name, ", ".join(f"{n:,} rows {what}" for what, n in counts.items()))
+        figures = ", ".join(f"{n:,} rows {what}" for what, n in counts.items())
+        log.info("%s: %s", name, figures or "done")
         return counts
 
 
@@ -62,16 +64,16 @@ class Journal(Steps):
             and inputs.items() <= last["inputs"].items()
         )
         if self.resumed:
-            self._run = last
+            self._run, self.run_id = last, last["id"]
             log.info("Resuming run %s", last["id"])
         else:
-            self._run = {"id": uuid.uuid4().hex, "settings": settings, "inputs": inputs}
+            self._run = {"id": self.run_id, "settings": settings, "inputs": inputs}
             self._leave_note("run", {**self._run, "finished": False})
 
     def is_finished(self, name: str, output: str) -> bool:
         note = self._note(name)
         return (
-            note.get("run") == self._run["id"]
+            note.get("run") == self.run_id
             and Location(self._spark, f"{output}/{SUCCESS_MARKER}").exists()
             and note["bytes"] == Location(self._spark, output).total_size()
         )
@@ -82,7 +84,7 @@ class Journal(Steps):
             return self._note(name)["counts"]
         counts = super().run(name, output, work)
         size = Location(self._spark, output).total_size()
-        self._leave_note(name, {"run": self._run["id"], "bytes": size, "counts": counts})
+        self._leave_note(name, {"run": self.run_id, "bytes": size, "counts": counts})
         return counts
 
     def finish(self) -> None:

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from grantbook.cleaning.files import CleanFolder
-from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions
 from grantbook.functions.missing import null_missing_fields
 from grantbook.operators.observe import CountedRows
+from grantbook.options import DEFAULT_OPTIONS, CleaningOptions
 from grantbook.plans.journal import RowCounts, Steps
 from grantbook.schemas import CORE_TABLES
 from grantbook.session import run_side_by_side
-from grantbook.sources.warehouse import Warehouse
+from grantbook.sources.files import Location
+from grantbook.sources.link_store import buckets_for
+from grantbook.sources.stamps import Stamp
+from grantbook.sources.warehouse import LINK_LOOKUP, Warehouse
 
 
 def load_clean_tables(
@@ -26,22 +29,31 @@ def load_clean_tables(
 ) -> dict[str, RowCounts]:
     """Create or replace the stored tables, and make them available to SQL by name.
 
-    Missing spellings load as null and keys are not enforced. A second load replaces the first.
+    Missing spellings load as null and keys are not enforced. A second load replaces the first, and
+    optional tables that it leaves out are no longer served. The links are also laid out for lookups.
 
     Returns the rows ``stored`` per table.
     """
     folder, warehouse = CleanFolder(spark, clean_dir), Warehouse(spark, table_dir)
     steps = steps or Steps()
-    inputs = {name: folder.read(name) for name in (*CORE_TABLES, *optional_tables)}
+    inputs = {
+        name: null_missing_fields(folder.read(name), options.missing_spellings)
+        for name in (*CORE_TABLES, *optional_tables)
+    }
+    stamp = Stamp(steps.run_id, folder.stamp_of("patents").options or options)
 
     def store(name: str) -> RowCounts:
-        stored = CountedRows(null_missing_fields(inputs[name], options.missing_spellings))
-        warehouse.write(name, stored.rows)
+        if name == LINK_LOOKUP:
+            size = Location(spark, folder.table_path("relationships")).total_size()
+            warehouse.write_link_lookup(inputs["relationships"], buckets_for(size), stamp)
+            return {}
+        stored = CountedRows(inputs[name])
+        warehouse.write(name, stored.rows, stamp)
         return {"stored": stored.count()}
 
     def load(name: str) -> RowCounts:
         return steps.run(f"load_{name}", warehouse.table_path(name), lambda: store(name))
 
-    counts = run_side_by_side(spark, load, inputs)
+    counts = run_side_by_side(spark, load, [LINK_LOOKUP, *inputs])
     warehouse.register_views()
-    return counts
+    return {name: counts[name] for name in inputs}

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from grantbook.operators.joins import union_all
 from grantbook.plans import figures, publish, samples
 from grantbook.plans.clean import as_warehouse
-from grantbook.plans.link_store import LinkStore
 from grantbook.reporting.sql_script import run_sql, standard_queries
 from grantbook.schemas import CORE_TABLES
 from grantbook.session import run_side_by_side
+from grantbook.sources.link_store import MIN_BUCKETS, LinkStore
 from grantbook.sources.scratch import materialize, output_path, scratch_path
+from grantbook.sources.warehouse import LINK_LOOKUP, Warehouse
 from grantbook.tables import open_tables
 
 
@@ -39,16 +40,21 @@ def relationship_lookup(
     spark: SparkSession,
     data_dir: str,
     ids: Mapping[str, str] | None = None,
-    buckets: int = 8,
+    buckets: int = MIN_BUCKETS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Store the link table for lookups, and fetch all links of a patent, inventor and company.
 
     ``ids`` maps ``patent``, ``inventor`` or ``company`` to the id to fetch. By default it is the
-    one of each kind that has the most links. A lookup opens one of ``buckets`` folders.
+    one of each kind that has the most links. A lookup opens one of ``buckets`` folders. Loaded
+    tables have this layout already, so for them nothing is written unless ``out_dir`` is given.
     """
-    store = LinkStore(spark, output_path(spark, out_dir, "link_lookup"))
-    store.store(open_tables(spark, data_dir)["relationships"], buckets)
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.has(LINK_LOOKUP) and not out_dir:
+        store = warehouse.link_lookup()
+    else:
+        store = LinkStore(spark, output_path(spark, out_dir, LINK_LOOKUP))
+        store.store(open_tables(spark, data_dir)["relationships"], buckets)
     found = [store.lookup(by, value) for by, value in (ids or store.busiest_ids()).items()]
     return union_all(found) if found else store.lookup("patent", "").limit(0)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions
+from grantbook.options import DEFAULT_OPTIONS, CleaningOptions
 from grantbook.plans.clean import clean_raw_folder
 from grantbook.plans.journal import Journal, RowCounts, StepListener
 from grantbook.plans.load import load_clean_tables

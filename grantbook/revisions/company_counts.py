@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions, rule_for
+from grantbook.cleaning.rules import rule_for
 from grantbook.operators.joins import skew_join
+from grantbook.options import DEFAULT_OPTIONS, CleaningOptions
 from grantbook.revisions.store import RevisedPatents
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.scratch import materialize
@@ -40,17 +41,16 @@ class CompanyYearCounts:
         self._links = links
 
     def recount(self) -> None:
-        """Count from scratch, as is needed after the patents are reloaded or the links change."""
-        version = self._patents.version
-        self._counts.replace(self._tally(_years(self._patents.read(version), 1)), version)
+        """Count the patents as they were loaded, as is needed again after the links change."""
+        version = self._patents.loaded_version
+        self._counts.replace(self._count_all(version), version)
 
     def update(self) -> None:
-        """Rewrite just the counts that revisions have changed; the first time, count them all."""
-        history = self._counts.history()
-        if not history:
+        """Rewrite just the counts that revisions have changed. After a load, count all first."""
+        latest = self._counts.latest()
+        if latest is None or latest.source_version < self._patents.loaded_version:
             self.recount()
-            return
-        counted, current = history[-1].source_version, self._patents.version
+        counted, current = self._counts.latest().source_version, self._patents.version
         if counted == current:
             return
         revised = materialize(self._patents.revised_since(counted, current), "revised")
@@ -68,6 +68,16 @@ class CompanyYearCounts:
         """The positive counts as they are now; later updates do not affect the returned frame."""
         return self._counts.read().where("patents > 0")
 
+    def read_as_of(self, patents_version: int) -> DataFrame:
+        """The positive counts for a version of the patents: as stored, or else counted afresh."""
+        for commit in reversed(self._counts.history()):
+            if commit.source_version == patents_version:
+                return self._counts.read(commit.version).where("patents > 0")
+        return self._count_all(patents_version)
+
+    def _count_all(self, patents_version: int) -> DataFrame:
+        return self._tally(_years(self._patents.read(patents_version), 1))
+
     def _tally(self, signed_years: DataFrame) -> DataFrame:
         # Joining first means that an update shuffles only the links of the revised patents.
         owned = skew_join(self._links, signed_years, "patent_id").distinct()

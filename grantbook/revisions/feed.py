@@ -45,14 +45,14 @@ def latest_revisions(usable: DataFrame) -> DataFrame:
     return usable.groupBy("patent_id").agg(latest.alias("latest")).select("patent_id", "latest.*")
 
 
-def revision_history(feed: DataFrame) -> DataFrame:
+def revision_history(feed: DataFrame, spellings: Sequence[str] = MISSING_SPELLINGS) -> DataFrame:
     """Each patent's numbered states with the period in which they held; the last one is open.
 
     A revision that repeats the state before it makes no new version.
     """
     state = F.struct("revision_kind", *PATENT_FIELDS)
     return (
-        Sequences.of(usable_revisions(feed).distinct(), ["patent_id"], REVISION_ORDER)
+        Sequences.of(usable_revisions(feed, spellings).distinct(), ["patent_id"], REVISION_ORDER)
         .with_previous("state_before", state)
         .where(~state.eqNullSafe(F.col("state_before")))
         .numbered("version_no")

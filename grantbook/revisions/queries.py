@@ -1,7 +1,8 @@
 """Applying the revisions in ``data_dir`` to the patents cleaned from it.
 
 Tables are kept in ``out_dir``, by default in the application's working space. The patents are
-stored there on the first call; later calls with the same folder only merge what is new.
+stored there on the first call; later calls with the same folder only merge what is new, so
+repeating a call gives the same result.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantbook.options import session_options
 from grantbook.revisions.company_counts import CompanyYearCounts, ownership_links
 from grantbook.revisions.feed import revision_history
-from grantbook.revisions.store import RevisedPatents, patent_differences
+from grantbook.revisions.store import RevisedPatents, patent_differences, with_revisions
 from grantbook.sources.parquet import store_parquet
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.scratch import materialize, output_path
@@ -19,9 +21,10 @@ from grantbook.tables import open_tables
 
 
 def _stored_patents(spark: SparkSession, data_dir: str, out_dir: str | None) -> RevisedPatents:
-    patents = RevisedPatents(spark, output_path(spark, out_dir, "revised"))
+    tables = open_tables(spark, data_dir)
+    patents = RevisedPatents(spark, output_path(spark, out_dir, "revised"), tables.options)
     if not patents.version:
-        patents.load(open_tables(spark, data_dir)["patents"])
+        patents.load(tables["patents"])
     return patents
 
 
@@ -40,39 +43,48 @@ def merge_patent_revisions(
 
 def patents_as_of(spark: SparkSession, data_dir: str, moment: str = "2026-04-01") -> DataFrame:
     """The patents with only the revisions made up to a moment, to reproduce a past report."""
-    patents = _stored_patents(spark, data_dir, out_dir=None)
+    tables = open_tables(spark, data_dir)
     made_by_then = F.col("revised_at") <= F.to_timestamp_ntz(F.lit(moment))
-    patents.merge(_feed(spark, data_dir).where(made_by_then))
-    return patents.read()
+    feed = _feed(spark, data_dir).where(made_by_then)
+    return with_revisions(tables["patents"], feed, tables.options)
 
 
 def patent_revision_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Every revised state of a patent with the period in which it held, as a stored table."""
-    history = revision_history(_feed(spark, data_dir))
+    history = revision_history(_feed(spark, data_dir), session_options(spark).missing_spellings)
     return store_parquet(history, output_path(spark, out_dir, "revision_history"))
 
 
-def revision_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the revisions, and list the patents that this added, removed or changed."""
+def revision_diff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: int | None = None
+) -> DataFrame:
+    """Merge the revisions, and list the patents that they have added, removed or changed.
+
+    The comparison is with the patents as loaded, or with the stored version ``since``.
+    """
     patents = _stored_patents(spark, data_dir, out_dir)
-    before = patents.version
     patents.merge(_feed(spark, data_dir))
+    before = patents.loaded_version if since is None else since
     revised = materialize(patents.revised_since(before), "revised")
     return patent_differences(patents.read(before, only=revised), patents.read(only=revised))
 
 
 def refresh_company_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: int | None = None
 ) -> DataFrame:
-    """Stored patent counts per company and year, before and after an update for the revisions."""
+    """Stored patent counts per company and year, before and after an update for the revisions.
+
+    "Before" is the patents as loaded, or their stored version ``since``.
+    """
     patents = _stored_patents(spark, data_dir, out_dir)
-    links = ownership_links(RawFolder(spark, data_dir))
+    links = ownership_links(RawFolder(spark, data_dir), patents.options)
     counts = CompanyYearCounts(spark, output_path(spark, out_dir, "company_counts"), patents, links)
     counts.update()
-    before = counts.read().withColumnRenamed("patents", "patents_before")
     patents.merge(_feed(spark, data_dir))
     counts.update()
+    before = counts.read_as_of(patents.loaded_version if since is None else since)
+    before = before.withColumnRenamed("patents", "patents_before")
     after = counts.read().withColumnRenamed("patents", "patents_after")
     return before.join(after, ["assignee_id", "year"], "full").fillna(0)

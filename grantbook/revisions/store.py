@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions, rule_for
+from grantbook.cleaning.rules import rule_for
+from grantbook.operators.joins import lacking_key, union_all
+from grantbook.options import DEFAULT_OPTIONS, CleaningOptions
 from grantbook.revisions.feed import (
     PATENT_FIELDS,
     REVISION_ORDER,
@@ -15,6 +17,7 @@ from grantbook.revisions.feed import (
 )
 from grantbook.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from grantbook.session import run_side_by_side
+from grantbook.sources.scratch import temporary_copy
 from grantbook.sources.versioned import VersionedTable
 
 _REVISION_COLUMNS = "revision_id BIGINT, revised_at TIMESTAMP_NTZ, removed BOOLEAN"
@@ -26,20 +29,36 @@ class RevisedPatents:
     A merge writes only the revised patents, in one atomic commit. A patent that was withdrawn or
     redated out of the cohort keeps a hidden row with the time of that revision, so that an older
     revision arriving later cannot bring it back. Merging is therefore safe to repeat, and the
-    result does not depend on how the revisions are split up or ordered.
+    result does not depend on how the revisions are split up or ordered. With ``buckets``, a merge
+    reads only those that hold its patents, which suits many small merges.
     """
 
-    def __init__(self, spark: SparkSession, path: str, options: CleaningOptions = DEFAULT_OPTIONS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        options: CleaningOptions = DEFAULT_OPTIONS,
+        buckets: int | None = None,
+    ):
         self.options = options
         revised = f"{CLEAN_SCHEMAS['patents'].toDDL()}, {_REVISION_COLUMNS}"
         unusable = f"{RAW_SCHEMAS['patent_revisions'].toDDL()}, reason STRING"
-        self._patents = VersionedTable(spark, f"{path}/rows", revised, ["patent_id"])
+        self._patents = VersionedTable(
+            spark, f"{path}/rows", revised, ["patent_id"], buckets=buckets
+        )
         self._unusable = VersionedTable(spark, f"{path}/unusable", unusable, ["revision_id"])
 
     @property
     def version(self) -> int:
         """The number of the latest commit; 0 before the first."""
-        return max((commit.version for commit in self._patents.history()), default=0)
+        latest = self._patents.latest()
+        return latest.version if latest else 0
+
+    @property
+    def loaded_version(self) -> int:
+        """The version of the last load, which every merge since then has noted."""
+        latest = self._patents.latest()
+        return (latest.source_version or latest.version) if latest else 0
 
     def load(self, patents: DataFrame) -> None:
         """Start over from clean patents that no revision has touched."""
@@ -50,7 +69,7 @@ class RevisedPatents:
         """Apply each patent's latest usable revision unless a later one is already applied."""
         spellings = self.options.missing_spellings
         commits = {
-            "patents": lambda: self._patents.upsert(self._changes(feed)),
+            "patents": lambda: self._apply(feed),
             "unusable": lambda: self._unusable.upsert(unusable_revisions(feed, spellings)),
         }
         run_side_by_side(self._patents.spark, lambda name: commits[name](), commits)
@@ -71,19 +90,35 @@ class RevisedPatents:
         """The revisions that were set aside, with the ``reason``."""
         return self._unusable.read()
 
-    def _applied(self, version: int | None = None) -> DataFrame:
-        revised = self._patents.read(version).where("revision_id IS NOT NULL")
-        return revised.select("patent_id", F.struct(*REVISION_ORDER).alias("applied"))
+    def _applied(self, version: int | None) -> DataFrame:
+        return _applied_revisions(self._patents.read(version))
 
-    def _changes(self, feed: DataFrame) -> DataFrame:
-        rule = rule_for("patents", self.options)
-        newer = (
-            latest_revisions(usable_revisions(feed, self.options.missing_spellings))
-            .join(self._applied(), "patent_id", "left")
-            .where(F.isnull("applied") | (F.struct(*REVISION_ORDER) > F.col("applied")))
-        )
-        # A withdrawal has no date, so it fails the year condition like a redated patent does.
-        return rule.prepare(newer).withColumn("removed", ~rule.keep.eqNullSafe(True))
+    def _apply(self, feed: DataFrame) -> None:
+        with temporary_copy(_revised_states(feed, self.options)) as states:
+            applied = _applied_revisions(self._patents.lookup(states))
+            is_newer = F.isnull("applied") | (F.struct(*REVISION_ORDER) > F.col("applied"))
+            changes = states.join(applied, "patent_id", "left").where(is_newer)
+            self._patents.upsert(changes, self.loaded_version)
+
+
+def _applied_revisions(stored: DataFrame) -> DataFrame:
+    revised = stored.where("revision_id IS NOT NULL")
+    return revised.select("patent_id", F.struct(*REVISION_ORDER).alias("applied"))
+
+
+def _revised_states(feed: DataFrame, options: CleaningOptions) -> DataFrame:
+    """Each revised patent as its last revision leaves it, and whether that has ``removed`` it."""
+    rule = rule_for("patents", options)
+    latest = latest_revisions(usable_revisions(feed, options.missing_spellings))
+    # A withdrawal has no date, so it fails the year condition like a redated patent does.
+    return rule.prepare(latest).withColumn("removed", ~rule.keep.eqNullSafe(True))
+
+
+def with_revisions(patents: DataFrame, feed: DataFrame, options: CleaningOptions) -> DataFrame:
+    """What :class:`RevisedPatents` would hold after one load and one merge, storing nothing."""
+    states = _revised_states(feed, options)
+    present = states.where("NOT removed").select(*patents.columns, "revision_id")
+    return union_all([lacking_key(patents, states, "patent_id"), present])
 
 
 def patent_differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def allow_splitting_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_HOT_KEYS, "true")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's owner finds right for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextlib.contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session leaves open, for the length of a ``with`` block."""

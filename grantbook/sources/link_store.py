@@ -17,6 +17,14 @@ LOOKUP_COLUMNS = {"patent": "patent_id", "inventor": "inventor_id", "company": "
 
 _SCHEMA = text_schema(*LOOKUP_COLUMNS.values(), "id", "lookup_by", "bucket", bucket=IntegerType())
 
+MIN_BUCKETS = 8
+BUCKET_BYTES = 4 << 30
+
+
+def buckets_for(size: int) -> int:
+    """A fitting number of buckets for links that take ``size`` bytes as text."""
+    return max(MIN_BUCKETS, size // BUCKET_BYTES)
+
 
 def _bucket(value: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")

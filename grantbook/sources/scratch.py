@@ -99,6 +99,29 @@ class TemporaryTables:
         self._folder.remove()
 
 
+class LatestCopy:
+    """The state of an iteration for one ``with`` block. Each copy replaces the one before it."""
+
+    def __init__(self) -> None:
+        self._held = contextlib.ExitStack()
+
+    def __enter__(self) -> LatestCopy:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._held.close()
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The previous copy may be read by ``rows``, and then goes."""
+        with self._held.pop_all():
+            return self._held.enter_context(temporary_copy(rows))
+
+    def write_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`write`, and count the rows as they are written."""
+        with self._held.pop_all():
+            return self._held.enter_context(TemporaryTables(rows.sparkSession)).write_counted(rows)
+
+
 @contextlib.contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize` for the length of a ``with`` block, for jobs that never end."""

@@ -1,13 +1,17 @@
 """A Parquet table that changes in atomic steps and is never modified in place.
 
-Each commit writes a new numbered folder, and counts only once Spark has put its success marker
-there. A job that stops halfway therefore leaves the table as it was. A commit holds either a
-whole snapshot or just the new rows of some keys, so a small change costs a small write.
+Each commit writes a new folder, and counts only once its numbered entry is in the table's log. A
+job that stops halfway therefore leaves the table as it was. A commit holds either a whole snapshot
+or just the new rows of some keys, so a small change costs a small write. An entry names all commits
+that make up its version, so neither readers nor writers go through the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import bisect
+import json
+import uuid
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantbook.operators.joins import having_key, lacking_key, skew_join, union_all
-from grantbook.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Location
+from grantbook.sources.bucketed import Buckets
+from grantbook.sources.files import Location
 
 # What a commit holds: the whole table, some keys, or all keys changed since the last snapshot.
 SNAPSHOT = "snapshot"
@@ -24,7 +29,7 @@ ALL_CHANGES = "merged"
 
 
 class Commit(NamedTuple):
-    """One step of a table's history.
+    """One step of a table's history, with its rows in ``folder``, in so many ``buckets`` if any.
 
     ``source_version`` is the writer's note of how far its own input had got. It becomes visible
     together with the rows, which lets an incremental job tell what it has already applied.
@@ -33,22 +38,16 @@ class Commit(NamedTuple):
     version: int
     kind: str
     source_version: int
-
-    @property
-    def folder(self) -> str:
-        """The name of the folder with this commit's rows."""
-        return f"v{self.version:08d}-{self.kind}-{self.source_version}"
-
-    @classmethod
-    def from_folder(cls, folder: str) -> Commit:
-        """The inverse of :attr:`folder`."""
-        version, kind, source_version = folder.removeprefix("v").split("-")
-        return cls(int(version), kind, int(source_version))
+    folder: str
+    buckets: int | None
 
 
 class VersionedTable:
     """A table with one writer at a time and any number of readers.
 
+    With ``buckets``, commits are laid out by the hash of the key, and a :meth:`lookup` reads only
+    the buckets that it touches and does not shuffle them. A table keeps its first layout.
+
     To bound the work of a read, every ``max_change_sets`` upserts are merged into one set, or into
     a new snapshot once they have outgrown the old one. Earlier folders stay in place for
     :meth:`read` of past versions, until you remove those that :meth:`superseded` lists.
@@ -61,96 +60,136 @@ class VersionedTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         max_change_sets: int = 16,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.max_change_sets = max_change_sets
+        self._buckets = buckets
+        self._known_version = 0
+
+    def latest(self) -> Commit | None:
+        """The last finished commit, if there is one."""
+        return next(reversed(self._in_effect()), None)
 
     def history(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        markers = Location(self.spark, f"{self.path}/v[0-9]*/{SUCCESS_MARKER}").matches()
-        return sorted(Commit.from_folder(marker.split("/")[-2]) for marker in markers)
+        """All finished commits, oldest first."""
+        return [self._entry(version)[-1] for version in range(1, self._latest_version() + 1)]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version`` (default: the latest). A table without commits is empty."""
-        snapshots, change_sets = self._commits_in_effect(version)
-        snapshot = self._scan(snapshots)
-        return self._overlay(snapshot, self._latest(change_sets)) if change_sets else snapshot
+        snapshots, change_sets = _by_kind(self._in_effect(version))
+        snapshot = self._scan(*snapshots)
+        if not change_sets:
+            return snapshot
+        return self._overlay(snapshot, self._newest(change_sets, self._scan))
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """Like :meth:`read` for just the keys in ``keys``, which spares resolving all others."""
-        snapshots, change_sets = self._commits_in_effect(version)
-        return self._latest(snapshots + change_sets, keys)
+        """Like :meth:`read` for just the keys in ``keys``, which is read more than once."""
+        commits = self._in_effect(version)
+        if not commits or not commits[-1].buckets:
+            return self._newest(commits, lambda each: having_key(self._scan(each), keys, *self.key))
+        layout = Buckets(self.key, commits[-1].buckets)
+        touched = layout.touched_by(keys)
+        wanted = keys.select(self.key).distinct().repartition(layout.count, *self.key)
+
+        def scan(commit: Commit) -> DataFrame:
+            rows = layout.read(self.spark, self._folder(commit), self.schema.toDDL(), touched)
+            return rows.join(wanted, self.key, "left_semi").select(rows.columns)
+
+        return self._newest(commits, scan)
 
     def replace(self, rows: DataFrame, source_version: int = 0) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.to(self.schema), SNAPSHOT, source_version)
+        self._commit(rows, SNAPSHOT, source_version, builds_on=[])
 
     def upsert(self, rows: DataFrame, source_version: int = 0) -> None:
         """Replace all stored rows of each key in ``rows`` by those given. No key may be null."""
-        snapshots, change_sets = self._commits_in_effect()
+        snapshots, change_sets = _by_kind(self._in_effect())
         rows = rows.to(self.schema)
         if len(change_sets) < self.max_change_sets:
-            self._commit(rows, CHANGES, source_version)
+            self._commit(rows, CHANGES, source_version, snapshots + change_sets)
         elif self._size(change_sets) < self._size(snapshots):
-            merged = self._overlay(self._latest(change_sets), rows)
-            self._commit(merged, ALL_CHANGES, source_version)
+            merged = self._overlay(self._newest(change_sets, self._scan), rows)
+            self._commit(merged, ALL_CHANGES, source_version, snapshots)
         else:
-            self._commit(self._overlay(self.read(), rows), SNAPSHOT, source_version)
+            self.replace(self._overlay(self.read(), rows), source_version)
 
     def superseded(self) -> list[str]:
         """The folders that only reads of past versions still need."""
-        snapshots, change_sets = self._commits_in_effect()
-        return self._folders([old for old in self.history() if old not in snapshots + change_sets])
-
-    def _commits_in_effect(self, version: int | None = None) -> tuple[list[Commit], list[Commit]]:
-        """The snapshot, if there is one, and the change sets that lie on top of it."""
-        snapshots, change_sets = [], []
-        for commit in self.history():
-            if version is not None and commit.version > version:
-                break
-            if commit.kind == SNAPSHOT:
-                snapshots, change_sets = [commit], []
-            elif commit.kind == ALL_CHANGES:
-                change_sets = [commit]
-            else:
-                change_sets.append(commit)
-        return snapshots, change_sets
-
-    def _folders(self, commits: Sequence[Commit]) -> list[str]:
-        return [f"{self.path}/{commit.folder}" for commit in commits]
+        current = self._in_effect()
+        return [self._folder(commit) for commit in self.history() if commit not in current]
 
-    def _size(self, commits: Sequence[Commit]) -> int:
-        return sum(Location(self.spark, folder).total_size() for folder in self._folders(commits))
+    def _log_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/_log/{version:08d}.json")
+
+    def _entry(self, version: int) -> list[Commit]:
+        """The commits of a version; none if its writer stopped before the entry was complete."""
+        try:
+            return [Commit(**each) for each in json.loads(self._log_file(version).read_text())]
+        except json.JSONDecodeError:
+            return []
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*self._folders(commits))
+    def _latest_version(self) -> int:
+        """The log has no gaps, so doubling and halving steps find its end in a few probes."""
 
-    def _latest(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:
-        """The rows of each key, or each of ``keys``, from the last commit that has the key."""
+        def is_absent(version: int) -> bool:
+            return not self._log_file(version).exists()
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else having_key(rows, keys, *self.key)
+        last, step = self._known_version, 1
+        while not is_absent(last + step):
+            last, step = last + step, 2 * step
+        last += bisect.bisect_left(range(last + 1, last + step), True, key=is_absent)
+        if last > self._known_version:
+            self._known_version = last if self._entry(last) else last - 1
+        return self._known_version
 
+    def _in_effect(self, version: int | None = None) -> list[Commit]:
+        latest = self._latest_version()
+        version = latest if version is None else min(version, latest)
+        return self._entry(version) if version > 0 else []
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.folder}"
+
+    def _size(self, commits: Sequence[Commit]) -> int:
+        return sum(Location(self.spark, self._folder(commit)).total_size() for commit in commits)
+
+    def _scan(self, *commits: Commit) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, commits))
+
+    def _newest(self, commits: Sequence[Commit], scan: Callable[[Commit], DataFrame]) -> DataFrame:
+        """The scanned rows of each key from the last commit that has the key."""
         if len(commits) <= 1:
-            return wanted(self._scan(commits))
-        rows = wanted(
-            union_all(
-                self._scan([commit]).withColumn("_version", F.lit(commit.version))
-                for commit in commits
-            )
-        )
+            return scan(commits[0]) if commits else self._scan()
+        rows = union_all(scan(each).withColumn("_version", F.lit(each.version)) for each in commits)
         newest = rows.groupBy(self.key).agg(F.max("_version").alias("_version"))
         return skew_join(rows, newest, [*self.key, "_version"], "left_semi").drop("_version")
 
     def _overlay(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         return lacking_key(stored, changed, *self.key).unionByName(changed)
 
-    def _commit(self, rows: DataFrame, kind: str, source_version: int) -> None:
-        # Folders of unfinished commits keep their numbers, so nothing is ever written over.
-        folders = Location(self.spark, f"{self.path}/v[0-9]*").matches()
-        taken = [Commit.from_folder(folder.split("/")[-1]).version for folder in folders]
-        commit = Commit(max(taken, default=0) + 1, kind, source_version)
-        rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{commit.folder}")
+    def _commit(
+        self, rows: DataFrame, kind: str, source_version: int, builds_on: Sequence[Commit]
+    ) -> None:
+        last, rows = self.latest(), rows.to(self.schema)
+        version, buckets = (last.version + 1, last.buckets) if last else (1, self._buckets)
+        # An unfinished commit may have left a folder with this version; it is never written over.
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+        commit = Commit(version, kind, source_version, folder, buckets)
+        if buckets:
+            layout = Buckets(self.key, buckets)
+            together = rows.withColumn("_bucket", layout.number).hint("rebalance", "_bucket")
+            layout.write(together.drop("_bucket"), self._folder(commit))
+        else:
+            rows.write.parquet(self._folder(commit))
+        entry = [each._asdict() for each in (*builds_on, commit)]
+        self._log_file(version).write_text(json.dumps(entry))
+
+
+def _by_kind(commits: Sequence[Commit]) -> tuple[list[Commit], list[Commit]]:
+    """The snapshot, if there is one, and the change sets that lie on top of it."""
+    snapshots = [commit for commit in commits if commit.kind == SNAPSHOT]
+    return snapshots, list(commits[len(snapshots) :])

@@ -4,37 +4,52 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from grantbook.schemas import CLEAN_SCHEMAS
+from grantbook.schemas import CLEAN_SCHEMAS, OPTIONAL_TABLES
 from grantbook.sources.files import InputError, Location, require_complete
+from grantbook.sources.link_store import LinkStore
 from grantbook.sources.parquet import store_parquet
+from grantbook.sources.stamps import Stamp, StampedFolder
 
 PARTITION_COLUMNS = {"patents": ("year",)}
+SORT_COLUMNS = {"inventors": ("location_id",)}
 
+# The copy of the link table that is laid out for lookups by each of its three ids.
+LINK_LOOKUP = "link_lookup"
 
-class Warehouse:
-    """A folder of stored tables. Any later session can open it; no metastore is needed."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+class Warehouse(StampedFolder):
+    """A folder of stored tables. Any later session can open it; no metastore is needed."""
 
     def table_path(self, name: str) -> str:
-        """The folder of one table."""
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether the table has been stored."""
-        return Location(self.spark, self.table_path(name)).exists()
+        """Whether the table has been stored, and is not left over from a load of other patents."""
+        stored = Location(self.spark, self.table_path(name)).exists()
+        return stored and (name not in (*OPTIONAL_TABLES, LINK_LOOKUP) or self.is_current(name))
 
-    def write(self, name: str, rows: DataFrame) -> None:
+    def write(self, name: str, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Create the table with its declared columns, or replace all its rows if it exists."""
-        declared = rows.to(CLEAN_SCHEMAS[name])
-        store_parquet(declared, self.table_path(name), PARTITION_COLUMNS.get(name, ()))
+        layout = PARTITION_COLUMNS.get(name, ()), SORT_COLUMNS.get(name, ())
+        store_parquet(rows.to(CLEAN_SCHEMAS[name]), self.table_path(name), *layout)
+        if name == "patents" or name in OPTIONAL_TABLES:
+            self.put_stamp(name, stamp)
+
+    def write_link_lookup(self, links: DataFrame, buckets: int, stamp: Stamp | None = None) -> None:
+        """Replace what :meth:`link_lookup` opens."""
+        LinkStore(self.spark, self.table_path(LINK_LOOKUP)).store(links, buckets)
+        self.put_stamp(LINK_LOOKUP, stamp)
+
+    def link_lookup(self) -> LinkStore:
+        """The links, for fetching those of one patent, inventor or company."""
+        if not self.has(LINK_LOOKUP):
+            raise InputError(f"No links are laid out for lookups in {self.path}; load the tables")
+        return LinkStore(self.spark, self.table_path(LINK_LOOKUP))
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows. An absent or half-written table is an error."""
+        """The table's rows. An absent, left-over or half-written table is an error."""
         if not self.has(name):
             raise InputError(f"Table {name} is not stored in {self.path}")
         require_complete(self.spark, self.table_path(name))
@@ -47,17 +62,29 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make every stored table available to this session's SQL under its own name."""
-        for name in filter(self.has, CLEAN_SCHEMAS):
-            self.read(name).createOrReplaceTempView(name)
+        for name in CLEAN_SCHEMAS:
+            if self.has(name):
+                self.read(name).createOrReplaceTempView(name)
+            else:
+                self.spark.catalog.dropTempView(name)
 
     def register_in_catalog(self, database: str) -> None:
-        """Declare the stored tables as external tables of ``database``, for other catalog users."""
+        """Declare the stored tables as external tables of ``database``, for other catalog users.
+
+        The declarations of left-over tables are withdrawn; their files stay.
+        """
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        for name in filter(self.has, CLEAN_SCHEMAS):
+        for name in CLEAN_SCHEMAS:
             table = f"{database}.{name}"
-            if not self.spark.catalog.tableExists(table):
+            declared = self.spark.catalog.tableExists(table)
+            if not self.has(name):
+                if declared and self._is_declaration_of(name, table):
+                    self.spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+                continue
+            if not declared:
                 self._declare(name, table)
-            self._require_same_folder(name, table)
+            elif not self._is_declaration_of(name, table):
+                raise ValueError(f"The catalog already has {table}, and it is not from {self.path}")
             if name in PARTITION_COLUMNS:
                 self.spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
             self.spark.catalog.refreshTable(table)
@@ -70,9 +97,10 @@ class Warehouse:
             {"table": table, "path": self.table_path(name)},
         )
 
-    def _require_same_folder(self, name: str, table: str) -> None:
-        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
-        declared = json.loads(details.first()[0]).get("location")
+    def _is_declaration_of(self, name: str, table: str) -> bool:
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
+        details = json.loads(described.first()[0])
+        if details.get("type") != "EXTERNAL":
+            return False
         stored = Location(self.spark, self.table_path(name)).address()
-        if not declared or Location(self.spark, declared).address() != stored:
-            raise ValueError(f"The catalog already has {table}, and it is not stored in {stored}")
+        return Location(self.spark, details["location"]).address() == stored

@@ -2,6 +2,7 @@
 
 The distinct counts remember every pair that they have seen, so their state grows with the data.
 It is keyed by the pair, which spreads a dominant country or company over all state partitions.
+Only the pairs that are new are looked up in the cohort and added to the stored counts.
 """
 
 from __future__ import annotations
@@ -9,14 +10,16 @@ from __future__ import annotations
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from grantbook.functions.dates import calendar_date
+from grantbook.operators.joins import union_all
 from grantbook.operators.ranking import largest_first, top_rows
+from grantbook.sources.scratch import TemporaryTables
 from grantbook.sources.versioned import VersionedTable
-from grantbook.streaming.job import StreamJob
+from grantbook.streaming.job import CohortJob, StreamJob
 
 
 class _PublishedCounts(StreamJob):
@@ -50,49 +53,57 @@ class WeeklyGrants(_PublishedCounts):
         return counts.writeStream.outputMode("complete").foreachBatch(self._result.replace)
 
 
-class CountryCounts(_PublishedCounts):
+def _has_absorbed(table: VersionedTable, batch_id: int) -> bool:
+    latest = table.latest()
+    return latest is not None and latest.source_version >= batch_id
+
+
+class CountryCounts(_PublishedCounts, CohortJob):
     """Each country's number of distinct cohort patents."""
 
     feeds = ("raw_inventors",)
     schema = "country STRING, patent_count BIGINT"
 
-    def writer(self, raw_inventors: DataFrame) -> DataStreamWriter:
-        counts = (
-            self._screen("inventors", raw_inventors)
-            .join(self._cohort(), "patent_id", "left_semi")
-            .join(self._locations(), "location_id")
-            .select("country", "patent_id")
-            .dropDuplicates()
-            .groupBy("country")
-            .agg(F.count("*").alias("patent_count"))
-        )
-        return counts.writeStream.outputMode("complete").foreachBatch(self._result.replace)
+    def arrivals(self, raw_inventors: DataFrame) -> DataFrame:
+        located = self._screen("inventors", raw_inventors).join(self._locations(), "location_id")
+        return located.select("country", "patent_id").dropDuplicates()
 
+    def absorb(self, rows: DataFrame, batch_id: int, scratch: TemporaryTables) -> None:
+        if not _has_absorbed(self._result, batch_id):
+            both = self.read().union(rows.select("country", F.lit(1)))
+            totals = both.groupBy("country").agg(F.sum("patent_count").alias("patent_count"))
+            self._result.replace(totals, batch_id)
 
-class CompanyLeaderboard(_PublishedCounts):
+
+class CompanyLeaderboard(_PublishedCounts, CohortJob):
     """The companies with the most distinct cohort patents, ``length`` of them."""
 
     feeds = ("raw_assignees",)
     schema = "position BIGINT, assignee_id STRING, name STRING, patent_count BIGINT"
     length = 20
 
-    def writer(self, raw_assignees: DataFrame) -> DataStreamWriter:
-        changed = (
-            self._screen("companies", raw_assignees)
-            .join(self._cohort(), "patent_id", "left_semi")
-            .select("assignee_id", "patent_id", "name")
-            .dropDuplicates(["assignee_id", "patent_id"])
-            .groupBy("assignee_id")
-            .agg(F.min("name").alias("name"), F.count("*").alias("patent_count"))
-        )
-        return changed.writeStream.outputMode("update").foreachBatch(self._publish)
-
-    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+    @cached_property
+    def _totals(self) -> VersionedTable:
+        schema = "company STRING, assignee_id STRING, name STRING, patent_count BIGINT"
+        return self._keyed_table("totals", schema, "company")
+
+    def arrivals(self, raw_assignees: DataFrame) -> DataFrame:
+        owners = self._screen("companies", raw_assignees).select("assignee_id", "patent_id", "name")
+        return owners.dropDuplicates(["assignee_id", "patent_id"])
+
+    def absorb(self, rows: DataFrame, batch_id: int, scratch: TemporaryTables) -> None:
+        def per_company(counts: DataFrame, total: Column) -> DataFrame:
+            # A table's key may not be null, and the companies without an id form a group too.
+            key = F.to_json(F.array("assignee_id")).alias("company")
+            figures = F.min("name").alias("name"), total.alias("patent_count")
+            return counts.groupBy("assignee_id").agg(key, *figures)
+
+        gained = scratch.write(per_company(rows, F.count("*")))
+        totals = self._totals.lookup(gained)
+        if not _has_absorbed(self._totals, batch_id):
+            totals = scratch.write(per_company(totals.unionByName(gained), F.sum("patent_count")))
+            self._totals.upsert(totals, batch_id)
         # Counts only grow, so the new leaders are among the old ones and those that just changed.
-        contenders = (
-            changed.unionByName(self.read().drop("position"))
-            .groupBy("assignee_id")
-            .agg(F.min("name").alias("name"), F.max("patent_count").alias("patent_count"))
-        )
+        contenders = per_company(union_all([totals, self.read()]), F.max("patent_count"))
         leaders = top_rows(contenders, self.length, largest_first("patent_count", "assignee_id"))
         self._result.replace(leaders, batch_id)

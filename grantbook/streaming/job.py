@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from grantbook.cleaning.rules import DEFAULT_OPTIONS, CleaningOptions, rule_for
+from grantbook.cleaning.rules import in_cohort, rule_for
+from grantbook.options import CleaningOptions, session_options
 from grantbook.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
-from grantbook.session import STATE_ON_DISK, unless_set
+from grantbook.session import (
+    STATE_ON_DISK,
+    allow_splitting_hot_keys,
+    shuffle_partitions,
+    unless_set,
+)
+from grantbook.sources.bucketed import MAX_BUCKETS
+from grantbook.sources.files import Location
+from grantbook.sources.scratch import TemporaryTables
 from grantbook.sources.versioned import VersionedTable
 from grantbook.tables import PatentTables
 
@@ -32,7 +41,8 @@ class StreamJob(ABC):
     uses a watermark, because patent rows arrive years late and must still count.
 
     What a job needs of ``tables``, such as the cohort, it copies when it first runs. All batches
-    therefore see the same rows, and a restart does not need ``tables`` again.
+    therefore see the same rows, and a restart does not need ``tables`` again. The same goes for the
+    ``options``, which are those of the tables unless given.
     """
 
     feeds: ClassVar[tuple[str, ...]]
@@ -43,12 +53,18 @@ class StreamJob(ABC):
         spark: SparkSession,
         path: str,
         tables: PatentTables | None = None,
-        options: CleaningOptions = DEFAULT_OPTIONS,
+        options: CleaningOptions | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.options = options
         self._tables = tables
+        self._saved_options = Location(spark, f"{path}/options.json")
+        asked = options or (tables and tables.options)
+        self.options = asked or session_options(spark)
+        if self._saved_options.exists():
+            self.options = CleaningOptions.from_json(self._saved_options.read_text())
+            if asked and asked != self.options:
+                raise ValueError(f"The job in {path} was started with {self.options}")
 
     @abstractmethod
     def writer(self, *feeds: DataFrame) -> DataStreamWriter:
@@ -62,6 +78,9 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"1 minute"``, or else until the feeds run dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*feeds).option("checkpointLocation", f"{self.path}/checkpoint")
+        if not self._saved_options.exists():
+            self._saved_options.write_text(self.options.to_json())
+        allow_splitting_hot_keys(self.spark)
         with unless_set(self.spark, STATE_ON_DISK):
             return writer.trigger(**trigger).start()
 
@@ -77,17 +96,46 @@ class StreamJob(ABC):
             raise ValueError(f"{type(self).__name__} needs the patent tables when it first runs")
         return self._tables
 
-    def _cohort(self) -> DataFrame:
-        return self._fixed("cohort", "patent_id STRING", lambda tables: tables.cohort)
+    @property
+    def _buckets(self) -> int:
+        return min(shuffle_partitions(self.spark), MAX_BUCKETS)
+
+    def _keyed_table(self, name: str, schema: str, key: str) -> VersionedTable:
+        """A table of the job in which a batch can look up its keys without reading the rest."""
+        path = f"{self.path}/{name}"
+        return VersionedTable(self.spark, path, schema, [key], buckets=self._buckets)
 
     def _locations(self) -> DataFrame:
-        schema = CLEAN_SCHEMAS["locations"].toDDL()
-        return self._fixed("locations", schema, lambda tables: tables["locations"])
-
-    def _fixed(
-        self, name: str, schema: str, pick: Callable[[PatentTables], DataFrame]
-    ) -> DataFrame:
-        copy = VersionedTable(self.spark, f"{self.path}/{name}", schema)
-        if not copy.history():
-            copy.replace(pick(self._initial_tables()))
+        copy = VersionedTable(self.spark, f"{self.path}/locations", CLEAN_SCHEMAS["locations"])
+        if not copy.latest():
+            copy.replace(self._initial_tables()["locations"])
         return copy.read()
+
+
+class CohortJob(StreamJob):
+    """A job that takes in each batch's rows of cohort patents, at a cost that follows the batch."""
+
+    @abstractmethod
+    def arrivals(self, *feeds: DataFrame) -> DataFrame:
+        """The stream of rows with a ``patent_id``, in or out of the cohort."""
+
+    @abstractmethod
+    def absorb(self, rows: DataFrame, batch_id: int, scratch: TemporaryTables) -> None:
+        """Update the result with a batch's rows in the cohort. The batch may have come before."""
+
+    @cached_property
+    def cohort(self) -> VersionedTable:
+        """The job's copy of the cohort."""
+        return self._keyed_table("cohort", "patent_id STRING", "patent_id")
+
+    def writer(self, *feeds: DataFrame) -> DataStreamWriter:
+        if not self.cohort.latest():
+            self.cohort.replace(self._initial_tables().cohort)
+        return self.arrivals(*feeds).writeStream.foreachBatch(self._process)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with TemporaryTables(self.spark) as scratch:
+            # Read back in the job's own session, since a stream's has no adaptive execution.
+            batch.write.parquet(path := scratch.path("batch"))
+            rows = self.spark.read.schema(batch.schema).parquet(path)
+            self.absorb(in_cohort(rows, self.cohort.lookup(rows)), batch_id, scratch)

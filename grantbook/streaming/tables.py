@@ -13,9 +13,9 @@ from grantbook.operators.joins import union_all
 from grantbook.revisions.store import RevisedPatents
 from grantbook.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from grantbook.sources import shards
-from grantbook.sources.scratch import temporary_copy
+from grantbook.sources.scratch import TemporaryTables
 from grantbook.sources.versioned import VersionedTable
-from grantbook.streaming.job import StreamJob
+from grantbook.streaming.job import CohortJob, StreamJob
 
 
 class PatentFileIngest(StreamJob):
@@ -58,7 +58,7 @@ class RevisionApplier(StreamJob):
     @cached_property
     def patents(self) -> RevisedPatents:
         """The stored table, which also has the revisions that were set aside as unusable."""
-        return RevisedPatents(self.spark, f"{self.path}/result", self.options)
+        return RevisedPatents(self.spark, f"{self.path}/result", self.options, self._buckets)
 
     def writer(self, patent_revisions: DataFrame) -> DataStreamWriter:
         if not self.patents.version:
@@ -69,7 +69,7 @@ class RevisionApplier(StreamJob):
         return self.patents.read()
 
 
-class RelationshipLinker(StreamJob):
+class RelationshipLinker(CohortJob):
     """Maintains the link table between inventors and companies from a feed of each.
 
     Either side of a patent may come first, and the other any time later. Each batch relinks the
@@ -80,29 +80,29 @@ class RelationshipLinker(StreamJob):
     feeds = ("raw_inventors", "raw_assignees")
 
     @cached_property
-    def _links(self) -> VersionedTable:
+    def links(self) -> VersionedTable:
+        """The stored links with their two flags."""
         schema = f"{CLEAN_SCHEMAS['relationships'].toDDL()}, staffed BOOLEAN, owned BOOLEAN"
-        return VersionedTable(self.spark, f"{self.path}/result", schema, ["patent_id"])
+        return self._keyed_table("result", schema, "patent_id")
 
-    def writer(self, raw_inventors: DataFrame, raw_assignees: DataFrame) -> DataStreamWriter:
+    def arrivals(self, raw_inventors: DataFrame, raw_assignees: DataFrame) -> DataFrame:
         inventors = self._screen("inventors", raw_inventors)
         companies = self._screen("companies", raw_assignees)
-        arrivals = union_all(
+        return union_all(
             [
                 inventors.selectExpr("patent_id", "inventor_id", "TRUE AS staffed"),
                 companies.selectExpr("patent_id", "assignee_id AS company_id", "TRUE AS owned"),
             ]
         )
-        in_scope = arrivals.join(self._cohort(), "patent_id")
-        return in_scope.writeStream.foreachBatch(self._relink)
 
     def read(self) -> DataFrame:
-        return self._links.read().select(CLEAN_SCHEMAS["relationships"].names)
-
-    def _relink(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_copy(self._links.lookup(batch).unionByName(batch)) as known:
-            links = link_sides(
-                known.where("staffed").select("patent_id", "inventor_id", "staffed").distinct(),
-                known.where("owned").select("patent_id", "company_id", "owned").distinct(),
-            )
-            self._links.upsert(links, batch_id)
+        return self.links.read().select(CLEAN_SCHEMAS["relationships"].names)
+
+    def absorb(self, rows: DataFrame, batch_id: int, scratch: TemporaryTables) -> None:
+        rows = scratch.write(rows)
+        known = scratch.write(self.links.lookup(rows).unionByName(rows))
+        links = link_sides(
+            known.where("staffed").select("patent_id", "inventor_id", "staffed").distinct(),
+            known.where("owned").select("patent_id", "company_id", "owned").distinct(),
+        )
+        self.links.upsert(links, batch_id)

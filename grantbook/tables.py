@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.cleaning.relationships import build_relationships
-from grantbook.cleaning.rules import (
-    DEFAULT_OPTIONS,
-    CleaningOptions,
-    cohort_of,
-    in_cohort,
-    rule_for,
-)
+from grantbook.cleaning.rules import cohort_of, in_cohort, rule_for
 from grantbook.functions.dates import calendar_date, leading_year
-from grantbook.operators.joins import shuffle_join
+from grantbook.operators.joins import skew_join
+from grantbook.options import CleaningOptions, session_options
 from grantbook.session import allow_splitting_hot_keys
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.warehouse import Warehouse
@@ -28,10 +24,17 @@ PARTY_IDS = {"inventors": "inventor_id", "companies": "assignee_id"}
 class PatentTables(ABC):
     """Lazy access to the clean tables by name, as in ``tables["inventors"]``."""
 
+    options: CleaningOptions
+    """How the tables are, or were, cleaned."""
+
     @abstractmethod
     def __getitem__(self, name: str) -> DataFrame:
         """A clean table with its declared columns."""
 
+    def of_all_years(self) -> PatentTables | None:
+        """The same tables without the limit on the grant year, if the earlier rows are there."""
+        return None
+
     def unscoped(self, name: str) -> DataFrame:
         """A table's rows, possibly repeated and possibly with rows of patents outside the cohort.
 
@@ -105,7 +108,7 @@ class PatentTables(ABC):
 
     def with_year(self, rows: DataFrame) -> DataFrame:
         """The rows of cohort patents, with the ``year`` of their patent."""
-        return shuffle_join(rows, self.patent_years, "patent_id")
+        return skew_join(rows, self.patent_years, "patent_id")
 
     def dated_links(self, name: str) -> DataFrame:
         """The distinct ``patent_id``, ``year`` and party id of ``inventors`` or ``companies``."""
@@ -119,11 +122,11 @@ class PatentTables(ABC):
 class CleanedTables(PatentTables):
     """Clean tables computed on the fly from a folder of raw tables."""
 
-    def __init__(self, raw: RawFolder, options: CleaningOptions = DEFAULT_OPTIONS):
+    def __init__(self, raw: RawFolder, options: CleaningOptions | None = None):
         allow_splitting_hot_keys(raw.spark)
         self.raw = raw
-        self.options = options
-        self.rule = cache(lambda name: rule_for(name, options))
+        self.options = options or session_options(raw.spark)
+        self.rule = cache(lambda name: rule_for(name, self.options))
         self._screened = cache(self._screen)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -131,11 +134,14 @@ class CleanedTables(PatentTables):
             return build_relationships(self["inventors"], self["companies"])
         return self.rule(name).deduplicate(self.with_repeats(name))
 
+    def of_all_years(self) -> PatentTables:
+        return CleanedTables(self.raw, replace(self.options, min_grant_year=0))
+
     def unscoped(self, name: str) -> DataFrame:
         return self._screened(name)
 
     def scoped(self, rows: DataFrame) -> DataFrame:
-        return shuffle_join(rows, self.cohort, "patent_id")
+        return skew_join(rows, self.cohort, "patent_id")
 
     def with_repeats(self, name: str) -> DataFrame:
         """Exactly the raw rows that pass a table's conditions, before repeats are removed."""
@@ -153,15 +159,19 @@ class StoredTables(PatentTables):
     def __init__(self, warehouse: Warehouse):
         allow_splitting_hot_keys(warehouse.spark)
         self.warehouse = warehouse
+        self.options = warehouse.stamp_of("patents").options or session_options(warehouse.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.warehouse.read(name)
 
 
 def open_tables(
-    spark: SparkSession, data_dir: str, options: CleaningOptions = DEFAULT_OPTIONS
+    spark: SparkSession, data_dir: str, options: CleaningOptions | None = None
 ) -> PatentTables:
-    """The clean tables of a folder that holds either stored tables or raw tables."""
+    """The clean tables of a folder that holds either stored tables or raw tables.
+
+    Raw tables are cleaned with ``options``, by default the session's.
+    """
     warehouse = Warehouse(spark, data_dir)
     if warehouse.has("patents"):
         return StoredTables(warehouse)

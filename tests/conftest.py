@@ -44,6 +44,8 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def corpus_dir() -> str:
     """Some thousands of realistic patents."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

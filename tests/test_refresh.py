@@ -8,15 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from grantbook import open_tables
+from grantbook.analytics.queries import technology_leaders
 from grantbook.cleaning.files import CleanFolder
 from grantbook.cli import main
+from grantbook.plans import figures
 from grantbook.plans.clean import as_warehouse, clean_raw_folder
 from grantbook.plans.journal import Journal
+from grantbook.plans.load import load_clean_tables
+from grantbook.plans.publish import ReportFolder
+from grantbook.plans.queries import relationship_lookup
 from grantbook.plans.refresh import refresh
 from grantbook.plans.samples import check_sample, export_sample
 from grantbook.reporting.sql_script import run_sql, split_script, standard_queries
 from grantbook.schemas import CORE_TABLES
 from grantbook.sources.files import InputError
+from grantbook.sources.warehouse import Warehouse
 from tests.example import CLEAN_EXAMPLE, EXAMPLE
 from tests.support import assert_same_rows, expected_rows, frame, rows_of, write_raw_tsv
 
@@ -44,11 +50,13 @@ def refreshed(spark, tmp_path_factory):
     """A refresh of the example, run over the outputs of an earlier refresh of other data."""
     root = tmp_path_factory.mktemp("refresh")
     write_raw_tsv(root / "raw", **{**EXAMPLE, "raw_patents": [(None, "plant", "2019-01-01")]})
-    earlier_counts = refresh(spark, *folders(root))
+    earlier_counts = refresh(spark, *folders(root), optional_tables=["classifications"])
+    Warehouse(spark, str(root / "tables")).register_in_catalog("refreshed")
     assert not (root / "clean" / "clean_abstracts.csv").exists()
     write_raw_tsv(root / "raw", **EXAMPLE)
     counts = refresh(spark, *folders(root), optional_tables=["abstracts"])
-    return SimpleNamespace(root=root, counts=counts, earlier_counts=earlier_counts)
+    views = {table.name for table in spark.catalog.listTables() if table.isTemporary}
+    return SimpleNamespace(root=root, counts=counts, earlier_counts=earlier_counts, views=views)
 
 
 def test_a_refresh_replaces_earlier_outputs(spark, refreshed):
@@ -57,6 +65,46 @@ def test_a_refresh_replaces_earlier_outputs(spark, refreshed):
     assert_same_rows(abstracts, CLEAN_EXAMPLE["abstracts"])
 
 
+def test_an_optional_table_of_an_earlier_refresh_counts_as_absent(spark, refreshed):
+    _, clean, tables, _ = folders(refreshed.root)
+    with pytest.raises(InputError, match="classifications is not stored"):
+        technology_leaders(spark, tables)
+    with pytest.raises(InputError, match="left over"):
+        load_clean_tables(spark, clean, tables, optional_tables=["classifications"])
+    assert "abstracts" in refreshed.views and "classifications" not in refreshed.views
+    Warehouse(spark, tables).register_in_catalog("refreshed")
+    assert spark.catalog.tableExists("refreshed.abstracts")
+    assert not spark.catalog.tableExists("refreshed.classifications")
+
+
+def test_loaded_tables_have_their_access_paths(spark, refreshed, capsys):
+    tables = refreshed.root / "tables"
+    found = relationship_lookup(spark, str(tables), {"company": "c2"})
+    assert all(path.startswith((tables / "link_lookup").as_uri()) for path in found.inputFiles())
+    before = {file: file.stat().st_mtime_ns for file in tables.rglob("*")}
+    assert_same_rows(found, [("company", "100", "i1", "c2"), ("company", "100", "i2", "c2")])
+    main(["lookup", "--tables", str(tables), "inventor", "i3"])
+    assert "D200" in capsys.readouterr().out
+    assert before == {file: file.stat().st_mtime_ns for file in tables.rglob("*")}
+    for file in (tables / "inventors").glob("part-*"):
+        places = [place or "" for place in pq.read_table(file)["location_id"].to_pylist()]
+        assert places == sorted(places)
+
+
+def test_control_figures(spark, refreshed):
+    _, clean, tables, reports = folders(refreshed.root)
+    cleaned = rows_of(figures.clean_file_figures(CleanFolder(spark, clean)))
+    stored = rows_of(figures.stored_table_figures(Warehouse(spark, tables)))
+    assert len(cleaned) == len(stored) == 20
+    assert {("inventors", "name", 6, 1, 3, 35), ("patents", "year", 5, 0, 3, 20)} <= set(cleaned)
+    assert ("relationships", "company_id", 3, 9, 4, "c1", "c2") in stored
+    published = figures.refresh_figures(Warehouse(spark, tables), ReportFolder(spark, reports))
+    amounts = {(section, item): amount for section, item, amount in published.collect()}
+    assert len(amounts) == 6 + 3 + 4 + 2 + 2 + 3
+    assert amounts["table", "relationships"] == 9 and amounts["summary", "total_inventors"] == 4
+    assert amounts["top_inventors", "1"] == amounts["yearly_trends", "2016"] == 3
+
+
 def test_rows_read_kept_and_stored_are_reported(refreshed):
     assert refreshed.counts["patents"] == {"read": 7, "kept": 5, "stored": 5}
     assert refreshed.counts["applications"] == {"read": 7, "kept": 3, "stored": 3}
@@ -117,6 +165,11 @@ def test_bad_input_fails_before_anything_is_written(spark, tmp_path):
     (tmp_path / "raw" / "g_application.tsv").write_text("patent_id\tfiled\n")
     with pytest.raises(InputError, match="g_application.tsv lacks .* filing_date"):
         clean_raw_folder(spark, raw_dir, str(tmp_path / "clean"))
+    # A quote is left open on purpose.
+    unclosed = 'patent_id\tfiling_date\n"0\t2012\n' + "1\t2012\n" * 999
+    (tmp_path / "raw" / "g_application.tsv").write_text(unclosed)
+    with pytest.raises(InputError, match="g_application.tsv ends inside a quoted field"):
+        clean_raw_folder(spark, raw_dir, str(tmp_path / "clean"))
     (tmp_path / "raw" / "g_application.tsv").unlink()
     with pytest.raises(InputError, match="g_application.tsv .*does not exist"):
         clean_raw_folder(spark, raw_dir, str(tmp_path / "clean"))
@@ -126,6 +179,15 @@ def test_bad_input_fails_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "clean").exists()
 
 
+def test_cleaning_reads_mixed_line_ends_and_blank_records(spark, tmp_path):
+    raw_dir = write_raw_tsv(tmp_path / "raw")
+    text = 'location_id\tcity\tdisambig_country\nL1\t"New\nYork"\tUS\r\n\t\t\r\n \t\t\n'
+    (tmp_path / "raw" / "g_location_disambiguated.tsv").write_text(text, newline="")
+    counts = clean_raw_folder(spark, raw_dir, str(tmp_path / "clean"))
+    assert counts["locations"] == {"read": 3, "kept": 1}
+    assert rows_of(CleanFolder(spark, str(tmp_path / "clean")).read("locations")) == [("L1", "US")]
+
+
 def test_clean_tables_may_be_plain_files_but_not_half_written_folders(spark, tmp_path):
     folder = CleanFolder(spark, str(tmp_path))
     header = "year,patent_id,patent_type,patent_date,patent_title"
@@ -178,5 +240,10 @@ def test_command_line(spark, refreshed, tmp_path, capsys):
     main(["query", "top_inventors", "--data", tables, "--set", "n=1", "--out", str(tmp_path)])
     stored = spark.read.parquet(str(tmp_path / "top_inventors"))
     assert rows_of(stored) == [(1, "i1", "Ana Ruiz", 2)]
+    main(["query", "yearly_grants", "--data", raw, "--min-grant-year", "2020", "--out", str(tmp_path)])
+    assert rows_of(spark.read.parquet(str(tmp_path / "yearly_grants"))) == [(2026, 1)]
+    assert open_tables(spark, tables).options.min_grant_year == 2016
+    with pytest.raises(SystemExit, match="were cleaned with"):
+        main(["query", "yearly_grants", "--data", tables, "--min-grant-year", "2020"])
     main(["list"])
     assert "Granted patents per year." in capsys.readouterr().out

@@ -41,9 +41,11 @@ def test_overlapping_merges_and_updates_equal_one_merge_and_a_recount(spark, awk
     assert_same_rows(counts.read(), [(*key, after) for *key, _, after in recount if after])
 
 
-def test_a_second_delivery_of_the_same_feed_changes_nothing(spark, awkward_dir, tmp_path):
-    assert not queries.revision_diff(spark, awkward_dir, str(tmp_path)).isEmpty()
-    assert queries.revision_diff(spark, awkward_dir, str(tmp_path)).isEmpty()
+def test_a_repeated_call_returns_the_same_rows(spark, awkward_dir, tmp_path):
+    for query in (queries.revision_diff, queries.refresh_company_counts) * 2:
+        result = query(spark, awkward_dir, str(tmp_path))
+        assert_same_rows(result, expected_rows(awkward_dir, query.__name__))
+    assert queries.revision_diff(spark, awkward_dir, str(tmp_path), since=2).isEmpty()
 
 
 def test_a_late_revision_does_not_bring_back_a_removed_patent(spark, example_dir, tmp_path):

@@ -1,18 +1,21 @@
 """The versioned table, the warehouse, the link store and the working space."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from grantbook.plans.clean import as_warehouse
-from grantbook.plans.link_store import LinkStore
 from grantbook.schemas import CLEAN_SCHEMAS
-from grantbook.sources.files import InputError
-from grantbook.sources.scratch import materialize_counted, shared_folder, temporary_copy
-from grantbook.sources.versioned import VersionedTable
+from grantbook.sources import versioned
+from grantbook.sources.files import InputError, Location
+from grantbook.sources.link_store import LinkStore
+from grantbook.sources.scratch import LatestCopy, materialize_counted, shared_folder, temporary_copy
+from grantbook.sources.versioned import Commit, VersionedTable
 from tests.example import CLEAN_EXAMPLE
 from tests.support import assert_same_rows, frame
 
@@ -48,12 +51,35 @@ def test_an_unfinished_commit_stays_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.replace(frame(spark, [("a", 1)], PAIRS))
     table.upsert(frame(spark, [("a", 2)], PAIRS))
-    (tmp_path / table.history()[-1].folder / "_SUCCESS").unlink()
+    # The second entry of the log is cut short on purpose, and the writer starts anew.
+    Location(spark, f"{tmp_path}/_log/00000002.json").write_text('[{"vers')
+    table = VersionedTable(spark, str(tmp_path), PAIRS, ["key"])
     assert_same_rows(table.read(), [("a", 1)])
     table.upsert(frame(spark, [("b", 3)], PAIRS))
     assert_same_rows(table.read(), [("a", 1), ("b", 3)])
 
 
+def test_the_latest_commit_is_found_without_going_through_the_history(spark, tmp_path, monkeypatch):
+    (tmp_path / "_log").mkdir()
+    for version in range(1, 1001):
+        entry = [Commit(version, "snapshot", 0, "rows", None)._asdict()]
+        (tmp_path / "_log" / f"{version:08d}.json").write_text(json.dumps(entry))
+    table = VersionedTable(spark, str(tmp_path), PAIRS)
+    monkeypatch.setattr(versioned, "Location", opened := Mock(wraps=Location))
+    assert table.latest().version == 1000
+    assert opened.call_count < 25
+
+
+def test_each_state_of_an_iteration_replaces_the_last(spark):
+    with LatestCopy() as state:
+        first = state.write(spark.range(3))
+        second = state.write(first.selectExpr("id + 1 AS id"))
+        files = [Path(urlparse(copy.inputFiles()[0]).path) for copy in (first, second)]
+        assert [file.exists() for file in files] == [False, True]
+        assert_same_rows(second, [(1,), (2,), (3,)])
+    assert not files[1].exists()
+
+
 def test_a_year_is_read_without_the_others(spark, example_dir, tmp_path):
     warehouse = as_warehouse(spark, example_dir, ["patents"], str(tmp_path))
     assert files_scanned(warehouse.read("patents")) == 3

@@ -5,14 +5,24 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from grantbook import open_tables
+from grantbook import CleaningOptions, open_tables
 from grantbook.cli import main
+from grantbook.sources.bucketed import Buckets
 from grantbook.streaming.counts import CompanyLeaderboard, CountryCounts, WeeklyGrants
 from grantbook.streaming.job import read_feed
 from grantbook.streaming.tables import PatentFileIngest, RelationshipLinker, RevisionApplier
 from tests.awkward import awkward_tables
 from tests.example import EXAMPLE
-from tests.support import assert_same_rows, expected_rows, raw_table, rows_of, settings
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    expected_rows,
+    frame,
+    raw_table,
+    rows_of,
+    settings,
+    write_raw,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -101,6 +111,37 @@ def test_a_stand_in_null_gives_way_but_a_missing_id_stays(spark, example_dir, tm
     assert_same_rows(job.read(), [("100", "i1", "c1"), ("300", "i2", "c1"), ("300", "i2", None)])
 
 
+def test_a_batch_reads_only_its_own_buckets_and_shuffles_none(spark, as_on_a_cluster, tmp_path):
+    ids = list(map(str, range(200)))
+    data_dir = write_raw(tmp_path / "raw", raw_patents=[(id, None, "2020") for id in ids])
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        deliveries = Deliveries(spark, RelationshipLinker, tmp_path, data_dir)
+        job = deliveries.run(raw_inventors=[(id, "0", "i1") for id in ids])
+    batch = frame(spark, [("7",)], "patent_id STRING")
+    (touched,) = Buckets(["patent_id"], 8).touched_by(batch)
+    # The other buckets are spoiled on purpose, so that reading one would fail.
+    others = [file for file in tmp_path.glob("job/*/v*/part-*") if f"_{touched:05d}." not in file.name]
+    for file in others:
+        file.write_bytes(b"spoiled")
+    assert len(others) == 2 * 7
+
+    for table in (job.cohort, job.links):
+        found = table.lookup(batch)
+        assert [row.patent_id for row in found.collect()] == ["7"]
+        stored_side = executed_plan(found).partition("Bucketed: true")
+        assert stored_side[1] and "Exchange" not in stored_side[0]
+
+
+def test_a_job_keeps_the_options_of_its_first_run(spark, example_dir, tmp_path):
+    deliveries = Deliveries(spark, WeeklyGrants, tmp_path, example_dir)
+    deliveries.tables = open_tables(spark, example_dir, CleaningOptions(min_grant_year=2020))
+    for _ in range(2):
+        job = deliveries.run(raw_patents=[("1", None, "2019"), ("2", None, "2020")])
+    assert rows_of(job.read()) == [(2020, None, 2)]
+    with pytest.raises(ValueError, match="was started with"):
+        WeeklyGrants(spark, job.path, options=CleaningOptions())
+
+
 def test_a_running_job_publishes_after_each_batch(spark, tmp_path):
     inbox, job = tmp_path / "inbox", WeeklyGrants(spark, str(tmp_path / "job"))
     inbox.mkdir()
