@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.analytics.facts import grant_lags
 from grantbook.functions.text import ascii_lower
+from grantbook.models.vectors import entry, with_sparse_vectors
 from grantbook.operators.joins import union_all
-from grantbook.sources.scratch import materialize
 from grantbook.tables import PatentTables
 
-# All traits are hashed into this many features, which bounds the model's size.
-TRAIT_FEATURES = 1 << 16
+# Each kind of trait is hashed into a range of features of its own, so that the many owners cannot
+# blur the few types and sections. The sum bounds the model's size.
+TRAIT_SLOTS = {
+    "type": 1 << 10,
+    "claims": 1 << 11,
+    "section": 1 << 10,
+    "main_section": 1 << 10,
+    "main_subclass": 1 << 14,
+    "owner": 1 << 18,
+}
 
 # The ridge penalty, as a number of patents: a trait seen this often gets about half its effect.
 PRIOR_PATENTS = 10
 
-# No prediction exceeds a century, whatever the inputs.
-MAX_DAYS = 36_525
-
 
 def _trait(name: str, value: Column | str) -> Column:
-    """A named categorical value as a number below ``TRAIT_FEATURES``."""
-    return F.pmod(F.xxhash64(F.lit(name), value), F.lit(TRAIT_FEATURES))
+    """A named categorical value as the number of a feature."""
+    before = list(TRAIT_SLOTS.values())[: list(TRAIT_SLOTS).index(name)]
+    return sum(before) + F.pmod(F.xxhash64(value), F.lit(TRAIT_SLOTS[name]))
 
 
 def _traits(rows: DataFrame, **values: Column | str) -> DataFrame:
@@ -38,9 +40,9 @@ def _traits(rows: DataFrame, **values: Column | str) -> DataFrame:
 
 
 def lag_examples(tables: PatentTables) -> DataFrame:
-    """Each patent with a measured ``lag_days``, its ``year`` and its set of ``traits``."""
+    """Each patent with a measured ``lag_days``, its ``year`` and its traits as ``features``."""
     claims = F.col("num_claims").try_cast("double")
-    claims_band = F.when(claims.between(1, 10_000), F.floor(2 * F.log2(claims)))
+    claims_band = F.when((claims >= 1) & ~F.isnan(claims), F.floor(2 * F.log2(claims)))
     traits = union_all(
         [
             _traits(tables.unscoped("companies"), owner="assignee_id"),
@@ -55,38 +57,41 @@ def lag_examples(tables: PatentTables) -> DataFrame:
     )
     sets = traits.groupBy("patent_id").agg(F.collect_set("trait").alias("traits"))
     patent_type = _trait("type", ascii_lower("patent_type"))
-    return (
+    examples = (
         grant_lags(tables)
         .where("lag_days IS NOT NULL")
         .join(sets.hint("merge"), "patent_id", "left")
         .withColumn("traits", F.array_append(F.coalesce("traits", F.array()), patent_type))
-        .select("patent_id", "year", "lag_days", "traits")
+        .withColumn("entries", F.transform("traits", lambda trait: entry(trait, F.lit(1))))
+        .select("patent_id", "year", "lag_days", "entries")
     )
+    return with_sparse_vectors(examples, "entries", sum(TRAIT_SLOTS.values()))
 
 
-def fit_lag_model(examples: DataFrame, count: int) -> PipelineModel:
+def fit_lag_model(examples: DataFrame, count: int) -> LinearRegressionModel:
     """A ridge regression on ``count`` examples, whose ``prediction`` is log(1 + days).
 
     Effects on the wait multiply, and on a log scale garbled dates decades apart do little harm.
     """
-    stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_FEATURES, binary=True),
-        LinearRegression(
-            regParam=PRIOR_PATENTS / count, standardization=False, solver="l-bfgs", maxIter=25
-        ),
-    ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.log1p("lag_days")))
+    regression = LinearRegression(
+        regParam=PRIOR_PATENTS / count, standardization=False, solver="l-bfgs", maxIter=25
+    )
+    return regression.fit(examples.withColumn("label", F.log1p("lag_days")))
 
 
 def predict_lags(tables: PatentTables, last_training_year: int) -> DataFrame:
-    """Learn from the grants up to a year, and give actual and predicted days for the later ones."""
-    patents = materialize(lag_examples(tables), "lag-examples")
+    """Learn from the grants up to a year, and give actual and predicted days for the later ones.
+
+    The effects of very many owners could add up to any number, so a prediction is held between
+    zero and the longest wait that was learned from.
+    """
+    patents = lag_examples(tables)
     known = F.col("year") <= last_training_year
     examples, later = patents.where(known), patents.where(~known)
-    count = examples.count()
+    count, longest = examples.agg(F.count("*"), F.max("lag_days")).first()
     if count:
         later = fit_lag_model(examples, count).transform(later)
-        days = F.expm1(F.least(F.greatest("prediction", F.lit(0)), F.lit(math.log1p(MAX_DAYS))))
+        days = F.least(F.expm1(F.greatest("prediction", F.lit(0))), F.lit(longest))
     else:
         days = F.lit(None).cast("double")
     return later.select(

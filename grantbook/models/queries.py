@@ -39,9 +39,9 @@ def company_segments(
     spark: SparkSession, data_dir: str, n: int = 8, out_dir: str | None = None
 ) -> DataFrame:
     """Each company's segment by its mix of sections. ``out_dir`` gets sizes and mean profiles."""
-    profiles, section_codes = segments.section_profiles(open_tables(spark, data_dir))
+    profiles = segments.section_profiles(open_tables(spark, data_dir))
     segmented = segments.assign_segments(profiles, n)
-    summary = segments.describe_segments(segmented, section_codes)
+    summary = segments.describe_segments(segmented)
     store_parquet(summary, output_path(spark, out_dir, "segment_profiles"))
     return segmented.drop("profile")
 

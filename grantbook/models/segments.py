@@ -3,63 +3,69 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.analytics.technology import company_class_counts
+from grantbook.models.vectors import entry, with_sparse_vectors
+from grantbook.operators.joins import skew_join
+from grantbook.operators.sequences import Sequences
 from grantbook.session import run_side_by_side
-from grantbook.sources.scratch import materialize, materialize_counted
+from grantbook.sources.scratch import materialize_counted
 from grantbook.tables import PatentTables
 
-# The classification has nine sections. Far more than that means a wrong or garbled column.
-MAX_SECTIONS = 10_000
-
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 RESTARTS = 3
 
 
-def section_profiles(tables: PatentTables) -> tuple[DataFrame, list[str]]:
-    """Each company's ``classified_count`` and ``profile``, and the sections that it is made of.
+def section_profiles(tables: PatentTables) -> DataFrame:
+    """Each company's ``classified_count`` and ``profile``, and that as a vector of ``features``.
 
-    A profile is the company's patents per section, divided by their sum.
+    A profile lists the company's sections, each with its ``share`` of the sum of their patents.
     """
     counts = company_class_counts(tables, "cpc_section")
-    found = counts.select("cpc_section").distinct().take(MAX_SECTIONS + 1)
-    if len(found) > MAX_SECTIONS:
-        raise ValueError(f"cpc_section has more than {MAX_SECTIONS} different values")
-    sections = sorted(row.cpc_section for row in found)
-
-    def share(section: str) -> Column:
-        in_section = F.when(F.col("cpc_section") == section, F.col("patents")).otherwise(0)
-        return F.sum(in_section) / F.sum("patents")
-
-    profile = F.array(*map(share, sections)).cast("array<double>").alias("profile")
-    profiles = counts.groupBy("assignee_id", "classified_count").agg(profile)
-    return materialize(profiles, "profiles"), sections
+    found = Sequences.of(counts.select("cpc_section").distinct(), [], ["cpc_section"])
+    sections, size = materialize_counted(found.numbered("number").rows, "sections")
+    held = F.sort_array(F.collect_list(F.struct("number", "cpc_section", "patents"))).alias("held")
+    profiles = (
+        skew_join(counts, sections, "cpc_section")
+        .groupBy("assignee_id", "classified_count")
+        .agg(held, F.sum("patents").alias("total"))
+        .select(
+            "assignee_id",
+            "classified_count",
+            F.expr("transform(held, s -> (s.cpc_section, s.patents / total AS share)) AS profile"),
+            F.transform("held", lambda s: entry(s.number - 1, s.patents / F.col("total"))),
+        )
+        .toDF("assignee_id", "classified_count", "profile", "entries")
+    )
+    return with_sparse_vectors(profiles, "entries", size).drop("entries")
 
 
 def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Add each company's ``segment`` from 0, by k-means with every company weighing the same."""
     # Most companies are small and share a few profiles, so each is fitted once with a weight.
-    distinct, count = materialize_counted(profiles.groupBy("profile").count(), "profiles")
+    distinct, count = materialize_counted(profiles.groupBy("features").count(), "profiles")
     if not count:
-        return profiles.withColumn("segment", F.lit(0))
-    features = array_to_vector("profile")
+        return profiles.withColumn("segment", F.lit(0)).drop("features")
 
     def fit(seed: int) -> KMeansModel:
-        clustering = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment")
-        return clustering.fit(distinct.withColumn("features", features))
+        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment").fit(distinct)
 
     models = run_side_by_side(profiles.sparkSession, fit, range(RESTARTS))
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles.withColumn("features", features)).drop("features")
-
-
-def describe_segments(segmented: DataFrame, sections: list[str]) -> DataFrame:
-    """Each segment's ``company_count`` and its ``mean_profile`` as a map from section to share."""
-    means = F.array(*[F.avg(F.col("profile")[index]) for index in range(len(sections))])
-    mean_profile = F.map_from_arrays(F.lit(sections), means).cast("map<string,double>")
-    return segmented.groupBy("segment").agg(
-        F.count("*").alias("company_count"), mean_profile.alias("mean_profile")
+    return best.transform(profiles).drop("features")
+
+
+def describe_segments(segmented: DataFrame) -> DataFrame:
+    """Each segment's ``company_count``, and its ``mean_profile`` from each section it has to a share."""
+    sizes = segmented.groupBy("segment").agg(F.count("*").alias("company_count"))
+    mean = F.struct("cpc_section", F.col("shares") / F.col("company_count"))
+    return (
+        segmented.select("segment", F.inline("profile"))
+        .groupBy("segment", "cpc_section")
+        .agg(F.sum("share").alias("shares"))
+        .join(sizes, "segment")
+        .groupBy("segment", "company_count")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(mean))).alias("mean_profile"))
     )

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import words
-from grantbook.reporting.details import patent_texts
+from grantbook.models.vectors import entry, with_sparse_vectors
+from grantbook.operators.joins import skew_join
+from grantbook.operators.ranking import largest_first, top_rows_per_group
 from grantbook.sources.scratch import materialize, materialize_counted
 from grantbook.tables import PatentTables
 
-# The model knows the most frequent telling words, each of which is in at least a few abstracts.
-VOCABULARY_SIZE = 50_000
+# All telling words are hashed into this many features, so no vocabulary has to fit anywhere.
+WORD_FEATURES = 1 << 16
+
+# A telling word is in at least a few abstracts.
 MIN_ABSTRACTS = 5
 
 # A word in more than this share of the abstracts is telling only if it comes in bursts: if it
@@ -34,21 +35,20 @@ class Topics:
     Attributes:
         assignments: ``patent_id``, ``year`` and ``topic`` of every patent with an abstract.
             The topic is null if the abstract has no telling word.
-        top_words: For each topic, numbered from 0, its words by descending weight.
+        descriptions: Each ``topic``, numbered from 0, with its ``top_words`` by descending weight.
     """
 
     assignments: DataFrame
-    top_words: list[list[str]]
+    descriptions: DataFrame
 
 
-def telling_words(abstracts: DataFrame, total: int) -> dict[str, float]:
-    """The vocabulary of ``total`` abstracts, with each word's inverse document frequency."""
-    chosen = (
-        abstracts.withColumn("length", F.size("words"))
-        .selectExpr("patent_id", "length", "explode(words) AS word")
-        .groupBy("patent_id", "length", "word")
-        .count()
-        .groupBy("word")
+def telling_words(counts: DataFrame, total: int) -> DataFrame:
+    """Each telling ``word`` of ``total`` patents, with its inverse document frequency ``idf``.
+
+    ``counts`` has each patent's ``count`` of each word, and its ``length`` in words.
+    """
+    return (
+        counts.groupBy("word")
         .agg(
             F.count("*").alias("abstracts"),
             F.expr("sum(count / length) AS drawn_once"),
@@ -59,53 +59,73 @@ def telling_words(abstracts: DataFrame, total: int) -> dict[str, float]:
             (F.col("abstracts") <= COMMON_SHARE * total)
             | (F.col("drawn_twice") * total >= MIN_BURSTINESS * F.pow("drawn_once", 2))
         )
-        .orderBy(F.desc("abstracts"), "word")
-        .take(VOCABULARY_SIZE)
+        .select("word", F.log((total + 1) / F.col("abstracts")).alias("idf"))
     )
-    return {row.word: math.log((total + 1) / row.abstracts) for row in chosen}
 
 
 def find_topics(tables: PatentTables, topics: int, described_by: int, seed: int = 1) -> Topics:
-    """Group all abstracts into at most ``topics`` themes, each ``described_by`` so many words."""
-    texts, total = materialize_counted(
-        patent_texts(tables).where("patent_abstract IS NOT NULL").drop("patent_title"), "abstracts"
+    """Group the patents into at most ``topics`` themes, each ``described_by`` so many words.
+
+    A patent with several different abstracts is judged by all of them together.
+    """
+    abstracts = tables.with_year(tables.unscoped("abstracts").dropna()).distinct()
+    counts = materialize(
+        abstracts.select("patent_id", "year", F.explode_outer(words("patent_abstract")).alias("word"))
+        .groupBy("patent_id", "year", "word")
+        .count(),
+        "word-counts",
+    )
+    lengths = counts.groupBy("patent_id", "year").agg(F.sum("count").alias("length"))
+    patents, total = materialize_counted(lengths, "abstracts")
+    vocabulary, size = materialize_counted(
+        telling_words(skew_join(counts.dropna(), patents.drop("year"), "patent_id"), total), "words"
+    )
+    weighted = skew_join(counts, vocabulary, "word").withColumn("weight", F.expr("count * idf"))
+    if size:
+        themed = materialize(_cluster(weighted, topics, seed), "topics")
+    else:
+        themed = patents.selectExpr("patent_id", "CAST(NULL AS int) AS topic", "1 AS norm")
+    assignments = patents.join(themed, "patent_id", "left").select("patent_id", "year", "topic")
+    return Topics(assignments, _describe(skew_join(weighted, themed, "patent_id"), described_by))
+
+
+def _cluster(weighted: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Each patent's ``topic``, and the ``norm`` of its vector."""
+    listed = (
+        weighted.groupBy("patent_id", F.pmod(F.xxhash64("word"), F.lit(WORD_FEATURES)).alias("slot"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("patent_id")
+        .agg(
+            F.collect_list(entry("slot", "weight")).alias("entries"),
+            F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"),
+        )
+    )
+    vectors = with_sparse_vectors(listed, "entries", WORD_FEATURES)
+    clustering = KMeans(k=topics, distanceMeasure="cosine", seed=seed, predictionCol="topic")
+    return clustering.fit(vectors).transform(vectors).select("patent_id", "topic", "norm")
+
+
+def _describe(themed_words: DataFrame, count: int) -> DataFrame:
+    """The words that weigh most in the sum of a topic's unit vectors."""
+    totals = themed_words.groupBy("topic", "word").agg(F.expr("sum(weight / norm) AS total"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return (
+        top_rows_per_group(totals, ["topic"], count, largest_first("total", "word"))
+        .groupBy("topic")
+        .agg(F.array_join(in_order, ", ").alias("top_words"))
     )
-    abstracts = texts.select("patent_id", "year", words("patent_abstract").alias("words"))
-    weights = telling_words(abstracts, total)
-    vocabulary = list(weights)
-    if not vocabulary:
-        return Topics(_without_topic(abstracts), [])
-
-    count = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    weigh = ElementwiseProduct(scalingVec=[*weights.values()], inputCol="counts", outputCol="tfidf")
-    vectors = weigh.transform(count.transform(abstracts)).select("patent_id", "year", "tfidf")
-    vectors = materialize(vectors, "vectors")
-    has_words = F.size(F.unwrap_udt("tfidf")["values"]) > 0
-    model = KMeans(
-        k=topics, distanceMeasure="cosine", seed=seed, featuresCol="tfidf", predictionCol="topic"
-    ).fit(vectors.where(has_words))
-    themed = model.transform(vectors.where(has_words)).drop("tfidf")
-    top_words = [
-        [vocabulary[index] for index in np.argsort(-centre)[:described_by] if centre[index] > 0]
-        for centre in model.clusterCenters()
-    ]
-    return Topics(themed.unionByName(_without_topic(vectors.where(~has_words))), top_words)
-
-
-def _without_topic(abstracts: DataFrame) -> DataFrame:
-    return abstracts.select("patent_id", "year", F.lit(None).cast("int").alias("topic"))
 
 
 def topic_shares(found: Topics) -> DataFrame:
     """Per topic and year: its words, its patents and their percentage of the year's abstracts."""
-    descriptions = F.lit([", ".join(listed) for listed in found.top_words]).cast("array<string>")
     whole_year = F.sum("count").over(Window.partitionBy("year"))
     return (
         found.assignments.groupBy("topic", "year")
         .count()
+        .join(found.descriptions, "topic", "left")
         .select(
             "topic",
-            F.get(descriptions, "topic").alias("top_words"),
+            "top_words",
             "year",
             F.col("count").alias("patent_count"),
             (100 * F.col("count") / whole_year).alias("share_pct"),

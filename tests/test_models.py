@@ -81,7 +81,33 @@ def test_segments_explain_most_of_the_spread_of_profiles(spark, corpus_dir, tmp_
     assert sum(map(spread, members.values())) < 0.5 * spread(np.concatenate([*members.values()]))
     for segment, size, profile in spark.read.parquet(f"{tmp_path}/segment_profiles").collect():
         assert size == len(members[segment])
-        assert [profile[code] for code in codes] == pytest.approx(np.mean(members[segment], axis=0))
+        shares = [profile.get(code, 0) for code in codes]
+        assert shares == pytest.approx(np.mean(members[segment], axis=0))
+
+
+def test_segments_take_any_number_of_sections(spark, tmp_path):
+    ids = list(map(str, range(12_000)))
+    data_dir = write_raw(
+        tmp_path,
+        raw_patents=[(id, None, "2020") for id in ids],
+        raw_cpc=[(id, "0", f"section {id}") for id in ids],
+        raw_assignees=[(id, "0", owner + id[-1], None, "Acme") for id in ids for owner in "ab"],
+    )
+    found = {row[0]: row[1:] for row in rows_of(queries.company_segments(spark, data_dir))}
+    assert {count for count, _ in found.values()} == {1200}
+    assert all(found[f"a{digit}"] == found[f"b{digit}"] for digit in range(10))
+
+
+def test_topics_know_every_telling_word_of_every_abstract(spark, tmp_path):
+    # Each five patents share 200 made-up words, 60,000 in all, in the later of their two abstracts.
+    texts = [" ".join(f"w{n // 5}x{word}" for word in range(200)) for n in range(1500)]
+    data_dir = write_raw(
+        tmp_path,
+        raw_patents=[(str(n), None, "2020") for n in range(1500)],
+        raw_abstracts=[(str(n), each) for n, text in enumerate(texts) for each in ("a", text)],
+    )
+    found = topics.find_topics(open_tables(spark, data_dir), topics=2, described_by=3)
+    assert found.assignments.where("topic IS NOT NULL").count() == 1500
 
 
 def test_planted_themes_are_found_and_filler_words_ignored(spark, tmp_path):
