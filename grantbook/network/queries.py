@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grantbook.network import groups, influence, ties
 from grantbook.network.graph import InventorGraph
+from grantbook.sources.scratch import materialize
 from grantbook.tables import open_tables
 
 
@@ -17,7 +18,7 @@ def _graph(spark: SparkSession, data_dir: str) -> InventorGraph:
 def coinventor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of inventors who share a patent, with the strength of their tie."""
     links = open_tables(spark, data_dir).dated_links("inventors")
-    return ties.coinventor_ties(links).drop("largest_team")
+    return ties.coinventor_ties(materialize(links, "links")).drop("largest_team", "close")
 
 
 def coinventor_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +48,4 @@ def recommend_collaborators(
 ) -> DataFrame:
     """New partners whom each inventor is likely to work with, judging by patents up to a year."""
     links = open_tables(spark, data_dir).dated_links("inventors")
-    past = ties.coinventor_ties(links.where(F.col("year") <= last_known_year))
-    return ties.suggest_partners(past, n)
+    return ties.suggest_partners(links.where(F.col("year") <= last_known_year), n)

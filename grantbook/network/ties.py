@@ -6,82 +6,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import skew_join
-from grantbook.operators.pairs import pairs_within
+from grantbook.operators.pairs import group_set_id, pairs_within
 from grantbook.operators.ranking import largest_first, top_rows_per_group
 from grantbook.operators.sequences import Sequences
 from grantbook.sources.scratch import materialize
 
+# Hosts are grouped by their teams of more than this size. It affects the work, never the result.
+SMALL_TEAM = 16
+
 
 def coinventor_ties(dated_links: DataFrame) -> DataFrame:
     """One row per pair of inventors who share a patent, from distinct patent, year and inventor.
 
     A patent of n inventors adds 1/(n-1) to the ``strength`` of each of its ties (Newman 2001).
-    ``largest_team`` is the size and id of the largest patent that the two share.
+    ``largest_team`` is the size and id of the largest patent that the two share, and ``close`` is
+    whether they also share a small one. The links are read more than once.
     """
     return (
-        pairs_within(materialize(dated_links, "links"), ["patent_id", "year"], "inventor_id")
+        pairs_within(dated_links, ["patent_id", "year"], "inventor_id")
         .groupBy(F.expr("a.inventor_id AS inventor_a"), F.expr("b.inventor_id AS inventor_b"))
         .agg(
             F.count("*").alias("shared_patents"),
             F.sum(1 / (F.col("group_size") - 1)).alias("strength"),
             F.min("year").alias("first_year"),
             F.max(F.struct("group_size", "patent_id")).alias("largest_team"),
+            (F.min("group_size") <= SMALL_TEAM).alias("close"),
         )
     )
 
 
-def suggest_partners(ties: DataFrame, n: int) -> DataFrame:
+def suggest_partners(dated_links: DataFrame, n: int) -> DataFrame:
     """For each inventor, the ``n`` strangers to whom a co-inventor can best introduce them.
 
     An introduction by a host scores the product of the host's two ties, and a candidate scores
-    their best introduction. The result is exact without trying every path through every host:
-
-    * A guest with d partners finds the host's ``n`` best strangers among the host's d + n closest.
-    * The members of a host's largest team know each other, so they are only offered outsiders.
+    their best introduction.
     """
-    contacts = _ranked_contacts(ties)
-    lists = contacts.groupBy("host").agg(
-        F.count_if("insider").alias("insiders"), F.count("*").alias("partners")
-    )
-    list_length = F.expr("IF(list, insiders, partners - insiders)")
-    depth = F.least(list_length, F.col("known") + n)
-    requests = (
-        skew_join(contacts, lists, "host")
-        .transform(skew_join, lists.selectExpr("host AS guest", "partners AS known"), "guest")
-        .withColumn("list", F.explode(F.lit([False, True])))
-        .where((list_length > 0) & ~(F.col("list") & F.col("insider")))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
-        .selectExpr("host", "list", "place", "guest AS inventor_id", "strength AS first_tie")
-    )
-    offers = contacts.withColumnsRenamed({"insider": "list", "guest": "candidate_id"})
+    contacts = ranked_contacts(dated_links)
     pair = ["inventor_id", "candidate_id"]
     scores = (
-        requests.join(offers, ["host", "list", "place"])
-        .where("inventor_id != candidate_id")
+        introductions(contacts, n)
         .groupBy(pair)
-        .agg(F.max(F.col("first_tie") * F.col("strength")).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(contacts.select("host", "guest").toDF(*pair), pair, "left_anti")
     )
     best = top_rows_per_group(scores, ["inventor_id"], n, largest_first("score", "candidate_id"))
     return best.select("inventor_id", F.col("position").cast("int"), "candidate_id")
 
 
-def _ranked_contacts(ties: DataFrame) -> DataFrame:
-    """Each tie from both ends, with the guest's ``place`` in one of the host's two lists.
+def introductions(contacts: DataFrame, n: int) -> DataFrame:
+    """Enough introductions to include everyone's ``n`` best, without trying every path.
 
-    An ``insider`` is a member of the host's largest team; all other partners form the second list.
+    * A guest with d partners finds the host's ``n`` best strangers among the host's d + n closest.
+    * The members of a host's largest team know each other, so they are only offered outsiders.
+    * Hosts in the same large teams can make the same introductions through those, so one speaks
+      for all. The others step in only where a small team ties them to the guest or the candidate.
     """
+    lists = contacts.groupBy("host", "list").agg(F.count("*").alias("length"))
+    partners = lists.groupBy(F.col("host").alias("guest")).agg(F.sum("length").alias("known"))
+    requests = (
+        skew_join(contacts.withColumnRenamed("list", "tie"), lists, "host")
+        .where("NOT (tie.insider AND list.insider) AND (speaks OR tie.close OR list.close)")
+        .transform(skew_join, partners, "guest")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.least("length", F.col("known") + n))))
+        .selectExpr("host", "list", "place", "guest AS inventor_id", "strength AS first_tie")
+    )
+    return (
+        requests.join(contacts, ["host", "list", "place"])
+        .where("inventor_id != guest")
+        .selectExpr("inventor_id", "guest AS candidate_id", "first_tie * strength AS score")
+    )
+
+
+def ranked_contacts(dated_links: DataFrame) -> DataFrame:
+    """Each tie from both ends, with the guest's ``place`` in a ``list`` of the host's partners.
+
+    The lists go by whether the tie is ``close``, and whether the guest is an ``insider`` of the
+    host's largest team. A host ``speaks`` if they are the first of those with the same large teams.
+    """
+    links = materialize(dated_links, "links")
     both_ends = F.expr(
         "inline(array(named_struct('host', inventor_a, 'guest', inventor_b),"
         " named_struct('host', inventor_b, 'guest', inventor_a)))"
     )
     # Rounding keeps equal strengths equal whatever the order in which they were added up.
     strength = F.round("strength", 9).alias("strength")
-    directed = materialize(ties.select(both_ends, strength, "largest_team"), "ties")
-    homes = directed.groupBy("host").agg(F.max("largest_team").alias("home"))
-    contacts = skew_join(directed, homes, "host").selectExpr(
-        "host", "guest", "strength", "largest_team = home AS insider"
+    ties = coinventor_ties(links).select(both_ends, strength, "largest_team", "close")
+    directed = materialize(ties, "ties")
+    hosts = directed.groupBy("host").agg(F.max("largest_team").alias("home"))
+    contacts = skew_join(directed, hosts.join(_speakers(links), "host", "left"), "host").selectExpr(
+        "host", "guest", "strength", "speaks", "(largest_team = home AS insider, close) AS list"
     )
     closest_first = [-F.col("strength"), "guest"]
-    ranked = Sequences.of(contacts, ["host", "insider"], closest_first).numbered("place")
+    ranked = Sequences.of(contacts, ["host", "list"], closest_first).numbered("place")
     return materialize(ranked.rows, "contacts")
+
+
+def _speakers(links: DataFrame) -> DataFrame:
+    large_teams = links.groupBy("patent_id").count().where(F.col("count") > SMALL_TEAM)
+    return (
+        skew_join(links, large_teams, "patent_id", "left_semi")
+        .groupBy("inventor_id")
+        .agg(*group_set_id("patent_id"))
+        .groupBy("set_0", "set_1")
+        .agg(F.min("inventor_id").alias("host"))
+        .select("host", F.lit(True).alias("speaks"))
+    )

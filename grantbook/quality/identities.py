@@ -9,7 +9,7 @@ from grantbook.functions.text import ascii_lower, words
 from grantbook.operators.components import connected_components
 from grantbook.operators.counting import most_common
 from grantbook.operators.joins import having_key, skew_join, union_all
-from grantbook.operators.pairs import pairs_within, shared_features
+from grantbook.operators.pairs import pairs_between, pairs_within, shared_features
 from grantbook.sources.scratch import materialize
 from grantbook.tables import PatentTables
 
@@ -86,13 +86,10 @@ def company_name_matches(tables: PatentTables) -> DataFrame:
     """Pairs of company ids whose preferred names have equal keys (0) or keys one edit apart (1)."""
     keys = _name_keys(tables)
     equal = pairs_within(keys, ["text"], "id").selectExpr("a.id AS a", "b.id AS b", "0 AS distance")
-    close = (
-        texts_one_edit_apart(keys.select("text").distinct())
-        .join(keys.toDF("a", "text_a"), "text_a")
-        .join(keys.toDF("b", "text_b"), "text_b")
-        .selectExpr("a", "b", "1 AS distance")
-    )
-    return equal.unionByName(close).select(
+    texts = texts_one_edit_apart(keys.select("text").distinct())
+    seeking = materialize(skew_join(keys.toDF("a", "text_a"), texts, "text_a"), "close-names")
+    close = pairs_between(seeking, keys.toDF("b", "text_b"), ["text_b"])
+    return equal.unionByName(close.selectExpr("a", "b", "1 AS distance")).select(
         F.least("a", "b").alias("assignee_a"), F.greatest("a", "b").alias("assignee_b"), "distance"
     )
 
@@ -190,9 +187,9 @@ def _namesakes(features: DataFrame, max_combinations: int) -> DataFrame:
     )
     combinations = skew_join(names, sprawling, "owner", "left_anti").join(companies, "owner")
     by_both = pairs_within(materialize(combinations, "combinations"), ["name", "company"], "owner")
+    sprawling_names = materialize(skew_join(names, sprawling, "owner", "left_semi"), "names")
     by_name = (
-        skew_join(names, sprawling, "owner", "left_semi")
-        .join(names.withColumnRenamed("owner", "namesake"), "name")
+        pairs_between(sprawling_names, names.withColumnRenamed("owner", "namesake"), ["name"])
         .where("owner != namesake")
         .selectExpr("least(owner, namesake) AS a", "greatest(owner, namesake) AS b")
     )

@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantbook.network import groups, influence, queries, ties
 from grantbook.network.graph import InventorGraph
+from grantbook.session import run_side_by_side
 from tests.support import assert_same_rows, expected_rows, frame, rows_of
 
 
@@ -83,7 +85,10 @@ def test_distance_to_leaders(graph, teams):
     assert_same_rows(influence.distance_to_leaders(graph, leaders=5), expected)
 
 
-def test_suggestions_are_the_best_of_all_introductions(spark, teams):
+@pytest.mark.parametrize("small_team", [2, ties.SMALL_TEAM])
+def test_suggestions_are_the_best_of_all_introductions(spark, teams, monkeypatch, small_team):
+    monkeypatch.setattr(ties, "SMALL_TEAM", small_team)
+    teams = [*teams, [f"i{number}" for number in range(48, 70)]]
     strength = defaultdict(Counter)
     for team in teams:
         for one, other in itertools.permutations(team, 2):
@@ -100,8 +105,20 @@ def test_suggestions_are_the_best_of_all_introductions(spark, teams):
                 scores[stranger] = max(scores[stranger], tie(person, host) * tie(host, stranger))
         best = sorted(scores, key=lambda stranger: (-scores[stranger], stranger))[:3]
         expected += [(person, place, stranger) for place, stranger in enumerate(best, 1)]
-    past = ties.coinventor_ties(links_of(spark, teams))
-    assert_same_rows(ties.suggest_partners(past, 3), expected)
+    assert_same_rows(ties.suggest_partners(links_of(spark, teams), 3), expected)
+
+
+def test_introductions_between_overlapping_teams_grow_no_faster_than_pairs(spark, as_on_a_cluster):
+    def rows_per_task(size):
+        people = [f"i{number}" for number in range(size * 3 // 2)]
+        on_the_side = [[person, f"partner of {person}"] for person in people[::10]]
+        links = links_of(spark, [people[:size], people[-size:], *on_the_side])
+        made = ties.introductions(ties.ranked_contacts(links), 5)
+        return [row["count"] for row in made.groupBy(F.spark_partition_id()).count().collect()]
+
+    smaller, larger = run_side_by_side(spark, rows_per_task, [100, 200]).values()
+    assert sum(larger) < 4.1 * sum(smaller)
+    assert max(larger) < 0.2 * sum(larger)
 
 
 def test_suggestions_come_true_about_as_often_as_common_neighbours_do(spark, corpus_dir):
