@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantbook.operators.counting import distinct_counts
-from grantbook.operators.joins import shuffle_join
+from grantbook.operators.joins import skew_join
 from grantbook.operators.ranking import largest_first, top_rows_per_group
-from grantbook.operators.similarity import most_similar
+from grantbook.operators.similarity import RECALL, NeighbourSearch
 from grantbook.sources.scratch import materialize
 from grantbook.tables import PatentTables
 
@@ -21,7 +21,7 @@ def _class_links(tables: PatentTables, level: str) -> DataFrame:
 
 def _with_class(tables: PatentTables, links: DataFrame, level: str) -> DataFrame:
     """One row per link and class of its patent."""
-    return shuffle_join(_class_links(tables, level), links, "patent_id")
+    return skew_join(_class_links(tables, level), links, "patent_id")
 
 
 def company_class_counts(tables: PatentTables, level: str) -> DataFrame:
@@ -87,14 +87,18 @@ def country_specialisation(tables: PatentTables) -> DataFrame:
     return counts.withColumn("advantage", at_home / worldwide)
 
 
-def company_rivals(tables: PatentTables, n: int, min_patents: int) -> DataFrame:
+def company_rivals(
+    tables: PatentTables, n: int, min_patents: int, recall: float = RECALL
+) -> DataFrame:
     """Each company's ``n`` most similar others, by the cosine of their patent counts per group.
 
-    Only companies with at least ``min_patents`` classified patents take part. The search is exact.
+    Only companies with at least ``min_patents`` classified patents take part. The similarities are
+    exact, and the search is tuned to find the share ``recall`` of the true rivals.
     """
     portfolios = (
         company_class_counts(tables, "cpc_group")
         .where(F.col("classified_count") >= min_patents)
         .selectExpr("assignee_id AS owner", "cpc_group AS feature", "patents AS weight")
     )
-    return most_similar(portfolios, n).toDF("assignee_id", "rival_id", "similarity")
+    rivals = NeighbourSearch.of(portfolios, n, recall).neighbours()
+    return rivals.toDF("assignee_id", "rival_id", "similarity")

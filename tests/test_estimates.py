@@ -2,11 +2,13 @@
 
 import bisect
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from grantbook.analytics import queries, sketches
+from grantbook.operators.similarity import MEASURED_VECTORS
 from tests.support import expected_rows, rows_of
 
 
@@ -71,6 +73,18 @@ def test_frequent_values_among_more_values_than_the_sketch_tracks(spark):
     ]
 
 
+def test_rivals_of_more_companies_than_are_measured_are_nearly_all_found(spark, corpus_dir):
+    larger_dir, similar = str(Path(corpus_dir).with_name("sf0.1")), defaultdict(dict)
+    for company, other, similarity in expected_rows(larger_dir, "company_similarities"):
+        similar[company][other] = similarity
+    best = {company: sorted(others.values())[-5:] for company, others in similar.items()}
+    found = rows_of(queries.company_rivals(spark, larger_dir))
+    assert len(similar) > 2 * MEASURED_VECTORS
+    assert all(value == pytest.approx(similar[company][rival]) for company, rival, value in found)
+    good = sum(value > best[company][0] - 1e-9 for company, _, value in found)
+    assert good >= 0.95 * sum(map(len, best.values()))
+
+
 def test_rivals_are_the_most_similar_companies(spark, corpus_dir):
     similar, rivals = defaultdict(dict), defaultdict(list)
     for company, other, similarity in expected_rows(corpus_dir, "company_similarities"):

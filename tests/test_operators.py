@@ -5,17 +5,18 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from grantbook.operators.components import connected_components
 from grantbook.operators.counting import surplus_rows
-from grantbook.operators.pairs import pairs_within, partner_counts
+from grantbook.operators.pairs import pairs_between, pairs_within, partner_counts
 from grantbook.operators.ranking import bucket_of, ranked
 from grantbook.operators.sequences import SLICE, Sequences
-from grantbook.operators.similarity import most_similar
-from tests.support import assert_same_rows, frame
+from grantbook.operators.similarity import NeighbourSearch
+from tests.support import assert_same_rows, frame, settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -100,6 +101,16 @@ def test_every_pair_comes_once_when_groups_are_cut_into_blocks(spark, teams):
     assert_same_rows(pairs.select("team", "group_size", "a.member", "b.member"), expected)
 
 
+def test_a_key_that_is_large_on_both_sides_is_joined_by_many_tasks(spark):
+    left = spark.range(300).selectExpr("IF(id < 290, 0, id) AS key", "id AS a")
+    right = spark.range(295).selectExpr("IF(id < 200, 0, id) AS key", "id AS b")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        joined = pairs_between(left, right, ["key"], block_size=20)
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in rows], left.join(right, "key"))
+    assert max(Counter(row.task for row in rows).values()) < 0.25 * len(rows)
+
+
 def test_partner_counts_equal_brute_force(spark, teams):
     partners = defaultdict(set)
     for members in teams.values():
@@ -117,7 +128,7 @@ def test_components_of_a_chain_a_star_and_pairs(spark):
     assert sorted(row[1] for row in found.collect()) == sorted(map(list, groups))
 
 
-def test_most_similar_is_exact_across_blocks(spark):
+def test_few_vectors_are_searched_exactly_across_blocks(spark):
     chance = random.Random(5)
     vectors = {
         f"o{number}": {name: chance.uniform(0.1, 9) for name in chance.sample("abcdefghijkl", 3)}
@@ -134,4 +145,27 @@ def test_most_similar_is_exact_across_blocks(spark):
         expected += [(owner, other, score) for score, other in sorted(scored)[-4:] if score > 0]
     rows = [(owner, *entry) for owner, vector in vectors.items() for entry in vector.items()]
     entries = frame(spark, rows, "owner STRING, feature STRING, weight DOUBLE")
-    assert_same_rows(most_similar(entries, 4, block_size=2), expected)
+    assert_same_rows(NeighbourSearch.of(entries, 4, block_size=2).neighbours(), expected)
+
+
+def test_a_small_and_falling_share_of_all_pairs_is_compared(spark):
+    def search(count):
+        # Made-up portfolios: each owner draws 30 patents from two of 60 fields of 40 features.
+        chance = np.random.default_rng(count)
+        fields = chance.integers(60, size=(count, 2))[:, (np.arange(30) % 3 == 0).astype(int)]
+        features = 40 * fields + (40 * chance.random((count, 30)) ** 2).astype(int)
+        weights = np.array([np.bincount(row, minlength=2400) for row in features], np.float32)
+        rows = [(str(a), str(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
+        plan = NeighbourSearch.of(frame(spark, rows, "owner STRING, feature STRING, weight DOUBLE"), 5)
+        sizes = plan.residents.groupBy("cell").count()
+        return weights, plan, plan.visitors.join(sizes, "cell").agg(F.sum("count")).first()[0]
+
+    (_, _, fewer), (weights, plan, compared) = search(1500), search(6000)
+    assert compared / 6000**2 < fewer / 1500**2 < 0.05
+
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = units[:1000] @ units.T
+    weakest_rival = np.sort(cosines, axis=1)[:, -6]
+    found = [(int(a), int(b), value) for a, b, value in plan.neighbours().collect() if int(a) < 1000]
+    assert all(abs(value - cosines[a, b]) < 1e-5 for a, b, value in found)
+    assert sum(value > weakest_rival[a] - 1e-5 for a, _, value in found) >= 0.95 * 5000
