@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantbook.network.graph import InventorGraph
 from grantbook.operators.components import connected_components
 from grantbook.operators.joins import skew_join
-from grantbook.sources.scratch import materialize
+from grantbook.sources.scratch import LatestCopy, materialize, temporary_copy
 
 # A community joins another with which it does a quarter as much work as it does on its own.
 OUTSIDE_WEIGHT = 4
@@ -31,26 +31,32 @@ def communities(graph: InventorGraph, merges: int = 2) -> DataFrame:
     whole communities follow their patents in the same way. Small teams weigh more, so that one
     crowded patent does not unite all who happen to be on it. Every run gives the same result.
     """
-    labels = _move_inventors(graph, graph.inventors.selectExpr("node", "node AS community"))
-    for _ in range(merges):
-        labels = _merge_communities(graph, labels)
-    return graph.name_groups(_move_inventors(graph, labels), "community")
+    with LatestCopy() as state:
+        alone = graph.inventors.selectExpr("node", "node AS community")
+        labels = state.write(_move_inventors(graph, alone))
+        for _ in range(merges):
+            with temporary_copy(_community_choices(graph, labels)) as choices:
+                labels = state.write(_merge_communities(labels, choices))
+        labels = materialize(_move_inventors(graph, labels), "communities")
+    return graph.name_groups(labels, "community")
 
 
 def _move_inventors(graph: InventorGraph, labels: DataFrame) -> DataFrame:
     moved = _vote(_ballots(graph, labels), "node", "choice", F.col("weight"))
-    return materialize(moved.toDF("node", "community"), "communities")
+    return moved.toDF("node", "community")
 
 
-def _merge_communities(graph: InventorGraph, labels: DataFrame) -> DataFrame:
+def _community_choices(graph: InventorGraph, labels: DataFrame) -> DataFrame:
     weight = F.expr(f"IF(choice = community, weight, weight * {OUTSIDE_WEIGHT})")
-    choices = materialize(_vote(_ballots(graph, labels), "community", "choice", weight), "choices")
+    return _vote(_ballots(graph, labels), "community", "choice", weight)
+
+
+def _merge_communities(labels: DataFrame, choices: DataFrame) -> DataFrame:
     # The chosen community may be moving too: follow it, or meet if the two chose each other.
     targets = choices.join(choices.toDF("choice", "onward"), "choice").selectExpr(
         "community", "IF(onward = community, least(community, choice), onward) AS target"
     )
-    merged = labels.join(targets, "community").selectExpr("node", "target AS community")
-    return materialize(merged, "communities")
+    return labels.join(targets, "community").selectExpr("node", "target AS community")
 
 
 def _ballots(graph: InventorGraph, labels: DataFrame) -> DataFrame:

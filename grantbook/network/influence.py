@@ -9,7 +9,7 @@ from grantbook.network.graph import InventorGraph
 from grantbook.operators.joins import skew_join, union_all
 from grantbook.operators.pairs import partner_counts
 from grantbook.operators.ranking import largest_first, top_rows
-from grantbook.sources.scratch import materialize, materialize_counted
+from grantbook.sources.scratch import LatestCopy, materialize, materialize_counted
 
 # Iterations per Spark query. Within one, the shuffles of the graph are reused; between two, the
 # state is written out, which keeps plans short and bounds the work that a lost executor costs.
@@ -43,20 +43,22 @@ def pagerank(graph: InventorGraph, iterations: int, damping: float) -> DataFrame
     everyone = max(graph.inventors.count(), 1)
     base = 1 / everyone
     scores = linked.select("node", F.lit(base).alias("score"))
-    for step in range(1, iterations + 1):
-        base = (1 - damping + damping * base * (everyone - linked_count)) / everyone
-        totals = (
-            skew_join(channels, scores, "node")
-            .groupBy("team")
-            .agg(F.expr("sum(score * gives) AS total"))
-        )
-        scores = (
-            skew_join(channels, totals, "team")
-            .groupBy("node")
-            .agg((base + damping * F.expr("sum(total * takes)")).alias("score"))
-        )
-        if step % STEPS_PER_QUERY == 0:
-            scores = materialize(scores, "scores")
+    with LatestCopy() as state:
+        for step in range(1, iterations + 1):
+            base = (1 - damping + damping * base * (everyone - linked_count)) / everyone
+            totals = (
+                skew_join(channels, scores, "node")
+                .groupBy("team")
+                .agg(F.expr("sum(score * gives) AS total"))
+            )
+            scores = (
+                skew_join(channels, totals, "team")
+                .groupBy("node")
+                .agg((base + damping * F.expr("sum(total * takes)")).alias("score"))
+            )
+            if step % STEPS_PER_QUERY == 0 and step < iterations:
+                scores = state.write(scores)
+        scores = materialize(scores, "scores")
     return (
         graph.inventors.join(scores, "node", "left")
         .join(partner_counts(graph.memberships, "team", "node"), "node", "left")

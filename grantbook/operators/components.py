@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import skew_join
-from grantbook.sources.scratch import materialize, materialize_counted
+from grantbook.sources.scratch import LatestCopy, TemporaryTables, materialize, temporary_copy
 
 # Following the chosen neighbour's own choice this many times merges more nodes in each pass.
 JUMPS = 2
@@ -23,17 +23,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two ``bigint`` columns ``a`` and ``b``. On single 64-bit values ``xxhash64`` is a
     permutation, so hashing never merges two nodes by accident.
     """
-    edges, remaining = materialize_counted(_simple(edges), "edges")
-    merges = [_merge_targets(edges)]
-    while remaining:
-        for end in ("a", "b"):
-            moved = skew_join(edges, merges[-1].withColumnRenamed("node", end), end)
-            edges = moved.withColumn(end, F.col("target")).drop("target")
-        edges, remaining = materialize_counted(_simple(edges), "edges")
-        if remaining:
-            merges.append(_merge_targets(edges))
-
-    # A component is named by the pass in which it became one node, and by that node.
+    with TemporaryTables(edges.sparkSession) as scratch, LatestCopy() as graph:
+        edges, remaining = graph.write_counted(_simple(edges))
+        merges = [_merge_targets(edges, scratch)]
+        while remaining:
+            for end in ("a", "b"):
+                moved = skew_join(edges, merges[-1].withColumnRenamed("node", end), end)
+                edges = moved.withColumn(end, F.col("target")).drop("target")
+            edges, remaining = graph.write_counted(_simple(edges))
+            if remaining:
+                merges.append(_merge_targets(edges, scratch))
+        return materialize(_labels(merges), "components")
+
+
+def _labels(merges: list[DataFrame]) -> DataFrame:
+    """A component is named by the pass in which it became one node, and by that node."""
     labels = None
     for number, merge in reversed(list(enumerate(merges))):
         component = F.struct(F.lit(number).alias("pass"), "target")
@@ -41,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merge = skew_join(merge, labels.toDF("target", "later"), "target", "left")
             component = F.coalesce("later", component)
         labels = merge.select("node", component.alias("component"))
-    return materialize(labels, "components")
+    return labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -50,12 +54,12 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where("a != b").distinct()
 
 
-def _merge_targets(edges: DataFrame) -> DataFrame:
+def _merge_targets(edges: DataFrame, scratch: TemporaryTables) -> DataFrame:
     """Each ``node`` with the ``target`` that replaces it, a hash from within its component."""
     smaller_hash = F.least(F.xxhash64("a"), F.xxhash64("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), smaller_hash.alias("target"))
-    targets = materialize(ends.groupBy("node").agg(F.min("target").alias("target")), "targets")
-    onward = targets.selectExpr("xxhash64(node) AS target", "target AS onward")
-    for _ in range(JUMPS):
-        targets = targets.join(onward, "target").selectExpr("node", "onward AS target")
-    return materialize(targets, "targets")
+    with temporary_copy(ends.groupBy("node").agg(F.min("target").alias("target"))) as targets:
+        onward = targets.selectExpr("xxhash64(node) AS target", "target AS onward")
+        for _ in range(JUMPS):
+            targets = targets.join(onward, "target").selectExpr("node", "onward AS target")
+        return scratch.write(targets, "targets")
