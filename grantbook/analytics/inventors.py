@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import shuffle_join
+from grantbook.operators.joins import skew_join
 from grantbook.operators.pairs import partner_counts
 from grantbook.operators.sequences import Sequences
 from grantbook.sources.scratch import materialize
@@ -33,7 +33,7 @@ def inventor_careers(tables: PatentTables) -> DataFrame:
     )
     owners = tables.identified("companies").select("patent_id", "assignee_id").distinct()
     employers = (
-        shuffle_join(links, owners, "patent_id")
+        skew_join(links, owners, "patent_id")
         .groupBy("inventor_id")
         .agg(F.countDistinct("assignee_id").alias("company_count"))
     )
@@ -45,17 +45,38 @@ def inventor_careers(tables: PatentTables) -> DataFrame:
     )
 
 
-def inventor_retention(tables: PatentTables) -> DataFrame:
-    """Of the inventors first seen in a year, how many have a patent so many years later."""
+def inventor_retention(tables: PatentTables, last_year: int | None = None) -> DataFrame:
+    """Of the inventors whose first patent is from a cohort year, how many have one in each later year.
+
+    The years run up to ``last_year``, by default the last in which any inventor has a patent. Raw
+    tables show the patents before the cohort too. Stored tables do not, so there the debut is
+    ``censored``: some of the newcomers are not new.
+    """
+    history = tables.of_all_years()
     debut_year = F.min("year").over(Window.partitionBy("inventor_id"))
-    newcomers = F.max("inventor_count").over(Window.partitionBy("debut_year"))
-    return (
-        tables.with_year(tables.identified("inventors"))
+    active = (
+        (history or tables)
+        .with_year(tables.identified("inventors"))
         .groupBy("inventor_id", "year")
         .agg(debut_year.alias("debut_year"))
-        .groupBy("debut_year", (F.col("year") - F.col("debut_year")).alias("years_later"))
-        .agg(F.count("*").alias("inventor_count"))
-        .withColumn("retained_pct", 100 * F.col("inventor_count") / newcomers)
+        .groupBy("debut_year", "year")
+        .count()
+    )
+    end = F.coalesce(F.lit(last_year), F.max("year").over(Window.partitionBy()))
+    count = F.zeroifnull(F.try_element_at("by_year", F.col("debut_year") + F.col("years_later")))
+    return (
+        active.withColumn("end", end)
+        .where(F.col("debut_year").between(tables.options.min_grant_year, F.col("end")))
+        .groupBy("debut_year", "end")
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", "count"))).alias("by_year"))
+        .withColumn("years_later", F.expr("explode(sequence(0, end - debut_year))"))
+        .select(
+            "debut_year",
+            "years_later",
+            count.alias("inventor_count"),
+            (100 * count / F.expr("by_year[debut_year]")).alias("retained_pct"),
+            F.lit(history is None).alias("censored"),
+        )
     )
 
 
@@ -72,7 +93,7 @@ def inventor_company_moves(tables: PatentTables) -> DataFrame:
     )
     patents = tables.grants.where("grant_date IS NOT NULL").join(sole_owners, "patent_id")
     steps = (
-        shuffle_join(tables.identified("inventors"), patents, "patent_id")
+        skew_join(tables.identified("inventors"), patents, "patent_id")
         .select("inventor_id", "grant_date", "patent_id", "to_company")
         .distinct()
     )

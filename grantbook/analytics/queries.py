@@ -101,9 +101,11 @@ def inventor_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventors.inventor_careers(open_tables(spark, data_dir))
 
 
-def inventor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventor_retention(
+    spark: SparkSession, data_dir: str, last_year: int | None = None
+) -> DataFrame:
     """How many of each year's new inventors are still patenting in the years after."""
-    return inventors.inventor_retention(open_tables(spark, data_dir))
+    return inventors.inventor_retention(open_tables(spark, data_dir), last_year)
 
 
 def inventor_company_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,20 @@
-WITH debuts AS (
-    SELECT inventor_id, min(year) AS debut_year, count(*) OVER (PARTITION BY min(year)) AS newcomers
-    FROM inventor_links
-    GROUP BY inventor_id
+WITH all_years AS (
+    SELECT patent_id, min(patent_date[:4]::INTEGER) AS year
+    FROM nulled_patents
+    WHERE regexp_matches(patent_date, '^[0-9]{4}')
+    GROUP BY patent_id
+), active AS (
+    SELECT DISTINCT inventor_id, year, min(year) OVER (PARTITION BY inventor_id) AS debut_year
+    FROM nulled_inventors JOIN all_years USING (patent_id)
+    WHERE inventor_id IS NOT NULL
+), calendar AS (
+    SELECT debut_year, count(DISTINCT inventor_id) AS newcomers,
+        unnest(generate_series(debut_year, (SELECT max(year) FROM active))) AS year
+    FROM active
+    WHERE debut_year >= 2015
+    GROUP BY debut_year
 )
-SELECT debut_year, year - debut_year AS years_later, count(DISTINCT inventor_id) AS inventor_count,
-    100 * inventor_count / newcomers AS retained_pct
-FROM inventor_links JOIN debuts USING (inventor_id)
+SELECT debut_year, year - debut_year AS years_later, count(inventor_id) AS inventor_count,
+    100 * inventor_count / newcomers AS retained_pct, false AS censored
+FROM calendar LEFT JOIN active USING (debut_year, year)
 GROUP BY debut_year, year, newcomers
