@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import shuffle_join, skew_join
+from grantbook.operators.joins import skew_join
 from grantbook.operators.pairs import pairs_within
 from grantbook.operators.ranking import largest_first, rank_levels, top_rows_per_group
 from grantbook.sources.scratch import materialize
@@ -88,7 +88,7 @@ def company_portfolios(tables: PatentTables) -> DataFrame:
     }
     for name, (others, column) in reach.items():
         counts = (
-            shuffle_join(others, links, "patent_id")
+            skew_join(others, links, "patent_id")
             .groupBy("assignee_id")
             .agg(F.countDistinct(column).alias(name))
         )
@@ -130,7 +130,7 @@ def top_inventors_per_company(tables: PatentTables, n: int) -> DataFrame:
     owners = tables.company_links.withColumnRenamed("assignee_id", "company_id")
     totals = owners.groupBy("company_id").agg(F.count("*").alias("portfolio"))
     counts = (
-        shuffle_join(tables.inventor_links, owners, "patent_id")
+        skew_join(tables.inventor_links, owners, "patent_id")
         .groupBy("company_id", "inventor_id")
         .agg(F.count("*").alias("patent_count"))
     )

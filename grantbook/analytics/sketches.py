@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantbook.analytics.countries import dated_countries
 from grantbook.analytics.facts import grant_lags
-from grantbook.operators.joins import shuffle_join, union_all
+from grantbook.operators.joins import skew_join, union_all
 from grantbook.tables import PatentTables
 
 # 2**14 registers: at most 16 KiB per HyperLogLog sketch, with a standard error below 1%.
@@ -54,7 +54,7 @@ def company_lag_quantiles(tables: PatentTables) -> DataFrame:
     quantiles = F.percentile_approx("lag_days", [p / 100 for p in percents], QUANTILE_ACCURACY)
     lags = grant_lags(tables).where("lag_days IS NOT NULL")
     return (
-        shuffle_join(tables.identified("companies"), lags, "patent_id")
+        skew_join(tables.identified("companies"), lags, "patent_id")
         .select("patent_id", "assignee_id", "lag_days")
         .distinct()
         .groupBy("assignee_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grantbook.analytics.facts import grant_lags, with_party_counts
 from grantbook.functions.dates import months_between_inclusive
 from grantbook.operators.counting import distinct_cube
-from grantbook.operators.joins import lacking_key, shuffle_join, union_all
+from grantbook.operators.joins import lacking_key, skew_join, union_all
 from grantbook.tables import PatentTables
 
 
@@ -139,7 +139,7 @@ def grant_cube(tables: PatentTables) -> DataFrame:
     mentions = tables.with_country(tables.unscoped("inventors"), "left")
     cells = union_all(
         [
-            shuffle_join(mentions, tables.grants, "patent_id"),
+            skew_join(mentions, tables.grants, "patent_id"),
             lacking_key(tables.grants, tables.unscoped("inventors"), "patent_id"),
         ]
     )

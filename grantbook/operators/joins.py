@@ -25,16 +25,6 @@ def skew_join(
     return rows.join(other.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
-def shuffle_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A :func:`skew_join` of two sides that both grow with the data, so neither is broadcast.
-
-    The result is partitioned by the key, and grouping or joining on it next needs no shuffle.
-    """
-    return skew_join(rows, other.hint("merge"), on, how)
-
-
 def having_key(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` whose key occurs in ``other``. Either side may have a hot key."""
     return skew_join(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -10,7 +10,7 @@ from grantbook.functions.missing import is_missing_spelling, text_columns
 from grantbook.operators.counting import surplus_rows
 from grantbook.operators.joins import skew_join, union_all
 from grantbook.sources.scratch import materialize
-from grantbook.tables import CleanedTables
+from grantbook.tables import PARTY_IDS, CleanedTables
 
 AUDITED_TABLES = ("patents", "abstracts", "inventors", "locations", "companies", "applications")
 
@@ -31,10 +31,26 @@ def row_counts(tables: CleanedTables) -> DataFrame:
         read = tables.raw.read(rule.source, rule.needs).selectExpr("count(*) AS read")
         return union_all(_as_stages(rule.table, counts) for counts in (read, later))
 
-    links = _as_stages("relationships", tables["relationships"].selectExpr("count(*) AS stored"))
+    links = _as_stages("relationships", _count_links(tables))
     return union_all([*map(stages, _rules(tables)), links])
 
 
+def _count_links(tables: CleanedTables) -> DataFrame:
+    """A patent has a link per inventor and company, and one null stands in for an absent side."""
+    parties = union_all(
+        tables.unscoped(name).select("patent_id", F.lit(name).alias("side"), F.col(id).alias("party"))
+        for name, id in PARTY_IDS.items()
+    )
+    sides = [F.greatest(F.count_if(F.col("side") == name), F.lit(1)) for name in PARTY_IDS]
+    return (
+        tables.scoped(parties)
+        .distinct()
+        .groupBy("patent_id")
+        .agg((sides[0] * sides[1]).alias("links"))
+        .selectExpr("coalesce(sum(links), 0) AS stored")
+    )
+
+
 def _as_stages(table: str, counts: DataFrame) -> DataFrame:
     return counts.unpivot(F.lit(table).alias("table_name"), counts.columns, "stage", "row_count")
 

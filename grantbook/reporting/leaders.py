@@ -2,35 +2,54 @@
 
 Entities are told apart by id, never by name, and rows without an id form one group. Where an id
 has several spellings, the smallest is shown. Ties go to the smaller id, null last.
+
+The top lists count by id alone, which Spark does by hashing, and then look up the winners' names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantbook.operators.counting import most_common
+from grantbook.operators.counting import distinct_counts
 from grantbook.operators.ranking import largest_first, ranked, top_rows, top_rows_per_group
-from grantbook.tables import PatentTables
+from grantbook.tables import PARTY_IDS, PatentTables
+
+
+def patent_counts(tables: PatentTables, name: str) -> DataFrame:
+    """The ``patent_count`` of distinct patents per id of ``inventors`` or ``companies``."""
+    links = tables.with_repeats(name).select("patent_id", PARTY_IDS[name]).distinct()
+    return links.groupBy(PARTY_IDS[name]).agg(F.count("patent_id").alias("patent_count"))
+
+
+def _named(tables: PatentTables, top: DataFrame, n: int, mentions: DataFrame) -> DataFrame:
+    """A top list of ``n`` rows that end in an id and a count, with the ``name`` between the two."""
+    *leading, id_column, count = top.columns
+    spellings = mentions.select("patent_id", F.col(id_column).alias("_id"), "name")
+    of_winners = spellings.join(F.broadcast(top), F.col("_id").eqNullSafe(F.col(id_column)))
+    return (
+        tables.scoped(of_winners)
+        .groupBy(top.columns)
+        .agg(F.min("name").alias("name"))
+        .orderBy("position")
+        .limit(n)
+        .select(*leading, id_column, "name", count)
+    )
 
 
-def patent_counts(mentions: DataFrame, id_column: str) -> DataFrame:
-    """Per id, one ``name`` and the ``patent_count`` of distinct patents."""
-    return mentions.groupBy(id_column).agg(
-        F.min("name").alias("name"), F.countDistinct("patent_id").alias("patent_count")
-    )
+def _top_parties(tables: PatentTables, name: str, n: int) -> DataFrame:
+    top = top_rows(patent_counts(tables, name), n, largest_first("patent_count", PARTY_IDS[name]))
+    return _named(tables, top, n, tables.unscoped(name))
 
 
 def top_inventors(tables: PatentTables, n: int) -> DataFrame:
     """The ``n`` inventors with the most patents."""
-    counts = patent_counts(tables["inventors"], "inventor_id")
-    return top_rows(counts, n, largest_first("patent_count", "inventor_id"))
+    return _top_parties(tables, "inventors", n)
 
 
 def top_companies(tables: PatentTables, n: int) -> DataFrame:
     """The ``n`` companies with the most patents. A co-owned patent counts fully for each owner."""
-    counts = patent_counts(tables["companies"], "assignee_id")
-    return top_rows(counts, n, largest_first("patent_count", "assignee_id"))
+    return _top_parties(tables, "companies", n)
 
 
 def top_countries(tables: PatentTables, n: int) -> DataFrame:
@@ -45,16 +64,29 @@ def top_inventor_per_country(tables: PatentTables, n: int) -> DataFrame:
     An inventor belongs to the one country where they have most patents, and competes there with
     their located patents from all countries.
     """
-    homes = most_common(
-        tables.located_mentions, ["inventor_id"], "country", "patent_id", smallest_of=["name"]
-    ).select("country", "inventor_id", "name", F.col("total_count").alias("patent_count"))
+    own = Window.partitionBy("inventor_id")
+    homes = (
+        distinct_counts(tables.located_mentions, ["inventor_id"], "country", "patent_id")
+        .withColumn("patent_count", F.sum("share").over(own))
+        .withColumn("choice", F.row_number().over(own.orderBy(F.desc("count"), "country")))
+        .where("choice = 1")
+        .select("country", "inventor_id", "patent_count")
+    )
     best = top_rows_per_group(homes, ["country"], 1, largest_first("patent_count", "inventor_id"))
-    return top_rows(best.drop("position"), n, largest_first("patent_count", "country"))
+    top = top_rows(best.drop("position"), n, largest_first("patent_count", "country"))
+    return _named(tables, top, n, tables.with_country(tables.unscoped("inventors")))
 
 
 def inventor_ranking(tables: PatentTables, n: int | None = None, buckets: int = 10) -> DataFrame:
     """Rank, dense rank and decile among all inventors, for the first ``n`` or for everyone."""
-    counts = patent_counts(tables["inventors"], "inventor_id")
-    return ranked(counts, "patent_count", "inventor_id", buckets, n).select(
-        "position", "rank", "dense_rank", F.col("bucket").alias("decile"), *counts.columns
-    )
+
+    def rank(counts: DataFrame) -> DataFrame:
+        return ranked(counts, "patent_count", "inventor_id", buckets, n).select(
+            "position", "rank", "dense_rank", F.col("bucket").alias("decile"), *counts.columns
+        )
+
+    if n is not None:
+        top = rank(patent_counts(tables, "inventors"))
+        return _named(tables, top, n, tables.unscoped("inventors"))
+    figures = F.min("name").alias("name"), F.countDistinct("patent_id").alias("patent_count")
+    return rank(tables["inventors"].groupBy("inventor_id").agg(*figures))

@@ -9,6 +9,7 @@ from grantbook import open_tables
 from grantbook.cleaning.relationships import build_relationships
 from grantbook.cleaning.rules import cohort_of, in_cohort
 from grantbook.reporting import queries
+from grantbook.revisions.queries import patents_as_of
 from tests.support import executed_plan, settings
 
 SMALL_SKEW_LIMITS = {
@@ -45,13 +46,29 @@ def test_scans_read_only_what_is_needed(spark, example_dir):
     assert "GreaterThanOrEqual(patent_date,2015)" in plan
 
 
-def test_mentions_are_shuffled_once_and_the_cohort_is_not_broadcast(spark, example_dir):
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "name", ["top_inventors", "top_companies", "top_inventor_per_country", "inventor_ranking"]
+)
+def test_only_the_winners_mentions_are_sorted_to_find_names(spark, example_dir, name):
+    plan = executed_plan(getattr(queries, name)(spark, example_dir))
+    naming, join, counting = plan.partition("BroadcastHashJoin")
+    assert join and "SortAggregate" in naming and "SortAggregate" not in counting
+
+
+def test_past_patents_are_read_without_a_copy(spark, example_dir):
+    assert all(example_dir in path for path in patents_as_of(spark, example_dir).inputFiles())
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_mentions_are_shuffled_once_and_a_large_cohort_is_not_broadcast(spark, example_dir):
     plan = executed_plan(open_tables(spark, example_dir)["inventors"])
     assert "Broadcast" not in plan
     assert not re.search(r"Exchange hashpartitioning\([^)]*inventor_id", plan)
 
 
-def test_the_link_table_scans_each_input_once(spark, example_dir):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_link_table_scans_each_large_input_once(spark, example_dir):
     links = open_tables(spark, example_dir)["relationships"]
     links.collect()
     assert executed_plan(links).count("FileScan") == 3
