@@ -9,12 +9,9 @@ its documents hold each line. Runs are compacted level by level, so there are on
 
 from __future__ import annotations
 
-import contextlib
 import itertools
 import json
-import re
 import uuid
-from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +27,9 @@ from grantbook.llm.documents import (
     with_facts,
 )
 from grantbook.llm.expressions import let
-from grantbook.operators.joins import skew_join, union_all
-from grantbook.session import unless_set
+from grantbook.operators.joins import skew_join
+from grantbook.session import shuffle_partitions, unless_set
+from grantbook.sources.bucketed import MAX_BUCKETS, Buckets
 from grantbook.sources.files import Location
 from grantbook.sources.scratch import TemporaryTables, materialize
 
@@ -41,9 +39,6 @@ BATCHES = 4
 FANOUT = 3
 LINES_PER_BUCKET = 1 << 23
 
-# The most that Spark allows a table by default.
-MAX_BUCKETS = 100_000
-
 _ENTRY = "line binary, documents long, keeper long"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MANIFEST = "runs.json"
@@ -91,7 +86,7 @@ class LineIndex:
         self._spark, self._path, self._fanout = spark, path, fanout
         self._manifest = Location(spark, f"{path}/{_MANIFEST}")
         stored = json.loads(self._manifest.read_text()) if self._manifest.exists() else {}
-        self._buckets = stored.get("buckets") or buckets or _shuffle_partitions(spark)
+        self._buckets = stored.get("buckets") or buckets or shuffle_partitions(spark)
         self._added: list[str] = stored.get("added", [])
         self.runs = [Run(*run) for run in stored.get("runs", [])]
 
@@ -155,32 +150,10 @@ class LineIndex:
         return f"{self._path}/{run.name}"
 
     def _write(self, entries: DataFrame, folder: str) -> None:
-        writer = entries.repartition(self._buckets, "line").write.format("parquet")
-        with self._passing_table() as table:
-            writer = writer.bucketBy(self._buckets, "line").sortBy("line")
-            writer.saveAsTable(table, path=Location(self._spark, folder).address())
+        Buckets(["line"], self._buckets).write(entries.repartition(self._buckets, "line"), folder)
 
     def _read(self, folder: str) -> DataFrame:
-        location = re.sub(r"['\\]", r"\\\g<0>", Location(self._spark, folder).address())
-        with self._passing_table() as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} ({_ENTRY}) USING parquet CLUSTERED BY (line) "
-                f"SORTED BY (line) INTO {self._buckets} BUCKETS LOCATION '{location}'"
-            )
-            return self._spark.table(table)
-
-    @contextlib.contextmanager
-    def _passing_table(self) -> Iterator[str]:
-        """A name for an external table, the only way to tell Spark of buckets. The files stay."""
-        table = f"line_index_{uuid.uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return Buckets(["line"], self._buckets).read(self._spark, folder, _ENTRY)
 
 
 def drop_common_lines(
@@ -233,7 +206,7 @@ def _dropped_lines(
     spark = documents.sparkSession
     with TemporaryTables(spark) as scratch, unless_set(spark, SORTED_BUCKETS):
         lines, count = scratch.write_counted(hashed_lines(documents, min_characters))
-        buckets = max(_shuffle_partitions(spark), count // LINES_PER_BUCKET)
+        buckets = max(shuffle_partitions(spark), count // LINES_PER_BUCKET)
         index = LineIndex(spark, scratch.path("index"), min(buckets, MAX_BUCKETS))
         for number, in_batch in enumerate(_falling_ranges(lines, batches)):
             index.add(lines.where(in_batch), str(number))
