@@ -55,9 +55,9 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_character_distance: float = 0.2
+    max_character_distance: float = 0.16
     min_characters_to_compare: int = 50
-    character_slack: float = 12.0
+    character_slack: float = 7.0
     max_word_distance: float = 0.22
     min_words_to_compare: int = 20
     word_slack: float = 5.0
