@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from grantbook.llm import arrays, repeats
 from grantbook.llm.documents import text_or_empty, with_facts
+from grantbook.llm.expressions import let
 from grantbook.sources.scratch import TemporaryTables
 
 MIN_BYTES = 100
@@ -45,10 +46,13 @@ def remove_repeated_bytes(
     search = SuffixArraySearch(min_bytes, min(ANCHOR_BYTES, (min_bytes + 1) // 2), shard_bytes)
     found = search.repeated_spans(documents).withColumnRenamed("spans", "removed_spans")
     data, spans = F.col("kept_bytes"), F.col("removed_spans")
-    kept = F.transform(
-        repeats.gaps_between(spans, F.length(data)),
-        lambda gap: F.substring(data, gap["first"], gap["size"]).cast("string"),
-    )
+
+    def kept(data: Column) -> Column:
+        return F.transform(
+            repeats.gaps_between(spans, F.length(data)),
+            lambda gap: F.substring(data, gap["first"], gap["size"]).cast("string"),
+        )
+
     whole = {
         "removed_spans": F.coalesce(spans, repeats.no_spans()),
         "kept_bytes": text_or_empty().cast("binary"),
@@ -56,7 +60,7 @@ def remove_repeated_bytes(
     cut = {
         "n_bytes": F.length(data).cast("long"),
         "n_removed": repeats.units_in(spans),
-        "kept_bytes": F.array_join(kept, "").cast("binary"),
+        "kept_bytes": F.array_join(let(data, kept), "").cast("binary"),
     }
     return with_facts(documents, found).withColumns(whole).withColumns(cut)
 

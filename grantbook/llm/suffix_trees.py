@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.llm import arrays, repeats
@@ -53,9 +53,12 @@ def remove_repeated_words(
     found = search.repeated_spans(documents).withColumnRenamed("spans", "removed_spans")
     spans = F.col("removed_spans")
 
-    def kept(words):
-        gaps = repeats.gaps_between(spans, F.size(words))
-        return F.flatten(F.transform(gaps, lambda gap: F.slice(words, gap["first"], gap["size"])))
+    def kept(words: Column) -> Column:
+        # Inside a loop, slice() would copy the whole array for each gap.
+        gaps = F.filter(repeats.gaps_between(spans, F.size(words)), lambda gap: gap["size"] > 0)
+        places = F.transform(gaps, lambda gap: F.sequence(gap["first"], gap["first"] + gap["size"] - 1))
+        between = F.transform(F.flatten(places), lambda place: F.element_at(words, place))
+        return F.when(F.size(spans) == 0, words).otherwise(between)
 
     whole = {
         "removed_spans": F.coalesce(spans, repeats.no_spans()),

@@ -56,7 +56,7 @@ def test_the_whole_run_gives_the_tokens_of_the_clean_texts(spark, data_dir, merg
 
 @pytest.mark.parametrize(
     ("stage", "n_kept"),
-    zip(dict(corpus_pipeline.STAGES).values(), [3, 11, 6, 11, 11], strict=True),
+    list(zip(dict(corpus_pipeline.STAGES).values(), [3, 11, 6, 11, 11], strict=True)),
 )
 def test_stages_on_odd_and_empty_tables(spark, data_dir, stage, n_kept):
     extras = dict.fromkeys("kept kept_text dropped_lines fingerprint contaminated id row".split())
