@@ -46,7 +46,7 @@ def inventor_careers(tables: PatentTables) -> DataFrame:
 
 
 def inventor_retention(tables: PatentTables, last_year: int | None = None) -> DataFrame:
-    """Of the inventors whose first patent is from a cohort year, how many have one in each later year.
+    """Of the inventors who made their debut in a cohort year, how many patent in each later year.
 
     The years run up to ``last_year``, by default the last in which any inventor has a patent. Raw
     tables show the patents before the cohort too. Stored tables do not, so there the debut is

@@ -157,7 +157,7 @@ def _add_option_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--min-grant-year", type=int, help="first year of the cohort")
     command.add_argument("--min-filing-year", type=int, help="first plausible year of a filing")
     command.add_argument(
-        "--missing", dest="missing_spellings", nargs="+", help="texts that stand for a missing value"
+        "--missing", dest="missing_spellings", nargs="+", help="the texts that read as missing"
     )
 
 

@@ -50,7 +50,8 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0)).drop("features")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment").fit(distinct)
+        clustering = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment")
+        return clustering.fit(distinct)
 
     models = run_side_by_side(profiles.sparkSession, fit, range(RESTARTS))
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
@@ -58,7 +59,7 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
-    """Each segment's ``company_count``, and its ``mean_profile`` from each section it has to a share."""
+    """Each segment's ``company_count``, and its ``mean_profile`` of the sections it has."""
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("company_count"))
     mean = F.struct("cpc_section", F.col("shares") / F.col("company_count"))
     return (

@@ -69,12 +69,8 @@ def find_topics(tables: PatentTables, topics: int, described_by: int, seed: int
     A patent with several different abstracts is judged by all of them together.
     """
     abstracts = tables.with_year(tables.unscoped("abstracts").dropna()).distinct()
-    counts = materialize(
-        abstracts.select("patent_id", "year", F.explode_outer(words("patent_abstract")).alias("word"))
-        .groupBy("patent_id", "year", "word")
-        .count(),
-        "word-counts",
-    )
+    occurrences = abstracts.withColumn("word", F.explode_outer(words("patent_abstract")))
+    counts = materialize(occurrences.groupBy("patent_id", "year", "word").count(), "word-counts")
     lengths = counts.groupBy("patent_id", "year").agg(F.sum("count").alias("length"))
     patents, total = materialize_counted(lengths, "abstracts")
     vocabulary, size = materialize_counted(
@@ -91,8 +87,9 @@ def find_topics(tables: PatentTables, topics: int, described_by: int, seed: int
 
 def _cluster(weighted: DataFrame, topics: int, seed: int) -> DataFrame:
     """Each patent's ``topic``, and the ``norm`` of its vector."""
+    slot = F.pmod(F.xxhash64("word"), F.lit(WORD_FEATURES)).alias("slot")
     listed = (
-        weighted.groupBy("patent_id", F.pmod(F.xxhash64("word"), F.lit(WORD_FEATURES)).alias("slot"))
+        weighted.groupBy("patent_id", slot)
         .agg(F.sum("weight").alias("weight"))
         .groupBy("patent_id")
         .agg(

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantbook.session import allow_splitting_hot_keys
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -19,6 +21,7 @@ def skew_join(
     to one task. Joining on an equal expression instead of the key hides the partitioning. That
     costs one more shuffle of ``other``, the smaller side, and nothing if Spark broadcasts it.
     """
+    allow_splitting_hot_keys(rows.sparkSession)
     keys = [on] if isinstance(on, str) else on
     equal = " AND ".join(f"`{key}` = greatest(`_other_{key}`, `_other_{key}`)" for key in keys)
     renamed = {key: f"_other_{key}" for key in keys}

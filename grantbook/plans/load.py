@@ -30,7 +30,7 @@ def load_clean_tables(
     """Create or replace the stored tables, and make them available to SQL by name.
 
     Missing spellings load as null and keys are not enforced. A second load replaces the first, and
-    optional tables that it leaves out are no longer served. The links are also laid out for lookups.
+    optional tables that it leaves out are no longer served. The links get a layout for lookups.
 
     Returns the rows ``stored`` per table.
     """

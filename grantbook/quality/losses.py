@@ -38,8 +38,8 @@ def row_counts(tables: CleanedTables) -> DataFrame:
 def _count_links(tables: CleanedTables) -> DataFrame:
     """A patent has a link per inventor and company, and one null stands in for an absent side."""
     parties = union_all(
-        tables.unscoped(name).select("patent_id", F.lit(name).alias("side"), F.col(id).alias("party"))
-        for name, id in PARTY_IDS.items()
+        tables.unscoped(name).selectExpr("patent_id", f"'{name}' AS side", f"{party} AS party")
+        for name, party in PARTY_IDS.items()
     )
     sides = [F.greatest(F.count_if(F.col("side") == name), F.lit(1)) for name in PARTY_IDS]
     return (

@@ -61,11 +61,6 @@ class Location:
         """The bytes of all files at or below this location."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def matches(self) -> list[str]:
-        """The paths that exist when this location is read as a glob pattern."""
-        found = self._system.globStatus(self._path) or []
-        return sorted(entry.getPath().toString() for entry in found)
-
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path)

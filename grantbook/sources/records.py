@@ -124,7 +124,7 @@ def _accumulate(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
 
 
 def _with_state(lines: DataFrame, separator: str) -> DataFrame:
-    """The lines of data records, each with the ``start`` of its record and what is wrong, if any."""
+    """The lines of data records, each with the ``start`` of its record and any fault."""
     in_block = Window.partitionBy("file", "block").orderBy("line")
     in_file = Window.partitionBy("file").orderBy("block")
     earlier_blocks = in_file.rowsBetween(Window.unboundedPreceding, -1)

@@ -48,7 +48,7 @@ class StampedFolder(ABC):
         return self.stamp_of(name).run == self.stamp_of("patents").run
 
     def put_stamp(self, name: str, stamp: Stamp | None = None) -> None:
-        """Stamp a written table. By default patents begin a new run and other tables join theirs."""
+        """Stamp a written table. By default patents begin a new run, which the others join."""
         stamp = stamp or (Stamp() if name == "patents" else self.stamp_of("patents"))
         self._stamp_file(name).write_text(json.dumps(asdict(stamp)))
 

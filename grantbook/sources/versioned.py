@@ -8,8 +8,6 @@ that make up its version, so neither readers nor writers go through the history.
 
 from __future__ import annotations
 
-import bisect
-import json
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -20,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from grantbook.operators.joins import having_key, lacking_key, skew_join, union_all
 from grantbook.sources.bucketed import Buckets
+from grantbook.sources.commit_log import CommitLog
 from grantbook.sources.files import Location
 
 # What a commit holds: the whole table, some keys, or all keys changed since the last snapshot.
@@ -68,7 +67,7 @@ class VersionedTable:
         self.key = list(key)
         self.max_change_sets = max_change_sets
         self._buckets = buckets
-        self._known_version = 0
+        self._log = CommitLog(spark, f"{path}/_log")
 
     def latest(self) -> Commit | None:
         """The last finished commit, if there is one."""
@@ -76,7 +75,7 @@ class VersionedTable:
 
     def history(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        return [self._entry(version)[-1] for version in range(1, self._latest_version() + 1)]
+        return [self._entry(version)[-1] for version in range(1, self._log.latest() + 1)]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version`` (default: the latest). A table without commits is empty."""
@@ -122,34 +121,12 @@ class VersionedTable:
         current = self._in_effect()
         return [self._folder(commit) for commit in self.history() if commit not in current]
 
-    def _log_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/_log/{version:08d}.json")
-
     def _entry(self, version: int) -> list[Commit]:
-        """The commits of a version; none if its writer stopped before the entry was complete."""
-        try:
-            return [Commit(**each) for each in json.loads(self._log_file(version).read_text())]
-        except json.JSONDecodeError:
-            return []
-
-    def _latest_version(self) -> int:
-        """The log has no gaps, so doubling and halving steps find its end in a few probes."""
-
-        def is_absent(version: int) -> bool:
-            return not self._log_file(version).exists()
-
-        last, step = self._known_version, 1
-        while not is_absent(last + step):
-            last, step = last + step, 2 * step
-        last += bisect.bisect_left(range(last + 1, last + step), True, key=is_absent)
-        if last > self._known_version:
-            self._known_version = last if self._entry(last) else last - 1
-        return self._known_version
+        return [Commit(**each) for each in self._log.read(version) or []]
 
     def _in_effect(self, version: int | None = None) -> list[Commit]:
-        latest = self._latest_version()
-        version = latest if version is None else min(version, latest)
-        return self._entry(version) if version > 0 else []
+        latest = self._log.latest()
+        return self._entry(latest if version is None else min(version, latest))
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{commit.folder}"
@@ -185,8 +162,7 @@ class VersionedTable:
             layout.write(together.drop("_bucket"), self._folder(commit))
         else:
             rows.write.parquet(self._folder(commit))
-        entry = [each._asdict() for each in (*builds_on, commit)]
-        self._log_file(version).write_text(json.dumps(entry))
+        self._log.append([each._asdict() for each in (*builds_on, commit)])
 
 
 def _by_kind(commits: Sequence[Commit]) -> tuple[list[Commit], list[Commit]]:

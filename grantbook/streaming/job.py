@@ -12,12 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from grantbook.cleaning.rules import in_cohort, rule_for
 from grantbook.options import CleaningOptions, session_options
 from grantbook.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
-from grantbook.session import (
-    STATE_ON_DISK,
-    allow_splitting_hot_keys,
-    shuffle_partitions,
-    unless_set,
-)
+from grantbook.session import STATE_ON_DISK, shuffle_partitions, unless_set
 from grantbook.sources.bucketed import MAX_BUCKETS
 from grantbook.sources.files import Location
 from grantbook.sources.scratch import TemporaryTables
@@ -80,7 +75,6 @@ class StreamJob(ABC):
         writer = self.writer(*feeds).option("checkpointLocation", f"{self.path}/checkpoint")
         if not self._saved_options.exists():
             self._saved_options.write_text(self.options.to_json())
-        allow_splitting_hot_keys(self.spark)
         with unless_set(self.spark, STATE_ON_DISK):
             return writer.trigger(**trigger).start()
 

@@ -1,7 +1,5 @@
 """Results stay right when finished shuffle output is lost and has to be computed again."""
 
-import threading
-
 import pytest
 
 from grantbook.catalogue import batch_queries
@@ -17,25 +15,6 @@ SENSITIVE_QUERIES = [
 ]
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Make Spark forget all shuffle output three times, as it does when an executor is lost."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def keep_losing():
-        for _ in range(3):
-            if finished.wait(0.7):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=keep_losing)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize("name", SENSITIVE_QUERIES)
 @pytest.mark.usefixtures("as_on_a_cluster", "losing_shuffle_output")
 def test_results_survive(spark, awkward_dir, name):

@@ -156,7 +156,8 @@ def test_a_small_and_falling_share_of_all_pairs_is_compared(spark):
         features = 40 * fields + (40 * chance.random((count, 30)) ** 2).astype(int)
         weights = np.array([np.bincount(row, minlength=2400) for row in features], np.float32)
         rows = [(str(a), str(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
-        plan = NeighbourSearch.of(frame(spark, rows, "owner STRING, feature STRING, weight DOUBLE"), 5)
+        entries = frame(spark, rows, "owner STRING, feature STRING, weight DOUBLE")
+        plan = NeighbourSearch.of(entries, 5)
         sizes = plan.residents.groupBy("cell").count()
         return weights, plan, plan.visitors.join(sizes, "cell").agg(F.sum("count")).first()[0]
 
@@ -166,6 +167,7 @@ def test_a_small_and_falling_share_of_all_pairs_is_compared(spark):
     units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
     cosines = units[:1000] @ units.T
     weakest_rival = np.sort(cosines, axis=1)[:, -6]
-    found = [(int(a), int(b), value) for a, b, value in plan.neighbours().collect() if int(a) < 1000]
+    found = plan.neighbours().selectExpr("int(owner)", "int(neighbour)", "similarity")
+    found = found.where("owner < 1000").collect()
     assert all(abs(value - cosines[a, b]) < 1e-5 for a, b, value in found)
     assert sum(value > weakest_rival[a] - 1e-5 for a, _, value in found) >= 0.95 * 5000

@@ -240,10 +240,11 @@ def test_command_line(spark, refreshed, tmp_path, capsys):
     main(["query", "top_inventors", "--data", tables, "--set", "n=1", "--out", str(tmp_path)])
     stored = spark.read.parquet(str(tmp_path / "top_inventors"))
     assert rows_of(stored) == [(1, "i1", "Ana Ruiz", 2)]
-    main(["query", "yearly_grants", "--data", raw, "--min-grant-year", "2020", "--out", str(tmp_path)])
+    later_grants = ["query", "yearly_grants", "--min-grant-year", "2020"]
+    main([*later_grants, "--data", raw, "--out", str(tmp_path)])
     assert rows_of(spark.read.parquet(str(tmp_path / "yearly_grants"))) == [(2026, 1)]
     assert open_tables(spark, tables).options.min_grant_year == 2016
     with pytest.raises(SystemExit, match="were cleaned with"):
-        main(["query", "yearly_grants", "--data", tables, "--min-grant-year", "2020"])
+        main([*later_grants, "--data", tables])
     main(["list"])
     assert "Granted patents per year." in capsys.readouterr().out

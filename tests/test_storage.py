@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantbook.plans.clean import as_warehouse
 from grantbook.schemas import CLEAN_SCHEMAS
-from grantbook.sources import versioned
+from grantbook.sources import commit_log
 from grantbook.sources.files import InputError, Location
 from grantbook.sources.link_store import LinkStore
 from grantbook.sources.scratch import LatestCopy, materialize_counted, shared_folder, temporary_copy
@@ -65,7 +65,7 @@ def test_the_latest_commit_is_found_without_going_through_the_history(spark, tmp
         entry = [Commit(version, "snapshot", 0, "rows", None)._asdict()]
         (tmp_path / "_log" / f"{version:08d}.json").write_text(json.dumps(entry))
     table = VersionedTable(spark, str(tmp_path), PAIRS)
-    monkeypatch.setattr(versioned, "Location", opened := Mock(wraps=Location))
+    monkeypatch.setattr(commit_log, "Location", opened := Mock(wraps=Location))
     assert table.latest().version == 1000
     assert opened.call_count < 25
 

@@ -120,7 +120,8 @@ def test_a_batch_reads_only_its_own_buckets_and_shuffles_none(spark, as_on_a_clu
     batch = frame(spark, [("7",)], "patent_id STRING")
     (touched,) = Buckets(["patent_id"], 8).touched_by(batch)
     # The other buckets are spoiled on purpose, so that reading one would fail.
-    others = [file for file in tmp_path.glob("job/*/v*/part-*") if f"_{touched:05d}." not in file.name]
+    stored = tmp_path.glob("job/*/v*/part-*")
+    others = [file for file in stored if f"_{touched:05d}." not in file.name]
     for file in others:
         file.write_bytes(b"spoiled")
     assert len(others) == 2 * 7
