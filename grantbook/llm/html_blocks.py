@@ -16,8 +16,8 @@ _CONTAINERS = frozenset(
     menu nav section""".split()
 )
 _PARAGRAPHS = HEADINGS | frozenset(
-    """blockquote caption dd dl dt figcaption figure hgroup hr legend li ol p pre summary table tbody
-    td tfoot th thead tr ul""".split()
+    """blockquote caption dd dl dt figcaption figure hgroup hr legend li ol p pre summary table
+    tbody td tfoot th thead tr ul""".split()
 )
 _BLOCKS = _CONTAINERS | _PARAGRAPHS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -11,6 +11,7 @@ itself declares to be boilerplate, or to lie outside the article, is therefore s
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -47,6 +48,11 @@ BOILERPLATE_NAMES = frozenset(
     """.split()
 )
 
+# Words by which they name the article.
+CONTENT_NAMES = frozenset("article content entry main post story".split())
+
+# A name such as "has-sidebar" or "tag-social" describes an element's contents, not the element.
+_DESCRIPTION = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_][\w-]*")
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
@@ -83,7 +89,7 @@ class BlockRules:
         if len(block.text) < self.short_length or block.link_density > self.max_link_density:
             return Label.OPEN
         if self.stop_word_density(block.text) < self.min_stop_word_density:
-            return Label.OPEN if in_article else Label.BAD
+            return Label.OPEN if in_article or block.element.block_tag == "p" else Label.BAD
         return Label.GOOD if len(block.text) >= self.long_length else Label.NEARLY_GOOD
 
     def stop_word_density(self, text: str) -> float:
@@ -115,8 +121,13 @@ def main_text(markup: str, rules: BlockRules = BlockRules()) -> str:
     blocks = [block for block in outline.candidates if block.element in inside]
 
     labels = [rules.label(block, article is not None) for block in blocks]
+    # Good labels need somewhere to spread from, also in a short text or an unknown language.
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
+    if Label.GOOD not in labels:
+        sizes = [len(block.text) * (label is Label.OPEN) for block, label in zip(blocks, labels)]
+        if max(sizes, default=0) >= (1 if article else rules.short_length):
+            labels[sizes.index(max(sizes))] = Label.GOOD
     kept = _settle_by_neighbours(blocks, labels, article)
     return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
@@ -162,48 +173,47 @@ def _settle_by_neighbours(
 
 
 class _Outline:
-    """What a page's markup says about its parts. The ``candidates`` are not marked as boilerplate."""
+    """What a page's markup says about its parts. The ``candidates`` are the unmarked blocks."""
 
     def __init__(self, page: Page):
-        self._elements = page.elements
-        self._survey(page.blocks)
-        # Layouts put names such as "has-sidebar", or a form, around the whole page.
-        wrappers = self._with_ancestors(filter(self._is_declared_main, page.elements))
+        self._elements = elements = page.elements
+        self._measure(page.blocks)
+        # A form or an unclosed menu may lie around the whole page.
+        wrappers = _with_ancestors(filter(self._is_declared_main, elements))
         wrappers |= {each for each in self._with_headline if self._share(each) > 0.5}
-        marked = {each for each in page.elements if _is_marked_boilerplate(each)} - wrappers
+        marked = set(filter(_is_marked_boilerplate, elements)) - wrappers
 
-        in_articles = _with_descendants(page.elements, set(filter(self._is_declared_main, wrappers)))
-        own_headers = {each for each in marked & in_articles if each in self._with_headline}
-        in_headers = _with_descendants(page.elements, own_headers)
-        excluded = _with_descendants(page.elements, marked - own_headers)
+        # Of an article's own header, the headings count.
+        content = filter(_is_marked_content, self._with_headline - marked)
+        own_headers = marked & self._with_headline & _with_descendants(elements, set(content))
+        in_headers = _with_descendants(elements, own_headers)
+        excluded = _with_descendants(elements, marked - own_headers)
         self.candidates = [
             block
             for block in page.blocks
             if block.element not in excluded
             and (block.element not in in_headers or block.element.block_tag in HEADINGS)
         ]
-        self._allowed = [each for each in page.elements if each not in excluded]
-        self._survey(self.candidates)
+        self._allowed = [each for each in elements if each not in excluded]
+        self._measure(self.candidates)
 
     def article(self) -> Element | None:
         """The element that holds the article, if the markup gives it away."""
         by_share = sorted(self._allowed, key=self._share, reverse=True)
         articles = [each for each in by_share if each.tag == "article"]
-        around_headline = (
-            each
-            for each in reversed(self._allowed)
-            if each in self._with_headline and each.tag in ("div", "section", "td")
-        )
+        inner_first = [each for each in self._allowed[::-1] if each.tag in ("div", "section", "td")]
+        sizeable = [each for each in inner_first if self._share(each) > 1 / 3]
         choices = (
             (each for each in articles if each in self._with_headline),
             (each for each in articles if self._share(each) > 0.5),
             filter(self._is_declared_main, by_share),
-            (each for each in around_headline if self._share(each) > 1 / 3),
+            (each for each in sizeable if each in self._with_headline),
+            (each for each in sizeable if _is_marked_content(each) and self._share(each) > 2 / 3),
         )
-        return next((each for choice in choices for each in choice), None)
+        return next(itertools.chain(*choices), None)
 
-    def _survey(self, blocks: Sequence[Block]) -> None:
-        """Note how much unlinked text of ``blocks`` each element holds, and which hold a headline."""
+    def _measure(self, blocks: Sequence[Block]) -> None:
+        """Note how much unlinked text of ``blocks`` each element holds, and any headline."""
         self._sizes: Counter[Element] = Counter()
         for block in blocks:
             if block.element.block_tag != "h1":
@@ -211,7 +221,7 @@ class _Outline:
         for element in reversed(self._elements[1:]):
             if element in self._sizes:
                 self._sizes[element.parent] += self._sizes[element]
-        self._with_headline = self._with_ancestors(
+        self._with_headline = _with_ancestors(
             block.element for block in blocks if block.element.block_tag == "h1"
         )
 
@@ -219,16 +229,17 @@ class _Outline:
         return self._sizes.get(element, 0) / (self._sizes.get(self._elements[0]) or 1)
 
     def _is_declared_main(self, element: Element) -> bool:
-        return element.tag == "main" or (element.tag == "article" and element in self._with_headline)
+        has_headline = element in self._with_headline
+        return element.tag == "main" or (element.tag == "article" and has_headline)
 
-    @staticmethod
-    def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
-        found = set()
-        for element in elements:
-            while element is not None and element not in found:
-                found.add(element)
-                element = element.parent
-        return found
+
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element is not None and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
 
 
 def _with_descendants(elements: Sequence[Element], roots: set[Element]) -> set[Element]:
@@ -246,11 +257,20 @@ def _is_marked_boilerplate(element: Element) -> bool:
     return bool(named) and _says_boilerplate(element.attributes)
 
 
+def _is_marked_content(element: Element) -> bool:
+    return not CONTENT_NAMES.isdisjoint([element.tag, *_names(element.attributes)])
+
+
 @functools.lru_cache(maxsize=1 << 10)
 def _says_boilerplate(attributes: str) -> bool:
-    names = _NAME_PARTS.findall(" ".join(_NAMING.findall(attributes)))
     return (
-        not BOILERPLATE_NAMES.isdisjoint(map(str.lower, names))
+        not BOILERPLATE_NAMES.isdisjoint(_names(attributes))
         or _NOT_DISPLAYED.search(attributes) is not None
         or "hidden" in _QUOTED.sub("", attributes).replace("=", " ").split()
     )
+
+
+def _names(attributes: str) -> list[str]:
+    """The words of an element's classes, id and role."""
+    values = _DESCRIPTION.sub("", " ".join(_NAMING.findall(attributes)))
+    return [word.lower() for word in _NAME_PARTS.findall(values)]

@@ -35,7 +35,12 @@ LAYOUTS = {
     "hidden parts": f"""<title>{OTHER}</title><style>p>a{{}}</style><article><!-- <p>{OTHER} -->
         {STORY}<script>x="</p></article>"</script><p hidden>{OTHER}<p style="display: none">No
         </p><noscript>Enable scripts</noscript><button>Like</button></article>""",
+    "named article": f"""<div class=x1>Skip</div><div class="post with-sidebar">
+        <div class=post-header><h1>Title</h1>By somebody</div>
+        <div class=post-body>{STORY.removeprefix("<h1>Title</h1>")}</div></div><p>Imprint</p>""",
+    "no headline": f"<div>Skip</div><div role=main>{STORY.replace('h1', 'h2')}</div><p>Imprint",
 }
+FRAGMENTS = re.findall(r"<[^>]*>|[^<]{1,90}", "<![x]<".join(LAYOUTS.values()))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -50,6 +55,12 @@ def test_without_any_structure_short_blocks_follow_their_neighbours():
     assert main_text(page).split("\n") == [FIRST, "Between good", SECOND]
 
 
+def test_an_unknown_language_is_kept_from_its_longest_paragraph_on():
+    paragraphs = ["Заголовок", "слово " * 40 + "конец.", "Коротко."]
+    page = f"{LINKS}<div><p>{'<p>'.join(paragraphs)}</div><div>Подвал</div>"
+    assert main_text(page).split("\n") == paragraphs
+
+
 def test_references_white_space_and_inline_markup():
     page = """<article><p title="a>b">1 < 2 &amp;amp; &lt;b&gt; caf&eacute;&#33;&nbsp;\n
         un<b>broken</b> <a href=x>link</a><br>same block<br> <br>next block<p> </p></article>"""
@@ -67,7 +78,7 @@ def test_a_character_reference_of_any_length():
     assert main_text(f"<article>&#{'9' * 5000};&#{'0' * 5000}65;</article>") == "�A"
 
 
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|[^<]{1,90}", "<![x]<".join(LAYOUTS.values())))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(deadline=None, database=None)
 def test_any_soup_gives_trimmed_lines(pieces):
     lines = main_text("".join(pieces)).split("\n")
