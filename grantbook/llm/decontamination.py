@@ -54,7 +54,7 @@ class MatchRules:
 def flag_contamination(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """Add whether each row is ``contaminated`` by ``benchmark``, which has ``item_id`` and ``text``.
+    """Add whether each row is ``contaminated`` by a ``benchmark`` of ``item_id`` and ``text``.
 
     ``n_items`` counts the items that it holds. Of the one with the most ``matched_tokens`` come the
     ``item_id``, the ``coverage`` as a share of its tokens, and whether it was ``reparameterised``;
@@ -105,7 +105,8 @@ def contaminated_keys(documents: DataFrame, benchmark: DataFrame, rules: MatchRu
 def _consistent_alignments(matches: DataFrame, rules: MatchRules) -> DataFrame:
     """Each alignment's ``tokens``: at most one for each token of the item."""
     tokens = """transform(slots, (slot, i) -> named_struct(
-        'position', position + i, 'slot', slot, 'value', values[i], 'found', get(found_values, i)))"""
+        'position', position + i, 'slot', slot,
+        'value', values[i], 'found', get(found_values, i)))"""
     shift = (F.col("found_at") - F.col("position")).alias("shift")
     alignments = matches.groupBy(*KEY, "item", "item_id", "n_tokens", "reading", shift).agg(
         F.array_distinct(F.flatten(F.collect_set(F.expr(tokens)))).alias("tokens")

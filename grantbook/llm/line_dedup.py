@@ -10,7 +10,6 @@ its documents hold each line. Runs are compacted level by level, so there are on
 from __future__ import annotations
 
 import itertools
-import json
 import uuid
 from typing import NamedTuple
 
@@ -30,7 +29,7 @@ from grantbook.llm.expressions import let
 from grantbook.operators.joins import skew_join
 from grantbook.session import shuffle_partitions, unless_set
 from grantbook.sources.bucketed import MAX_BUCKETS, Buckets
-from grantbook.sources.files import Location
+from grantbook.sources.commit_log import CommitLog
 from grantbook.sources.scratch import TemporaryTables, materialize
 
 MIN_CHARACTERS = 40
@@ -41,7 +40,6 @@ LINES_PER_BUCKET = 1 << 23
 
 _ENTRY = "line binary, documents long, keeper long"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_MANIFEST = "runs.json"
 
 # Let Spark rely on the order within a bucket. It checks that each bucket is a single file.
 SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -70,12 +68,12 @@ class Run(NamedTuple):
 
 
 class LineIndex:
-    """The runs in the folder ``path``, as listed by its manifest. Only one job may add at a time.
+    """The runs in the folder ``path``, as listed by its log. Only one job may add at a time.
 
     Level 0 takes each new run. Every other level holds one run, and a level is merged into the next
     one when it has ``fanout`` times as many batches as the level before it may hold. A new index
     gets as many ``buckets`` as the session has shuffle partitions, unless told otherwise. Merged
-    runs stay on disk for those who still read them; all that the manifest omits can be deleted.
+    runs stay on disk for those who still read them; all but the current :attr:`runs` can go.
     """
 
     def __init__(
@@ -84,8 +82,8 @@ class LineIndex:
         if fanout < 2:
             raise ValueError("The fanout must be at least 2")
         self._spark, self._path, self._fanout = spark, path, fanout
-        self._manifest = Location(spark, f"{path}/{_MANIFEST}")
-        stored = json.loads(self._manifest.read_text()) if self._manifest.exists() else {}
+        self._log = CommitLog(spark, f"{path}/_log")
+        stored = self._log.read(self._log.latest()) or {}
         self._buckets = stored.get("buckets") or buckets or shuffle_partitions(spark)
         self._added: list[str] = stored.get("added", [])
         self.runs = [Run(*run) for run in stored.get("runs", [])]
@@ -105,8 +103,7 @@ class LineIndex:
             entries = self._read(staged).drop("keeper").join(keepers.hint("merge"), "line", "left")
             self.runs = self._compacted([*self.runs, self._new_run(entries, level=0, batches=1)])
         self._added.append(batch)
-        state = {"buckets": self._buckets, "added": self._added, "runs": self.runs}
-        self._manifest.write_text(json.dumps(state))
+        self._log.append({"buckets": self._buckets, "added": self._added, "runs": self.runs})
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose ``line`` is in no run."""
@@ -192,7 +189,7 @@ def without_common_lines(
     min_documents: int = MIN_DOCUMENTS,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """All rows, with the ``kept_text`` of :func:`drop_common_lines` as ``text``; null stays null."""
+    """All rows, with the ``kept_text`` of :func:`drop_common_lines` as any non-null ``text``."""
     dropped = _dropped_lines(documents, min_characters, min_documents, batches)
     joined = skew_join(keyed_rows(documents, BEFORE_ALL_IDS), dropped, KEY, "left")
     row = F.col("row").withField("text", _without_dropped_lines(F.col("row.text")))

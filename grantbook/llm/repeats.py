@@ -250,12 +250,13 @@ def units_in(spans: Column) -> Column:
 
 
 def gaps_between(spans: Column, size: Column) -> Column:
-    """The ranges outside ``spans``, each with its ``first`` unit counted from 1 and its ``size``."""
-    return F.zip_with(
+    """The spans that ``spans`` leave of ``size`` units."""
+    gaps = F.zip_with(
         F.concat(F.array(F.lit(0)), spans["stop"]),
         F.concat(spans["start"], F.array(size)),
-        lambda start, stop: F.struct((start + 1).alias("first"), (stop - start).alias("size")),
+        lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")),
     )
+    return F.filter(gaps, lambda gap: gap["start"] < gap["stop"])
 
 
 def _sorted_per_document(rows: DataFrame, item: Column, name: str) -> DataFrame:

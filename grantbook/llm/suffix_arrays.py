@@ -48,10 +48,10 @@ def remove_repeated_bytes(
     data, spans = F.col("kept_bytes"), F.col("removed_spans")
 
     def kept(data: Column) -> Column:
-        return F.transform(
-            repeats.gaps_between(spans, F.length(data)),
-            lambda gap: F.substring(data, gap["first"], gap["size"]).cast("string"),
-        )
+        def piece(gap: Column) -> Column:
+            return F.substring(data, gap["start"] + 1, gap["stop"] - gap["start"]).cast("string")
+
+        return F.transform(repeats.gaps_between(spans, F.length(data)), piece)
 
     whole = {
         "removed_spans": F.coalesce(spans, repeats.no_spans()),

@@ -55,9 +55,9 @@ def remove_repeated_words(
 
     def kept(words: Column) -> Column:
         # Inside a loop, slice() would copy the whole array for each gap.
-        gaps = F.filter(repeats.gaps_between(spans, F.size(words)), lambda gap: gap["size"] > 0)
-        places = F.transform(gaps, lambda gap: F.sequence(gap["first"], gap["first"] + gap["size"] - 1))
-        between = F.transform(F.flatten(places), lambda place: F.element_at(words, place))
+        gaps = repeats.gaps_between(spans, F.size(words))
+        places = F.transform(gaps, lambda gap: F.sequence(gap["start"], gap["stop"] - 1))
+        between = F.transform(F.flatten(places), lambda place: words[place])
         return F.when(F.size(spans) == 0, words).otherwise(between)
 
     whole = {

@@ -22,7 +22,8 @@ ITEMS = [(7, ORIGINAL), (9, ORIGINAL), (2, SHORT), (3, FIGURES), (4, None), (5,
 def test_numbers_names_and_units_become_typed_slots():
     tokens = Tokens.of(["The Straße: Ana ran 1,200.5km in two hours for $5, OK? 7", "m 漢字"])
     kinds = "LITERAL NAME NAME LITERAL NUMBER UNIT LITERAL NUMBER UNIT LITERAL UNIT NUMBER LITERAL"
-    assert [Slot(slot).name for slot in tokens.slots] == [*kinds.split(), "NUMBER", *["LITERAL"] * 3]
+    expected = [*kinds.split(), "NUMBER", "LITERAL", "LITERAL", "LITERAL"]
+    assert [Slot(slot).name for slot in tokens.slots] == expected
     assert tokens.offsets.tolist() == [0, 14, 17]
     assert tokens.values[1] == Tokens.of(["STRASSE"]).values[0]
 
@@ -57,7 +58,8 @@ def test_copies_and_new_parameters_are_found_and_other_texts_are_not(
     ]
     clean[:2] = [text.replace("at the market", "in town") for text in clean[:2]]
     table = documents(spark, enumerate([*found, *clean]))
-    flagged = decontamination.flag_contamination(table, frame(spark, ITEMS, "item_id int, text string"))
+    items = frame(spark, ITEMS, "item_id int, text string")
+    flagged = decontamination.flag_contamination(table, items)
     rows = by_id(flagged, "contaminated", "item_id", "reparameterised", "n_items", "coverage")
     expected = [(True, *each) for each in found.values()] + [(False, None, None)] * len(clean)
     assert [rows[doc_id][:3] for doc_id in range(len(expected))] == expected
@@ -79,7 +81,8 @@ def test_the_report_flags_the_documents_that_share_13_words_with_an_item(spark,
         words = re.findall(r"\w+", (text or "").casefold())
         return set(zip(*(words[shift:] for shift in range(13))))
 
-    items = set().union(*(sequences(text) for (text,) in table_rows(corpus_dir, "benchmark", "text")))
+    benchmark = table_rows(corpus_dir, "benchmark", "text")
+    items = set().union(*(sequences(text) for (text,) in benchmark))
     texts = table_rows(corpus_dir, "documents", "doc_id", "text")
     expected = {doc_id: not items.isdisjoint(sequences(text)) for doc_id, text in texts}
     assert any(expected.values())

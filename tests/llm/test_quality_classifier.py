@@ -89,7 +89,8 @@ def test_held_out_documents_are_predicted_without_their_labels(spark, corpus_dir
     assert np.mean(right) >= 0.97
 
     flipped = [label ^ is_held_out(key) for key, label in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "quality": flipped}), tmp_path / "labels.parquet")
+    misleading = pa.table({"doc_id": list(labels), "quality": flipped})
+    pq.write_table(misleading, tmp_path / "labels.parquet")
     only_texts = pq.read_table(f"{corpus_dir}/documents.parquet", columns=["doc_id", "text"])
     pq.write_table(only_texts, tmp_path / "documents.parquet")
     again = by_id(queries.quality_scores(spark, str(tmp_path)), "score")

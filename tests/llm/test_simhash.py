@@ -32,7 +32,8 @@ def groups_of(nodes, links):
 def all_pairs_result(rows):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
     pairs = itertools.combinations(prints, 2)
-    group = groups_of(prints, [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 4])
+    close = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 4]
+    group = groups_of(prints, close)
     return [(doc_id, f"{value:016x}", min(group[doc_id])) for doc_id, value in prints.items()]
 
 
