@@ -7,6 +7,8 @@ treated as each operator in :mod:`grantbook.llm` states.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from grantbook.llm.line_dedup import without_common_lines
 from grantbook.llm.quality_rules import drop_low_quality
 from grantbook.llm.queries import read_table, standard_vocabulary
 from grantbook.llm.simhash import drop_near_duplicates
+from grantbook.session import build_session
 from grantbook.sources.scratch import materialize
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Clean and tokenise a corpus, and store the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the result")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    args = parser.parse_args()
+    run(build_session(args.master), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
