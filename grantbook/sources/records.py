@@ -46,8 +46,9 @@ def read_records(
             raise InputError(f"Input {path} ends inside a quoted field, in {faulty.file}")
         if faulty:
             raise InputError(f"Broken quoting in {path}, in {faulty.file}: {faulty.value:.200}")
-    place = F.struct("file", "block", "line").alias("place")
-    return records.select(_fields(separator).alias("fields"), place)
+    # Behind a generator, the splitting is not copied into every later filter on a field.
+    fields = F.explode(F.array(_fields(separator))).alias("fields")
+    return records.select(fields, F.struct("file", "block", "line").alias("place"))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
