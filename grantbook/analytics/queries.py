@@ -128,6 +128,11 @@ def country_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return technology.country_specialisation(open_tables(spark, data_dir))
 
 
+def patent_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs of technology groups each patent combines first, and how often they recur."""
+    return technology.patent_novelty(open_tables(spark, data_dir))
+
+
 def company_rivals(
     spark: SparkSession, data_dir: str, n: int = 5, min_patents: int = 10
 ) -> DataFrame:

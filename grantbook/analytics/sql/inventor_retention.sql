@@ -1,11 +1,6 @@
-WITH all_years AS (
-    SELECT patent_id, min(patent_date[:4]::INTEGER) AS year
-    FROM nulled_patents
-    WHERE regexp_matches(patent_date, '^[0-9]{4}')
-    GROUP BY patent_id
-), active AS (
+WITH active AS (
     SELECT DISTINCT inventor_id, year, min(year) OVER (PARTITION BY inventor_id) AS debut_year
-    FROM nulled_inventors JOIN all_years USING (patent_id)
+    FROM nulled_inventors JOIN all_patent_years USING (patent_id)
     WHERE inventor_id IS NOT NULL
 ), calendar AS (
     SELECT debut_year, count(DISTINCT inventor_id) AS newcomers,

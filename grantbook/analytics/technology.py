@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from grantbook.operators.counting import distinct_counts
 from grantbook.operators.joins import skew_join
+from grantbook.operators.pairs import pairs_within
 from grantbook.operators.ranking import largest_first, top_rows_per_group
 from grantbook.operators.similarity import RECALL, NeighbourSearch
+from grantbook.sources.files import InputError
 from grantbook.sources.scratch import materialize
 from grantbook.tables import PatentTables
 
@@ -73,6 +75,51 @@ def technology_trends(tables: PatentTables) -> DataFrame:
     )
 
 
+def patent_novelty(tables: PatentTables) -> DataFrame:
+    """Per patent from the cohort's years: its pairs of groups, the new ones, and their later uses.
+
+    A pair is new if no patent of an earlier year has it. That takes the years before the cohort,
+    and so raw tables. A patent's year is its smallest among all its rows.
+    """
+    history = tables.of_all_years()
+    if history is None:
+        raise InputError("Novelty needs the patents before the cohort, which only raw tables have")
+    classes = history.with_year(tables.unscoped("classifications").where("cpc_group IS NOT NULL"))
+    classes = materialize(classes.select("patent_id", "year", "cpc_group").distinct(), "classes")
+
+    # A pair with a group of its own patent alone is new and never reused, so it is not formed.
+    shared = classes.groupBy("cpc_group").count().where("count > 1")
+    shared = materialize(skew_join(classes, shared, "cpc_group", "left_semi"), "classes")
+    pairs = pairs_within(shared, ["patent_id", "year"], "cpc_group").selectExpr(
+        "patent_id", "year", "a.cpc_group AS a", "b.cpc_group AS b"
+    )
+    firsts = (
+        pairs.groupBy("a", "b", "year")
+        .count()
+        .groupBy("a", "b")
+        .agg(F.min("year").alias("first_year"), F.expr("sum(count) - min_by(count, year) AS later"))
+    )
+    is_old = F.col("year") > F.col("first_year")
+    judged = (
+        skew_join(pairs, firsts.where("later > 0"), ["a", "b"])
+        .groupBy("patent_id")
+        .agg(F.count_if(is_old).alias("old"), F.sum(F.when(~is_old, F.col("later"))).alias("uses"))
+    )
+    pair_count = F.zeroifnull(F.expr("count * (count - 1) DIV 2"))
+    return (
+        history.patent_years.where(F.col("year") >= tables.options.min_grant_year)
+        .join(classes.groupBy("patent_id").count(), "patent_id", "left")
+        .join(judged, "patent_id", "left")
+        .select(
+            "patent_id",
+            "year",
+            pair_count.alias("pair_count"),
+            (pair_count - F.zeroifnull("old")).alias("new_pair_count"),
+            F.zeroifnull("uses").alias("reuse_count"),
+        )
+    )
+
+
 def country_specialisation(tables: PatentTables) -> DataFrame:
     """Revealed technological advantage: a subclass's share in a country over that worldwide."""
     counts = materialize(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.network import groups, influence, ties
+from grantbook.network import brokerage, groups, influence, ties
 from grantbook.network.graph import InventorGraph
 from grantbook.sources.scratch import materialize
 from grantbook.tables import open_tables
@@ -38,6 +38,11 @@ def inventor_pagerank(
     return influence.pagerank(_graph(spark, data_dir), iterations, damping)
 
 
+def inventor_brokerage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs of each inventor's co-inventors work together, and how many never do."""
+    return brokerage.brokerage(_graph(spark, data_dir))
+
+
 def collaboration_distance(spark: SparkSession, data_dir: str, leaders: int = 10) -> DataFrame:
     """How many co-inventor links separate each inventor from the most prolific inventors."""
     return influence.distance_to_leaders(_graph(spark, data_dir), leaders)

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from grantbook.network import groups, influence, queries, ties
+from grantbook.network import brokerage, groups, influence, queries, ties
 from grantbook.network.graph import InventorGraph
 from grantbook.session import run_side_by_side
 from tests.support import assert_same_rows, expected_rows, frame, rows_of
@@ -73,6 +73,15 @@ def test_pagerank(graph, teams):
     assert_same_rows(influence.pagerank(graph, iterations=20, damping=0.85), expected)
 
 
+def test_brokerage(graph, teams):
+    weights, expected = shared_patents(teams), []
+    for person, others in weights.items():
+        closed = [one in weights[other] for one, other in itertools.combinations(others, 2)]
+        share = sum(closed) / len(closed) if closed else None
+        expected.append((person, len(others), sum(closed), closed.count(False), share))
+    assert_same_rows(brokerage.brokerage(graph), expected)
+
+
 def test_distance_to_leaders(graph, teams):
     weights, patents = shared_patents(teams), Counter(itertools.chain(*teams))
     leaders = sorted(patents, key=lambda person: (-patents[person], person))[:5]

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from grantbook.analytics.queries import inventor_retention, technology_trends
+from grantbook.analytics.queries import inventor_retention, patent_novelty, technology_trends
 from grantbook.plans.clean import as_warehouse
 from grantbook.quality.queries import company_groups
 from grantbook.revisions.queries import patents_as_of
@@ -67,6 +67,19 @@ def test_shares_are_of_classified_patents_and_growth_needs_the_year_before(spark
     )
 
 
+def test_a_pair_is_new_only_in_its_first_year_of_all(spark, tmp_path):
+    groups = {"old": "XY", "a": "XYZZ", "b": "YZ", "c": "XYZQ"}
+    data_dir = write_raw(
+        tmp_path,
+        raw_patents=patents(old=2012, a=2016, b=2016, c=2018, bare=2019),
+        raw_cpc=[(patent, "0", None, None, group) for patent in groups for group in groups[patent]],
+    )
+    assert_same_rows(
+        patent_novelty(spark, data_dir),
+        [("a", 2016, 3, 2, 2), ("b", 2016, 1, 1, 1), ("c", 2018, 6, 3, 0), ("bare", 2019, 0, 0, 0)],
+    )
+
+
 def test_only_revisions_up_to_the_moment_count(spark, tmp_path):
     early, moment, late = (datetime(2026, month, 1) for month in (1, 2, 3))
     data_dir = write_raw(
