@@ -18,9 +18,10 @@ from grantbook.plans.clean import clean_raw_folder
 from grantbook.plans.load import load_clean_tables
 from grantbook.plans.publish import ReportFolder, publish_reports
 from grantbook.plans.refresh import refresh
+from grantbook.plans.update import update_from_revisions
 from grantbook.reporting.console import format_summary
 from grantbook.reporting.sql_script import run_sql, standard_queries
-from grantbook.schemas import OPTIONAL_TABLES
+from grantbook.schemas import OPTIONAL_TABLES, RAW_SCHEMAS
 from grantbook.session import build_session, unless_set
 from grantbook.sources.link_store import LOOKUP_COLUMNS
 from grantbook.sources.parquet import store_parquet
@@ -44,6 +45,7 @@ _FOLDERS = {
     "clean": "folder of clean CSV tables",
     "tables": "folder of stored tables",
     "reports": "folder of published reports",
+    "revisions": "Parquet file or folder of revisions",
     "data": "folder of raw or of stored tables",
 }
 
@@ -90,6 +92,15 @@ def _refresh(args: argparse.Namespace) -> None:
     print(format_summary(ReportFolder(spark, args.reports).summary_as_dict()))
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Apply revisions to the stored tables and publish the reports again."""
+    spark = build_session(args.master)
+    revisions = spark.read.schema(RAW_SCHEMAS["patent_revisions"]).parquet(args.revisions)
+    unusable = update_from_revisions(spark, revisions, args.raw, args.tables, args.reports)
+    print(format_summary(ReportFolder(spark, args.reports).summary_as_dict()))
+    print(f"Revisions set aside since the load: {unusable.count():,}")
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run SQL over the stored tables; by default the seven standard queries."""
     script = args.execute or (args.file.read_text("utf-8") if args.file else standard_queries())
@@ -105,9 +116,12 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _lookup(args: argparse.Namespace) -> None:
-    """Fetch all links of one patent, inventor or company from the stored tables."""
-    links = Warehouse(build_session(args.master), args.tables).link_lookup()
-    _deliver("links", links.lookup(args.by, args.id), args)
+    """Fetch the links of one patent, inventor or company, or the inventors of one location."""
+    warehouse = Warehouse(build_session(args.master), args.tables)
+    if args.by == "location":
+        _deliver("inventors", warehouse.inventors_at(args.id), args)
+    else:
+        _deliver("links", warehouse.links_of(args.by, args.id), args)
 
 
 def _list(_args: argparse.Namespace) -> None:
@@ -187,6 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_cleaning_arguments(load)
 
     add("report", _report, "tables", "reports")
+    add("update", _update, "revisions", "raw", "tables", "reports")
 
     sql = add("sql", _sql, "tables")
     source = sql.add_mutually_exclusive_group()
@@ -201,7 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_result_arguments(query)
 
     lookup = add("lookup", _lookup, "tables")
-    lookup.add_argument("by", choices=LOOKUP_COLUMNS)
+    lookup.add_argument("by", choices=[*LOOKUP_COLUMNS, "location"])
     lookup.add_argument("id")
     _add_result_arguments(lookup)
 

@@ -3,6 +3,7 @@
 Each package keeps them in its ``sql`` folder, one file per result. They favour being obviously
 right over being fast. A statement reads the raw tables, and may read other statements by name.
 Each raw table is also there with its missing spellings made null, such as ``nulled_patents``.
+A statement may redefine one of those, and then name another in braces to have it worked out afresh.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from grantbook.functions.missing import MISSING_SPELLINGS
 from grantbook.schemas import RAW_SCHEMAS
 
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_AFRESH = re.compile(r"\(\{([a-z_]+)\}\)")
 _SPELLINGS = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
 _NULLED = f"SELECT CASE WHEN COLUMNS(*)::VARCHAR NOT IN ({_SPELLINGS}) THEN COLUMNS(*) END FROM "
 
@@ -38,13 +40,19 @@ def has_duckdb_sql(name: str) -> bool:
 def duckdb_sql(name: str, statement: str | None = None) -> str:
     """One self-contained query for the named result, or for a ``statement`` of your own."""
     statements = {**_statements(), **({name: statement} if statement else {})}
+    return _with_definitions(name, statements)
+
+
+def _with_definitions(name: str, statements: dict[str, str]) -> str:
     needed: dict[str, str] = {}
 
     def add(relation: str) -> None:
-        for used in _RELATION.findall(statements[relation]):
+        text = statements[relation]
+        for used in _RELATION.findall(text):
             if used in statements and used not in needed:
                 add(used)
-        needed[relation] = statements[relation]
+        others = {key: value for key, value in statements.items() if f"WITH {key} AS" not in text}
+        needed[relation] = _AFRESH.sub(lambda key: f"({_with_definitions(key[1], others)})", text)
 
     add(name)
     definitions = ",\n".join(f"{relation} AS (\n{text}\n)" for relation, text in needed.items())

@@ -17,7 +17,7 @@ from grantbook.session import allow_splitting_hot_keys, run_side_by_side
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.scratch import materialize, scratch_path
 from grantbook.sources.stamps import Stamp
-from grantbook.sources.warehouse import Warehouse
+from grantbook.sources.warehouse import LINK_LOOKUP, Warehouse
 
 Target = CleanFolder | Warehouse
 
@@ -53,6 +53,8 @@ def as_warehouse(
         return Warehouse(spark, data_dir)
     warehouse = Warehouse(spark, table_dir or scratch_path(spark, "tables"))
     _clean_into(RawFolder(spark, data_dir), warehouse, names, session_options(spark), Steps())
+    if LINK_LOOKUP in names:
+        warehouse.write_link_lookup(warehouse.read("relationships"))
     return warehouse
 
 
@@ -62,7 +64,8 @@ def _clean_into(
     """Clean in three waves, each reading what the last wrote, so no raw file is parsed twice."""
     spark = raw.spark
     allow_splitting_hot_keys(spark)
-    rules = {name: rule_for(name, options) for name in names if name != "relationships"}
+    derived = ("relationships", LINK_LOOKUP)
+    rules = {name: rule_for(name, options) for name in names if name not in derived}
     stamp = Stamp(steps.run_id, options)
 
     def is_pending(name: str) -> bool:

@@ -13,8 +13,8 @@ from grantbook.options import DEFAULT_OPTIONS, CleaningOptions
 from grantbook.plans.journal import RowCounts, Steps
 from grantbook.schemas import CORE_TABLES
 from grantbook.session import run_side_by_side
+from grantbook.sources.bucketed import buckets_for
 from grantbook.sources.files import Location
-from grantbook.sources.link_store import buckets_for
 from grantbook.sources.stamps import Stamp
 from grantbook.sources.warehouse import LINK_LOOKUP, Warehouse
 
@@ -42,13 +42,15 @@ def load_clean_tables(
     }
     stamp = Stamp(steps.run_id, folder.stamp_of("patents").options or options)
 
+    def buckets(name: str) -> int:
+        return buckets_for(Location(spark, folder.table_path(name)).total_size())
+
     def store(name: str) -> RowCounts:
         if name == LINK_LOOKUP:
-            size = Location(spark, folder.table_path("relationships")).total_size()
-            warehouse.write_link_lookup(inputs["relationships"], buckets_for(size), stamp)
+            warehouse.write_link_lookup(inputs["relationships"], stamp, buckets("relationships"))
             return {}
         stored = CountedRows(inputs[name])
-        warehouse.write(name, stored.rows, stamp)
+        warehouse.write(name, stored.rows, stamp, buckets(name))
         return {"stored": stored.count()}
 
     def load(name: str) -> RowCounts:

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import union_all
+from grantbook.operators.ranking import largest_first
 from grantbook.plans import figures, publish, samples
 from grantbook.plans.clean import as_warehouse
+from grantbook.plans.update import update_from_revisions
 from grantbook.reporting.sql_script import run_sql, standard_queries
 from grantbook.schemas import CORE_TABLES
 from grantbook.session import run_side_by_side
-from grantbook.sources.link_store import MIN_BUCKETS, LinkStore
+from grantbook.sources.bucketed import MIN_BUCKETS
+from grantbook.sources.link_store import LOOKUP_COLUMNS, LinkStore
+from grantbook.sources.raw import RawFolder
 from grantbook.sources.scratch import materialize, output_path, scratch_path
 from grantbook.sources.warehouse import LINK_LOOKUP, Warehouse
 from grantbook.tables import open_tables
@@ -49,14 +53,54 @@ def relationship_lookup(
     one of each kind that has the most links. A lookup opens one of ``buckets`` folders. Loaded
     tables have this layout already, so for them nothing is written unless ``out_dir`` is given.
     """
-    warehouse = Warehouse(spark, data_dir)
+    warehouse, links = Warehouse(spark, data_dir), open_tables(spark, data_dir)["relationships"]
     if warehouse.has(LINK_LOOKUP) and not out_dir:
-        store = warehouse.link_lookup()
+        fetch = warehouse.links_of
     else:
         store = LinkStore(spark, output_path(spark, out_dir, LINK_LOOKUP))
-        store.store(open_tables(spark, data_dir)["relationships"], buckets)
-    found = [store.lookup(by, value) for by, value in (ids or store.busiest_ids()).items()]
-    return union_all(found) if found else store.lookup("patent", "").limit(0)
+        store.store(links := materialize(links, "links"), buckets)
+        fetch = store.lookup
+    ids = ids or {by: _commonest(links, column) for by, column in LOOKUP_COLUMNS.items()}
+    return union_all(
+        fetch(by, value).select(F.lit(by).alias("lookup_by"), "*") for by, value in ids.items()
+    )
+
+
+def location_lookup(
+    spark: SparkSession, data_dir: str, location_id: str | None = None, table_dir: str | None = None
+) -> DataFrame:
+    """One location's inventors with their patents and companies; by default the busiest one's.
+
+    Raw tables are stored first, in the layout that a load gives them. Loaded ones are only read.
+    """
+    names = ["patents", "inventors", "companies", "relationships", LINK_LOOKUP]
+    warehouse = as_warehouse(spark, data_dir, names, table_dir)
+    if location_id is None:
+        location_id = _commonest(warehouse.read("inventors"), "location_id")
+    return warehouse.inventors_at(str(location_id))
+
+
+def _commonest(rows: DataFrame, column: str) -> str:
+    """The non-null value with most rows, ties to the smaller; else the empty text."""
+    counts = rows.select(column).dropna().groupBy(column).count()
+    first = counts.orderBy(*largest_first("count", column)).first()
+    return first[column] if first else ""
+
+
+def refresh_from_revisions(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """Update the stored tables and the reports for the revisions, and return all their figures.
+
+    If ``table_dir`` has no tables yet, they are first stored as they are before the revisions.
+    """
+    warehouse = Warehouse(spark, table_dir or scratch_path(spark, "tables"))
+    revisions = RawFolder(spark, data_dir).read("patent_revisions")
+    if not all(map(warehouse.has, CORE_TABLES)):
+        as_warehouse(spark, data_dir, CORE_TABLES, warehouse.path)
+    reports = publish.ReportFolder(spark, report_dir or scratch_path(spark, "reports"))
+    update_from_revisions(spark, revisions, data_dir, warehouse.path, reports.path)
+    return figures.refresh_figures(warehouse, reports)
 
 
 def sql_over_tables(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -10,12 +10,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.sources.files import Location
+from grantbook.sources.files import MARK_SUCCESS, Location
+
+MIN_BUCKETS = 8
+BUCKET_BYTES = 4 << 30
 
 # The most that Spark allows a table by default.
 MAX_BUCKETS = 100_000
 
 
+def buckets_for(size: int) -> int:
+    """A fitting number of buckets for lookups in a table that takes ``size`` bytes as text."""
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, size // BUCKET_BYTES))
+
+
 @dataclass(frozen=True)
 class Buckets:
     """A layout of ``count`` buckets by the ``key`` columns, with each file sorted by them."""
@@ -28,11 +36,16 @@ class Buckets:
         """The bucket in which Spark puts a row."""
         return F.pmod(F.hash(*self.key), F.lit(self.count))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with each bucket in one task, or in several if a hot key makes it large."""
+        return rows.withColumn("_bucket", self.number).hint("rebalance", "_bucket").drop("_bucket")
+
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write a new folder. Each task makes a file per bucket, so bring those together first."""
-        writer = rows.write.format("parquet").bucketBy(self.count, *self.key).sortBy(*self.key)
+        """Replace a folder. Each task makes a file per bucket, so bring those together first."""
+        writer = rows.write.bucketBy(self.count, *self.key).sortBy(*self.key)
+        address = Location(rows.sparkSession, path).address()
         with _passing_table(rows.sparkSession) as table:
-            writer.saveAsTable(table, path=Location(rows.sparkSession, path).address())
+            writer.saveAsTable(table, "parquet", "overwrite", path=address, **MARK_SUCCESS)
 
     def read(
         self, spark: SparkSession, path: str, schema: str, only: Sequence[int] | None = None

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from grantbook.operators.ranking import largest_first, top_rows_per_group
 from grantbook.schemas import text_schema
 from grantbook.sources.files import Location
 from grantbook.sources.parquet import store_parquet
@@ -17,14 +16,6 @@ LOOKUP_COLUMNS = {"patent": "patent_id", "inventor": "inventor_id", "company": "
 
 _SCHEMA = text_schema(*LOOKUP_COLUMNS.values(), "id", "lookup_by", "bucket", bucket=IntegerType())
 
-MIN_BUCKETS = 8
-BUCKET_BYTES = 4 << 30
-
-
-def buckets_for(size: int) -> int:
-    """A fitting number of buckets for links that take ``size`` bytes as text."""
-    return max(MIN_BUCKETS, size // BUCKET_BYTES)
-
 
 def _bucket(value: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
@@ -56,15 +47,18 @@ class LinkStore:
         """All links of one ``patent``, ``inventor`` or ``company``."""
         if by not in LOOKUP_COLUMNS:
             raise ValueError(f"Links are looked up by {', '.join(LOOKUP_COLUMNS)}, not by {by}")
-        bucket = _bucket(F.lit(value), json.loads(self._layout.read_text())["buckets"])
+        bucket = self._bucket_of(F.lit(value))
         wanted = (F.col("lookup_by") == by) & (F.col("bucket") == bucket) & (F.col("id") == value)
-        return self._copies().where(wanted).select("lookup_by", *LOOKUP_COLUMNS.values())
+        return self._copies().where(wanted).select(*LOOKUP_COLUMNS.values())
+
+    def near(self, by: str, keys: DataFrame) -> DataFrame:
+        """The links in the folders of the ids in ``keys``, for a join with those."""
+        touched = keys.select(self._bucket_of(F.col(LOOKUP_COLUMNS[by]))).distinct().collect()
+        wanted = (F.col("lookup_by") == by) & F.col("bucket").isin([row[0] for row in touched])
+        return self._copies().where(wanted).select(*LOOKUP_COLUMNS.values())
 
-    def busiest_ids(self) -> dict[str, str]:
-        """Per kind of id, the one with the most links, ties to the smaller."""
-        counts = self._copies().where("id IS NOT NULL").groupBy("lookup_by", "id").count()
-        busiest = top_rows_per_group(counts, ["lookup_by"], 1, largest_first("count", "id"))
-        return {row.lookup_by: row.id for row in busiest.take(len(LOOKUP_COLUMNS))}
+    def _bucket_of(self, value: Column) -> Column:
+        return _bucket(value, json.loads(self._layout.read_text())["buckets"])
 
     def _copies(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.path)

@@ -158,8 +158,7 @@ class VersionedTable:
         commit = Commit(version, kind, source_version, folder, buckets)
         if buckets:
             layout = Buckets(self.key, buckets)
-            together = rows.withColumn("_bucket", layout.number).hint("rebalance", "_bucket")
-            layout.write(together.drop("_bucket"), self._folder(commit))
+            layout.write(layout.gathered(rows), self._folder(commit))
         else:
             rows.write.parquet(self._folder(commit))
         self._log.append([each._asdict() for each in (*builds_on, commit)])

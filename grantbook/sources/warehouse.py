@@ -1,23 +1,38 @@
-"""The stored clean tables: one Parquet folder per table, addressed by name."""
+"""The stored clean tables: one Parquet folder per table, addressed by name.
+
+A load replaces the tables. Between loads, single patents can be *amended*: their rows of all tables
+are stored apart, and take the place of the loaded ones whenever a table is read.
+"""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from grantbook.operators.joins import lacking_key, union_all
 from grantbook.schemas import CLEAN_SCHEMAS, OPTIONAL_TABLES
+from grantbook.sources.bucketed import MIN_BUCKETS, Buckets
 from grantbook.sources.files import InputError, Location, require_complete
-from grantbook.sources.link_store import LinkStore
+from grantbook.sources.link_store import LOOKUP_COLUMNS, LinkStore
 from grantbook.sources.parquet import store_parquet
 from grantbook.sources.stamps import Stamp, StampedFolder
+from grantbook.sources.versioned import VersionedTable
 
 PARTITION_COLUMNS = {"patents": ("year",)}
-SORT_COLUMNS = {"inventors": ("location_id",)}
+BUCKET_COLUMNS = {"inventors": ("location_id",)}
 
 # The copy of the link table that is laid out for lookups by each of its three ids.
 LINK_LOOKUP = "link_lookup"
 
+PATENT_TABLES = tuple(name for name in CLEAN_SCHEMAS if "patent_id" in CLEAN_SCHEMAS[name].names)
+
+_ALL_FIELDS = {field.name: field for name in PATENT_TABLES for field in CLEAN_SCHEMAS[name]}
+_AMENDMENT = StructType(list(_ALL_FIELDS.values())).add("table_name", "string")
+
 
 class Warehouse(StampedFolder):
     """A folder of stored tables. Any later session can open it; no metastore is needed."""
@@ -30,30 +45,70 @@ class Warehouse(StampedFolder):
         stored = Location(self.spark, self.table_path(name)).exists()
         return stored and (name not in (*OPTIONAL_TABLES, LINK_LOOKUP) or self.is_current(name))
 
-    def write(self, name: str, rows: DataFrame, stamp: Stamp | None = None) -> None:
-        """Create the table with its declared columns, or replace all its rows if it exists."""
-        layout = PARTITION_COLUMNS.get(name, ()), SORT_COLUMNS.get(name, ())
-        store_parquet(rows.to(CLEAN_SCHEMAS[name]), self.table_path(name), *layout)
+    def write(
+        self, name: str, rows: DataFrame, stamp: Stamp | None = None, buckets: int = MIN_BUCKETS
+    ) -> None:
+        """Create the table with its declared columns and layout, or replace all its rows."""
+        rows, path = rows.to(CLEAN_SCHEMAS[name]), self.table_path(name)
+        if name in BUCKET_COLUMNS:
+            layout = Buckets(BUCKET_COLUMNS[name], buckets)
+            layout.write(layout.gathered(rows), path)
+            self._layout_file(name).write_text(json.dumps({"buckets": buckets}))
+        else:
+            store_parquet(rows, path, PARTITION_COLUMNS.get(name, ()))
         if name == "patents" or name in OPTIONAL_TABLES:
             self.put_stamp(name, stamp)
 
-    def write_link_lookup(self, links: DataFrame, buckets: int, stamp: Stamp | None = None) -> None:
-        """Replace what :meth:`link_lookup` opens."""
+    def write_link_lookup(
+        self, links: DataFrame, stamp: Stamp | None = None, buckets: int = MIN_BUCKETS
+    ) -> None:
+        """Replace the copy of the links that :meth:`links_of` reads."""
         LinkStore(self.spark, self.table_path(LINK_LOOKUP)).store(links, buckets)
         self.put_stamp(LINK_LOOKUP, stamp)
 
-    def link_lookup(self) -> LinkStore:
-        """The links, for fetching those of one patent, inventor or company."""
-        if not self.has(LINK_LOOKUP):
-            raise InputError(f"No links are laid out for lookups in {self.path}; load the tables")
-        return LinkStore(self.spark, self.table_path(LINK_LOOKUP))
-
     def read(self, name: str) -> DataFrame:
         """The table's rows. An absent, left-over or half-written table is an error."""
-        if not self.has(name):
-            raise InputError(f"Table {name} is not stored in {self.path}")
-        require_complete(self.spark, self.table_path(name))
-        return self.spark.read.schema(CLEAN_SCHEMAS[name]).parquet(self.table_path(name))
+        loaded = self.spark.read.schema(CLEAN_SCHEMAS[name]).parquet(self._complete_path(name))
+        return self._amended(name, loaded)
+
+    def amend(self, patents: DataFrame, tables: Mapping[str, DataFrame], up_to: int) -> None:
+        """Replace all rows of the ids in ``patents`` by those in ``tables``, in one step.
+
+        ``up_to`` is the caller's note of its progress, which :meth:`amended_up_to` gives back.
+        """
+        rows = [rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()]
+        self._amendments().upsert(union_all([self._amendments().read(0), patents, *rows]), up_to)
+
+    def amended_up_to(self) -> int:
+        """The note of the last amendment since the load, or 0."""
+        latest = self._amendments().latest()
+        return latest.source_version if latest else 0
+
+    def amendment_folder(self) -> str:
+        """Where the changes since the last load lie. The next load leaves them behind."""
+        return f"{self.path}/amendments/run-{self.stamp_of('patents').run}"
+
+    def links_of(self, by: str, value: str) -> DataFrame:
+        """All links of one ``patent``, ``inventor`` or ``company``, read from a single folder."""
+        links = self._amended("relationships", self._link_store().lookup(by, value))
+        return links.where(F.col(LOOKUP_COLUMNS[by]) == value)
+
+    def inventors_at(self, location_id: str) -> DataFrame:
+        """The inventor rows of one location, each with every ``company_id`` of its links.
+
+        Only the location's bucket is read, and the folders of links that hold its patents.
+        """
+        path, schema = self._complete_path("inventors"), CLEAN_SCHEMAS["inventors"].toDDL()
+        count = json.loads(self._layout_file("inventors").read_text())["buckets"]
+        layout = Buckets(BUCKET_COLUMNS["inventors"], count)
+        asked = self.spark.sql("SELECT string(:id) AS location_id", {"id": location_id})
+        nearby = layout.read(self.spark, path, schema, layout.touched_by(asked))
+        found = self._amended("inventors", nearby).where(F.col("location_id") == location_id)
+        links = self._amended("relationships", self._link_store().near("patent", found))
+        links = links.toDF("patent", "inventor", "company_id")
+        return found.join(links, F.expr("patent_id = patent AND inventor_id <=> inventor")).select(
+            "location_id", "patent_id", "inventor_id", "name", "company_id"
+        )
 
     def patents_of_year(self, year: int) -> DataFrame:
         """The patents granted in one year, read from that year's folder alone."""
@@ -71,8 +126,11 @@ class Warehouse(StampedFolder):
     def register_in_catalog(self, database: str) -> None:
         """Declare the stored tables as external tables of ``database``, for other catalog users.
 
-        The declarations of left-over tables are withdrawn; their files stay.
+        The declarations of left-over tables are withdrawn; their files stay. The catalog sees the
+        tables as loaded, so amended ones are refused.
         """
+        if self._amendments().latest():
+            raise ValueError(f"The tables in {self.path} have been updated since they were loaded")
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for name in CLEAN_SCHEMAS:
             table = f"{database}.{name}"
@@ -89,6 +147,31 @@ class Warehouse(StampedFolder):
                 self.spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": table})
             self.spark.catalog.refreshTable(table)
 
+    def _complete_path(self, name: str) -> str:
+        if not self.has(name):
+            raise InputError(f"Table {name} is not stored in {self.path}")
+        require_complete(self.spark, self.table_path(name))
+        return self.table_path(name)
+
+    def _layout_file(self, name: str) -> Location:
+        return Location(self.spark, f"{self.table_path(name)}/_layout.json")
+
+    def _link_store(self) -> LinkStore:
+        return LinkStore(self.spark, self._complete_path(LINK_LOOKUP))
+
+    def _amendments(self) -> VersionedTable:
+        path = f"{self.amendment_folder()}/rows"
+        return VersionedTable(self.spark, path, _AMENDMENT, ["patent_id"])
+
+    def _amended(self, name: str, loaded: DataFrame) -> DataFrame:
+        amendments = self._amendments()
+        if name not in PATENT_TABLES or not amendments.latest():
+            return loaded
+        # Each amended patent has one row of no table, also if it has lost all others.
+        rows = amendments.read()
+        untouched = lacking_key(loaded, rows.where("table_name IS NULL"), "patent_id")
+        return untouched.unionByName(rows.where(F.col("table_name") == name).select(loaded.columns))
+
     def _declare(self, name: str, table: str) -> None:
         partitions = ", ".join(PARTITION_COLUMNS.get(name, ()))
         self.spark.sql(

@@ -16,7 +16,7 @@ from grantbook.plans.clean import as_warehouse, clean_raw_folder
 from grantbook.plans.journal import Journal
 from grantbook.plans.load import load_clean_tables
 from grantbook.plans.publish import ReportFolder
-from grantbook.plans.queries import relationship_lookup
+from grantbook.plans.queries import location_lookup, relationship_lookup
 from grantbook.plans.refresh import refresh
 from grantbook.plans.samples import check_sample, export_sample
 from grantbook.reporting.sql_script import run_sql, split_script, standard_queries
@@ -85,6 +85,9 @@ def test_loaded_tables_have_their_access_paths(spark, refreshed, capsys):
     assert_same_rows(found, [("company", "100", "i1", "c2"), ("company", "100", "i2", "c2")])
     main(["lookup", "--tables", str(tables), "inventor", "i3"])
     assert "D200" in capsys.readouterr().out
+    in_japan = location_lookup(spark, str(tables), "L2").drop("location_id", "name")
+    assert_same_rows(in_japan, [("100", "i2", "c1"), ("100", "i2", "c2"), ("D200", "i1", None)])
+    assert location_lookup(spark, str(tables), "nowhere").isEmpty()
     assert before == {file: file.stat().st_mtime_ns for file in tables.rglob("*")}
     for file in (tables / "inventors").glob("part-*"):
         places = [place or "" for place in pq.read_table(file)["location_id"].to_pylist()]

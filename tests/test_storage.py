@@ -6,10 +6,12 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from grantbook.plans.clean import as_warehouse
+from grantbook.plans.queries import location_lookup
 from grantbook.schemas import CLEAN_SCHEMAS
 from grantbook.sources import commit_log
 from grantbook.sources.files import InputError, Location
@@ -112,10 +114,22 @@ def test_link_lookups_open_one_file(spark, tmp_path):
     for place, (by, value) in enumerate(wanted.items()):
         found = store.lookup(by, value)
         assert files_scanned(found) == 1
-        assert_same_rows(found, [(by, *link) for link in links if link[place] == value])
+        assert_same_rows(found, [link for link in links if link[place] == value])
     assert store.lookup("company", "unknown").count() == 0
 
 
+def test_a_location_is_read_without_the_other_buckets(spark, example_dir, tmp_path):
+    location_lookup(spark, example_dir, "L3", str(tmp_path))
+    files = (tmp_path / "inventors").glob("part-*")
+    others = [file for file in files if "L3" not in pq.read_table(file)["location_id"].to_pylist()]
+    # The other buckets are spoiled on purpose, so that reading one would fail.
+    for file in others:
+        file.write_bytes(b"spoiled")
+    assert others
+    found = location_lookup(spark, str(tmp_path), "L3")
+    assert_same_rows(found, [("L3", "D200", "i3", "Ana Ruiz", None)])
+
+
 def test_copies_lie_in_the_shared_folder(spark):
     copy, count = materialize_counted(spark.range(10).where(F.col("id") > 2))
     assert count == copy.count() == 7
