@@ -13,19 +13,18 @@ import base64
 import functools
 import itertools
 import math
-from array import array
-from collections.abc import Iterable, Sequence
+import struct
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.arrays import chunked_udf, offsets_of
+from grantbook.llm.arrays import bytes_of, chunked_udf, offsets_of
 from grantbook.llm.documents import text_or_empty
 
 # The usual cut of a text into pieces that no token may cross: contractions, words, numbers,
@@ -61,63 +60,57 @@ class Vocabulary:
         return cls(tuple(by_rank.get(rank, b"") for rank in ranks), pattern)
 
 
-class Codec:
-    """Encodes and decodes within one task. Bytes are held as Latin-1 strings for the automaton."""
+class Encoder:
+    """Encodes within one task. Bytes are held as Latin-1 strings, which the automaton can match."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._split = regex.compile(vocabulary.pattern).findall
-        self._bytes = pa.array(vocabulary.tokens, pa.binary())
         self._tokens = [token.decode("latin-1") for token in vocabulary.tokens]
+        self._sizes = list(map(len, self._tokens))
+        self._max_size = max(self._sizes)
         self._ranks = {token: rank for rank, token in enumerate(self._tokens) if token}
-        self._next_shorter = [self._longest_proper_prefix(token) for token in self._tokens]
+
+        # Each state of the automaton knows the longest token on the way to it.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._next_shorter = [_NO_TOKEN] * len(self._tokens)
         for token, rank in self._ranks.items():
-            self._automaton.add_word(token, rank)
+            longest = _NO_TOKEN
+            for prefix in itertools.accumulate(token):
+                self._next_shorter[rank], longest = longest, self._ranks.get(prefix, longest)
+                self._automaton.add_word(prefix, longest)
         self._automaton.make_automaton()
+
         self._compatible = functools.lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
         self._pieces = _RecentPieces(self)
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The token ids of each text."""
-        packed_ids = self._pieces.__getitem__
-        packed = [b"".join(map(packed_ids, self._split(text))) for text in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        sizes = np.array([len(each) for each in packed], np.int64) // ids.itemsize
-        return pa.ListArray.from_arrays(offsets_of(sizes), ids)
+        return unpack(self.encode_packed(texts))
 
-    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """The bytes of each list of ids; null if the list is null or holds an unknown id."""
-        flat = ids.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._bytes)))
-        tokens = self._bytes.take(pc.if_else(known, flat, None))
-        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
+    def encode_packed(self, texts: Iterable[str]) -> pa.BinaryArray:
+        """The token ids of each text as little-endian unsigned 32-bit integers."""
+        ids_of = self._pieces.__getitem__
+        return pa.array([b"".join(map(ids_of, self._split(text))) for text in texts], pa.binary())
 
     def encode_piece(self, piece: str) -> list[int]:
         """The ids of one match of the split pattern. A piece that is a token stays whole."""
-        data = piece.encode().decode("latin-1")
+        data = piece if piece.isascii() else piece.encode().decode("latin-1")
         return [self._ranks[data]] if data in self._ranks else self._backtrack(data)
 
     def _backtrack(self, data: str) -> list[int]:
-        tokens = self._tokens
-        longest = [_NO_TOKEN] * (len(data) + 1)
-        for last, token in self._automaton.iter(data):
-            longest[last + 1 - len(tokens[token])] = token
-
-        dead_end = bytearray(len(data) + 1)
-        chosen = [_NO_TOKEN]
-        position, token = 0, longest[0]
-        while position < len(data):
-            if token == _NO_TOKEN:
-                dead_end[position] = True
-                token = chosen.pop()
-                position -= len(tokens[token])
-            end = position + len(tokens[token])
-            if not dead_end[end] and self._compatible(chosen[-1], token):
-                chosen.append(token)
-                position, token = end, longest[end]
-            else:
-                token = self._next_shorter[token]
+        automaton, sizes, compatible = self._automaton, self._sizes, self._compatible
+        dead_ends: set[int] = set()
+        chosen, position = [_NO_TOKEN], 0
+        while ahead := data[position : position + self._max_size]:
+            token = automaton.get(ahead[: automaton.longest_prefix(ahead)])
+            while position + sizes[token] in dead_ends or not compatible(chosen[-1], token):
+                while (shorter := self._next_shorter[token]) == _NO_TOKEN:
+                    dead_ends.add(position)
+                    token = chosen.pop()
+                    position -= sizes[token]
+                token = shorter
+            chosen.append(token)
+            position += sizes[token]
         return chosen[1:]
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -134,21 +127,19 @@ class Codec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == pair
 
-    def _longest_proper_prefix(self, token: str) -> int:
-        prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
-        return next((self._ranks[each] for each in prefixes if each in self._ranks), _NO_TOKEN)
-
 
 class _RecentPieces(dict):
     """The packed ids of pieces. When it fills up, only what is asked for again is kept."""
 
-    def __init__(self, codec: Codec):
+    def __init__(self, encoder: Encoder):
         super().__init__()
-        self._codec = codec
+        self._encode = encoder.encode_piece
         self._older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = self._older.get(piece) or array("i", self._codec.encode_piece(piece)).tobytes()
+        if (packed := self._older.get(piece)) is None:
+            ids = self._encode(piece)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= LONGEST_REMEMBERED_PIECE:
             if len(self) >= REMEMBERED_PIECES:
                 self._older = dict(self)
@@ -157,49 +148,70 @@ class _RecentPieces(dict):
         return packed
 
 
-@functools.lru_cache(maxsize=2)
-def codec_of(vocabulary: Vocabulary) -> Codec:
-    """The worker's codec for a vocabulary, which outlives single tasks."""
-    return Codec(vocabulary)
+def unpack(packed: pa.BinaryArray) -> pa.ListArray:
+    """Packed ids as lists; null where the bytes are null or not a whole number of ids."""
+    is_whole = pc.equal(pc.bit_wise_and(pc.binary_length(packed), 3), 0).fill_null(False)
+    data, offsets = bytes_of(pc.if_else(is_whole, packed, b""))
+    return pa.ListArray.from_arrays(offsets // 4, data.view("<i4"), mask=pc.invert(is_whole))
 
 
-class SharedCodec:
-    """A codec to capture in a task's function. The vocabulary travels once, as a broadcast."""
+@functools.lru_cache(maxsize=1)
+def encoder_of(vocabulary: Vocabulary) -> Encoder:
+    """The worker's encoder for a vocabulary, which outlives single tasks."""
+    return Encoder(vocabulary)
 
-    def __init__(self, rows: DataFrame, vocabulary: Vocabulary):
-        self._vocabulary = rows.sparkSession.sparkContext.broadcast(vocabulary)
+
+class Codec:
+    """Encodes and decodes in a task's function. The vocabulary travels once, as a broadcast."""
+
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
+        self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     @functools.cached_property
-    def _codec(self) -> Codec:
-        return codec_of(self._vocabulary.value)
+    def encoder(self) -> Encoder:
+        """The encoder, built when first needed."""
+        return encoder_of(self._vocabulary.value)
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        """See :meth:`Codec.encode`."""
-        return self._codec.encode(texts)
+    @functools.cached_property
+    def _tokens(self) -> pa.BinaryArray:
+        return pa.array(self._vocabulary.value.tokens, pa.binary())
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
-        """See :meth:`Codec.decode`."""
-        return self._codec.decode(ids)
+        """The bytes of each list of ids; null if the list is null or holds an unknown id."""
+        flat = ids.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
+        tokens = self._tokens.take(pc.if_else(known, flat, None))
+        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each row's whole ``text``, without a shuffle.
 
-    There are no special tokens: control strings in a text are encoded like any other text. A null
-    or empty text has no ids, and repeated rows stay.
+    They are an array, or if ``packed`` the little-endian unsigned 32-bit integers that training
+    code maps into memory. There are no special tokens: control strings in a text are encoded like
+    any other text. A null or empty text has no ids, and repeated rows stay.
     """
-    codec = SharedCodec(documents, vocabulary)
-    ids_of = chunked_udf(
-        documents.sparkSession, lambda texts: codec.encode(texts.to_pylist()), "array<int>"
-    )
+    codec = Codec(documents.sparkSession, vocabulary)
+
+    def ids(texts: pa.Array) -> pa.Array:
+        encoded = codec.encoder.encode_packed(texts.to_pylist())
+        return encoded if packed else unpack(encoded)
+
+    ids_of = chunked_udf(documents.sparkSession, ids, "binary" if packed else "array<int>")
     return documents.withColumn("token_ids", ids_of(text_or_empty()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes of each row's ``token_ids``.
+    """Add ``decoded``, the bytes of each row's ``token_ids``, whether packed or not.
 
     They are bytes rather than text because a list of ids may end inside a character. A null list,
-    or one with a null or unknown id, gives null.
+    or one with a null, cut or unknown id, gives null.
     """
-    bytes_of = chunked_udf(rows.sparkSession, SharedCodec(rows, vocabulary).decode, "binary")
-    return rows.withColumn("decoded", bytes_of(F.col("token_ids")))
+    codec = Codec(rows.sparkSession, vocabulary)
+
+    def contents(ids: pa.Array) -> pa.Array:
+        return codec.decode(ids if pa.types.is_list(ids.type) else unpack(ids))
+
+    content_of = chunked_udf(rows.sparkSession, contents, "binary")
+    return rows.withColumn("decoded", content_of(F.col("token_ids")))

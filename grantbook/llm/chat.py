@@ -1,9 +1,9 @@
 """Formatting conversations as token sequences with a loss mask, and reading them back.
 
 A turn is ``<|im_start|>role\\ntext<|im_end|>\\n``, but no such string is ever tokenised. The role
-and the text are encoded separately, and the ids reserved for the two markers are spliced in between.
-So no token straddles the edge of the mask, and no text can produce a marker's id. Control strings
-inside a text are escaped as well, so that the decoded conversation is just as unambiguous.
+and the text are encoded separately, and the ids reserved for the two markers are spliced between
+them. So no token straddles the edge of the mask, and no text can produce a marker's id. Control
+strings inside a text are escaped as well, so that the decoded conversation is just as unambiguous.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.llm import arrays
-from grantbook.llm.bpe import SharedCodec, Vocabulary
+from grantbook.llm.bpe import Codec, Vocabulary
 from grantbook.llm.documents import text_or_empty
 from grantbook.llm.expressions import with_fields
 from grantbook.operators.joins import skew_join
@@ -65,8 +65,8 @@ class ChatTemplate:
 
     @functools.cache
     def _before_control_tail(self, infix: str) -> re.Pattern:
-        heads_and_tails = [(re.escape(each[0]), re.escape(each[1:])) for each in self.controls]
-        return re.compile("|".join(rf"{head}{infix}(?=\\*{tail})" for head, tail in heads_and_tails))
+        halves = [(re.escape(each[0]), re.escape(each[1:])) for each in self.controls]
+        return re.compile("|".join(rf"{head}{infix}(?=\\*{tail})" for head, tail in halves))
 
 
 def format_conversations(
@@ -75,7 +75,7 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``token_ids`` and ``loss_mask``.
+    """The ``token_ids`` and ``loss_mask`` of rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation is one row, unless it has over ``turns_per_row`` turns. Then it is spread over
     many tasks and comes in ``n_parts`` rows, to be read in the order of ``part``.
@@ -108,7 +108,7 @@ def format_conversations(
         part = F.expr(f"(place - 1) DIV {turns_per_row}")
         parts = parts.unionByName(gathered(numbered.withColumn("part", part)))
 
-    assembler = _Assembler(SharedCodec(turns, vocabulary), template, *template.marker_ids(vocabulary))
+    assembler = _Assembler(turns.sparkSession, vocabulary, template)
     returns = "token_ids array<int>, loss_mask array<boolean>"
     assemble = arrays.chunked_udf(turns.sparkSession, assembler.assemble, returns)
     return with_fields(parts, assemble(F.col("turns"))).drop("turns")
@@ -122,29 +122,26 @@ def read_conversations(
     These are the ``turns`` with their ``role`` and ``text`` as they were, the unescaped
     ``loss_text`` under the mask, and the ``formatted_text`` as a model sees it.
     """
-    codec = SharedCodec(formatted, vocabulary)
-    assembler = _Assembler(codec, template, *template.marker_ids(vocabulary))
+    assembler = _Assembler(formatted.sparkSession, vocabulary, template)
     returns = f"turns {_TURNS}, loss_text string, formatted_text string"
     read = arrays.chunked_udf(formatted.sparkSession, assembler.take_apart, returns)
     return with_fields(formatted, read(F.struct("token_ids", "loss_mask")))
 
 
-@dataclass(frozen=True)
 class _Assembler:
-    codec: SharedCodec
-    template: ChatTemplate
-    start_id: int
-    end_id: int
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary, template: ChatTemplate):
+        self.codec, self.template = Codec(spark, vocabulary), template
+        self.start_id, self.end_id = template.marker_ids(vocabulary)
 
     def assemble(self, conversations: pa.ListArray) -> pa.StructArray:
         turns = conversations.flatten()
         roles, texts = (turns.field(name).to_pylist() for name in ("role", "text"))
         segments = [
             pa.array([[self.start_id]] * len(turns)),
-            self.codec.encode([quote(role) + "\n" for role in roles]),
-            self.codec.encode([self.template.escape(text) for text in texts]),
+            self.codec.encoder.encode([quote(role) + "\n" for role in roles]),
+            self.codec.encoder.encode([self.template.escape(text) for text in texts]),
             pa.array([[self.end_id]] * len(turns)),
-            self.codec.encode(["\n"] * len(turns)),
+            self.codec.encoder.encode(["\n"] * len(turns)),
         ]
         sizes = np.column_stack([segment.value_lengths() for segment in segments])
         offsets = arrays.offsets_of(sizes.ravel())
@@ -160,7 +157,8 @@ class _Assembler:
         steps[(marker_stops if self.template.learn_turn_end else text_stops)[learned]] -= 1
         mask = np.cumsum(steps) > 0
 
-        bounds = offsets[arrays.offsets_of(conversations.value_lengths().to_numpy()) * len(segments)]
+        first_turns = arrays.offsets_of(conversations.value_lengths().to_numpy())
+        bounds = offsets[first_turns * len(segments)]
         columns = [pa.ListArray.from_arrays(bounds, values) for values in (ids, mask)]
         return pa.StructArray.from_arrays(columns, ["token_ids", "loss_mask"])
 
@@ -189,6 +187,6 @@ class _Assembler:
         }
 
     def _decode(self, ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[str]:
-        sizes = stops - starts
-        pieces = pa.ListArray.from_arrays(arrays.offsets_of(sizes), ids[arrays.ranges(starts, sizes)])
+        wanted = ids[arrays.ranges(starts, stops - starts)]
+        pieces = pa.ListArray.from_arrays(arrays.offsets_of(stops - starts), wanted)
         return self.codec.decode(pieces).cast(pa.string()).to_pylist()

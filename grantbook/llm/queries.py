@@ -6,16 +6,12 @@ whole texts or token lists, the report has their SHA-256 digests, so that runs a
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.llm import bpe
-from grantbook.llm.arrays import chunked_udf
 from grantbook.llm.decontamination import flag_contamination
 from grantbook.llm.html_extraction import extract_main_text
 from grantbook.llm.line_dedup import drop_common_lines
@@ -24,7 +20,6 @@ from grantbook.llm.quality_rules import apply_quality_rules
 from grantbook.llm.simhash import near_duplicate_groups
 from grantbook.llm.suffix_arrays import remove_repeated_bytes
 from grantbook.llm.suffix_trees import remove_repeated_words
-from grantbook.session import allow_splitting_hot_keys
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MIN_GOOD_SCORE = 0.3
@@ -32,7 +27,6 @@ MIN_GOOD_SCORE = 0.3
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
-    allow_splitting_hot_keys(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -46,9 +40,9 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other parameters."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    flagged = flag_contamination(documents, read_table(spark, data_dir, "benchmark"))
     details = ("item_id", "matched_tokens", "coverage", "reparameterised")
-    flagged = flag_contamination(documents, benchmark)
     return flagged.select("doc_id", "contaminated", "n_items", *details)
 
 
@@ -83,12 +77,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded bytes."""
-    vocabulary = standard_vocabulary()
-    rows = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
-    return rows.select(
+    documents, vocabulary = read_table(spark, data_dir, "documents"), standard_vocabulary()
+    return bpe.decode(bpe.encode(documents, vocabulary, packed=True), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        chunked_udf(spark, _id_digests, "string")(F.col("token_ids")).alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        _digest("token_ids", "ids_sha256"),
         _digest("decoded", "decoded_sha256"),
     )
 
@@ -124,9 +117,3 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _digest(column: str, name: str) -> Column:
     return F.sha2(F.col(column), 256).alias(name)
-
-
-def _id_digests(lists: pa.ListArray) -> pa.Array:
-    """The SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
-    packed = (np.asarray(ids.values).astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())

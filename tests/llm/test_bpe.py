@@ -19,7 +19,8 @@ def test_the_report_equals_the_merging_encoder(spark, corpus_dir, merging_encode
     for doc_id, text in table_rows(corpus_dir, "documents", "doc_id", "text"):
         ids = merging_encoder.encode_ordinary(text or "")
         contents = (struct.pack(f"<{len(ids)}I", *ids), (text or "").encode())
-        expected.append((doc_id, len(ids), *(hashlib.sha256(each).hexdigest() for each in contents)))
+        digests = [hashlib.sha256(each).hexdigest() for each in contents]
+        expected.append((doc_id, len(ids), *digests))
     assert_same_rows(queries.token_round_trip(spark, corpus_dir), expected)
 
 
@@ -32,10 +33,11 @@ def test_odd_texts_survive_the_round_trip(spark, vocabulary, merging_encoder):
     }
 
 
-@given(st.text() | st.text("aeinst -'\n1é"))
+# The two libraries may differ on which of the code points unassigned so far have become letters.
+@given(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("aeinst -'\n1é"))
 @settings(max_examples=500, deadline=None, database=None)
 def test_any_text_is_encoded_like_the_merges(vocabulary, merging_encoder, text):
-    ids = bpe.codec_of(vocabulary).encode([text])
+    ids = bpe.encoder_of(vocabulary).encode([text])
     assert ids.to_pylist() == [merging_encoder.encode_ordinary(text)]
 
 
@@ -47,15 +49,15 @@ def test_ranks_in_any_order_with_tokens_that_no_merge_reaches(seed):
     ranks = {token: rank for rank, token in enumerate(tokens)}
     merging = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     texts = ["".join(chance.choices("abc", k=chance.randint(1, 40))) for _ in range(200)]
-    encoded = bpe.Codec(bpe.Vocabulary(tokens, ".+")).encode(texts)
+    encoded = bpe.Encoder(bpe.Vocabulary(tokens, ".+")).encode(texts)
     assert encoded.to_pylist() == list(map(merging.encode_ordinary, texts))
 
 
 def test_work_grows_in_proportion_to_an_endless_word(vocabulary):
     def comparisons(length):
-        codec = bpe.Codec(vocabulary)
-        codec.encode_piece("".join(random.Random(0).choices("etaoin", k=length)))
-        usage = codec._compatible.cache_info()
+        encoder = bpe.Encoder(vocabulary)
+        encoder.encode_piece("".join(random.Random(0).choices("etaoin", k=length)))
+        usage = encoder._compatible.cache_info()
         return usage.hits + usage.misses
 
     assert comparisons(40_000) < 4.2 * comparisons(10_000)
@@ -64,7 +66,8 @@ def test_work_grows_in_proportion_to_an_endless_word(vocabulary):
 def test_a_full_memory_of_pieces_changes_nothing(vocabulary, merging_encoder, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 5)
     text = prose(1, 300)
-    assert bpe.Codec(vocabulary).encode([text]).to_pylist() == [merging_encoder.encode_ordinary(text)]
+    ids = bpe.Encoder(vocabulary).encode([text])
+    assert ids.to_pylist() == [merging_encoder.encode_ordinary(text)]
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
@@ -73,6 +76,10 @@ def test_unknown_ids_decode_to_null(spark, vocabulary):
     expected = [None, b"", None, None, None, vocabulary.tokens[0]]
     assert by_id(bpe.decode(rows, vocabulary), "decoded") == dict(enumerate(expected))
 
+    packed = [None, b"", bytes(5), b"\xff" * 4, struct.pack("<I", len(vocabulary.tokens)), bytes(4)]
+    rows = frame(spark, enumerate(packed), "doc_id long, token_ids binary").coalesce(1)
+    assert by_id(bpe.decode(rows, vocabulary), "decoded") == dict(enumerate(expected))
+
 
 def test_a_vocabulary_must_have_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
