@@ -10,6 +10,7 @@ needs some words, and must not repeat itself too much.
 from __future__ import annotations
 
 import json
+import string
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -17,7 +18,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantbook.llm.documents import WHITE_SPACE, WORD, text_or_empty, words_of
+from grantbook.llm.documents import WORD, text_or_empty, words_of
 from grantbook.llm.expressions import let, with_fields
 from grantbook.sources.scratch import temporary_copy
 
@@ -26,10 +27,13 @@ REPEAT_WINDOW = 5
 
 # The classes of the character histogram, in its order.
 CHARACTER_CLASSES = ("white space", "small letters", "capitals", "digits", "punctuation", "others")
-_SMALL_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-_CAPITALS = r"\p{Lu}\p{Lt}"
-_DIGITS = r"\p{N}"
-_PUNCTUATION = r""".,;:?¿¡'"…。、，；：？\p{Pd}\p{Pi}\p{Pf}()"""
+_CLASS_PATTERNS = (
+    r"\x20\x09-\x0D",
+    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    r"\p{Lu}\p{Lt}",
+    r"\p{N}",
+    r""".,;:?¿¡'"…。、，；：？\p{Pd}\p{Pi}\p{Pf}()""",
+)
 _ALL_LETTERS = r"\A[\p{L}\p{M}]+\z"
 
 _REFERENCES = "array<struct<characters: array<double>, words: map<string, double>>>"
@@ -91,16 +95,17 @@ def _typical_characters(texts: DataFrame, min_share: float) -> dict[str | None,
     medians = F.array(*(F.median(F.round(share, 3)) for share in shares)).alias("medians")
     with temporary_copy(counted.groupBy("language").agg(medians, F.count("*").alias("n"))) as found:
         frequent = found.where(F.col("n") >= min_share * found.agg(F.sum("n")).scalar()).collect()
-    return {row.language: [each / (sum(row.medians) or 1) for each in row.medians] for row in frequent}
+    return {name: [each / (sum(shares) or 1) for each in shares] for name, shares, _ in frequent}
 
 
 def _commonest_words(
     texts: DataFrame, languages: Sequence[str | None], count: int
 ) -> dict[str | None, dict[str, float]]:
     by_frequency = Window.partitionBy("language").orderBy(F.desc("n"), F.asc_nulls_first("word"))
+    wanted = F.isnull("language") if None in languages else F.col("language").isin(languages)
     # The row without a word holds the language's total, and so ranks first.
     ranked = (
-        texts.where(F.isnull("language") if None in languages else F.col("language").isin(languages))
+        texts.where(wanted)
         .select("language", F.explode(words_of(F.col("text"))).alias("word"))
         .groupBy("language", "word")
         .count()
@@ -113,7 +118,7 @@ def _commonest_words(
     for row in ranked.where(F.col("rank") <= count + 1).collect():
         counts[row.language][row.word] = row.n
     totals = {name: counts[name].pop(None, 0) for name in languages}
-    return {name: {word: n / totals[name] for word, n in counts[name].items()} for name in languages}
+    return {name: {word: n / totals[name] for word, n in counts[name].items()} for name in totals}
 
 
 def apply_quality_rules(
@@ -197,17 +202,18 @@ def _count_duplicate_lines(text: Column) -> Column:
 
 
 def _count_repeated_words(words: Column) -> Column:
-    """Sorting hashes, each packed with its position, leaves few windows to compare as text."""
+    """Sorting rough hashes, each packed with its position, leaves few windows to compare."""
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def window(start: Column) -> list[Column]:
+        # Inside a loop, slice() would copy the whole array each time.
+        return [words[start], *(words[start + step] for step in range(1, REPEAT_WINDOW))]
 
     def hashed(start: Column) -> Column:
-        return F.xxhash64(window(start)).bitwiseAND(~_POSITION_BITS).bitwiseOR(start)
+        return F.xxhash64(*window(start)[::2]).bitwiseAND(~_POSITION_BITS).bitwiseOR(start)
 
     def spelled(packed: Column) -> Column:
         start = packed.bitwiseAND(_POSITION_BITS).cast("int")
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gained = F.transform(
@@ -215,7 +221,7 @@ def _count_repeated_words(words: Column) -> Column:
         )
         return F.aggregate(gained, F.lit(0), lambda total, each: total + each)
 
-    every_start = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+    every_start = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
     likely = _occurring_twice(F.transform(every_start, hashed), lambda each: F.shiftright(each, 31))
     repeated = _occurring_twice(F.transform(likely, spelled), lambda each: each["words"])
     count = let(F.sort_array(repeated["start"]), covered)
@@ -236,8 +242,8 @@ def _occurring_twice(items: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _unusual_characters(text: Column) -> Column:
-    """The text without small letters and white space: the little that needs a closer look."""
-    return F.regexp_replace(text, _SMALL_LETTERS_AND_SPACE, "")
+    """The text without a to z and spaces: in most texts, the little that needs a closer look."""
+    return F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
 
 
 def _count_of(character_class: str, text: Column) -> Column:
@@ -247,17 +253,16 @@ def _count_of(character_class: str, text: Column) -> Column:
 def _class_counts(unusual: Column) -> Column:
     """The characters of the row's text in each class, given its :func:`_unusual_characters`."""
     text = text_or_empty()
-    spaces = sum(
-        F.octet_length(text) - F.octet_length(F.replace(text, F.lit(each))) for each in WHITE_SPACE
-    )
-    counted = [spaces, *(_count_of(kind, unusual) for kind in (_CAPITALS, _DIGITS, _PUNCTUATION))]
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    counted = [spaces, *(_count_of(pattern, unusual) for pattern in _CLASS_PATTERNS)]
 
-    def with_the_rest(n: Column) -> Column:
-        small_letters = F.length(text) - F.length(unusual) - n[0]
-        others = F.length(unusual) - n[1] - n[2] - n[3]
-        return F.array(n[0], small_letters, n[1], n[2], n[3], others)
+    def completed(counts: Column) -> Column:
+        spaces, white, small, *further = (counts[place] for place in range(len(counted)))
+        a_to_z = F.length(text) - F.length(unusual) - spaces
+        others = F.length(unusual) - white - small - sum(further)
+        return F.array(spaces + white, a_to_z + small, *further, others)
 
-    return let(F.array(*counted), with_the_rest)
+    return let(F.array(*counted), completed)
 
 
 def _overlap(p: Column, q: Column) -> Column:
@@ -297,16 +302,20 @@ def _word_distance(words: Column, references: Sequence[LanguageReference]) -> Co
     def with_others(shares: Column) -> Column:
         return let(shares, lambda named: F.array_append(named, 1 - _sum(named)))
 
-    def distance(common: Column, reference: Column) -> Column:
-        shares = F.transform(
-            F.map_keys(reference["words"]),
-            lambda word: (F.size(common) - F.size(F.array_remove(common, word))) / F.size(words),
-        )
+    def histogram(common: Column) -> Column:
+        def share(word: Column) -> Column:
+            return (F.size(common) - F.size(F.array_remove(common, word))) / F.size(words)
+
+        present = F.array_distinct(common)
+        return F.map_from_entries(F.transform(present, lambda word: F.struct(word, share(word))))
+
+    def distance(found: Column, reference: Column) -> Column:
+        shares = F.transform(F.map_keys(reference["words"]), lambda word: F.zeroifnull(found[word]))
         expected = F.map_values(reference["words"])
         return jensen_shannon_distance(with_others(shares), with_others(expected))
 
     in_any_language = sorted({word for reference in references for word in reference.words})
     return let(
-        F.filter(words, lambda word: word.isin(in_any_language)),
-        lambda common: _nearest(references, lambda reference: distance(common, reference)),
+        let(F.filter(words, lambda word: word.isin(in_any_language)), histogram),
+        lambda found: _nearest(references, lambda reference: distance(found, reference)),
     )
