@@ -36,7 +36,11 @@ _CLASS_PATTERNS = (
 )
 _ALL_LETTERS = r"\A[\p{L}\p{M}]+\z"
 
-_REFERENCES = "array<struct<characters: array<double>, words: map<string, double>>>"
+# A reference whose common words make up less than this says little, and any text is near it. So it
+# serves only its own language.
+MIN_COMMON_SHARE = 0.1
+
+_REFERENCE = "struct<language: string, characters: array<double>, words: map<string, double>>"
 _POSITION_BITS = (1 << 31) - 1
 
 
@@ -76,14 +80,17 @@ def fit_references(
     share, and a common word must consist of letters, so a minority of junk shifts neither much. A
     null language gets a reference only if there is no other.
     """
-    language = F.col("lang") if "lang" in documents.columns else F.lit(None)
-    texts = documents.select(language.cast("string").alias("language"), "text").where("text != ''")
+    texts = documents.select(_language(documents).alias("language"), "text").where("text != ''")
     characters = _typical_characters(texts, min_language_share)
     languages = sorted(name for name in characters if name is not None) or list(characters)
     words = _commonest_words(texts, languages, common_words)
     return [LanguageReference(name, characters[name], words[name]) for name in languages]
 
 
+def _language(documents: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in documents.columns else F.lit(None)).cast("string")
+
+
 def _typical_characters(texts: DataFrame, min_share: float) -> dict[str | None, list[float]]:
     counted = texts.select(
         "language",
@@ -139,8 +146,7 @@ def apply_quality_rules(
     The references are fitted to ``documents`` unless given. A null or empty text has no words and
     is rejected. Repeated rows stay.
     """
-    references = fit_references(documents) if references is None else references
-    return with_fields(documents, _report(references, rules))
+    return with_fields(documents, _report(documents, references, rules))
 
 
 def drop_low_quality(
@@ -149,12 +155,15 @@ def drop_low_quality(
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The rows that :func:`apply_quality_rules` keeps, with their columns as they are."""
-    references = fit_references(documents) if references is None else references
-    return documents.where(_report(references, rules)["kept"])
+    return documents.where(_report(documents, references, rules)["kept"])
 
 
-def _report(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    text = text_or_empty()
+def _report(
+    documents: DataFrame, references: Sequence[LanguageReference] | None, rules: QualityRules
+) -> Column:
+    references = fit_references(documents) if references is None else references
+    common_words = sorted({word for reference in references for word in reference.words})
+    text, candidates = text_or_empty(), _candidates(references, _language(documents))
 
     def verdict(words: Column, unusual: Column) -> Column:
         n_words, n_characters = F.size(words).cast("long"), F.length(text)
@@ -166,10 +175,11 @@ def _report(references: Sequence[LanguageReference], rules: QualityRules) -> Col
             _count_repeated_words(words).cast("long").alias("n_repeat_words"),
             F.when(
                 n_characters >= max(1, rules.min_characters_to_compare),
-                _character_distance(_class_counts(unusual), n_characters, references),
+                _character_distance(_class_counts(unusual), n_characters, candidates),
             ).alias("character_distance"),
             F.when(
-                n_words >= max(1, rules.min_words_to_compare), _word_distance(words, references)
+                n_words >= max(1, rules.min_words_to_compare),
+                _word_distance(words, common_words, candidates),
             ).alias("word_distance"),
         )
         return let(measured, lambda values: _judge(values, n_characters, rules))
@@ -280,16 +290,20 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _nearest(
-    references: Sequence[LanguageReference], distance_to: Callable[[Column], Column]
-) -> Column:
-    constant = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), _REFERENCES)
-    return F.array_min(F.transform(constant, distance_to))
+def _candidates(references: Sequence[LanguageReference], language: Column) -> Column:
+    listed = json.dumps([asdict(each) for each in references])
+    return F.filter(
+        F.from_json(F.lit(listed), f"array<{_REFERENCE}>"),
+        lambda each: (_sum(F.map_values(each["words"])) >= MIN_COMMON_SHARE)
+        | each["language"].eqNullSafe(language),
+    )
 
 
-def _character_distance(
-    counts: Column, size: Column, references: Sequence[LanguageReference]
-) -> Column:
+def _nearest(references: Column, distance_to: Callable[[Column], Column]) -> Column:
+    return F.array_min(F.transform(references, distance_to))
+
+
+def _character_distance(counts: Column, size: Column, references: Column) -> Column:
     return let(
         let(size, lambda total: F.transform(counts, lambda count: count / total)),
         lambda shares: _nearest(
@@ -298,7 +312,7 @@ def _character_distance(
     )
 
 
-def _word_distance(words: Column, references: Sequence[LanguageReference]) -> Column:
+def _word_distance(words: Column, common_words: Sequence[str], references: Column) -> Column:
     def with_others(shares: Column) -> Column:
         return let(shares, lambda named: F.array_append(named, 1 - _sum(named)))
 
@@ -314,8 +328,7 @@ def _word_distance(words: Column, references: Sequence[LanguageReference]) -> Co
         expected = F.map_values(reference["words"])
         return jensen_shannon_distance(with_others(shares), with_others(expected))
 
-    in_any_language = sorted({word for reference in references for word in reference.words})
     return let(
-        let(F.filter(words, lambda word: word.isin(in_any_language)), histogram),
+        let(F.filter(words, lambda word: word.isin(common_words)), histogram),
         lambda found: _nearest(references, lambda reference: distance(found, reference)),
     )

@@ -78,3 +78,11 @@ def test_junk_goes_whatever_the_language_column_says(spark):
     languages = ["en"] * 38 + [None, "de"] + ["en"] * 3
     table = frame(spark, zip(languages, good + junk), "lang string, text string")
     assert_same_rows(drop_low_quality(table), list(zip(languages, good)))
+
+
+def test_a_reference_without_common_words_excuses_only_its_own_language(spark):
+    shares = [0.15, 0.82, 0.015, 0.0, 0.015, 0.0]
+    references = [LanguageReference("en", shares, {"a": 0.3}), LanguageReference("xx", shares, {})]
+    keywords = " ".join(word for word in prose(0, 400).split() if len(word) > 4)
+    table = frame(spark, zip(["en", "xx", None], [keywords] * 3), "lang string, text string")
+    assert_same_rows(drop_low_quality(table, references), [("xx", keywords)])
