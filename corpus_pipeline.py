@@ -19,7 +19,7 @@ from grantbook.llm.quality_rules import drop_low_quality
 from grantbook.llm.queries import read_table, standard_vocabulary
 from grantbook.llm.simhash import drop_near_duplicates
 from grantbook.session import build_session
-from grantbook.sources.scratch import materialize
+from grantbook.sources.scratch import LatestCopy, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +62,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each writing Parquet for the next to read."""
+    *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    with LatestCopy() as kept:
+        for _, stage in filters:
+            docs = kept.write(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir), "tokens")
 
 
 def main() -> None:
