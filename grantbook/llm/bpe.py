@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import bytes_of, chunked_udf, offsets_of
 from grantbook.llm.documents import text_or_empty
+from grantbook.llm.expressions import with_fields
 
 # The usual cut of a text into pieces that no token may cross: contractions, words, numbers,
 # punctuation and white space.
@@ -215,3 +216,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     content_of = chunked_udf(rows.sparkSession, contents, "binary")
     return rows.withColumn("decoded", content_of(F.col("token_ids")))
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A packed :func:`encode` and then :func:`decode`, with one Python worker per task for both."""
+    codec = Codec(documents.sparkSession, vocabulary)
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encoder.encode_packed(texts.to_pylist())
+        decoded = codec.decode(unpack(ids))
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    both_of = chunked_udf(documents.sparkSession, both, "token_ids binary, decoded binary")
+    return with_fields(documents, both_of(text_or_empty()))

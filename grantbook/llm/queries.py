@@ -77,8 +77,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded bytes."""
-    documents, vocabulary = read_table(spark, data_dir, "documents"), standard_vocabulary()
-    return bpe.decode(bpe.encode(documents, vocabulary, packed=True), vocabulary).select(
+    documents = read_table(spark, data_dir, "documents")
+    return bpe.encode_and_decode(documents, standard_vocabulary()).select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
         _digest("token_ids", "ids_sha256"),
