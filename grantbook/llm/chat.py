@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,13 +137,14 @@ class _Assembler:
 
     def assemble(self, conversations: pa.ListArray) -> pa.StructArray:
         turns = conversations.flatten()
-        roles, texts = (turns.field(name).to_pylist() for name in ("role", "text"))
+        encode, cast = self.codec.encoder.encode, turns.field("role").dictionary_encode()
+        roles = cast.dictionary.to_pylist()
         segments = [
-            pa.array([[self.start_id]] * len(turns)),
-            self.codec.encoder.encode([quote(role) + "\n" for role in roles]),
-            self.codec.encoder.encode([self.template.escape(text) for text in texts]),
-            pa.array([[self.end_id]] * len(turns)),
-            self.codec.encoder.encode(["\n"] * len(turns)),
+            pa.repeat([self.start_id], len(turns)),
+            encode(quote(role) + "\n" for role in roles).take(cast.indices),
+            encode(map(self.template.escape, turns.field("text").to_pylist())),
+            pa.repeat([self.end_id], len(turns)),
+            pa.repeat(encode(["\n"])[0], len(turns)),
         ]
         sizes = np.column_stack([segment.value_lengths() for segment in segments])
         offsets = arrays.offsets_of(sizes.ravel())
@@ -151,7 +154,7 @@ class _Assembler:
             ids[arrays.ranges(start, size)] = segment.flatten()
 
         _, _, text_starts, text_stops, marker_stops = starts.T
-        learned = np.array([role in self.template.learned_roles for role in roles])
+        learned = np.array([role in self.template.learned_roles for role in roles])[cast.indices]
         steps = np.zeros(len(ids), np.int8)
         steps[text_starts[learned]] += 1
         steps[(marker_stops if self.template.learn_turn_end else text_stops)[learned]] -= 1
@@ -163,30 +166,37 @@ class _Assembler:
         return pa.StructArray.from_arrays(columns, ["token_ids", "loss_mask"])
 
     def take_apart(self, rows: pa.StructArray) -> pa.StructArray:
-        sequences = zip(rows.field("token_ids"), rows.field("loss_mask"))
-        return pa.array(
-            [self._read(np.asarray(ids.values), np.asarray(mask.values)) for ids, mask in sequences]
-        )
-
-    def _read(self, ids: np.ndarray, mask: np.ndarray) -> dict:
+        """Read all rows as one sequence. Each begins with an unmasked marker, so none run on."""
         template = self.template
+        ids, mask = (np.asarray(rows.field(name).flatten()) for name in ("token_ids", "loss_mask"))
+        bounds = arrays.offsets_of(rows.field("token_ids").value_lengths().to_numpy())
+
+        def per_row(values: pa.Array, positions: np.ndarray) -> pa.ListArray:
+            return pa.ListArray.from_arrays(np.searchsorted(positions, bounds), values)
+
         starts, ends = np.flatnonzero(ids == self.start_id), np.flatnonzero(ids == self.end_id)
         bodies = self._decode(ids, starts + 1, ends)
         gaps = self._decode(ids, ends + 1, np.append(starts[1:], len(ids)))
-        learned = self._decode(ids, *arrays.runs(mask & (ids != self.end_id)))
-        return {
-            "turns": [
-                {"role": unquote(role), "text": template.unescape(text)}
-                for role, _, text in (body.partition("\n") for body in bodies)
-            ],
-            "loss_text": "".join(map(template.unescape, learned)),
-            "formatted_text": "".join(
-                f"{template.turn_start}{body}{template.turn_end}{gap}"
-                for body, gap in zip(bodies, gaps)
-            ),
+        shown = pc.binary_join_element_wise(
+            template.turn_start, bodies, template.turn_end, gaps, ""
+        )
+        halves = pc.split_pattern(bodies, "\n", max_splits=1)
+        roles = _mapped(unquote, pc.list_element(halves, 0))
+        texts = _mapped(template.unescape, pc.list_element(halves, 1))
+        loss_starts, loss_stops = arrays.runs(mask & (ids != self.end_id))
+        learned = _mapped(template.unescape, self._decode(ids, loss_starts, loss_stops))
+        columns = {
+            "turns": per_row(pa.StructArray.from_arrays([roles, texts], ["role", "text"]), starts),
+            "loss_text": pc.binary_join(per_row(learned, loss_starts), ""),
+            "formatted_text": pc.binary_join(per_row(shown, starts), ""),
         }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def _decode(self, ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[str]:
+    def _decode(self, ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.StringArray:
         wanted = ids[arrays.ranges(starts, stops - starts)]
         pieces = pa.ListArray.from_arrays(arrays.offsets_of(stops - starts), wanted)
-        return self.codec.decode(pieces).cast(pa.string()).to_pylist()
+        return self.codec.decode(pieces).cast(pa.string())
+
+
+def _mapped(change: Callable[[str], str], texts: pa.StringArray) -> pa.StringArray:
+    return pa.array(list(map(change, texts.to_pylist())), pa.string())
