@@ -154,6 +154,13 @@ def patent_text_search(
     return text.search(open_tables(spark, data_dir), phrase, n)
 
 
+def prior_art_candidates(
+    spark: SparkSession, data_dir: str, n: int = 5, recall: float = text.RECALL
+) -> DataFrame:
+    """For each patent, the patents of earlier years whose title and abstract are most alike."""
+    return text.prior_art_candidates(open_tables(spark, data_dir), n, recall)
+
+
 def approx_country_year_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
