@@ -13,6 +13,7 @@ import base64
 import functools
 import itertools
 import math
+import re
 import struct
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import bytes_of, chunked_udf, offsets_of
@@ -32,6 +33,21 @@ from grantbook.llm.expressions import with_fields
 # punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that ``regex`` counts as letters or numbers and tiktoken, with its older Unicode
+# tables, as unassigned. They are split like unassigned ones, so that both give the same ids.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS)
+# One range around them all comes first, because it passes over Latin text much faster.
+_NEWER = re.compile(f"[{_NEWER_RANGES[0]}-{_NEWER_RANGES[-1]}](?<=[{_NEWER_RANGES}])")
+_NEVER_ASSIGNED = "\uffff"
+
 # What a worker remembers. These bound its memory and never change a result.
 REMEMBERED_PAIRS = 1 << 17
 REMEMBERED_PIECES = 1 << 18
@@ -65,7 +81,7 @@ class Encoder:
     """Encodes within one task. Bytes are held as Latin-1 strings, which the automaton can match."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
         self._tokens = [token.decode("latin-1") for token in vocabulary.tokens]
         self._sizes = list(map(len, self._tokens))
         self._max_size = max(self._sizes)
@@ -93,6 +109,12 @@ class Encoder:
         ids_of = self._pieces.__getitem__
         return pa.array([b"".join(map(ids_of, self._split(text))) for text in texts], pa.binary())
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER.search(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(_NEWER.sub(_NEVER_ASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def encode_piece(self, piece: str) -> list[int]:
         """The ids of one match of the split pattern. A piece that is a token stays whole."""
         data = piece if piece.isascii() else piece.encode().decode("latin-1")

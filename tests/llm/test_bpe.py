@@ -6,7 +6,7 @@ import struct
 
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from grantbook.llm import bpe, queries
@@ -33,8 +33,20 @@ def test_odd_texts_survive_the_round_trip(spark, vocabulary, merging_encoder):
     }
 
 
-# The two libraries may differ on which of the code points unassigned so far have become letters.
-@given(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("aeinst -'\n1é"))
+def test_every_code_point_is_classed_as_the_merging_encoder_classes_it():
+    tokens = tuple(bytes([byte]) for byte in range(256))
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    texts = [characters[start : start + 4096] for start in range(0, len(characters), 4096)]
+    # Both encoders skip what their pattern does not match.
+    for pattern in (r"\p{L}", r"\p{N}", r"\s"):
+        peer = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encoded = bpe.Encoder(bpe.Vocabulary(tokens, pattern)).encode(texts)
+        assert encoded.to_pylist() == list(map(peer.encode_ordinary, texts))
+
+
+@example("\ua7ce's a\U000323b0'll 1\U00011de0't")
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("aeinst -'\n1é"))
 @settings(max_examples=500, deadline=None, database=None)
 def test_any_text_is_encoded_like_the_merges(vocabulary, merging_encoder, text):
     ids = bpe.encoder_of(vocabulary).encode([text])
