@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import string
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -20,10 +19,12 @@ from pyspark.sql import functions as F
 
 from grantbook.llm.documents import WORD, text_or_empty, words_of
 from grantbook.llm.expressions import let, with_fields
-from grantbook.sources.scratch import temporary_copy
+from grantbook.operators.joins import skew_join
+from grantbook.sources.scratch import materialize, temporary_copy
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+COMMON_WORDS = 20
 
 # The classes of the character histogram, in its order.
 CHARACTER_CLASSES = ("white space", "small letters", "capitals", "digits", "punctuation", "others")
@@ -40,6 +41,11 @@ _ALL_LETTERS = r"\A[\p{L}\p{M}]+\z"
 # serves only its own language.
 MIN_COMMON_SHARE = 0.1
 
+# So does that of a language with less than this share of the texts, since a few junk texts with a
+# stray label would otherwise excuse their like in every language.
+WIDESPREAD_SHARE = 0.001
+
+_OWN_REFERENCE = "_own_reference"
 _REFERENCE = "struct<language: string, characters: array<double>, words: map<string, double>>"
 _POSITION_BITS = (1 << 31) - 1
 
@@ -72,26 +78,44 @@ class QualityRules:
 
 
 def fit_references(
-    documents: DataFrame, common_words: int = 20, min_language_share: float = 0.001
+    documents: DataFrame, common_words: int = COMMON_WORDS, min_language_share: float = 0.0
 ) -> list[LanguageReference]:
-    """A reference for each ``lang`` that has at least the given share of the non-empty texts.
+    """A reference for each ``lang``, or for those with the given share of the non-empty texts.
 
-    All documents count, and the share bounds the size of the result. Characters get their median
-    share, and a common word must consist of letters, so a minority of junk shifts neither much. A
-    null language gets a reference only if there is no other.
+    All documents count. Characters get their median share, and a common word must consist of
+    letters, so a minority of junk shifts neither much. A null language gets a reference only if no
+    other has the :data:`WIDESPREAD_SHARE`.
     """
+    table = _reference_table(documents, common_words, min_language_share)
+    return _collect_references(table)
+
+
+def _reference_table(documents: DataFrame, common_words: int, min_share: float = 0.0) -> DataFrame:
+    """The fields of each language's reference, and its ``share`` of the non-empty texts."""
     texts = documents.select(_language(documents).alias("language"), "text").where("text != ''")
-    characters = _typical_characters(texts, min_language_share)
-    languages = sorted(name for name in characters if name is not None) or list(characters)
-    words = _commonest_words(texts, languages, common_words)
-    return [LanguageReference(name, characters[name], words[name]) for name in languages]
+    named = F.isnotnull("language")
+    with temporary_copy(_typical_characters(texts)) as found:
+        languages = found.withColumn("share", F.col("n") / found.agg(F.sum("n")).scalar())
+        languages = languages.where(F.col("share") >= min_share)
+        if not languages.where(named & (F.col("share") >= WIDESPREAD_SHARE)).isEmpty():
+            texts, languages = texts.where(named), languages.where(named)
+        words = _commonest_words(texts, common_words).withColumnRenamed("language", "spoken")
+        both = languages.join(words, F.col("language").eqNullSafe(F.col("spoken")), "left")
+        or_none = F.coalesce("words", F.create_map().cast("map<string, double>")).alias("words")
+        return materialize(both.select("language", "characters", or_none, "share"), "references")
+
+
+def _collect_references(table: DataFrame) -> list[LanguageReference]:
+    rows = table.select("language", "characters", F.map_entries("words")).collect()
+    references = (LanguageReference(name, shares, dict(words)) for name, shares, words in rows)
+    return sorted(references, key=lambda reference: reference.language or "")
 
 
 def _language(documents: DataFrame) -> Column:
     return (F.col("lang") if "lang" in documents.columns else F.lit(None)).cast("string")
 
 
-def _typical_characters(texts: DataFrame, min_share: float) -> dict[str | None, list[float]]:
+def _typical_characters(texts: DataFrame) -> DataFrame:
     counted = texts.select(
         "language",
         F.length("text").alias("size"),
@@ -100,20 +124,17 @@ def _typical_characters(texts: DataFrame, min_share: float) -> dict[str | None,
     # Rounding leaves the exact median 1,001 values to keep count of.
     shares = (F.col("counts")[kind] / F.col("size") for kind in range(len(CHARACTER_CLASSES)))
     medians = F.array(*(F.median(F.round(share, 3)) for share in shares)).alias("medians")
-    with temporary_copy(counted.groupBy("language").agg(medians, F.count("*").alias("n"))) as found:
-        frequent = found.where(F.col("n") >= min_share * found.agg(F.sum("n")).scalar()).collect()
-    return {name: [each / (sum(shares) or 1) for each in shares] for name, shares, _ in frequent}
+    found = counted.groupBy("language").agg(medians, F.count("*").alias("n"))
+    total = _sum(F.col("medians"))
+    scaled = F.transform("medians", lambda median: F.zeroifnull(F.try_divide(median, total)))
+    return found.select("language", scaled.alias("characters"), "n")
 
 
-def _commonest_words(
-    texts: DataFrame, languages: Sequence[str | None], count: int
-) -> dict[str | None, dict[str, float]]:
+def _commonest_words(texts: DataFrame, count: int) -> DataFrame:
     by_frequency = Window.partitionBy("language").orderBy(F.desc("n"), F.asc_nulls_first("word"))
-    wanted = F.isnull("language") if None in languages else F.col("language").isin(languages)
     # The row without a word holds the language's total, and so ranks first.
     ranked = (
-        texts.where(wanted)
-        .select("language", F.explode(words_of(F.col("text"))).alias("word"))
+        texts.select("language", F.explode(words_of(F.col("text"))).alias("word"))
         .groupBy("language", "word")
         .count()
         .groupingSets([["language", "word"], ["language"]], "language", "word")
@@ -121,11 +142,18 @@ def _commonest_words(
         .where(F.isnull("word") | F.col("word").rlike(_ALL_LETTERS))
         .withColumn("rank", F.row_number().over(by_frequency))
     )
-    counts = defaultdict(dict)
-    for row in ranked.where(F.col("rank") <= count + 1).collect():
-        counts[row.language][row.word] = row.n
-    totals = {name: counts[name].pop(None, 0) for name in languages}
-    return {name: {word: n / totals[name] for word, n in counts[name].items()} for name in totals}
+    commonest = (
+        ranked.where(F.col("rank") <= count + 1)
+        .groupBy("language")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("counts"),
+            F.max("n").alias("total"),
+        )
+    )
+    shares = F.transform(
+        F.slice("counts", 2, count), lambda each: F.struct(each["word"], each["n"] / F.col("total"))
+    )
+    return commonest.select("language", F.map_from_entries(shares).alias("words"))
 
 
 def apply_quality_rules(
@@ -133,7 +161,7 @@ def apply_quality_rules(
     references: Sequence[LanguageReference] | None = None,
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
-    """Add each row's statistics and verdict, without a shuffle of the documents.
+    """Add each row's statistics and verdict.
 
     - ``n_words``, ``word_chars``, ``n_symbols``: words, their code points, and :data:`SYMBOLS`.
     - ``n_dup_lines``: lines that have a word and equal an earlier line.
@@ -143,10 +171,13 @@ def apply_quality_rules(
       ``lang`` does no harm. Null where the text is too short to tell or there is no reference.
     - ``kept``: the base rules hold and neither distance is too large.
 
-    The references are fitted to ``documents`` unless given. A null or empty text has no words and
-    is rejected. Repeated rows stay.
+    Unless references are given, every language of ``documents`` gets its own. One below the
+    :data:`WIDESPREAD_SHARE` serves the rows with its ``lang`` through a join, which shuffles the
+    documents only if there are too many such languages to broadcast. A null or empty text has no
+    words and is rejected. Repeated rows stay.
     """
-    return with_fields(documents, _report(documents, references, rules))
+    rows, shared = _with_references(documents, references)
+    return with_fields(rows, _report(rows, shared, rules)).drop(_OWN_REFERENCE)
 
 
 def drop_low_quality(
@@ -155,15 +186,41 @@ def drop_low_quality(
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The rows that :func:`apply_quality_rules` keeps, with their columns as they are."""
-    return documents.where(_report(documents, references, rules)["kept"])
+    rows, shared = _with_references(documents, references)
+    return rows.where(_report(rows, shared, rules)["kept"]).drop(_OWN_REFERENCE)
+
+
+def _with_references(
+    documents: DataFrame, given: Sequence[LanguageReference] | None
+) -> tuple[DataFrame, Sequence[LanguageReference]]:
+    """The rows, with a column for the references of rare languages if any, and the shared ones."""
+    if given is not None:
+        return documents, given
+    table = _reference_table(documents, COMMON_WORDS)
+    widespread = F.col("share") >= WIDESPREAD_SHARE
+    shared = _collect_references(table.where(widespread))
+    rare = table.where(~widespread).select(
+        F.col("language").alias("_language"),
+        F.struct("language", "characters", "words").alias(_OWN_REFERENCE),
+    )
+    if rare.isEmpty():
+        return documents, shared
+    keyed = documents.withColumn("_language", _language(documents))
+    return skew_join(keyed, rare, "_language", "left").drop("_language"), shared
 
 
 def _report(
-    documents: DataFrame, references: Sequence[LanguageReference] | None, rules: QualityRules
+    documents: DataFrame, references: Sequence[LanguageReference], rules: QualityRules
 ) -> Column:
-    references = fit_references(documents) if references is None else references
     common_words = sorted({word for reference in references for word in reference.words})
     text, candidates = text_or_empty(), _candidates(references, _language(documents))
+    own = F.col(_OWN_REFERENCE) if _OWN_REFERENCE in documents.columns else None
+    if own is not None:
+        candidates = F.when(own.isNull(), candidates).otherwise(F.concat(candidates, F.array(own)))
+
+    def is_common(word: Column) -> Column:
+        shared = word.isin(common_words)
+        return shared if own is None else shared | own["words"][word].isNotNull()
 
     def verdict(words: Column, unusual: Column) -> Column:
         n_words, n_characters = F.size(words).cast("long"), F.length(text)
@@ -179,7 +236,7 @@ def _report(
             ).alias("character_distance"),
             F.when(
                 n_words >= max(1, rules.min_words_to_compare),
-                _word_distance(words, common_words, candidates),
+                _word_distance(words, is_common, candidates),
             ).alias("word_distance"),
         )
         return let(measured, lambda values: _judge(values, n_characters, rules))
@@ -312,7 +369,9 @@ def _character_distance(counts: Column, size: Column, references: Column) -> Col
     )
 
 
-def _word_distance(words: Column, common_words: Sequence[str], references: Column) -> Column:
+def _word_distance(
+    words: Column, is_common: Callable[[Column], Column], references: Column
+) -> Column:
     def with_others(shares: Column) -> Column:
         return let(shares, lambda named: F.array_append(named, 1 - _sum(named)))
 
@@ -329,6 +388,6 @@ def _word_distance(words: Column, common_words: Sequence[str], references: Colum
         return jensen_shannon_distance(with_others(shares), with_others(expected))
 
     return let(
-        let(F.filter(words, lambda word: word.isin(common_words)), histogram),
+        let(F.filter(words, is_common), histogram),
         lambda found: _nearest(references, lambda reference: distance(found, reference)),
     )

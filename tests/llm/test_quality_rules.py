@@ -80,6 +80,19 @@ def test_junk_goes_whatever_the_language_column_says(spark):
     assert_same_rows(drop_low_quality(table), list(zip(languages, good)))
 
 
+def test_a_rare_language_is_judged_by_its_own_reference(spark, as_on_a_cluster):
+    # A language that shares no word with the other, and spoiled text, both made up for the test.
+    rare = [prose(seed, 300).translate(str.maketrans("aeiou", "yuaie")) for seed in range(4)]
+    good = [("xx", text) for text in rare[:3]] + [("en", prose(n, 30)) for n in range(4500)]
+    table = frame(spark, [*good, ("xx", rare[3].upper()), ("yy", " ")], "lang string, text string")
+    assert_same_rows(drop_low_quality(table), good)
+
+    references = fit_references(table)
+    assert [each.language for each in references] == ["en", "xx", "yy"]
+    expected = apply_quality_rules(table.where("lang = 'xx'"), references).collect()
+    assert_same_rows(apply_quality_rules(table).where("lang = 'xx'"), list(map(tuple, expected)))
+
+
 def test_a_reference_without_common_words_excuses_only_its_own_language(spark):
     shares = [0.15, 0.82, 0.015, 0.0, 0.015, 0.0]
     references = [LanguageReference("en", shares, {"a": 0.3}), LanguageReference("xx", shares, {})]
