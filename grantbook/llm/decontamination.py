@@ -23,8 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.llm import arrays
+from grantbook.llm.characters import is_among
 from grantbook.llm.documents import KEY, keyed_rows, keyed_texts, text_or_empty, with_facts
-from grantbook.llm.templates import Slot, Tokens
+from grantbook.llm.lexicon import UNITS
+from grantbook.llm.templates import Reading, Slot, Tokens
 from grantbook.operators.joins import skew_join
 from grantbook.sources.scratch import TemporaryTables, materialize
 
@@ -40,9 +42,11 @@ class MatchRules:
     """When a document counts as holding an item.
 
     Consistent alignments must cover ``min_tokens`` of the item's tokens, or all of a shorter item.
-    An item of fewer than ``window`` tokens is one window. A window needs ``min_literals`` tokens
-    that are not slots, since a row of numbers or names would match any table. An alignment is
-    consistent if it has at most ``max_conflict_share`` conflicts per slot.
+    An item of fewer than ``window`` tokens is one window. As a template, a window needs
+    ``min_literals`` tokens that are not slots, since a row of numbers or names would match any
+    table. Other windows must match verbatim, and an item of fewer than ``min_literals`` tokens in
+    all is too short to tell. An alignment is consistent if it has at most ``max_conflict_share``
+    conflicts per slot.
     """
 
     window: int = 8
@@ -85,15 +89,17 @@ def contaminated_keys(documents: DataFrame, benchmark: DataFrame, rules: MatchRu
             arrays.map_chunks(
                 items.select(F.xxhash64("text").alias("item"), "item_id", "text"),
                 functools.partial(_item_windows, rules=rules),
-                f"item long, item_id long, reading boolean, {_WINDOWS}",
+                f"item long, item_id long, reading tinyint, {_WINDOWS}",
             )
         )
-        widths = [row[0] for row in item_windows.select(F.size("slots")).distinct().collect()]
+        in_use = item_windows.select("reading", F.size("slots")).distinct().collect()
+        shapes = [(Reading(reading), width) for reading, width in in_use]
+        shapes = shapes or [(Reading.TEMPLATE, rules.window)]
         screen = spark.sparkContext.broadcast(_BloomFilter.of(item_windows, count))
         document_windows = arrays.map_chunks(
             keyed_texts(documents),
-            functools.partial(_likely_windows, widths=widths or [rules.window], screen=screen),
-            f"id long, variant long, reading boolean, {_WINDOWS}",
+            functools.partial(_likely_windows, shapes=shapes, screen=screen),
+            f"id long, variant long, reading tinyint, {_WINDOWS}",
         )
         found = document_windows.selectExpr(
             *KEY, "reading", "template", "position AS found_at", "values AS found_values"
@@ -168,41 +174,44 @@ class _BloomFilter:
 
 
 def _item_windows(items: pa.RecordBatch, rules: MatchRules) -> pa.RecordBatch:
-    """All windows of some benchmark items that have enough literal tokens, in both readings."""
+    """All windows of some benchmark items: as templates, and verbatim where those miss a copy."""
     tokens = Tokens.of(items["text"].to_pylist())
     sizes = np.diff(tokens.offsets)
     batches = []
     for width in range(max(1, min(rules.min_literals, rules.window)), rules.window + 1):
         fitting = np.flatnonzero(np.minimum(sizes, rules.window) == width)
         starts = arrays.ranges(tokens.offsets[fitting], sizes[fitting] - width + 1)
-        for reading in (True, False):
+        covered = np.zeros(len(starts), bool)
+        # Whether a window's first word is a unit depends on the text before the window.
+        self_contained = ~is_among(tokens.values[starts], UNITS)
+        for reading in Reading:
             read = tokens.reading(reading)
             literals = arrays.range_sums(read.slots == Slot.LITERAL, starts, starts + width)
-            telling = starts[literals >= rules.min_literals]
+            chosen = ~covered if reading is Reading.VERBATIM else literals >= rules.min_literals
+            covered |= chosen & self_contained
             hashes = read.template_hashes(width)
-            batches.append(_windows(items, read, reading, hashes, telling, width))
+            batches.append(_windows(items, read, reading, hashes, starts[chosen], width))
     return pa.concat_batches(batches)
 
 
 def _likely_windows(
-    texts: pa.RecordBatch, widths: Sequence[int], screen: Broadcast[_BloomFilter]
+    texts: pa.RecordBatch, shapes: Sequence[tuple[Reading, int]], screen: Broadcast[_BloomFilter]
 ) -> pa.RecordBatch:
-    """The windows of some documents that pass the filter, in both readings."""
+    """The windows of some documents that pass the filter, in each given reading and width."""
     tokens = Tokens.of(texts["text"].to_pylist())
     batches = []
-    for reading in (True, False):
+    for reading, width in shapes:
         read = tokens.reading(reading)
-        for width in widths:
-            hashes = read.template_hashes(width)
-            starts = screen.value.candidates(hashes)
-            batches.append(_windows(texts, read, reading, hashes, starts, width))
+        hashes = read.template_hashes(width)
+        starts = screen.value.candidates(hashes)
+        batches.append(_windows(texts, read, reading, hashes, starts, width))
     return pa.concat_batches(batches)
 
 
 def _windows(
     rows: pa.RecordBatch,
     tokens: Tokens,
-    reading: bool,
+    reading: Reading,
     hashes: np.ndarray,
     starts: np.ndarray,
     width: int,
@@ -216,7 +225,7 @@ def _windows(
     return pa.record_batch(
         {
             **{name: rows[name].take(text) for name in rows.column_names if name != "text"},
-            "reading": np.full(len(starts), reading),
+            "reading": np.full(len(starts), reading, np.int8),
             "template": hashes[starts].view(np.int64),
             "position": (starts - tokens.offsets[text]).astype(np.int32),
             "n_tokens": np.diff(tokens.offsets)[text].astype(np.int32),

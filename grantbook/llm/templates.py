@@ -3,7 +3,8 @@
 "Tom walks 3 km" and "Maria walks twelve miles" are both "NAME walks NUMBER UNIT". Case, punctuation
 and spacing are dropped. A name is a capitalised word that is no stop word, number or unit. Since a
 copy in all capitals or all small letters has no names, every text is also read with its names
-spelled out.
+spelled out. A passage that is mostly numbers and units says too little as a template, and is read
+verbatim.
 """
 
 from __future__ import annotations
@@ -28,6 +29,14 @@ class Slot(IntEnum):
     NAME = 3
 
 
+class Reading(IntEnum):
+    """Which tokens count as slots: all that can, all but the names, or none."""
+
+    TEMPLATE = 0
+    NAMES_SPELLED_OUT = 1
+    VERBATIM = 2
+
+
 # Tokens are runs of letters, runs of digits, single ideographs and single signs such as % or $.
 _NO_TOKEN, _LETTERS, _DIGITS, _SINGLE = range(4)
 _SHAPES = np.full(len(Kind), _NO_TOKEN, np.uint8)
@@ -61,10 +70,13 @@ class Tokens:
         slots = np.select([is_number, is_unit, is_name], [Slot.NUMBER, Slot.UNIT, Slot.NAME])
         return cls(values, slots.astype(np.int8), offsets)
 
-    def reading(self, names_are_slots: bool) -> Tokens:
-        """These tokens as they are, or with the names taken literally."""
-        slots = self.slots if names_are_slots else self.slots * (self.slots != Slot.NAME)
-        return Tokens(self.values, slots, self.offsets)
+    def reading(self, reading: Reading) -> Tokens:
+        """These tokens as they are, or with the names or all slots taken literally."""
+        if reading is Reading.TEMPLATE:
+            return self
+        if reading is Reading.VERBATIM:
+            return Tokens(self.values, np.zeros_like(self.slots), self.offsets)
+        return Tokens(self.values, self.slots * (self.slots != Slot.NAME), self.offsets)
 
     def template_hashes(self, width: int) -> np.ndarray:
         """A hash of each ``width`` consecutive tokens in which a slot counts only by its type."""

@@ -67,6 +67,24 @@ def test_copies_and_new_parameters_are_found_and_other_texts_are_not(
     assert rows[5][4] == 15 / len(ORIGINAL.split())
 
 
+def test_exact_copies_are_found_however_few_words_an_item_has(spark):
+    questions = [
+        "What is the mean of the numbers 12, 15, 18, 21, 24, 27, 30 and 33?",
+        "What is 15% of $240?",
+        FIGURES,
+        "Miles are longer than which other measure?",
+    ]
+    copies = [f"{prose(n, 30)} Exercise 4: {text} Go on." for n, text in enumerate(questions)]
+    others = ["What is 20% of $310?", "What is 15 kg of $240?", FIGURES.replace("8", "80")]
+    table = documents(spark, enumerate([*copies, *map(str.upper, questions), *others]))
+    items = frame(spark, enumerate(questions), "item_id int, text string")
+    flagged = decontamination.flag_contamination(table, items)
+    expected = [(True, n, 1.0, False) for n in range(len(questions))] * 2
+    expected += [(False, None, None, None)] * len(others)
+    rows = by_id(flagged, "contaminated", "item_id", "coverage", "reparameterised")
+    assert rows == dict(enumerate(expected))
+
+
 def test_rows_are_dropped_by_their_text_not_their_id(spark):
     clean = [(1, prose(1, 40)), (None, prose(2, 40)), (2, None), (2, None)]
     table = documents(spark, [*clean, (1, ORIGINAL), (1, ORIGINAL), (None, SHORT)])
