@@ -6,6 +6,8 @@ short blocks open, and in the second pass they take after their nearest decided
 
 Comments and notices read just like an article, so no such rule can tell them apart. What the markup
 itself declares to be boilerplate, or to lie outside the article, is therefore set aside first.
+Where the article's element is only guessed, the passes also judge the blocks around it, from the
+headline down to the heading of the comments.
 """
 
 from __future__ import annotations
@@ -57,6 +59,12 @@ _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_COMMENTS_HEADING = re.compile(
+    r"""(?:\d[\d,.]*|no|one)\ (?:comments?|thoughts?|responses?|reply|replies)
+        (?:\W*$|\ (?:on|to)\ ["“„«‘'])
+      | (?:comments|responses|replies|leave\ a\ (?:comment|reply))[\W\d]*$""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 class Label(Enum):
@@ -121,14 +129,35 @@ def main_text(markup: str, rules: BlockRules = BlockRules()) -> str:
     blocks = [block for block in outline.candidates if block.element in inside]
 
     labels = [rules.label(block, article is not None) for block in blocks]
+    has_long_prose = Label.GOOD in labels
     # Good labels need somewhere to spread from, also in a short text or an unknown language.
-    if Label.GOOD not in labels:
+    if not has_long_prose:
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
     if Label.GOOD not in labels:
         sizes = [len(block.text) * (label is Label.OPEN) for block, label in zip(blocks, labels)]
         if max(sizes, default=0) >= (1 if article else rules.short_length):
             labels[sizes.index(max(sizes))] = Label.GOOD
     kept = _settle_by_neighbours(blocks, labels, article)
+    text = "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
+    if article is None or article.tag in ("article", "main"):
+        return text
+    return _extended(text, *outline.around(inside), rules, has_long_prose)
+
+
+def _extended(
+    text: str, before: list[Block], after: list[Block], rules: BlockRules, has_long_prose: bool
+) -> str:
+    """Both passes over the blocks around a guessed article, whose text counts as one good block."""
+
+    def label(block: Block) -> Label:
+        first = rules.label(block, in_article=False)
+        # An article in short paragraphs or an unknown language goes on in the same way.
+        is_paragraph = first is not Label.BAD and len(block.text) >= rules.short_length
+        return Label.GOOD if is_paragraph and not has_long_prose else first
+
+    blocks = [*before, Block(text, 0.0, Element("")), *after]
+    labels = [*map(label, before), Label.GOOD if text else Label.BAD, *map(label, after)]
+    kept = _settle_by_neighbours(blocks, labels, None)
     return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
@@ -212,6 +241,15 @@ class _Outline:
         )
         return next(itertools.chain(*choices), None)
 
+    def around(self, inside: set[Element]) -> tuple[list[Block], list[Block]]:
+        """The candidates from the headline to those ``inside``, and from there to the comments."""
+        blocks = self.candidates
+        own = [place for place, block in enumerate(blocks) if block.element in inside]
+        start, stop = own[0], own[-1] + 1
+        headlines = (place for place in range(stop) if blocks[place].element.block_tag == "h1")
+        after = itertools.takewhile(lambda block: not _heads_comments(block), blocks[stop:])
+        return blocks[max(headlines, default=0) : start], list(after)
+
     def _measure(self, blocks: Sequence[Block]) -> None:
         """Note how much unlinked text of ``blocks`` each element holds, and any headline."""
         self._sizes: Counter[Element] = Counter()
@@ -257,6 +295,10 @@ def _is_marked_boilerplate(element: Element) -> bool:
     return bool(named) and _says_boilerplate(element.attributes)
 
 
+def _heads_comments(block: Block) -> bool:
+    return block.element.block_tag in HEADINGS and _COMMENTS_HEADING.match(block.text) is not None
+
+
 def _is_marked_content(element: Element) -> bool:
     return not CONTENT_NAMES.isdisjoint([element.tag, *_names(element.attributes)])
 

@@ -48,6 +48,27 @@ def test_only_the_story_is_left(layout):
     assert main_text(f"<!DOCTYPE html><body>{LAYOUTS[layout]}").split("\n") == STORY_LINES
 
 
+@pytest.mark.parametrize("between", ["", LINKS, "<div class=ad>Buy now</div>"])
+@pytest.mark.parametrize("tag", ["div", "section", "td"])
+def test_a_story_goes_on_after_the_element_with_its_headline(tag, between):
+    rest = f"<h2>Final thoughts</h2><p>{SECOND}<p>Short one.<p>{OTHER}</p>"
+    page = f"""{LINKS}<{tag}><h1>Title</h1><p>{FIRST}</p></{tag}>{between}<{tag}>{rest}</{tag}>
+        <div><h3>Comments (1)</h3><p>{OTHER[:90]}</div><div>Imprint</div>"""
+    expected = ["Title", FIRST, "Final thoughts", SECOND, "Short one.", OTHER]
+    assert main_text(page).split("\n") == expected
+
+
+def test_a_story_in_an_unknown_language_goes_on_too():
+    parts = ["слово " * count + "конец." for count in (40, 30, 29)]
+    page = f"<div><h1>Title</h1><p>{'</div><div><p>'.join(parts)}</div><div>Подвал</div>"
+    assert main_text(page).split("\n") == ["Title", *parts]
+
+
+def test_a_story_starts_at_the_headline_before_its_named_element():
+    page = f"{LINKS}<div><h1>Title</h1><p>{OTHER}</div><div class=post><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page).split("\n") == ["Title", OTHER, FIRST, SECOND]
+
+
 def test_without_any_structure_short_blocks_follow_their_neighbours():
     keywords = " ".join(word for word in OTHER.split() if len(word) > 4)
     blocks = ["Skip", LINKS, FIRST, "Between good", SECOND, LINKS, "Between bad", keywords, "Last"]
