@@ -51,10 +51,11 @@ def test_only_the_story_is_left(layout):
 @pytest.mark.parametrize("between", ["", LINKS, "<div class=ad>Buy now</div>"])
 @pytest.mark.parametrize("tag", ["div", "section", "td"])
 def test_a_story_goes_on_after_the_element_with_its_headline(tag, between):
+    opening = prose(4, 100)
     rest = f"<h2>Final thoughts</h2><p>{SECOND}<p>Short one.<p>{OTHER}</p>"
-    page = f"""{LINKS}<{tag}><h1>Title</h1><p>{FIRST}</p></{tag}>{between}<{tag}>{rest}</{tag}>
-        <div><h3>Comments (1)</h3><p>{OTHER[:90]}</div><div>Imprint</div>"""
-    expected = ["Title", FIRST, "Final thoughts", SECOND, "Short one.", OTHER]
+    page = f"""{LINKS}<{tag}><h1>Title</h1><p>{opening}</p></{tag}>{between}<{tag}>{rest}</{tag}>
+        <div><h3>Comments (1)</h3><p>{OTHER}</div><div>Imprint</div>"""
+    expected = ["Title", opening, "Final thoughts", SECOND, "Short one.", OTHER]
     assert main_text(page).split("\n") == expected
 
 
