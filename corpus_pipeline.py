@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from grantbook.llm import bpe
 from grantbook.llm.decontamination import drop_contaminated
+from grantbook.llm.documents import text_or_empty
 from grantbook.llm.line_dedup import without_common_lines
 from grantbook.llm.quality_rules import drop_low_quality
 from grantbook.llm.queries import read_table, standard_vocabulary
@@ -46,9 +47,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document with its ``token_ids`` and their number in place of its text."""
-    encoded = bpe.encode(docs, standard_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Each document with its ``token_ids`` and their number in place of its text.
+
+    ``round_trip_ok`` says whether decoding the ids gives back the bytes of the text.
+    """
+    added = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trip_ok": F.col("decoded").eqNullSafe(text_or_empty().cast("binary")),
+    }
+    rows = docs.drop(*added).select(F.struct("*").dropFields("text").alias("row"), "text")
+    coded = bpe.encode_and_decode(rows, standard_vocabulary(), packed=False)
+    return coded.withColumns(added).select("row.*", *added)
 
 
 STAGES = [

@@ -240,14 +240,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", content_of(F.col("token_ids")))
 
 
-def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A packed :func:`encode` and then :func:`decode`, with one Python worker per task for both."""
+def encode_and_decode(
+    documents: DataFrame, vocabulary: Vocabulary, packed: bool = True
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task for both."""
     codec = Codec(documents.sparkSession, vocabulary)
 
     def both(texts: pa.Array) -> pa.StructArray:
-        ids = codec.encoder.encode_packed(texts.to_pylist())
-        decoded = codec.decode(unpack(ids))
-        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+        encoded = codec.encoder.encode_packed(texts.to_pylist())
+        ids = unpack(encoded)
+        fields = [encoded if packed else ids, codec.decode(ids)]
+        return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
 
-    both_of = chunked_udf(documents.sparkSession, both, "token_ids binary, decoded binary")
+    id_type = "binary" if packed else "array<int>"
+    both_of = chunked_udf(documents.sparkSession, both, f"token_ids {id_type}, decoded binary")
     return with_fields(documents, both_of(text_or_empty()))

@@ -54,6 +54,17 @@ def test_the_whole_run_gives_the_tokens_of_the_clean_texts(spark, data_dir, merg
     assert result == {key: (ids, len(ids)) for key, ids in expected.items()}
 
 
+def test_the_last_stage_decodes_its_ids_again(spark, data_dir, merging_encoder):
+    texts = dict(enumerate([*ODD_TEXTS, LONG]))
+    docs = table(spark, texts.items()).withColumn("decoded", F.lit("extra"))
+    result = corpus_pipeline.tokenize(spark, docs, data_dir)
+    assert "text" not in result.columns
+    assert by_id(result, "token_ids", "round_trip_ok", "decoded") == {
+        key: (merging_encoder.encode_ordinary(text or ""), True, "extra")
+        for key, text in texts.items()
+    }
+
+
 @pytest.mark.parametrize(
     ("stage", "n_kept"),
     list(zip(dict(corpus_pipeline.STAGES).values(), [3, 11, 6, 11, 11], strict=True)),
