@@ -8,6 +8,8 @@ differs. No link is missed.
 
 The members of a bucket agree on the masked bits. A bucket that is too large to compare is therefore
 split by a new covering family over the other bits, and again, until it is small.
+
+Tables with a row per fingerprint are joined by merging, so that none has to fit in one process.
 """
 
 from __future__ import annotations
@@ -83,7 +85,8 @@ def near_duplicate_groups(
     """
     members, leaders = _components(documents, shingle_words, radius, bucket_capacity)
     component_id = F.col("leader.doc_id").alias("component_id")
-    return skew_join(members, leaders, "fingerprint").select("doc_id", "fingerprint", component_id)
+    led = skew_join(members, leaders, "fingerprint")
+    return led.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -95,7 +98,7 @@ def drop_near_duplicates(
     """Exactly one row of each of the :func:`near_duplicate_groups`, with the smallest id."""
     _, leaders = _components(documents, shingle_words, radius, bucket_capacity)
     wanted = leaders.where("fingerprint = leader.fingerprint").select("leader.*").select(*KEY)
-    kept = skew_join(keyed_rows(documents), wanted, KEY, "left_semi")
+    kept = skew_join(keyed_rows(documents), wanted.hint("merge"), KEY, "left_semi")
     return kept.dropDuplicates(list(KEY)).select("row.*")
 
 
@@ -143,7 +146,8 @@ def spanning_links(
             functools.partial(_apply_masks, radius=radius), "fingerprint long, mask long"
         ).withColumn("bits", F.expr("fingerprint & mask"))
         sizes = hashed.groupBy(*bucket).count().where("count > 1")
-        shared = scratch.write(skew_join(hashed, sizes, bucket))
+        # Spark takes the masked copies to be as few as the fingerprints, and would broadcast them.
+        shared = scratch.write(skew_join(hashed, sizes.hint("merge"), bucket))
         fits = F.col("count") <= bucket_capacity
         small.append(shared.where(fits))
         crowded = shared.where(~fits).select("fingerprint", "mask").distinct()

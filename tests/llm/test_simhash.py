@@ -11,6 +11,7 @@ from grantbook.llm import queries, simhash
 from grantbook.sources.scratch import TemporaryTables
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 from tests.support import assert_same_rows, frame
+from tests.work import recorded
 
 
 def plain_fingerprint(text):
@@ -89,3 +90,11 @@ def test_null_ids_repeated_rows_and_empty_texts(spark):
     )
     kept = [(4, one), (None, other), (4, third), (6, "")]
     assert_same_rows(simhash.drop_near_duplicates(table), kept)
+
+
+def test_dropping_copies_broadcasts_neither_buckets_nor_survivors(spark):
+    table = documents(spark, [(number, prose(number % 20, 30)) for number in range(30)])
+    with recorded(spark) as work:
+        assert simhash.drop_near_duplicates(table).count() == 20
+    assert "mask" not in work.below("BroadcastExchange")
+    assert "leader" not in work.below("BroadcastExchange")
