@@ -85,7 +85,7 @@ def near_duplicate_groups(
     """
     members, leaders = _components(documents, shingle_words, radius, bucket_capacity)
     component_id = F.col("leader.doc_id").alias("component_id")
-    led = skew_join(members, leaders, "fingerprint")
+    led = skew_join(members, leaders.hint("merge"), "fingerprint")
     return led.select("doc_id", "fingerprint", component_id)
 
 

@@ -98,3 +98,12 @@ def test_dropping_copies_broadcasts_neither_buckets_nor_survivors(spark):
         assert simhash.drop_near_duplicates(table).count() == 20
     assert "mask" not in work.below("BroadcastExchange")
     assert "leader" not in work.below("BroadcastExchange")
+
+
+def test_grouping_broadcasts_neither_buckets_nor_leaders(spark):
+    table = documents(spark, [(number, prose(number % 20, 30)) for number in range(30)])
+    with recorded(spark) as work:
+        groups = simhash.near_duplicate_groups(table).drop("fingerprint")
+        assert_same_rows(groups, [(number, number % 20) for number in range(30)])
+    assert "mask" not in work.below("BroadcastExchange")
+    assert "leader" not in work.below("BroadcastHashJoin")
