@@ -10,7 +10,8 @@ windows that share an anchor form a *passage*.
 2. Give each shared anchor a *shard* of bounded size. The two methods differ in how.
 3. Fetch those passages, and let the method's index find the later windows of each shard.
 4. An anchor that is too frequent for one shard is salted over several. The windows that come first
-   in their own shard are then compared across the shards.
+   in their own shard pick longer anchors, and those that still share one are compared across the
+   shards.
 
 Hashes only decide where text goes. Whether two windows are equal is decided on their content.
 """
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,9 @@ from grantbook.sources.scratch import TemporaryTables, materialize
 _PLACE = "id long, variant long, start int, windows int"
 _ORDER = ("id", "variant", "start")
 
+# A longer anchor leaves this many times fewer of a window's units outside it.
+_NARROWING = 4
+
 
 @dataclass(frozen=True)
 class Units:
@@ -113,7 +117,8 @@ class RepeatSearch(ABC):
             by_shard = fetched.repartition("shard").sortWithinPartitions("shard")
             judged = scratch.write(by_shard.mapInArrow(self._judge, f"{_PLACE}, text binary"))
             later = judged.where("text IS NULL").drop("text")
-            later = later.unionByName(self._later_across_shards(judged.where("text IS NOT NULL")))
+            undecided = judged.where("text IS NOT NULL")
+            later = later.unionByName(self._later_across_shards(undecided, scratch))
             return materialize(self._covered(later), "repeats")
 
     def _wanted_passages(self, texts: DataFrame, keep_in: TemporaryTables) -> DataFrame:
@@ -145,6 +150,17 @@ class RepeatSearch(ABC):
     def _cut(self, texts: pa.RecordBatch) -> pa.RecordBatch:
         """All passages of some texts. ``lead`` is the anchor's offset in the passage."""
         units = self.units(texts["text"])
+        text, first, windows, positions, hashes = self._passages_in(units)
+        return pa.record_batch(
+            {
+                "anchor": hashes.view(np.int64),
+                **_places(texts, text, first - units.offsets[text], windows),
+                "lead": (positions - first).astype(np.int32),
+            }
+        )
+
+    def _passages_in(self, units: Units) -> tuple[np.ndarray, ...]:
+        """Each passage's text, first unit and windows, and its anchor's position and hash."""
         starts, positions, hashes = self.anchors(units)
         stops = np.append(starts[1:], units.offsets[-1])
 
@@ -155,13 +171,7 @@ class RepeatSearch(ABC):
         passage, text = arrays.ranges(low, counts), arrays.owners_of(counts)
         start = np.maximum(starts[passage], first[text])
         stop = np.minimum(stops[passage], last[text] + 1)
-        return pa.record_batch(
-            {
-                "anchor": hashes[passage].view(np.int64),
-                **_places(texts, long_enough[text], start - first[text], stop - start),
-                "lead": (positions[passage] - start).astype(np.int32),
-            }
-        )
+        return long_enough[text], start, stop - start, positions[passage], hashes[passage]
 
     def _fetch(self, texts: pa.RecordBatch) -> pa.RecordBatch:
         """The wanted passages of some texts, with their content."""
@@ -200,15 +210,45 @@ class RepeatSearch(ABC):
                     content = units.cut(first, windows + self.width - 1)
                 yield pa.record_batch({**_places(passages, text, start, windows), "text": content})
 
-    def _later_across_shards(self, runs: DataFrame) -> DataFrame:
+    def _later_across_shards(self, runs: DataFrame, scratch: TemporaryTables) -> DataFrame:
         """Those windows of ``runs`` that another one precedes. Equal runs are compared whole."""
-        runs = _with_is_first(runs)
-        single = arrays.map_chunks(
-            runs.where("is_first"), self._single_windows, f"{_PLACE}, text binary"
-        )
+        runs = scratch.write(_with_is_first(runs))
+        suspects = self._sharing_longer_anchors(runs.where("is_first").drop("is_first"), scratch)
+        single = arrays.map_chunks(suspects, self._single_windows, f"{_PLACE}, text binary")
         both = runs.unionByName(_with_is_first(single))
         return both.where("NOT is_first").drop("text", "is_first")
 
+    def _sharing_longer_anchors(self, runs: DataFrame, scratch: TemporaryTables) -> DataFrame:
+        """The parts of ``runs`` whose anchors still occur twice when nearly a window long.
+
+        A common phrase makes its anchor frequent, though the windows around it mostly differ. These
+        drop out here a passage at a time, before any is spelled out as a window of its own.
+        """
+        outside = self.width - self.anchor_width
+        while (outside := outside // _NARROWING) > 1:
+            longer = replace(self, anchor_width=self.width - outside)
+            passages, count = scratch.write_counted(
+                arrays.map_chunks(runs, longer._recut, f"anchor long, {_PLACE}, text binary")
+            )
+            if not count:
+                return passages.drop("anchor")
+            shared = passages.groupBy("anchor").count().where("count > 1")
+            runs = skew_join(passages, shared.hint("merge"), "anchor", "left_semi").drop("anchor")
+        return runs
+
+    def _recut(self, runs: pa.RecordBatch) -> pa.RecordBatch:
+        """All passages of some runs, with their content and their places in their documents."""
+        units = self.units(runs["text"])
+        run, first, windows, _, hashes = self._passages_in(units)
+        start = runs["start"].to_numpy()[run] + first - units.offsets[run]
+        return pa.record_batch(
+            {
+                "anchor": hashes.view(np.int64),
+                **_places(runs, run, start, windows),
+                "text": units.cut(first, windows + self.width - 1),
+            }
+        )
+
     def _single_windows(self, runs: pa.RecordBatch) -> pa.RecordBatch:
         units, windows = self.units(self.normalised(runs["text"])), runs["windows"].to_numpy()
         run, start = arrays.owners_of(windows), arrays.ranges(runs["start"].to_numpy(), windows)
@@ -266,7 +306,7 @@ def _sorted_per_document(rows: DataFrame, item: Column, name: str) -> DataFrame:
 
 def _with_is_first(runs: DataFrame) -> DataFrame:
     place = F.struct(*_ORDER)
-    firsts = runs.groupBy("text").agg(F.min(place).alias("first"))
+    firsts = runs.groupBy("text").agg(F.min(place).alias("first")).hint("merge")
     is_first = place == F.col("first")
     return skew_join(runs, firsts, "text").select(*runs.columns, is_first.alias("is_first"))
 

@@ -15,6 +15,7 @@ from grantbook.llm.suffix_trees import SuffixTree, SuffixTreeSearch, remove_repe
 from grantbook.sources.scratch import TemporaryTables
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sql_result, table_rows
 from tests.support import assert_same_rows, frame
+from tests.work import recorded
 
 
 def brute_force(sequences, width):
@@ -126,3 +127,14 @@ def test_only_crowded_prefixes_are_lengthened(spark):
         shards = dict(SuffixTreeSearch(20, 8, 100).plan(anchors, scratch).collect())
     groups = [[key for key in [*rare, *common] if shards[key] == at] for at in set(shards.values())]
     assert sorted(groups) == [rare, common[:1], common[1:2], common[2:]]
+
+
+def test_a_common_phrase_in_different_contexts_is_not_shuffled_window_by_window(spark):
+    chance = random.Random(5)
+    phrase = chance.randbytes(40).hex()
+    texts = [chance.randbytes(30).hex() + phrase + chance.randbytes(30).hex() for _ in range(400)]
+    with recorded(spark) as work:
+        result = remove_repeated_bytes(documents(spark, enumerate(texts)), shard_bytes=2000)
+        assert result.where("n_removed > 0").count() == 0
+    windows = sum(len(text) - 99 for text in texts)
+    assert work.shuffled_rows < windows
