@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from grantbook.functions.text import words
 from grantbook.models.vectors import entry, with_sparse_vectors
 from grantbook.operators.joins import skew_join
+from grantbook.operators.portions import in_portions
 from grantbook.operators.ranking import largest_first, top_rows_per_group
 from grantbook.sources.scratch import materialize, materialize_counted
 from grantbook.tables import PatentTables
@@ -27,6 +28,9 @@ MIN_ABSTRACTS = 5
 COMMON_SHARE = 0.02
 MIN_BURSTINESS = 2.0
 
+# About the size of a word with its space. It affects the number of tasks, never the counts.
+BYTES_PER_WORD = 6
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -68,21 +72,31 @@ def find_topics(tables: PatentTables, topics: int, described_by: int, seed: int
 
     A patent with several different abstracts is judged by all of them together.
     """
-    abstracts = tables.with_year(tables.unscoped("abstracts").dropna()).distinct()
-    occurrences = abstracts.withColumn("word", F.explode_outer(words("patent_abstract")))
-    counts = materialize(occurrences.groupBy("patent_id", "year", "word").count(), "word-counts")
-    lengths = counts.groupBy("patent_id", "year").agg(F.sum("count").alias("length"))
-    patents, total = materialize_counted(lengths, "abstracts")
-    vocabulary, size = materialize_counted(
-        telling_words(skew_join(counts.dropna(), patents.drop("year"), "patent_id"), total), "words"
-    )
+    counts, entries = materialize_counted(_word_counts(tables), "word-counts")
+    patents, total = materialize_counted(counts.select("patent_id", "year").distinct(), "abstracts")
+    vocabulary, size = materialize_counted(telling_words(counts.dropna(), total), "words")
     weighted = skew_join(counts, vocabulary, "word").withColumn("weight", F.expr("count * idf"))
+    weighted = in_portions(weighted, entries, "patent_id")
     if size:
         themed = materialize(_cluster(weighted, topics, seed), "topics")
     else:
         themed = patents.selectExpr("patent_id", "CAST(NULL AS int) AS topic", "1 AS norm")
     assignments = patents.join(themed, "patent_id", "left").select("patent_id", "year", "topic")
-    return Topics(assignments, _describe(skew_join(weighted, themed, "patent_id"), described_by))
+    return Topics(assignments, _describe(weighted.join(themed, "patent_id"), described_by))
+
+
+def _word_counts(tables: PatentTables) -> DataFrame:
+    """Each patent's ``count`` of each ``word``, with its ``year`` and its ``length`` in words."""
+    texts = tables.unscoped("abstracts").dropna()
+    size = texts.agg(F.sum(F.octet_length("patent_abstract"))).first()[0] or 0
+    return (
+        in_portions(tables.with_year(texts), size // BYTES_PER_WORD, "patent_id")
+        .distinct()
+        .withColumn("word", F.explode_outer(words("patent_abstract")))
+        .groupBy("patent_id", "year", "word")
+        .count()
+        .withColumn("length", F.sum("count").over(Window.partitionBy("patent_id")))
+    )
 
 
 def _cluster(weighted: DataFrame, topics: int, seed: int) -> DataFrame:
