@@ -15,6 +15,15 @@ from grantbook.operators.joins import skew_join
 from grantbook.sources.scratch import materialize
 
 
+def numbered_in_order(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with a 64-bit number ``name`` that sorts as their distinct ``key`` does.
+
+    The numbers are written out before use, since a recomputation could assign others.
+    """
+    in_order = rows.repartitionByRange(key).sortWithinPartitions(key)
+    return materialize(in_order.withColumn(name, F.monotonically_increasing_id()), name)
+
+
 @dataclass(frozen=True)
 class InventorGraph:
     """Inventors and teams under 64-bit numbers, which shuffle far more cheaply than text ids.
@@ -31,18 +40,10 @@ class InventorGraph:
     def of(cls, links: DataFrame) -> InventorGraph:
         """Build the graph from distinct pairs of ``patent_id`` and non-null ``inventor_id``."""
         links = materialize(links, "links")
-        number = F.monotonically_increasing_id()
-        # The numbers are written out before use, since a recomputation could assign others.
-        inventors = materialize(
-            links.groupBy("inventor_id")
-            .agg(F.count("*").alias("patent_count"))
-            .repartitionByRange("inventor_id")
-            .sortWithinPartitions("inventor_id")
-            .withColumn("node", number),
-            "inventors",
-        )
-        sizes = links.groupBy("patent_id").agg(F.count("*").alias("size"))
-        teams = materialize(sizes.where("size > 1").withColumn("team", number), "teams")
+        counted = links.groupBy("inventor_id").agg(F.count("*").alias("patent_count"))
+        inventors = numbered_in_order(counted, "inventor_id", "node")
+        sizes = links.groupBy("patent_id").agg(F.count("*").alias("size")).where("size > 1")
+        teams = materialize(sizes.withColumn("team", F.monotonically_increasing_id()), "teams")
         memberships = links.join(teams, "patent_id").join(inventors, "inventor_id")
         return cls(inventors, materialize(memberships.select("team", "size", "node"), "members"))
 

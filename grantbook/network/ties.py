@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantbook.network.graph import numbered_in_order
 from grantbook.operators.joins import skew_join
 from grantbook.operators.pairs import group_set_id, pairs_within
 from grantbook.operators.ranking import largest_first, top_rows_per_group
@@ -39,8 +40,25 @@ def suggest_partners(dated_links: DataFrame, n: int) -> DataFrame:
     """For each inventor, the ``n`` strangers to whom a co-inventor can best introduce them.
 
     An introduction by a host scores the product of the host's two ties, and a candidate scores
-    their best introduction.
+    their best introduction. There are many introductions per inventor, so they are made between
+    numbers, which shuffle far more cheaply than text ids.
     """
+    links = materialize(dated_links, "links")
+    ids = links.select(F.col("inventor_id").alias("id")).distinct()
+    numbers = numbered_in_order(ids, "id", "number")
+    best = _best_introduced(_translated(links, "inventor_id", numbers), n)
+    for column in ("candidate_id", "inventor_id"):
+        best = _translated(best, column, numbers.select("number", "id"))
+    return best
+
+
+def _translated(rows: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
+    """Look ``column`` up in the first column of ``dictionary``, and replace it by the second."""
+    found = skew_join(rows, dictionary.toDF(column, "_translation"), column)
+    return found.withColumn(column, F.col("_translation")).drop("_translation")
+
+
+def _best_introduced(dated_links: DataFrame, n: int) -> DataFrame:
     contacts = ranked_contacts(dated_links)
     pair = ["inventor_id", "candidate_id"]
     scores = (

@@ -40,3 +40,11 @@ def test_words_are_counted_in_portions(spark, tmp_path):
         found = topics.find_topics(open_tables(spark, data_dir), topics=2, described_by=3)
     assert found.assignments.count() == 3000
     assert work.task_memory < 160 * MB
+
+
+def test_introductions_do_not_carry_the_text_ids(spark):
+    people = [hashlib.shake_128(bytes([n])).hexdigest(2000) for n in range(200)]
+    links = [(f"p{n}", 2020, people[(n + gap) % 200]) for n in range(200) for gap in (0, 3, 20, 77)]
+    with recorded(spark) as work:
+        assert len(rows_of(ties.suggest_partners(frame(spark, links, LINKS), 5))) == 1000
+    assert work.shuffled_bytes < 4 * len(links) * len(people[0])
