@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantbook.network.circles import circles_of
 from grantbook.network.graph import InventorGraph
 from grantbook.operators.joins import skew_join, union_all
 from grantbook.operators.pairs import partner_counts
@@ -84,31 +85,19 @@ def distance_to_leaders(graph: InventorGraph, leaders: int) -> DataFrame:
         ),
         "leaders",
     )
-    channels = materialize(
-        graph.memberships.select("team", "node", F.lit(leaders).alias("cost")).unionByName(
-            graph.inventors.select(_own_team(), "node", F.lit(0).alias("cost"))
-        ),
-        "channels",
-    )
     shells, depth, found = [sources.select("node", "route")], 0, True
-    while found:
-        reached = shells[-1].where(F.col("route") >= depth * leaders)
-        for _ in range(STEPS_PER_QUERY):
-            teams = (
-                skew_join(channels, reached, "node")
-                .groupBy("team")
-                .agg(F.expr("min(route + cost) AS route"))
-            )
-            reached = (
-                skew_join(channels, teams, "team")
-                .groupBy("node")
-                .agg(F.min("route").alias("route"))
-            )
-        # Going backwards, the same number of steps ends within the last two shells.
-        new = reached.join(union_all(shells[-2:]), "node", "left_anti")
-        shell, found = materialize_counted(new, "shell")
-        shells.append(shell)
-        depth += STEPS_PER_QUERY
+    one_hop_on = F.col("route") + leaders
+    with circles_of(graph.memberships) as circles:
+        while found:
+            reached = shells[-1].where(F.col("route") >= depth * leaders)
+            for _ in range(STEPS_PER_QUERY):
+                offers = circles.exchange(reached, one_hop_on, lambda route: route - leaders, F.min)
+                reached = offers.toDF("node", "route")
+            # Going backwards, the same number of steps ends within the last two shells.
+            new = reached.join(union_all(shells[-2:]), "node", "left_anti")
+            shell, found = materialize_counted(new, "shell")
+            shells.append(shell)
+            depth += STEPS_PER_QUERY
 
     routes = union_all(shells).select(
         "node",

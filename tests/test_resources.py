@@ -48,3 +48,19 @@ def test_introductions_do_not_carry_the_text_ids(spark):
     with recorded(spark) as work:
         assert len(rows_of(ties.suggest_partners(frame(spark, links, LINKS), 5))) == 1000
     assert work.shuffled_bytes < 4 * len(links) * len(people[0])
+
+
+@pytest.fixture(scope="module")
+def lasting_teams(spark):
+    """Fifty teams of four with a hundred patents each, and a chain that starts in the first."""
+    links = [(f"p{n}", 2020, f"i{n % 50 * 4 + seat}") for n in range(5000) for seat in range(4)]
+    links += [(f"c{n}", 2020, f"i{-n - end}") for n in range(9) for end in (0, 1)]
+    return InventorGraph.of(frame(spark, links, LINKS).drop("year"))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_long_search_does_not_shuffle_the_network_again_and_again(spark, lasting_teams):
+    with recorded(spark) as work:
+        distances = rows_of(influence.distance_to_leaders(lasting_teams, leaders=1))
+    assert ("i-9", 9, "i0") in distances
+    assert work.shuffled_rows < 5 * lasting_teams.memberships.count()
