@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.network.circles import circles_of
@@ -12,16 +12,11 @@ from grantbook.operators.pairs import partner_counts
 from grantbook.operators.ranking import largest_first, top_rows
 from grantbook.sources.scratch import LatestCopy, materialize, materialize_counted
 
-# Iterations per Spark query. Within one, the shuffles of the graph are reused; between two, the
-# state is written out, which keeps plans short and bounds the work that a lost executor costs.
+# Iterations per Spark query. Between two, the state is written out, which keeps plans short and
+# bounds the work that a lost executor costs.
 STEPS_PER_QUERY = 4
 
 
-def _own_team() -> Column:
-    """A team of one for each node, through which it sends a message to itself."""
-    return (-1 - F.col("node")).alias("team")
-
-
 def pagerank(graph: InventorGraph, iterations: int, damping: float) -> DataFrame:
     """Each inventor's ``coinventor_count`` and PageRank ``score``, weighted by shared patents.
 
@@ -29,34 +24,15 @@ def pagerank(graph: InventorGraph, iterations: int, damping: float) -> DataFrame
     added up once, and each member takes that total less their own gift. Inventors without ties
     spread their score over everyone; they all have the same score, which is tracked as a number.
     """
-    linked, linked_count = materialize_counted(
-        graph.memberships.groupBy("node").agg(
-            (1 / F.sum(F.col("size") - 1)).alias("gives"), F.count("*").alias("teams")
-        ),
-        "linked",
-    )
-    channels = materialize(
-        graph.memberships.join(linked, "node")
-        .select("team", "node", "gives", F.lit(1).alias("takes"))
-        .unionByName(linked.select(_own_team(), "node", "gives", (-F.col("teams")).alias("takes"))),
-        "channels",
-    )
+    linked, linked_count = materialize_counted(graph.memberships.select("node").distinct(), "nodes")
     everyone = max(graph.inventors.count(), 1)
     base = 1 / everyone
     scores = linked.select("node", F.lit(base).alias("score"))
-    with LatestCopy() as state:
+    with circles_of(graph.memberships) as circles, LatestCopy() as state:
         for step in range(1, iterations + 1):
             base = (1 - damping + damping * base * (everyone - linked_count)) / everyone
-            totals = (
-                skew_join(channels, scores, "node")
-                .groupBy("team")
-                .agg(F.expr("sum(score * gives) AS total"))
-            )
-            scores = (
-                skew_join(channels, totals, "team")
-                .groupBy("node")
-                .agg((base + damping * F.expr("sum(total * takes)")).alias("score"))
-            )
+            received = circles.exchange(scores, F.expr("score / ties"), F.negative, F.sum)
+            scores = received.select("node", (base + damping * F.col("reply")).alias("score"))
             if step % STEPS_PER_QUERY == 0 and step < iterations:
                 scores = state.write(scores)
         scores = materialize(scores, "scores")

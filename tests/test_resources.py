@@ -64,3 +64,13 @@ def test_a_long_search_does_not_shuffle_the_network_again_and_again(spark, lasti
         distances = rows_of(influence.distance_to_leaders(lasting_teams, leaders=1))
     assert ("i-9", 9, "i0") in distances
     assert work.shuffled_rows < 5 * lasting_teams.memberships.count()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_scores_are_not_shuffled_once_per_patent(spark, lasting_teams):
+    def shuffled_rows(iterations):
+        with recorded(spark) as work:
+            influence.pagerank(lasting_teams, iterations, damping=0.85)
+        return work.shuffled_rows
+
+    assert shuffled_rows(3) - shuffled_rows(1) < 5000
