@@ -13,7 +13,7 @@ from grantbook.options import DEFAULT_OPTIONS, CleaningOptions
 from grantbook.plans.journal import RowCounts, Steps
 from grantbook.schemas import CORE_TABLES
 from grantbook.session import run_side_by_side
-from grantbook.sources.bucketed import buckets_for
+from grantbook.sources.bucketed import MIN_BUCKETS, buckets_for
 from grantbook.sources.files import Location
 from grantbook.sources.stamps import Stamp
 from grantbook.sources.warehouse import LINK_LOOKUP, Warehouse
@@ -42,15 +42,17 @@ def load_clean_tables(
     }
     stamp = Stamp(steps.run_id, folder.stamp_of("patents").options or options)
 
-    def buckets(name: str) -> int:
-        return buckets_for(Location(spark, folder.table_path(name)).total_size())
+    def layout(name: str) -> tuple[int, bool]:
+        """A table's buckets, and whether they are too many for each task to write to all."""
+        buckets = buckets_for(Location(spark, folder.table_path(name)).total_size())
+        return buckets, buckets > MIN_BUCKETS
 
     def store(name: str) -> RowCounts:
         if name == LINK_LOOKUP:
-            warehouse.write_link_lookup(inputs["relationships"], stamp, buckets("relationships"))
+            warehouse.write_link_lookup(inputs["relationships"], stamp, *layout("relationships"))
             return {}
         stored = CountedRows(inputs[name])
-        warehouse.write(name, stored.rows, stamp, buckets(name))
+        warehouse.write(name, stored.rows, stamp, *layout(name))
         return {"stored": stored.count()}
 
     def load(name: str) -> RowCounts:

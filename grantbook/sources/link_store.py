@@ -32,15 +32,18 @@ class LinkStore:
         self.path = path
         self._layout = Location(spark, f"{path}/_layout.json")
 
-    def store(self, relationships: DataFrame, buckets: int) -> None:
-        """Replace the stored links. Aim for ``buckets`` that hold a few gigabytes each."""
+    def store(self, relationships: DataFrame, buckets: int, gather: bool = True) -> None:
+        """Replace the stored links. Aim for ``buckets`` that hold a few gigabytes each.
+
+        ``gather`` is as in :func:`store_parquet`.
+        """
         ids = [part for kind, name in LOOKUP_COLUMNS.items() for part in (F.lit(kind), F.col(name))]
         copies = (
             relationships.select("*", F.explode(F.create_map(*ids)).alias("lookup_by", "id"))
             .where("id IS NOT NULL OR lookup_by = 'patent'")
             .withColumn("bucket", _bucket(F.col("id"), buckets))
         )
-        store_parquet(copies, self.path, partition_by=["lookup_by", "bucket"], sort_by=["id"])
+        store_parquet(copies, self.path, ["lookup_by", "bucket"], sort_by=["id"], gather=gather)
         self._layout.write_text(json.dumps({"buckets": buckets}))
 
     def lookup(self, by: str, value: str) -> DataFrame:

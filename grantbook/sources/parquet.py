@@ -10,15 +10,20 @@ from grantbook.sources.files import MARK_SUCCESS
 
 
 def store_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    gather: bool = True,
 ) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return a reader of what was stored.
 
     With ``partition_by``, each value gets a folder that filters can skip. The rows are rebalanced
     first, so that a small value becomes one file and a dominant one is written by many tasks.
+    Without ``gather`` that shuffle is saved, and each task writes a file into each folder.
     With ``sort_by``, filters on those columns can skip row groups inside each file.
     """
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged = rows.hint("rebalance", *partition_by) if partition_by and gather else rows
     if sort_by:
         arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
     writer = arranged.write.options(partitionOverwriteMode="static", **MARK_SUCCESS)

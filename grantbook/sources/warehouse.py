@@ -46,13 +46,21 @@ class Warehouse(StampedFolder):
         return stored and (name not in (*OPTIONAL_TABLES, LINK_LOOKUP) or self.is_current(name))
 
     def write(
-        self, name: str, rows: DataFrame, stamp: Stamp | None = None, buckets: int = MIN_BUCKETS
+        self,
+        name: str,
+        rows: DataFrame,
+        stamp: Stamp | None = None,
+        buckets: int = MIN_BUCKETS,
+        gather: bool = True,
     ) -> None:
-        """Create the table with its declared columns and layout, or replace all its rows."""
+        """Create the table with its declared columns and layout, or replace all its rows.
+
+        Without ``gather``, rows are not shuffled to their buckets: each task writes a file to each.
+        """
         rows, path = rows.to(CLEAN_SCHEMAS[name]), self.table_path(name)
         if name in BUCKET_COLUMNS:
             layout = Buckets(BUCKET_COLUMNS[name], buckets)
-            layout.write(layout.gathered(rows), path)
+            layout.write(layout.gathered(rows) if gather else rows, path)
             self._layout_file(name).write_text(json.dumps({"buckets": buckets}))
         else:
             store_parquet(rows, path, PARTITION_COLUMNS.get(name, ()))
@@ -60,10 +68,14 @@ class Warehouse(StampedFolder):
             self.put_stamp(name, stamp)
 
     def write_link_lookup(
-        self, links: DataFrame, stamp: Stamp | None = None, buckets: int = MIN_BUCKETS
+        self,
+        links: DataFrame,
+        stamp: Stamp | None = None,
+        buckets: int = MIN_BUCKETS,
+        gather: bool = True,
     ) -> None:
         """Replace the copy of the links that :meth:`links_of` reads."""
-        LinkStore(self.spark, self.table_path(LINK_LOOKUP)).store(links, buckets)
+        LinkStore(self.spark, self.table_path(LINK_LOOKUP)).store(links, buckets, gather)
         self.put_stamp(LINK_LOOKUP, stamp)
 
     def read(self, name: str) -> DataFrame:

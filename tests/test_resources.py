@@ -74,3 +74,12 @@ def test_scores_are_not_shuffled_once_per_patent(spark, lasting_teams):
         return work.shuffled_rows
 
     assert shuffled_rows(3) - shuffled_rows(1) < 5000
+
+
+def test_a_load_does_not_shuffle_links_or_inventors_into_few_buckets(spark, example_dir, tmp_path):
+    tables, folder = open_tables(spark, example_dir), CleanFolder(spark, str(tmp_path / "clean"))
+    for name in CORE_TABLES:
+        folder.write(name, tables[name])
+    with recorded(spark) as work:
+        load_clean_tables(spark, folder.path, str(tmp_path / "tables"))
+    assert "inventor_id" not in work.below("Exchange")
