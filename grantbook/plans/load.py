@@ -12,12 +12,15 @@ from grantbook.operators.observe import CountedRows
 from grantbook.options import DEFAULT_OPTIONS, CleaningOptions
 from grantbook.plans.journal import RowCounts, Steps
 from grantbook.schemas import CORE_TABLES
-from grantbook.session import run_side_by_side
+from grantbook.session import run_side_by_side, unless_set
 from grantbook.sources.bucketed import MIN_BUCKETS, buckets_for
 from grantbook.sources.files import Location
 from grantbook.sources.stamps import Stamp
 from grantbook.sources.warehouse import LINK_LOOKUP, Warehouse
 
+# The tables are mostly opaque ids, which Spark's default codec leaves at their full length.
+COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def load_clean_tables(
     spark: SparkSession,
@@ -58,6 +61,7 @@ def load_clean_tables(
     def load(name: str) -> RowCounts:
         return steps.run(f"load_{name}", warehouse.table_path(name), lambda: store(name))
 
-    counts = run_side_by_side(spark, load, [LINK_LOOKUP, *inputs])
+    with unless_set(spark, COMPACT_FILES):
+        counts = run_side_by_side(spark, load, [LINK_LOOKUP, *inputs])
     warehouse.register_views()
     return {name: counts[name] for name in inputs}

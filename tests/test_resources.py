@@ -83,3 +83,12 @@ def test_a_load_does_not_shuffle_links_or_inventors_into_few_buckets(spark, exam
     with recorded(spark) as work:
         load_clean_tables(spark, folder.path, str(tmp_path / "tables"))
     assert "inventor_id" not in work.below("Exchange")
+
+
+def codecs_in(folder):
+    return {file.suffixes[-2] for file in folder.rglob("part-*.parquet")}
+
+
+def test_a_refresh_stores_compact_files(spark, example_dir, tmp_path):
+    refresh(spark, example_dir, *(str(tmp_path / name) for name in ("clean", "tables", "reports")))
+    assert codecs_in(tmp_path / "tables") == {".zstd"}
