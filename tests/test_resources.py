@@ -92,3 +92,18 @@ def codecs_in(folder):
 def test_a_refresh_stores_compact_files(spark, example_dir, tmp_path):
     refresh(spark, example_dir, *(str(tmp_path / name) for name in ("clean", "tables", "reports")))
     assert codecs_in(tmp_path / "tables") == {".zstd"}
+
+
+def test_a_resumed_refresh_lays_out_the_links_without_a_shuffle(spark, example_dir, tmp_path):
+    folders = [str(tmp_path / name) for name in ("clean", "tables", "reports")]
+
+    def stop(step):
+        if step == "load_link_lookup":
+            raise InterruptedError(step)
+
+    with pytest.raises(InterruptedError):
+        refresh(spark, example_dir, *folders, on_step=stop)
+    with recorded(spark) as work:
+        refresh(spark, example_dir, *folders)
+    assert "lookup_by" in work.below("Sort")
+    assert "lookup_by" not in work.below("Exchange")
