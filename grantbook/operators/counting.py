@@ -17,12 +17,14 @@ def distinct_counts(
     to its distinct total. Columns in ``smallest_of`` come along with their smallest value.
     """
     labels = [F.min(name).alias(name) for name in smallest_of]
-    place = F.row_number().over(Window.partitionBy(counted, *keys).orderBy(value))
+    # One sort finds both the repeats and the first values, so no task also hashes all its rows.
+    in_order = Window.partitionBy(counted, *keys).orderBy(value)
+    is_first = F.row_number().over(in_order) == 1
+    is_new = is_first | ~F.lag(value).over(in_order).eqNullSafe(F.col(value))
     return (
-        rows.groupBy(counted, *keys, value)
-        .agg(place.alias("place"), *labels)
+        rows.withColumns({"_is_first": is_first, "_is_new": is_new})
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 1).alias("share"), *labels)
+        .agg(F.count_if("_is_new").alias("count"), F.count_if("_is_first").alias("share"), *labels)
     )
 
 
@@ -34,8 +36,9 @@ def most_common(
     Also gives ``top_count`` for that value, the group's ``value_count`` of different values, and
     its ``total_count`` of distinct ``counted``, which may be less than the sum over its values.
     """
+    # A shuffle of its own keeps the counting out of the tasks that hold the sorts of earlier joins.
     return (
-        distinct_counts(rows, keys, value, counted, smallest_of)
+        distinct_counts(rows.repartition(counted, *keys), keys, value, counted, smallest_of)
         .groupBy(*keys)
         .agg(
             F.min(F.struct(-F.col("count"), value))[value].alias(value),

@@ -107,3 +107,22 @@ def test_a_resumed_refresh_lays_out_the_links_without_a_shuffle(spark, example_d
         refresh(spark, example_dir, *folders)
     assert "lookup_by" in work.below("Sort")
     assert "lookup_by" not in work.below("Exchange")
+
+
+@pytest.fixture(scope="module")
+def many_mentions(spark, tmp_path_factory):
+    data_dir = write_raw(
+        tmp_path_factory.mktemp("mentions"),
+        raw_patents=[(str(n), None, "2020") for n in range(50_000)],
+        raw_inventors=[(str(n // 4), "0", f"{n % 999:036}", "A", "B", "L") for n in range(200_000)],
+        raw_assignees=[(str(n), "0", f"{n % 99:036}", None, "C") for n in range(50_000)],
+        raw_locations=[("L", None, "US")],
+    )
+    return open_tables(spark, data_dir)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster", "one_shuffle_partition")
+def test_spellings_are_counted_with_one_copy_of_the_mentions_in_a_task(spark, many_mentions):
+    with recorded(spark) as work:
+        assert sum(row.patent_count for row in name_variants(many_mentions).collect()) == 250_000
+    assert work.task_memory < 50 * MB
