@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.dates import calendar_date
+from grantbook.operators.joins import union_all
 from grantbook.tables import PatentTables
 
 
@@ -23,16 +24,23 @@ def grant_lags(tables: PatentTables) -> DataFrame:
 
 
 def with_party_counts(tables: PatentTables, patents: DataFrame) -> DataFrame:
-    """Add each patent's distinct ``inventor_count``, ``company_count`` and ``country_count``."""
+    """Add each patent's distinct ``inventor_count``, ``company_count`` and ``country_count``.
+
+    ``patents`` are of the cohort. All three are counted by one aggregate: a task that made three
+    joins with their own deduplications would hold all their sorts and hash tables at once.
+    """
     parties = {
-        "inventor_count": tables.inventor_links,
-        "company_count": tables.company_links,
-        "country_count": tables.country_links,
+        "inventor_count": (tables.identified("inventors"), "inventor_id"),
+        "company_count": (tables.identified("companies"), "assignee_id"),
+        "country_count": (tables.with_country(tables.unscoped("inventors")), "country"),
     }
-    for name, links in parties.items():
-        counts = links.groupBy("patent_id").agg(F.count("*").alias(name))
-        patents = patents.join(counts.hint("merge"), "patent_id", "left")
-    return patents.fillna(0, list(parties))
+    mentions = union_all(
+        rows.select("patent_id", F.lit(kind).alias("kind"), F.col(party).alias("party"))
+        for kind, (rows, party) in enumerate(parties.values())
+    )
+    per_kind = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(parties)]
+    counts = mentions.distinct().groupBy("patent_id").agg(*per_kind)
+    return patents.join(counts.hint("merge"), "patent_id", "left").fillna(0, list(parties))
 
 
 def patent_facts(tables: PatentTables) -> DataFrame:

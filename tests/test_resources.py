@@ -126,3 +126,11 @@ def test_spellings_are_counted_with_one_copy_of_the_mentions_in_a_task(spark, ma
     with recorded(spark) as work:
         assert sum(row.patent_count for row in name_variants(many_mentions).collect()) == 250_000
     assert work.task_memory < 50 * MB
+
+
+@pytest.mark.usefixtures("as_on_a_cluster", "one_shuffle_partition")
+def test_no_task_holds_all_kinds_of_parties_for_the_facts(spark, many_mentions):
+    with recorded(spark) as work:
+        found = facts.patent_facts(many_mentions).drop("patent_id").distinct()
+        assert [row[-3:] for row in rows_of(found)] == [(4, 1, 1)]
+    assert work.task_memory < 70 * MB
