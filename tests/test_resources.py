@@ -134,3 +134,10 @@ def test_no_task_holds_all_kinds_of_parties_for_the_facts(spark, many_mentions):
         found = facts.patent_facts(many_mentions).drop("patent_id").distinct()
         assert [row[-3:] for row in rows_of(found)] == [(4, 1, 1)]
     assert work.task_memory < 70 * MB
+
+
+@pytest.mark.usefixtures("as_on_a_cluster", "one_shuffle_partition")
+def test_no_task_holds_all_kinds_of_parties_for_the_team_sizes(spark, many_mentions):
+    with recorded(spark) as work:
+        assert rows_of(trends.team_size_by_year(many_mentions)) == [(2020, 4, 50_000, 100, 0, 0)]
+    assert work.task_memory < 70 * MB
