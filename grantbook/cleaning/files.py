@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.schemas import CLEAN_SCHEMAS, OPTIONAL_TABLES
 from grantbook.sources.delimited import read_columns, read_csv, write_csv
@@ -11,14 +11,22 @@ from grantbook.sources.stamps import Stamp, StampedFolder
 
 
 class CleanFolder(StampedFolder):
-    """Holds each table as ``clean_<table>.csv``: a folder of part files, or one plain file."""
+    """Holds each table as ``clean_<table>.csv``: a folder of part files, or one plain file.
+
+    With ``compress``, part files are written gzipped. Both kinds are read either way.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compress: bool = False):
+        super().__init__(spark, path)
+        self.compress = compress
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/clean_{name}.csv"
 
     def write(self, name: str, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Replace the table's files."""
-        write_csv(rows.select(CLEAN_SCHEMAS[name].names), self.table_path(name))
+        rows = rows.select(CLEAN_SCHEMAS[name].names)
+        write_csv(rows, self.table_path(name), compress=self.compress)
         if name == "patents" or name in OPTIONAL_TABLES:
             self.put_stamp(name, stamp)
 

@@ -13,7 +13,8 @@ from grantbook.operators.observe import CountedRows
 from grantbook.options import DEFAULT_OPTIONS, CleaningOptions, session_options
 from grantbook.plans.journal import RowCounts, Steps
 from grantbook.schemas import CORE_TABLES
-from grantbook.session import allow_splitting_hot_keys, run_side_by_side
+from grantbook.session import allow_splitting_hot_keys, run_side_by_side, unless_set
+from grantbook.sources.parquet import COMPACT_FILES
 from grantbook.sources.raw import RawFolder
 from grantbook.sources.scratch import materialize, scratch_path
 from grantbook.sources.stamps import Stamp
@@ -29,16 +30,19 @@ def clean_raw_folder(
     optional_tables: Sequence[str] = (),
     options: CleaningOptions = DEFAULT_OPTIONS,
     steps: Steps | None = None,
+    compress: bool = False,
 ) -> dict[str, RowCounts]:
     """Write the six core tables and any ``optional_tables`` as CSV, replacing earlier output.
 
     All inputs are opened before anything is written, so an absent file or column, or broken
-    quoting, raises ``InputError`` while the earlier output is still whole.
+    quoting, raises ``InputError`` while the earlier output is still whole. With ``compress``, the
+    CSV files are gzipped.
 
     Returns the rows ``read`` and ``kept`` per table.
     """
-    raw, folder = RawFolder(spark, raw_dir), CleanFolder(spark, clean_dir)
-    return _clean_into(raw, folder, [*CORE_TABLES, *optional_tables], options, steps or Steps())
+    raw, folder = RawFolder(spark, raw_dir), CleanFolder(spark, clean_dir, compress)
+    with unless_set(spark, COMPACT_FILES):
+        return _clean_into(raw, folder, [*CORE_TABLES, *optional_tables], options, steps or Steps())
 
 
 def as_warehouse(

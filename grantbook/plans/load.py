@@ -15,12 +15,10 @@ from grantbook.schemas import CORE_TABLES
 from grantbook.session import run_side_by_side, unless_set
 from grantbook.sources.bucketed import MIN_BUCKETS, buckets_for
 from grantbook.sources.files import Location
+from grantbook.sources.parquet import COMPACT_FILES
 from grantbook.sources.stamps import Stamp
 from grantbook.sources.warehouse import LINK_LOOKUP, Warehouse
 
-# The tables are mostly opaque ids, which Spark's default codec leaves at their full length.
-COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
-
 
 def load_clean_tables(
     spark: SparkSession,

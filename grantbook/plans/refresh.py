@@ -25,19 +25,23 @@ def refresh(
     optional_tables: Sequence[str] = (),
     options: CleaningOptions = DEFAULT_OPTIONS,
     on_step: StepListener | None = None,
+    compress: bool = True,
 ) -> dict[str, RowCounts]:
     """Turn raw files into clean files, stored tables and reports, replacing earlier ones.
 
     Each stage reads what the one before wrote. If the last refresh with these arguments stopped
     partway and the raw files have not changed since, this one keeps its finished outputs and does
     only the rest. ``on_step`` is told the name of each cleaning or loading step before it starts.
+    The clean CSV files are gzipped unless ``compress`` is false.
 
     Returns the rows ``read``, ``kept`` and ``stored`` per table.
     """
     settings = repr((raw_dir, table_dir, report_dir, sorted(optional_tables), options))
     inputs = _fingerprints(RawFolder(spark, raw_dir))
     journal = Journal(spark, f"{clean_dir}/_journal", settings, inputs, on_step)
-    cleaned = clean_raw_folder(spark, raw_dir, clean_dir, optional_tables, options, journal)
+    cleaned = clean_raw_folder(
+        spark, raw_dir, clean_dir, optional_tables, options, journal, compress
+    )
     loaded = load_clean_tables(spark, clean_dir, table_dir, optional_tables, options, journal)
     publish_reports(spark, table_dir, report_dir)
     journal.finish()

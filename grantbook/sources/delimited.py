@@ -31,6 +31,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     **MARK_SUCCESS,
 }
+# A gzip file is read by one task, so none may be long.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": 250_000}
 
 
 def read_columns(
@@ -56,9 +58,13 @@ def read_columns(
     return records.select(*picked, *order.values()).toDF(*columns, *order)
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Replace the folder at ``path`` with headered part files. Null becomes an empty field."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS, sep=separator).csv(path)
+def write_csv(rows: DataFrame, path: str, separator: str = ",", compress: bool = False) -> None:
+    """Replace the folder at ``path`` with headered part files. Null becomes an empty field.
+
+    With ``compress`` the files are gzipped, which the readers tell from their names.
+    """
+    options = _WRITE_OPTIONS | (_GZIP_OPTIONS if compress else {})
+    rows.write.mode("overwrite").options(**options, sep=separator).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from grantbook.operators.joins import union_all
 from grantbook.schemas import text_schema
 from grantbook.sources.files import Location
 from grantbook.sources.parquet import store_parquet
 
 LOOKUP_COLUMNS = {"patent": "patent_id", "inventor": "inventor_id", "company": "company_id"}
 
-_SCHEMA = text_schema(*LOOKUP_COLUMNS.values(), "id", "lookup_by", "bucket", bucket=IntegerType())
+_SCHEMA = text_schema(*LOOKUP_COLUMNS.values(), "lookup_by", "bucket", bucket=IntegerType())
 
 
 def _bucket(value: Column, buckets: int) -> Column:
@@ -37,13 +38,15 @@ class LinkStore:
 
         ``gather`` is as in :func:`store_parquet`.
         """
-        ids = [part for kind, name in LOOKUP_COLUMNS.items() for part in (F.lit(kind), F.col(name))]
+        by = F.col("lookup_by")
+        key = F.coalesce(*[F.when(by == kind, F.col(id_)) for kind, id_ in LOOKUP_COLUMNS.items()])
+        # In a union each task sorts one copy of its links, where all three at once would spill.
         copies = (
-            relationships.select("*", F.explode(F.create_map(*ids)).alias("lookup_by", "id"))
-            .where("id IS NOT NULL OR lookup_by = 'patent'")
-            .withColumn("bucket", _bucket(F.col("id"), buckets))
+            union_all(relationships.withColumn("lookup_by", F.lit(kind)) for kind in LOOKUP_COLUMNS)
+            .where(key.isNotNull() | (by == "patent"))
+            .withColumn("bucket", _bucket(key, buckets))
         )
-        store_parquet(copies, self.path, ["lookup_by", "bucket"], sort_by=["id"], gather=gather)
+        store_parquet(copies, self.path, ["lookup_by", "bucket"], sort_by=[key], gather=gather)
         self._layout.write_text(json.dumps({"buckets": buckets}))
 
     def lookup(self, by: str, value: str) -> DataFrame:
@@ -51,7 +54,8 @@ class LinkStore:
         if by not in LOOKUP_COLUMNS:
             raise ValueError(f"Links are looked up by {', '.join(LOOKUP_COLUMNS)}, not by {by}")
         bucket = self._bucket_of(F.lit(value))
-        wanted = (F.col("lookup_by") == by) & (F.col("bucket") == bucket) & (F.col("id") == value)
+        in_folder = (F.col("lookup_by") == by) & (F.col("bucket") == bucket)
+        wanted = in_folder & (F.col(LOOKUP_COLUMNS[by]) == value)
         return self._copies().where(wanted).select(*LOOKUP_COLUMNS.values())
 
     def near(self, by: str, keys: DataFrame) -> DataFrame:

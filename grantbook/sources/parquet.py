@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from grantbook.sources.files import MARK_SUCCESS
 
+# The tables are mostly opaque ids, which Spark's default codec leaves at their full length.
+COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def store_parquet(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
+    sort_by: Sequence[str | Column] = (),
     gather: bool = True,
 ) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return a reader of what was stored.

@@ -165,8 +165,9 @@ def _with_state(lines: DataFrame, separator: str) -> DataFrame:
     well_formed = F.when(is_first, F.col("opens") | _leads(separator, False, False)).otherwise(
         F.col("closes") | _leads(separator, True, True)
     )
+    # Once the entries are written, Spark sees how few they are and leaves the lines unshuffled.
     return (
-        both_ways.join(entries, ["file", "block"])
+        both_ways.join(materialize(entries, "entries"), ["file", "block"])
         .withColumn("start", F.coalesce(as_entered("start_"), "earlier_start"))
         .where(~is_first | (_has_text() & (F.col("earlier_texts") + F.col("texts") > 1)))
         .withColumns({"is_broken": ~well_formed, "is_whole": is_first & is_last})

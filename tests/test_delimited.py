@@ -50,6 +50,14 @@ def test_written_files_are_standard_and_read_back_unchanged(spark, tmp_path, sep
         assert_same_rows(read_csv(spark, str(tmp_path), schema), rows)
 
 
+def test_gzipped_rows_are_cut_into_files_and_keep_their_order(spark, tmp_path):
+    rows = [*hostile_rows(500), *((None, str(number), None) for number in range(250_000))]
+    together = frame(spark, rows, "a STRING, b STRING, c STRING").coalesce(1)
+    write_csv(together, str(tmp_path), "\t", compress=True)
+    assert len(list(tmp_path.glob("part-*.gz"))) == 2
+    assert in_file_order(spark, tmp_path) == rows
+
+
 @pytest.mark.parametrize(
     ("quoting", "ending"),
     [(csv.QUOTE_ALL, "\n"), (csv.QUOTE_MINIMAL, "\n"), (csv.QUOTE_ALL, "\r\n")],

@@ -1,7 +1,9 @@
 """What the jobs shuffle, and the memory of their largest task, on made-up patents."""
 
+import gzip
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from grantbook import open_tables
@@ -14,6 +16,9 @@ from grantbook.plans.load import load_clean_tables
 from grantbook.plans.refresh import refresh
 from grantbook.quality.identities import name_variants
 from grantbook.schemas import CORE_TABLES
+from grantbook.sources.delimited import read_columns
+from grantbook.sources.link_store import LinkStore
+from grantbook.sources.scratch import materialize
 from tests.support import frame, rows_of, settings, write_raw
 from tests.work import recorded
 
@@ -109,6 +114,35 @@ def test_a_resumed_refresh_lays_out_the_links_without_a_shuffle(spark, example_d
     assert "lookup_by" not in work.below("Exchange")
 
 
+def test_a_refresh_gzips_its_clean_files(spark, example_dir, tmp_path):
+    refresh(spark, example_dir, *(str(tmp_path / name) for name in ("clean", "tables", "reports")))
+    assert {file.suffix for file in (tmp_path / "clean").rglob("part-*")} == {".gz"}
+    part = next((tmp_path / "clean" / "clean_locations.csv").glob("part-*"))
+    assert gzip.decompress(part.read_bytes()).startswith(b"location_id,country\n")
+
+
+def test_lines_are_shuffled_only_once_to_find_their_records(spark, tmp_path):
+    lines = "".join(f"{n}\tx\n" for n in range(50_000))
+    (tmp_path / "in.tsv").write_text(f'a\tb\n"two\nlines"\tx\n{lines}')
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}), recorded(spark) as work:
+        assert read_columns(spark, f"{tmp_path}/in.tsv", ["a"]).count() == 50_001
+    assert work.shuffled_rows < 51_000
+
+
+def test_a_task_sorts_one_copy_of_its_links_and_stores_no_id_twice(spark, tmp_path):
+    columns = ["patent_id", "inventor_id", "company_id"]
+    ids = [f"md5(concat(id, '{name}')) AS {name}" for name in columns]
+    links = materialize(spark.range(100_000, numPartitions=1).selectExpr(*ids))
+    with recorded(spark) as work:
+        LinkStore(spark, str(tmp_path)).store(links, buckets=1, gather=False)
+    assert work.task_memory < 40 * MB
+    for name in columns:
+        (file,) = (tmp_path / f"lookup_by={name.removesuffix('_id')}").rglob("part-*")
+        stored = pq.ParquetFile(file).read().to_pydict()
+        assert list(stored) == columns
+        assert len(stored[name]) == 100_000 and stored[name] == sorted(stored[name])
+
+
 @pytest.fixture(scope="module")
 def many_mentions(spark, tmp_path_factory):
     data_dir = write_raw(
