@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.dates import calendar_date
 from grantbook.operators.joins import union_all
+from grantbook.operators.portions import tasks_for
 from grantbook.tables import PatentTables
 
 
@@ -28,19 +29,37 @@ def with_party_counts(tables: PatentTables, patents: DataFrame) -> DataFrame:
 
     ``patents`` are of the cohort. All three are counted by one aggregate: a task that made three
     joins with their own deduplications would hold all their sorts and hash tables at once.
+    The number of tasks follows the number of rows, so that their hash tables do not grow with it.
     """
+    size = sum(tables.unscoped(name).count() for name in ("patents", "inventors", "companies"))
+    tasks = tasks_for(patents.sparkSession, size)
+    located = tables.with_country(tables.unscoped("inventors"))
     parties = {
         "inventor_count": (tables.identified("inventors"), "inventor_id"),
         "company_count": (tables.identified("companies"), "assignee_id"),
-        "country_count": (tables.with_country(tables.unscoped("inventors")), "country"),
+        "country_count": (located.select("patent_id", "country").distinct(), "country"),
     }
     mentions = union_all(
         rows.select("patent_id", F.lit(kind).alias("kind"), F.col(party).alias("party"))
         for kind, (rows, party) in enumerate(parties.values())
     )
     per_kind = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(parties)]
-    counts = mentions.distinct().groupBy("patent_id").agg(*per_kind)
-    return patents.join(counts.hint("merge"), "patent_id", "left").fillna(0, list(parties))
+    # A party has one lane, so the lanes' counts add up and many tasks share a huge team.
+    counts = (
+        mentions.withColumn("lane", F.pmod(F.xxhash64("party"), F.lit(tasks)))
+        .repartition(tasks, "patent_id", "lane")
+        .distinct()
+        .groupBy("patent_id", "lane")
+        .agg(*per_kind)
+        .repartition(tasks, "patent_id")
+        .groupBy("patent_id")
+        .agg(*[F.sum(name).alias(name) for name in parties])
+    )
+    return (
+        patents.repartition(tasks, "patent_id")
+        .join(counts.hint("merge"), "patent_id", "left")
+        .fillna(0, list(parties))
+    )
 
 
 def patent_facts(tables: PatentTables) -> DataFrame:

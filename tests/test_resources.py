@@ -175,3 +175,27 @@ def test_no_task_holds_all_kinds_of_parties_for_the_team_sizes(spark, many_menti
     with recorded(spark) as work:
         assert rows_of(trends.team_size_by_year(many_mentions)) == [(2020, 4, 50_000, 100, 0, 0)]
     assert work.task_memory < 70 * MB
+
+
+@pytest.mark.usefixtures("one_shuffle_partition")
+def test_teams_are_counted_in_portions(spark, many_mentions, monkeypatch):
+    monkeypatch.setattr("grantbook.operators.portions.ROWS_PER_TASK", 20_000)
+    with recorded(spark) as work:
+        assert rows_of(trends.team_size_by_year(many_mentions)) == [(2020, 4, 50_000, 100, 0, 0)]
+    assert work.task_memory < 20 * MB
+
+
+@pytest.mark.usefixtures("one_shuffle_partition")
+def test_many_tasks_share_a_huge_team_and_count_nobody_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("grantbook.operators.portions.ROWS_PER_TASK", 20_000)
+    people = [f"{n % 200_000:036}" for n in range(250_000)]
+    data_dir = write_raw(
+        tmp_path,
+        raw_patents=[("1", None, "2020")],
+        raw_inventors=[("1", "0", who, "A", "B", f"L{n % 3}") for n, who in enumerate(people)],
+        raw_locations=[("L0", None, "US"), ("L1", None, "US"), ("L2", None, "JP")],
+    )
+    with recorded(spark) as work:
+        found = rows_of(facts.patent_facts(open_tables(spark, data_dir)))
+    assert [row[-3:] for row in found] == [(200_000, 0, 2)]
+    assert work.task_memory < 20 * MB
